@@ -1,0 +1,121 @@
+"""Activity as it arrives: the account service hour by hour, and each person's sessions."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fallow.functions.audit import (
+    actor,
+    actor_name,
+    failed,
+    is_account_action,
+    is_account_event,
+    is_person,
+    succeeded,
+)
+from fallow.functions.clock import seconds_after, start_of, time_slot, utc_hour, utc_week
+from fallow.policy import Policy
+from fallow.storage.merge import MergeTable, distinct_dates
+from fallow.storage.warehouse import Warehouse
+from fallow.streaming.first_arrivals import FirstArrivals
+from fallow.streaming.job import StreamJob
+
+HOURLY_ACTIONS = "hourly_actions"
+SESSIONS = "activity_sessions"
+
+
+def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
+    """Keep a table of the account service's events and failures per clock hour and action."""
+    columns = "hour_start timestamp, action_name string, kind string, events bigint, failures bigint"
+    table = MergeTable(output, HOURLY_ACTIONS, columns)
+    arrivals = FirstArrivals(output, f"{HOURLY_ACTIONS}_seen")
+    action = F.col("action_name")
+    kind = (
+        F.when(action.isin(*policy.login_actions), "login")
+        .when(action.isin(*policy.provisioning_actions), "provisioning")
+        .otherwise("unlisted")
+    )
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        increments = arrivals.admit(batch, batch_id).select(
+            utc_hour("event_time").alias("hour_start"), action, F.lit(1).alias("events"), "failures"
+        )
+        totals = (
+            table.read()
+            .drop("kind")
+            .unionByName(increments)
+            .groupBy("hour_start", action)
+            .agg(F.sum("events").alias("events"), F.sum("failures").alias("failures"))
+        )
+        table.rewrite(batch_id, totals.withColumn("kind", kind))
+
+    events = audit_stream.where(is_account_event()).select(
+        "event_id", "event_time", action, F.when(failed(), 1).otherwise(0).alias("failures")
+    )
+    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.read)
+
+
+def sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pause_seconds: int = 1_800) -> StreamJob:
+    """Keep a table of each person's sessions: runs of successful events at most `pause_seconds` apart.
+
+    The table is partitioned by the week in which a session ends. A batch rewrites only the weeks
+    holding a session that one of its events could extend or join to another.
+    """
+    columns = "email string, session_start timestamp, session_end timestamp, events bigint, logins bigint, week date"
+    table = MergeTable(output, SESSIONS, columns, partition_by="week")
+    arrivals = FirstArrivals(output, f"{SESSIONS}_seen")
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        # Events within one slot of the pause's length share a session. Collapsing them first
+        # leaves even the busiest account with one row per slot for the ordered step.
+        fragments = (
+            arrivals.admit(batch, batch_id)
+            .groupBy("email", time_slot("event_time", pause_seconds).alias("slot"))
+            .agg(
+                F.min("event_time").alias("session_start"),
+                F.max("event_time").alias("session_end"),
+                F.count("*").alias("events"),
+                F.count_if("is_login").alias("logins"),
+            )
+            .drop("slot")
+        )
+        weeks = _weeks_within_reach(table.read(), batch, pause_seconds)
+        merged = _join_fragments(table.read(weeks).drop("week").unionByName(fragments), pause_seconds)
+        table.rewrite(batch_id, merged.withColumn("week", utc_week("session_end")), weeks)
+
+    events = audit_stream.where(succeeded() & is_person(actor_name())).select(
+        "event_id", "event_time", actor().alias("email"), is_account_action(*policy.login_actions).alias("is_login")
+    )
+    return StreamJob(SESSIONS, output, events, "append", store_batch, lambda: table.read().drop("week"))
+
+
+def _weeks_within_reach(stored: DataFrame, batch: DataFrame, pause_seconds: int) -> set[date]:
+    """The batch's own weeks, and the partitions of the stored sessions that come within a pause of them."""
+    touched = distinct_dates(batch, utc_week("event_time"))
+    if not touched:
+        return touched
+    reach = F.sequence(
+        utc_week(seconds_after("session_start", -pause_seconds)),
+        utc_week(seconds_after("session_end", pause_seconds)),
+    )
+    ends_late_enough = F.col("week") >= utc_week(seconds_after(start_of(min(touched)), -pause_seconds))
+    near = stored.where(ends_late_enough & F.arrays_overlap(reach, F.lit(sorted(touched))))
+    return touched | distinct_dates(near, "week")
+
+
+def _join_fragments(fragments: DataFrame, pause_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy("email").orderBy("session_start")
+    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        fragments.withColumn("after_pause", F.col("session_start") > seconds_after(busy_until, pause_seconds))
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .groupBy("email", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.sum("logins").alias("logins"),
+        )
+        .drop("session")
+    )
