@@ -5,7 +5,7 @@ A status code never settles whether a request worked. Only the account as read b
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.clock import DAY, end_of, start_of, time_slot
@@ -67,13 +67,18 @@ def apply_plan(directory: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def verify_calls(calls: DataFrame) -> DataFrame:
-    """Every deactivation request with the state that was read back, and the verdict."""
-    return _with_verdict(with_readback_state(_deactivations(calls))).select(
+def judge_calls(calls: DataFrame) -> DataFrame:
+    """Every request with the state that was read back, and the verdict on whether it took effect."""
+    return _with_verdict(with_readback_state(calls), wanted=F.col("requested_active")).select(
         "call_id", F.lower("email").alias("email"), "user_id", "patch_status", "active", "status"
     )
 
 
+def verify_calls(calls: DataFrame) -> DataFrame:
+    """The verdicts on the deactivation requests alone."""
+    return judge_calls(_deactivations(calls))
+
+
 def verify_plan(plan: DataFrame, directory: DataFrame) -> DataFrame:
     """Every target with its state in a directory table (`user_id`, `active`), and the verdict."""
     states = directory.select("user_id", "active")
@@ -176,7 +181,12 @@ def _deactivations(calls: DataFrame) -> DataFrame:
     return calls.where(~F.col("requested_active"))
 
 
-def _with_verdict(read_back: DataFrame) -> DataFrame:
+def _with_verdict(read_back: DataFrame, wanted: Column | bool = False) -> DataFrame:
     active = F.col("active")
-    verdict = F.when(~active, "confirmed").when(active, "still_active").otherwise("unknown")
+    verdict = (
+        F.when(active.isNull(), "unknown")
+        .when(active == wanted, "confirmed")
+        .when(active, "still_active")
+        .otherwise("still_inactive")
+    )
     return read_back.withColumn("status", verdict)

@@ -1,5 +1,6 @@
 """What a job is called with, and the tables that most jobs start from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -10,6 +11,7 @@ from fallow.operators.candidates import account_standing, find_candidates
 from fallow.operators.organisation import review_verdicts
 from fallow.operators.roster import roster_from_export
 from fallow.policy import Policy
+from fallow.sources.directory import Directory
 from fallow.sources.tables import Source, read_table
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
@@ -26,11 +28,13 @@ class Settings:
         output: The schema for the job's tables; by default a new one in scratch space.
         every: For streaming jobs, an interval such as "10 minutes" at which to keep running;
             by default they stop once they have caught up.
+        directory: Opens a connection to the directory service, for the jobs that call it.
     """
 
     policy: Policy
     output: Warehouse | None = None
     every: str | None = None
+    directory: Callable[[], Directory] | None = None
 
 
 # A job that is given no settings repeats the mid-year review of 2024, so its result is reproducible.
@@ -59,6 +63,13 @@ class Run:
         job.start(self._settings.every).awaitTermination()
         return job.result()
 
+    @property
+    def directory(self) -> Callable[[], Directory]:
+        """The way to the directory service."""
+        if self._settings.directory is None:
+            raise LookupError("this job calls the directory service, but none is configured")
+        return self._settings.directory
+
     @cached_property
     def output(self) -> Warehouse:
         """The schema to write to."""

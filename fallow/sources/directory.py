@@ -1,4 +1,4 @@
-"""The directory service: a small SCIM 2.0 client, and its listing fetched in parallel by Spark tasks."""
+"""The directory service: a small SCIM 2.0 client, and a way to call it from Spark tasks."""
 
 import json
 import time
@@ -7,15 +7,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
-from math import ceil
+from importlib import import_module
+from pathlib import Path
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The status and the body of an answer; both are None if none came.
 Answer = tuple[int | None, str | None]
@@ -54,12 +57,13 @@ class ScimDirectory:
 
     An expired token is renewed, and a throttled or unanswered call is repeated with growing
     pauses. That is safe because every request names the wanted state rather than toggling it.
+    The secret is read from a file mounted on each machine, so it never travels with a task.
     """
 
     users_url: str
     token_url: str
     client_id: str
-    client_secret: str = field(repr=False)
+    client_secret_file: str
     scope: str | None = None
     attempts: int = 5
     first_pause_seconds: float = 1.0
@@ -96,7 +100,8 @@ class ScimDirectory:
 
     def _new_token(self) -> str:
         form = {"grant_type": "client_credentials"} | ({"scope": self.scope} if self.scope else {})
-        credentials = b64encode(f"{self.client_id}:{self.client_secret}".encode()).decode()
+        secret = Path(self.client_secret_file).read_text(encoding="utf-8").strip()
+        credentials = b64encode(f"{self.client_id}:{secret}".encode()).decode()
         request = Request(self.token_url, urlencode(form).encode())
         request.add_unredirected_header("Authorization", f"Basic {credentials}")
         status, body = self.transport(request)
@@ -111,42 +116,38 @@ def state_in(body: str | None) -> bool | None:
     return _member(body, "active", bool)
 
 
-def fetch_pages(
-    spark: SparkSession, connect: Callable[[], Directory], page_size: int = 100, fetchers: int = 8
+def total_in(body: str | None) -> int | None:
+    """The size of the listing that a page reports, or None if it doesn't say."""
+    return _member(body, "totalResults", int)
+
+
+def accounts_in(body: str | None) -> int:
+    """The number of accounts on a page."""
+    return len(_member(body, "Resources", list) or ())
+
+
+def call_directory(
+    requests: DataFrame,
+    connect: Callable[[], Directory],
+    exchange: Callable[[Directory, dict], Iterator[dict]],
+    columns: str,
 ) -> DataFrame:
-    """The whole listing as rows of `user_pages`. Every action fetches anew, so write the result once.
+    """The rows that `exchange` yields for each request, with one connection per task.
 
-    One call learns the total. The positions are then dealt out to `fetchers` tasks, which ask again
-    where a page comes back short. The last task goes on until a page holds no account.
+    Every action on the result makes the calls anew, so write it once and read the table.
     """
-    total = _member(connect().list_users(1, 1), "totalResults", int)
-    if total is None:
-        raise ConnectionError("the directory did not report how many accounts it holds")
-    slots = max(ceil(total / page_size), 1)
-
-    def pages_in(directory: Directory, slot: int) -> Iterator[tuple[int, str]]:
-        position, end, is_last = slot * page_size + 1, (slot + 1) * page_size, slot == slots - 1
-        while is_last or position <= end:
-            body = directory.list_users(position, page_size if is_last else end - position + 1) or ""
-            yield position, body
-            accounts = _member(body, "Resources", list)
-            if not accounts:
-                return
-            position += len(accounts)
-
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # The few functions that tasks need travel with them, so executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(import_module("fallow"))
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directory = connect()
         for batch in batches:
-            for slot in batch["id"]:
-                yield pd.DataFrame(pages_in(directory, slot), columns=["start_index", "body"])
-
-    pages = spark.range(slots, numPartitions=fetchers).mapInPandas(fetch, "start_index int, body string")
-    return pages.select(
-        F.col("start_index").cast("long").alias("page_id"),
-        F.lit(1).cast("long").alias("listing_id"),
-        "start_index",
-        "body",
-    )
+            answers = [row for request in batch.to_pylist() for row in exchange(directory, request)]
+            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+    return requests.mapInArrow(answer, schema)
 
 
 def _member(body: str | None, name: str, kind: type):

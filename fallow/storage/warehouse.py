@@ -48,6 +48,10 @@ class Warehouse:
         """The table's full name, ready for SQL."""
         return f"{self.schema}.{_quoted(table)}"
 
+    def holds(self, table: str) -> bool:
+        """Whether the table has been written, even if this session's catalog doesn't know it yet."""
+        return SharedFolder(self.spark, self.location).holds(table)
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now, including what a stream's own session has written."""
         self.spark.catalog.refreshTable(self.qualified(table))
@@ -70,7 +74,7 @@ class Warehouse:
                 f"CREATE TABLE {name} ({definition}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_text(path)}"
             )
-            if partition_by and SharedFolder(self.spark, self.location).holds(table):
+            if partition_by and self.holds(table):
                 self.spark.catalog.recoverPartitions(name)
         return self.read(table)
 

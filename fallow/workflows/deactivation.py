@@ -1,30 +1,19 @@
-"""Carrying out a plan: on a copy of the directory table, or against the directory service."""
+"""Rehearsing a plan on a copy of the directory table, and picking a stopped run up again."""
 
 import logging
-from collections.abc import Callable, Iterator
-from datetime import UTC, date, datetime
-from math import ceil
+from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.deactivation import DISABLE, ENABLE, apply_plan, run_progress, verify_plan
-from fallow.sources.directory import Directory, state_in
-from fallow.sources.tables import SCHEMAS
+from fallow.operators.deactivation import apply_plan, run_progress, verify_plan
 from fallow.storage.merge import MergeTable
-from fallow.storage.scratch import materialize_counting
 from fallow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 DIRECTORY_COPY = "directory_copy"
 REMAINING_PLAN = "remaining_plan"
-CALL_LOG = "sent_calls"
-
-_ANSWER_SCHEMA = (
-    "called_at timestamp, user_id string, email string, requested_active boolean, patch_status int, readback string"
-)
 
 
 def apply_to_copy(export: DataFrame, plan: DataFrame, output: Warehouse) -> DataFrame:
@@ -47,69 +36,3 @@ def write_remaining_plan(plan: DataFrame, calls: DataFrame, run_day: date, outpu
     left = remaining.count()
     log.info("%d targets are done and %d remain", plan.count() - left, left)
     return remaining
-
-
-def dispatch(
-    plan: DataFrame,
-    connect: Callable[[], Directory],
-    output: Warehouse,
-    run: str,
-    senders: int = 8,
-    wave_size: int = 100_000,
-) -> DataFrame:
-    """Send the plan's live requests from the executors, read each account back, and log both answers.
-
-    Requests go out in waves, each of which is appended to the call log before the next begins.
-    Running again under the same `run` name skips every logged account. A sender also fetches an
-    account before it sends, so a request that took effect but was never logged, because its task
-    or its job was lost, is not sent twice. To retry unconfirmed requests, dispatch the remaining
-    plan under a new name. Dry-run rows are never sent.
-
-    Args:
-        plan: Rows of `user_id`, `email`, `action` and `payload`.
-        connect: Opens a connection to the directory; called once per task, on the executor.
-        output: The schema of the call log, which has the columns of `patch_calls`.
-        run: The name under which progress is kept.
-        senders: How many requests are in flight at once. The service's rate limit decides this.
-        wave_size: About how many requests are sent between two appends to the log.
-
-    Returns:
-        The run's rows of the call log.
-    """
-    this_run = F.col("run") == run
-    logged = output.declare(CALL_LOG, f"{SCHEMAS['patch_calls']}, run string").where(this_run)
-    pending, size = materialize_counting(
-        plan.where(F.col("action").isin(DISABLE, ENABLE) & F.col("user_id").isNotNull())
-        .select("user_id", "email", (F.col("action") == ENABLE).alias("requested_active"), "payload")
-        .dropDuplicates(["user_id"])
-        .join(logged, "user_id", "left_anti")
-    )
-
-    def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        directory = connect()
-        for batch in batches:
-            yield pd.DataFrame([_send(directory, **request) for request in batch.to_dict("records")])
-
-    waves = ceil(size / wave_size)
-    for wave in range(waves):
-        requests = pending.where(F.pmod(F.xxhash64("user_id"), F.lit(waves)) == wave)
-        answers = requests.repartition(senders, "user_id").mapInPandas(send_all, _ANSWER_SCHEMA)
-        output.append(CALL_LOG, answers.withColumns({"run": F.lit(run), "call_id": F.xxhash64(F.lit(run), "user_id")}))
-        log.info("wave %d of %d is sent and logged", wave + 1, waves)
-    return output.read(CALL_LOG).where(this_run).drop("run")
-
-
-def _send(directory: Directory, user_id: str, email: str, requested_active: bool, payload: str) -> dict:
-    called_at, patch_status = datetime.now(UTC), None
-    readback = directory.fetch_user(user_id)
-    if state_in(readback) != requested_active:
-        patch_status = directory.patch_user(user_id, payload)
-        readback = directory.fetch_user(user_id)
-    return {
-        "called_at": called_at,
-        "user_id": user_id,
-        "email": email,
-        "requested_active": requested_active,
-        "patch_status": patch_status,
-        "readback": readback,
-    }

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.candidates import basis, find_candidates, floor_reliance
+from fallow.operators.candidates import CANDIDATE_SCHEMA, basis, find_candidates, floor_reliance
 from fallow.operators.deactivation import deactivation_plan
 from fallow.operators.log_health import action_profile
 from fallow.operators.roster import roster_from_export, roster_from_pages, unnamed_accounts
@@ -99,6 +99,13 @@ def write_candidates(audit: DataFrame, roster: DataFrame, policy: Policy, output
     return candidates
 
 
+def reviewed_candidates(output: Warehouse) -> DataFrame:
+    """The candidate table as the last review left it, in this session or an earlier one."""
+    if not output.holds(CANDIDATES):
+        raise LookupError(f"{output.qualified(CANDIDATES)} does not exist; run the review and inspect its list first")
+    return output.declare(CANDIDATES, CANDIDATE_SCHEMA)
+
+
 def write_plan(candidates: DataFrame, safelist: DataFrame, output: Warehouse, gates: Gates = Gates()) -> DataFrame:
     """Rebuild the table of the requests that the gates let through."""
     plan = output.overwrite(PLAN, deactivation_plan(candidates, safelist, gates))
