@@ -1,10 +1,11 @@
 """JSON parsing that accepts only one whole object whose declared fields have the declared types.
 
-On its own `from_json` is too forgiving for evidence: it ignores whatever follows the first object
-and turns numbers or whole objects into text where a string was declared. Both holes are closed
-here within a single parse per row.
+On its own `from_json` is too forgiving for evidence: it ignores whatever follows the first object,
+and where a string was declared it turns numbers or whole objects into text. Both holes are closed
+here, at the cost of a single parse for nearly every row.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -12,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
 _SEAL = "_seal"
+_CORRUPT = "_corrupt"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+# How `from_json` spells an object, an array, a boolean or a number that stands where a string belongs.
+_OTHER_VALUE_AS_TEXT = r'^([\[{"]|(true|false|-?\d+(\.\d+)?([eE][-+]?\d+)?)$)'
 
 
 def with_json_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame:
@@ -27,27 +27,38 @@ def with_json_object(rows: DataFrame, text: str, schema: str, into: str) -> Data
     to tell an explicit null from a missing field.
     """
     declared = T.StructType.fromDDL(schema)
-    item = _strings_as_variants(declared).add(_SEAL, T.LongType())
-    envelope = T.StructType().add("items", T.ArrayType(item)).add("corrupt", T.StringType())
+    parsed = _with_whole_object(rows, text, declared, into)
+    typed = _strings_as_variants(declared)
+    if typed == declared:
+        return parsed
 
-    # The text is parsed between two seals that carry its own hash. Both turn up in their places
-    # only if the text is exactly one JSON value.
+    # Only a row with a string that reads like another kind of value is parsed again, to see its real types.
+    beyond_doubt = _every_string(F.col(into), declared, lambda string: ~string.rlike(_OTHER_VALUE_AS_TEXT))
+    doubtful_text = F.when(~beyond_doubt, F.col(text))
+    reparsed = parsed.withColumn("_typed", F.from_json(doubtful_text, typed.add(_CORRUPT, T.StringType()), _OPTIONS))
+    real_strings = F.col("_typed")[_CORRUPT].isNull() & _every_string(
+        F.col("_typed"), declared, lambda variant: F.schema_of_variant(variant).isin("STRING", "VOID")
+    )
+    return reparsed.select(*rows.columns, _computed_once(F.when(real_strings, F.col(into))).alias(into))
+
+
+def _with_whole_object(rows: DataFrame, text: str, declared: T.StructType, into: str) -> DataFrame:
+    """Parse the text between two seals with its own hash. Both stay in place only if it is one JSON value."""
+    item = T.StructType([*declared, T.StructField(_SEAL, T.LongType())])
+    envelope = T.StructType().add("items", T.ArrayType(item)).add(_CORRUPT, T.StringType())
     digest = F.xxhash64(text)
     seal = F.concat(F.lit(f'{{"{_SEAL}":'), digest.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), F.col(text), F.lit(","), seal, F.lit("]}"))
     parsed = rows.withColumn("_envelope", F.from_json(sealed, envelope, _OPTIONS))
 
-    items = F.col("_envelope.items")
-    opening, value, closing = (F.get(items, position) for position in range(3))
-    acceptable = (
-        F.col("_envelope.corrupt").isNull()
-        & (opening[_SEAL] == digest)
-        & (closing[_SEAL] == digest)
-        & _holds_strings_where_declared(value, declared)
-    )
-    # Filters are not pushed below a generator, where each of their terms would parse the text again.
-    once = F.explode(F.array(F.when(acceptable, value.dropFields(_SEAL).cast(declared))))
-    return parsed.select(*rows.columns, once.alias(into))
+    opening, value, closing = (F.get("_envelope.items", position) for position in range(3))
+    is_whole = F.col("_envelope")[_CORRUPT].isNull() & (opening[_SEAL] == digest) & (closing[_SEAL] == digest)
+    return parsed.select(*rows.columns, _computed_once(F.when(is_whole, value.dropFields(_SEAL))).alias(into))
+
+
+def _computed_once(value: Column) -> Column:
+    """Filters are not pushed below a generator, where each of their terms would parse the text again."""
+    return F.explode(F.array(value))
 
 
 def _strings_as_variants(declared: T.DataType) -> T.DataType:
@@ -63,16 +74,17 @@ def _strings_as_variants(declared: T.DataType) -> T.DataType:
     return declared
 
 
-def _holds_strings_where_declared(value: Column, declared: T.DataType) -> Column:
+def _every_string(value: Column, declared: T.DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether all parts of the value that are declared as strings, at any depth, are null or pass the test."""
     match declared:
         case T.StringType():
-            fits = F.schema_of_variant(value).isin("STRING", "VOID")
+            passes = test(value)
         case T.ArrayType():
-            fits = F.forall(value, lambda entry: _holds_strings_where_declared(entry, declared.elementType))
+            passes = F.forall(value, lambda entry: _every_string(entry, declared.elementType, test))
         case T.MapType():
-            fits = _holds_strings_where_declared(F.map_values(value), T.ArrayType(declared.valueType))
+            passes = F.forall(F.map_values(value), lambda entry: _every_string(entry, declared.valueType, test))
         case T.StructType():
-            fits = reduce(and_, (_holds_strings_where_declared(value[f.name], f.dataType) for f in declared))
+            passes = reduce(and_, (_every_string(value[f.name], f.dataType, test) for f in declared))
         case _:
             return F.lit(True)
-    return value.isNull() | fits
+    return value.isNull() | passes

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import actor, actor_name, is_account_action, is_person, status, target_name
-from fallow.functions.clock import DAY, time_slot, whole_seconds
+from fallow.functions.clock import whole_seconds
 from fallow.models.logistic import fit_probability
 from fallow.operators.signals import each_once
-from fallow.operators.skew import with_previous
+from fallow.operators.skew import stretch_of, with_previous
 from fallow.policy import Policy
 from fallow.storage.scratch import materialize
 
@@ -62,8 +62,7 @@ def _event_traits(audit: DataFrame) -> DataFrame:
         status().eqNullSafe(UNAUTHORIZED).cast("int").alias("refused_credentials"),
         target_name().isNotNull().cast("int").alias("has_target"),
     )
-    order, day = ["event_time", "event_id"], time_slot("event_time", DAY)
+    order = ["event_time", "event_id"]
+    events = with_previous(events, "email", order, stretch_of("event_time"), "event_time", "previous_time")
     continues = whole_seconds("previous_time", "event_time") <= VISIT_PAUSE_SECONDS
-    return with_previous(events, "email", order, day, "event_time", "previous_time").withColumn(
-        "opens_visit", F.when(continues, 0).otherwise(1)
-    )
+    return events.withColumn("opens_visit", F.when(continues, 0).otherwise(1))

@@ -58,14 +58,15 @@ def standing_from_signals(roster: DataFrame, signals: DataFrame, floor: DataFram
     )
 
 
-def account_standing(audit: DataFrame, roster: DataFrame, policy: Policy) -> DataFrame:
-    """Every roster row with its last activity and the days since, flagged or not."""
-    return standing_from_signals(roster, review_signals(audit, policy), history_floor(audit), policy.as_of)
+def account_standing(audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None) -> DataFrame:
+    """Every roster row with its last activity and the days since. A `floor` that is known already saves a scan."""
+    floor = history_floor(audit) if floor is None else floor
+    return standing_from_signals(roster, review_signals(audit, policy), floor, policy.as_of)
 
 
-def find_candidates(audit: DataFrame, roster: DataFrame, policy: Policy) -> DataFrame:
+def find_candidates(audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None) -> DataFrame:
     """The roster rows that have been inactive for the threshold or longer, safelisted ones included."""
-    return account_standing(audit, roster, policy).where(is_flagged(policy))
+    return account_standing(audit, roster, policy, floor).where(is_flagged(policy))
 
 
 def candidates_as_known_then(audit: DataFrame, snapshots: DataFrame, policy: Policy) -> DataFrame:

@@ -36,16 +36,16 @@ def with_findings(candidates: DataFrame, findings: DataFrame) -> DataFrame:
     return found.select(*CANDIDATE, *findings.drop("email").columns)
 
 
+def recent_activity(audit: DataFrame, policy: Policy) -> DataFrame:
+    """What people did successfully, in any service, too recently to be called inactive; the actor is `email`."""
+    is_recent = F.col("event_time") >= start_of(policy.active_since)
+    return audit.where(succeeded() & is_person(actor_name()) & is_recent).withColumn("email", actor())
+
+
 def uncounted_activity(audit: DataFrame, candidates: DataFrame, policy: Policy) -> DataFrame:
-    """The candidates who did something successfully, in any service, too recently to be called inactive."""
-    activity = audit.where(
-        succeeded() & is_person(actor_name()) & (F.col("event_time") >= start_of(policy.active_since))
-    ).select(
-        actor().alias("email"),
-        "event_id",
-        "event_time",
-        F.concat_ws("/", "service_name", "action_name").alias("action"),
-    )
+    """The candidates with recent activity, which the policy evidently doesn't count, and what it was."""
+    action = F.concat_ws("/", "service_name", "action_name")
+    activity = recent_activity(audit, policy).select("email", "event_id", "event_time", action.alias("action"))
     findings = (
         _events_of(candidates, activity)
         .groupBy("email")

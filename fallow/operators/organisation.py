@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import is_person
 from fallow.operators.candidates import is_flagged
-from fallow.operators.graphs import nearest_marked_ancestor, spread_labels, transitive_closure
+from fallow.operators.graphs import nearest_marked_ancestor, spread_labels
+from fallow.operators.nesting import nested_totals
 from fallow.operators.safelist import mark_safelisted
 from fallow.operators.skew import lookup, mark
 from fallow.policy import Policy
@@ -49,7 +50,12 @@ def department_rollup(verdicts: DataFrame, hr_records: DataFrame) -> DataFrame:
         .withColumn("domain", domain)
         .fillna({"department": UNKNOWN})
         .rollup("domain", "department")
-        .agg(level.alias("level"), *_verdict_counts())
+        .agg(
+            level.alias("level"),
+            F.count("*").alias("accounts"),
+            F.count_if("is_flagged").alias("flagged"),
+            F.count_if("is_target").alias("targets"),
+        )
         .select("level", "domain", "department", *_COUNTS)
         .fillna({"domain": "", "department": ""})
         .withColumn("flagged_share", F.col("flagged") / F.col("accounts"))
@@ -118,40 +124,17 @@ def roles_held(candidates: DataFrame, groups: DataFrame, safelist: DataFrame) ->
 
 
 def group_dormancy(verdicts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group's direct and nested accounts, candidates and targets, and whether nobody would be left.
-
-    An account that is listed in one group only cannot be counted twice, so such accounts climb the
-    nesting as one row per group. Only the others climb one by one, to be made distinct.
-    """
-    nesting = transitive_closure(direct_members(groups, "Group").toDF("source", "target"))
-    enclosing = nesting.union(groups.select("group_id", "group_id")).toDF("enclosing_id", "group_id")
-
-    listings = direct_members(groups, "User").toDF("group_id", "user_id")
-    listed = verdicts.join(listings.groupBy("user_id").agg((F.count("*") > 1).alias("in_several")), "user_id")
-    parcels = (
-        lookup(listings, listed, "user_id", "inner")
-        .withColumn("parcel", F.when(F.col("in_several"), F.col("user_id")).otherwise(F.col("group_id")))
-        .groupBy("group_id", "in_several", "parcel")
-        .agg(*_verdict_counts())
-    )
-    totals = (
-        lookup(parcels, enclosing, "group_id", "inner")
-        .select(F.col("enclosing_id").alias("group_id"), "in_several", "parcel", *_COUNTS)
-        .distinct()
-        .groupBy("group_id")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    """Each group's direct and nested accounts, candidates and targets, and whether nobody would be left."""
+    members = verdicts.select("user_id", F.lit(1), F.col("is_flagged").cast("int"), F.col("is_target").cast("int"))
+    listings = direct_members(groups, "User").toDF("group", "member")
+    totals = nested_totals(
+        direct_members(groups, "Group").toDF("source", "target"),
+        lookup(listings, members.toDF("member", *_COUNTS), "member", "inner"),
+        _COUNTS,
     )
     return (
         groups.select("group_id")
-        .join(totals, "group_id", "left")
+        .join(totals.withColumnRenamed("group", "group_id"), "group_id", "left")
         .fillna(0)
         .withColumn("emptied", (F.col("accounts") > 0) & (F.col("accounts") == F.col("targets")))
     )
-
-
-def _verdict_counts() -> list[Column]:
-    return [
-        F.count("*").alias("accounts"),
-        F.count_if("is_flagged").alias("flagged"),
-        F.count_if("is_target").alias("targets"),
-    ]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import actor, actor_name, is_account_event
-from fallow.functions.clock import DAY, time_slot, utc_month, whole_seconds
+from fallow.functions.clock import utc_month, whole_seconds
 from fallow.operators.signals import each_once, logins
-from fallow.operators.skew import with_previous
+from fallow.operators.skew import stretch_of, with_previous
 from fallow.policy import Policy
 
 # 2^14 HyperLogLog registers: at most 16 KB per summary, and a standard error of 0.8%.
@@ -45,9 +45,9 @@ def active_user_estimates(sketches: DataFrame) -> DataFrame:
 def login_gaps(audit: DataFrame, policy: Policy) -> DataFrame:
     """Every login but an email's first: its `action_name`, and the `gap` in seconds since the one before."""
     events = each_once(logins(audit, policy), "email", "event_time", "action_name")
-    order, day = ["event_time", "event_id"], time_slot("event_time", DAY)
+    order = ["event_time", "event_id"]
     return (
-        with_previous(events, "email", order, day, "event_time", "previous_time")
+        with_previous(events, "email", order, stretch_of("event_time"), "event_time", "previous_time")
         .where(F.col("previous_time").isNotNull())
         .select("action_name", whole_seconds("previous_time", "event_time").alias("gap"))
     )

@@ -9,6 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fallow.functions.clock import time_slot
+
+# A year has about 50,000 stretches of this length. That divides even the busiest account's events
+# finely, while one row per stretch is still little for one task.
+STRETCH_SECONDS = 600
+
 # An aggregate function among F.sum, F.min and F.max, and the column it is applied to.
 Total = tuple[Callable[[str], Column], str]
 
@@ -49,13 +55,18 @@ def first_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], co
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def stretch_of(instant: Column | str) -> Column:
+    """A `bucket` for the scans below, when their order is that of time."""
+    return time_slot(instant, STRETCH_SECONDS)
+
+
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[Column | str], bucket: Column, value: str, name: str
 ) -> DataFrame:
     """Add the column `name`: `value`, which is never null, in the key's preceding row.
 
-    `bucket` must cut the order into contiguous stretches, such as days. Rows find their
-    predecessor within their bucket; only each bucket's first and last row meet under the bare key.
+    `bucket` must cut the order into contiguous stretches. Rows find their predecessor within
+    their bucket; only each bucket's first and last row meet under the bare key.
     """
     within = Window.partitionBy(key, bucket).orderBy(*order)
     across = Window.partitionBy(key).orderBy(*order)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fallow.operators import deactivation
-from fallow.operators.safelist import review_entries
+from fallow.operators import aftermath, deactivation
+from fallow.operators.readiness import Tolerances, readiness_checks
+from fallow.operators.safelist import review_entries, unprotected
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.policy import Gates
 from fallow.sources.tables import Source
@@ -21,6 +22,19 @@ def deactivation_targets(spark: SparkSession, source: Source, settings: Settings
     return deactivation.select_targets(run.candidates.select("email", "user_id"), run.safelist, DRY_RUN_OF_ALL)
 
 
+def deactivation_readiness(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = MID_2024,
+    target_share: float = Tolerances.target_share,
+    floor_share: float = Tolerances.floor_share,
+) -> DataFrame:
+    """Go or no-go: whether the log is whole enough, and the list sound enough, to deactivate anybody."""
+    run = Run(spark, source, settings)
+    targets = unprotected(run.candidates, run.safelist)
+    return readiness_checks(run.audit, run.roster, targets, run.policy, Tolerances(target_share, floor_share))
+
+
 def deactivation_plan(
     spark: SparkSession, source: Source, settings: Settings = MID_2024, gates: Gates = DRY_RUN_OF_ALL
 ) -> DataFrame:
@@ -68,7 +82,20 @@ def reactivation_plan(
 def logins_after_deactivation(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """The confirmed deactivations after which the account still logged in, in any workspace."""
     run = Run(spark, source, settings)
-    return deactivation.logins_while_inactive(run.audit, run.table("patch_calls"), run.policy)
+    return aftermath.logins_while_inactive(run.audit, run.table("patch_calls"), run.policy)
+
+
+def deactivation_reversals(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
+    """For each past run, how many of its accounts had to be switched on again, and how soon."""
+    return aftermath.reversals_by_run(Run(spark, source, settings).table("patch_calls"))
+
+
+def deactivation_reconciliation(
+    spark: SparkSession, source: Source, settings: Settings = MID_2024, tolerance_seconds: int = 3_600
+) -> DataFrame:
+    """The deactivations in the audit log that no request explains, and the confirmed requests it lacks."""
+    run = Run(spark, source, settings)
+    return aftermath.unreconciled_deactivations(run.audit, run.table("patch_calls"), tolerance_seconds)
 
 
 def safelist_review(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:

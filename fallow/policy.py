@@ -13,6 +13,7 @@ PROVISIONING_ACTIONS = ("add", "createUser")
 API_CALL_ACTION = "oidcTokenAuthorization"
 RENAME_ACTION = "updateUser"
 REMOVAL_ACTION = "delete"
+DEACTIVATION_ACTION = "deactivateUser"
 
 _EARLIEST_DAY = date(1600, 1, 1)
 
@@ -46,8 +47,10 @@ class Policy:
     provisioning_actions: tuple[str, ...] = PROVISIONING_ACTIONS
 
     def __post_init__(self) -> None:
-        if self.inactivity_days is None or self.lookback_days is None:
-            raise InvalidPolicy("both the threshold and the look-back must be set")
+        if not isinstance(self.as_of, date) or isinstance(self.as_of, datetime):
+            raise InvalidPolicy(f"the as-of day must be a date, not {self.as_of!r}")
+        if not isinstance(self.inactivity_days, int) or not isinstance(self.lookback_days, int):
+            raise InvalidPolicy("both the threshold and the look-back must be whole numbers of days")
         if self.lookback_days <= self.inactivity_days:
             raise InvalidPolicy(
                 f"a look-back of {self.lookback_days} days is not above "

@@ -16,10 +16,18 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A row of stream state per user outgrows the executors' heaps, so on a cluster it is kept in RocksDB.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on this machine if `local_cores` is given, else where it was submitted."""
-    chosen = SETTINGS | (_single_machine(local_cores) if local_cores else {}) | dict(settings or {})
+    chosen = SETTINGS | (_single_machine(local_cores) if local_cores else CLUSTER_SETTINGS) | dict(settings or {})
     return SparkSession.builder.appName("fallow").config(map=chosen).getOrCreate()
 
 

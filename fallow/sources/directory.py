@@ -84,32 +84,34 @@ class ScimDirectory:
         return f"{self.users_url}/{quote(user_id, safe='')}"
 
     def _call(self, method: str, url: str, content: bytes | None = None) -> Answer:
-        status, body = None, None
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-            self._token = self._token or self._new_token()
-            request = Request(url, content, {"Content-Type": "application/scim+json"}, method=method)
-            request.add_unredirected_header("Authorization", f"Bearer {self._token}")
-            status, body = self.transport(request)
-            if status == HTTPStatus.UNAUTHORIZED:
-                self._token = None
-            elif status not in _WORTH_RETRYING:
-                break
+        request = Request(url, content, {"Content-Type": "application/scim+json"}, method=method)
+        self._token = self._token or self._new_token()
+        status, body = self._send(request, f"Bearer {self._token}")
+        if status == HTTPStatus.UNAUTHORIZED:
+            self._token = self._new_token()
+            status, body = self._send(request, f"Bearer {self._token}")
         return status, body
 
     def _new_token(self) -> str:
         form = {"grant_type": "client_credentials"} | ({"scope": self.scope} if self.scope else {})
         secret = Path(self.client_secret_file).read_text(encoding="utf-8").strip()
         credentials = b64encode(f"{self.client_id}:{secret}".encode()).decode()
-        request = Request(self.token_url, urlencode(form).encode())
-        request.add_unredirected_header("Authorization", f"Basic {credentials}")
-        status, body = self.transport(request)
+        status, body = self._send(Request(self.token_url, urlencode(form).encode()), f"Basic {credentials}")
         token = _member(body, "access_token", str)
         if token is None:
             raise ConnectionError(f"{self.token_url} gave no access token (status {status})")
         return token
 
+    def _send(self, request: Request, authorization: str) -> Answer:
+        request.add_unredirected_header("Authorization", authorization)
+        status, body = self.transport(request)
+        for retry in range(self.attempts - 1):
+            if status not in _WORTH_RETRYING:
+                break
+            time.sleep(self.first_pause_seconds * 2**retry)
+            status, body = self.transport(request)
+        return status, body
+
 
 def state_in(body: str | None) -> bool | None:
     """The `active` flag in the description of an account, or None if it doesn't say."""

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fallow.sources.delivery import read_delivered_files
 
@@ -54,10 +55,19 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table. Files are read with the declared columns, so no job is spent on inferring them."""
     match locate(source, table):
         case "table", name:
-            return spark.table(name)
+            return with_utc_instants(spark.table(name))
         case "lines", folder:
             return read_delivered_files(spark.read, folder)
         case "csv", path:
             return spark.read.csv(path, SCHEMAS[table], header=True, enforceSchema=False)
         case _, path:
             return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def with_utc_instants(rows: DataFrame) -> DataFrame:
+    """Take the timestamps that a catalog table stores without a zone as UTC, not as the session's local time."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    zoneless = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return rows.withColumns(
+        {name: F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, name)) for name in zoneless}
+    )

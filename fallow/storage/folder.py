@@ -26,7 +26,11 @@ class SharedFolder:
         found = self._files.globStatus(self._path_of(self._path, pattern))
         return [entry.getPath().getName() for entry in found or ()]
 
-    def write(self, name: str, text: str) -> None:
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
+    def write(self, name: str, text: str = "") -> None:
         """Create a small file, which appears under its name only once it is complete."""
         draft = f"{name}.draft"
         with closing(self._files.create(self._path_of(self._path, draft))) as stream:

@@ -1,4 +1,8 @@
-"""Updates and deletes on plain Parquet tables that are safe to interrupt and to repeat."""
+"""Updates and deletes on plain Parquet tables that are safe to interrupt and to repeat.
+
+A table changes in named steps, such as the batches of a stream, and a marker file records each
+finished one, so a step takes effect exactly once. Only one job may write to a table at a time.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -15,28 +19,63 @@ _DONE = ".done"
 
 
 class MergeTable:
-    """A stored table that changes in named steps, each of which takes effect exactly once.
+    """A table that each step rewrites as a whole: for those with a row or a few per account.
+
+    The table lives in one of two folders. A step writes the other one, leaves its marker and then
+    points the table there, so readers see either the old rows or the new, and never a part.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: StructType | str) -> None:
+        self._warehouse = warehouse
+        self._name = name
+        self._markers = _markers_of(warehouse, name)
+        self.steps_done = len(self._markers.names(f"*{_DONE}"))
+        self._columns = warehouse.declare(name, columns, folder=self._folder_after(self.steps_done)).schema
+        if self.steps_done:
+            warehouse.relocate(name, self._folder_after(self.steps_done))
+
+    def read(self) -> DataFrame:
+        """The rows of the table."""
+        return self._warehouse.read(self._name)
+
+    def is_done(self, step: object) -> bool:
+        """Whether the step has taken effect."""
+        return self._markers.holds(f"{step}{_DONE}")
+
+    def rewrite(self, step: object, rows: DataFrame) -> None:
+        """Make `rows`, which may be derived from `read`, the content of the table."""
+        if self.is_done(step):
+            return
+        spare = self._folder_after(self.steps_done + 1)
+        _conformed(rows, self._columns).write.parquet(f"{self._warehouse.location}/{spare}", mode="overwrite")
+        self._markers.write(f"{step}{_DONE}")
+        self.steps_done += 1
+        self._warehouse.relocate(self._name, spare)
+
+    def upsert(self, step: object, rows: DataFrame, key: str, replacing: DataFrame | None = None) -> None:
+        """Put `rows` in place of the stored rows with their keys, or with the keys in `replacing`."""
+        outdated = (rows if replacing is None else replacing).select(key)
+        self.rewrite(step, self.read().join(outdated, key, "left_anti").unionByName(rows))
+
+    def _folder_after(self, steps: int) -> str:
+        return f"{self._name}/{'odd' if steps % 2 else 'even'}"
+
+
+class DatedMergeTable:
+    """A table that grows with the log. It is partitioned by a date, and a step rewrites only some partitions.
 
     A step first writes its outcome beside the table and leaves a marker, then copies it in and
     marks itself done. A stop before the first marker has changed nothing; after it, opening the
-    table again finishes the copy. Only one job may write to a table at a time.
-
-    Args:
-        warehouse: The schema that holds the table.
-        name: The table's name.
-        columns: Its columns.
-        partition_by: A date column. Steps then rewrite only the partitions that they name.
+    table again finishes the copy.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, columns: StructType | str, partition_by: str | None = None
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, columns: StructType | str, partition_by: str) -> None:
         self._warehouse = warehouse
         self._name = name
         self._partition_by = partition_by
         self._columns = warehouse.declare(name, columns, partition_by).schema
-        self._staging = f"{warehouse.location}/_merges/{name}/staged"
-        self._markers = SharedFolder(warehouse.spark, f"{warehouse.location}/_merges/{name}/steps")
+        self._staging = f"{warehouse.location}/_staged/{name}"
+        self._markers = _markers_of(warehouse, name)
         for marker in self._markers.names(f"*{_STAGED}"):
             self._publish(marker.removesuffix(_STAGED))
 
@@ -45,37 +84,32 @@ class MergeTable:
         rows = self._warehouse.read(self._name)
         return rows if partitions is None else rows.where(F.col(self._partition_by).isin(*partitions))
 
-    def is_done(self, step: object) -> bool:
-        """Whether the step has taken effect."""
-        return self._markers.holds(f"{step}{_DONE}")
-
-    def next_step(self) -> int:
-        """A number for a job whose steps have no names of their own: that of the steps done so far."""
-        return len(self._markers.names(f"*{_DONE}"))
-
-    def rewrite(self, step: object, rows: DataFrame, partitions: Collection[date] = ()) -> None:
-        """Make `rows`, which may be derived from `read`, the content of the table or of `partitions`."""
-        if self.is_done(step):
+    def rewrite(self, step: object, rows: DataFrame, partitions: Collection[date]) -> None:
+        """Make `rows`, which may be derived from `read`, the content of `partitions`."""
+        if self._markers.holds(f"{step}{_DONE}"):
             return
-        rows.write.parquet(self._staging, mode="overwrite")
-        self._markers.write(f"{step}{_STAGED}", " ".join(str(day) for day in partitions))
+        if not self._markers.holds(f"{step}{_STAGED}"):
+            _conformed(rows, self._columns).write.parquet(self._staging, mode="overwrite")
+            self._markers.write(f"{step}{_STAGED}", " ".join(str(day) for day in partitions))
         self._publish(step)
 
-    def upsert(self, step: object, rows: DataFrame, key: str, replacing: DataFrame | None = None) -> None:
-        """Put `rows` in place of the stored rows with their keys, or with the keys in `replacing`."""
-        outdated = (rows if replacing is None else replacing).select(key)
-        self.rewrite(step, self.read().join(outdated, key, "left_anti").unionByName(rows))
-
     def _publish(self, step: object) -> None:
         staged = self._warehouse.spark.read.schema(self._columns).parquet(self._staging)
-        self._warehouse.replace(self._name, staged, self._partition_by)
-        if self._partition_by:
-            named = {date.fromisoformat(day) for day in self._markers.read(f"{step}{_STAGED}").split()}
-            for emptied in named - distinct_dates(staged, self._partition_by):
-                self._warehouse.replace_partition(self._name, staged.limit(0), self._partition_by, emptied)
+        self._warehouse.replace(self._name, staged.hint("rebalance", self._partition_by))
+        named = {date.fromisoformat(day) for day in self._markers.read(f"{step}{_STAGED}").split()}
+        for emptied in named - distinct_dates(staged, self._partition_by):
+            self._warehouse.replace_partition(self._name, staged.limit(0), self._partition_by, emptied)
         self._markers.rename(f"{step}{_STAGED}", f"{step}{_DONE}")
 
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> set[date]:
     """The values of a date column, to choose partitions by. The calendar bounds their number."""
     return {row[0] for row in rows.select(day).distinct().collect()}
+
+
+def _markers_of(warehouse: Warehouse, table: str) -> SharedFolder:
+    return SharedFolder(warehouse.spark, f"{warehouse.location}/_steps/{table}")
+
+
+def _conformed(rows: DataFrame, columns: StructType) -> DataFrame:
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))

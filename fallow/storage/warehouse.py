@@ -63,28 +63,39 @@ class Warehouse:
         rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=path)
         return self.read(table)
 
-    def declare(self, table: str, columns: StructType | str, partition_by: str | None = None) -> DataFrame:
-        """Register the table unless the catalog knows it, and return it; it is empty if new."""
-        name = self.qualified(table)
-        path = f"{self.location}/{table}"
+    def declare(
+        self, table: str, columns: StructType | str, partition_by: str | None = None, folder: str | None = None
+    ) -> DataFrame:
+        """Register the table unless the catalog knows it, and return it; it is empty if new.
+
+        Its files lie in `folder` below the schema's location, by default under the table's own name.
+        """
+        name, folder = self.qualified(table), folder or table
+        path = f"{self.location}/{folder}"
         if not self.spark.catalog.tableExists(name):
+            written_before = self.holds(folder)
+            SharedFolder(self.spark, path).create()
             definition = columns if isinstance(columns, str) else columns.toNullable().toDDL()
             partitioning = f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {name} ({definition}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_text(path)}"
             )
-            if partition_by and self.holds(table):
+            if partition_by and written_before:
                 self.spark.catalog.recoverPartitions(name)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def relocate(self, table: str, folder: str) -> None:
+        """Point a declared table at another folder below the schema's location, in one catalog change."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_text(f'{self.location}/{folder}')}")
+
+    def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a declared table, leaving its present files as they are."""
-        self._laid_out(table, rows, partition_by).write.insertInto(self.qualified(table))
+        self._in_column_order(table, rows).write.insertInto(self.qualified(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions of a declared table that the rows fall in, or all of a plain table."""
-        self._laid_out(table, rows, partition_by).write.insertInto(self.qualified(table), overwrite=True)
+        self._in_column_order(table, rows).write.insertInto(self.qualified(table), overwrite=True)
 
     def replace_partition(self, table: str, rows: DataFrame, column: str, value: PartitionValue) -> None:
         """Make the rows, even if there are none, the whole content of one partition of a declared table."""
@@ -93,16 +104,18 @@ class Warehouse:
         statement = f"INSERT OVERWRITE {name} {_partition(column, value)} SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows.select(*others))
 
+    def has_partitions(self, table: str) -> bool:
+        """Whether a declared, partitioned table holds anything. Only the catalog is asked, not the files."""
+        return not self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").isEmpty()
+
     def drop_partitions(self, table: str, column: str, values: Iterable[PartitionValue]) -> None:
         """Take partitions out of the table, without reading or rewriting the others."""
         partitions = ", ".join(_partition(column, value) for value in values)
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partitions}")
 
-    def _laid_out(self, table: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
-        ordered = rows.select(*self.spark.table(self.qualified(table)).columns)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return ordered.hint("rebalance", partition_by) if partition_by else ordered
+    def _in_column_order(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.spark.table(self.qualified(table)).columns)
 
 
 def _quoted(identifier: str) -> str:

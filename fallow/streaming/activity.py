@@ -16,9 +16,9 @@ from fallow.functions.audit import (
 )
 from fallow.functions.clock import seconds_after, start_of, time_slot, utc_hour, utc_week
 from fallow.policy import Policy
-from fallow.storage.merge import MergeTable, distinct_dates
+from fallow.storage.merge import DatedMergeTable, MergeTable, distinct_dates
 from fallow.storage.warehouse import Warehouse
-from fallow.streaming.first_arrivals import FirstArrivals
+from fallow.streaming.first_arrivals import first_arrivals
 from fallow.streaming.job import StreamJob
 
 HOURLY_ACTIONS = "hourly_actions"
@@ -29,7 +29,6 @@ def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -
     """Keep a table of the account service's events and failures per clock hour and action."""
     columns = "hour_start timestamp, action_name string, kind string, events bigint, failures bigint"
     table = MergeTable(output, HOURLY_ACTIONS, columns)
-    arrivals = FirstArrivals(output, f"{HOURLY_ACTIONS}_seen")
     action = F.col("action_name")
     kind = (
         F.when(action.isin(*policy.login_actions), "login")
@@ -38,7 +37,7 @@ def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = arrivals.admit(batch, batch_id).select(
+        increments = first_arrivals(batch, batch_id, f"{HOURLY_ACTIONS}_seen", output).select(
             utc_hour("event_time").alias("hour_start"), action, F.lit(1).alias("events"), "failures"
         )
         totals = (
@@ -63,14 +62,13 @@ def sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pause_s
     holding a session that one of its events could extend or join to another.
     """
     columns = "email string, session_start timestamp, session_end timestamp, events bigint, logins bigint, week date"
-    table = MergeTable(output, SESSIONS, columns, partition_by="week")
-    arrivals = FirstArrivals(output, f"{SESSIONS}_seen")
+    table = DatedMergeTable(output, SESSIONS, columns, partition_by="week")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # Events within one slot of the pause's length share a session. Collapsing them first
         # leaves even the busiest account with one row per slot for the ordered step.
         fragments = (
-            arrivals.admit(batch, batch_id)
+            first_arrivals(batch, batch_id, f"{SESSIONS}_seen", output)
             .groupBy("email", time_slot("event_time", pause_seconds).alias("slot"))
             .agg(
                 F.min("event_time").alias("session_start"),

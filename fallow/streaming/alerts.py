@@ -1,7 +1,5 @@
 """Alerts on silence: users who stop logging in, and new accounts that never start."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +8,12 @@ from fallow.functions.clock import DAY, end_of, seconds_after, time_slot
 from fallow.operators.signals import dated_logins
 from fallow.operators.skew import lookup
 from fallow.policy import Policy
-from fallow.storage.merge import MergeTable, distinct_dates
+from fallow.storage.merge import MergeTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
 
 ALERTS = "dormancy_alerts"
 UNUSED_ACCOUNTS = "unused_accounts"
-LOGIN_SPANS = "login_spans"
 
 
 def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
@@ -52,62 +49,57 @@ def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse)
 def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse, grace_days: int = 30) -> StreamJob:
     """Keep a table of the granted provisioning events with no login within the grace; report the overdue ones.
 
-    Time is cut into periods as long as the grace, and only each email's first and last login of a
-    period are stored. That is enough: a grace covers the end of one period and the start of the
-    next, so it holds a login exactly if it holds the last of the one or the first of the other.
+    Time is cut into periods as long as the grace, and the state holds only each email's first and
+    last login of a period. That is enough: a grace covers the end of one period and the start of
+    the next, so it holds a login exactly if it holds the last of the one or the first of the other.
+    A provisioning event touches its two periods, which brings their earlier logins into its batch.
     """
-    spans = MergeTable(
-        output, LOGIN_SPANS, "email string, first_ts timestamp, last_ts timestamp, period date", partition_by="period"
-    )
-    unused = MergeTable(
+    table = MergeTable(
         output, UNUSED_ACCOUNTS, "event_id string, email string, provisioned_ts timestamp, deadline_ts timestamp"
     )
+    grace = grace_days * DAY
 
-    def period_of(instant: str) -> Column:
-        return F.date_from_unix_date((time_slot(instant, grace_days * DAY) * grace_days).cast("int"))
-
-    def store_logins(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(F.col("signed_in").isNotNull()).select(
-            F.col("signed_in").alias("email"),
-            F.col("event_time").alias("first_ts"),
-            F.col("event_time").alias("last_ts"),
-            period_of("event_time").alias("period"),
-        )
-        periods = distinct_dates(arrived, "period")
-        merged = (
-            spans.read(periods)
-            .unionByName(arrived)
-            .groupBy("email", "period")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        )
-        spans.rewrite(batch_id, merged, periods)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store_logins(batch, batch_id)
-        provisioned = batch.where(F.col("added").isNotNull()).select(
+    def store_batch(touched: DataFrame, batch_id: int) -> None:
+        periods = touched.where(F.col("event_id").isNull()).drop("event_id")
+        provisioned = touched.where(F.col("event_id").isNotNull()).select(
             "event_id",
-            F.col("added").alias("email"),
-            F.col("event_time").alias("provisioned_ts"),
-            seconds_after("event_time", grace_days * DAY).alias("deadline_ts"),
+            "email",
+            F.col("first_ts").alias("provisioned_ts"),
+            seconds_after("first_ts", grace).alias("deadline_ts"),
         )
-        # Older rows were checked before, so only the batch's periods and their successors matter.
-        periods = distinct_dates(batch, period_of("event_time"))
-        witnesses = spans.read(periods | {period + timedelta(days=grace_days) for period in periods})
-        waiting = unused.read().unionByName(provisioned).distinct()
+        waiting = table.read().unionByName(provisioned).distinct()
         for edge, witness in (("provisioned_ts", "last_ts"), ("deadline_ts", "first_ts")):
             in_grace = F.col(witness).between(F.col("provisioned_ts"), F.col("deadline_ts"))
-            checked = lookup(waiting.withColumn("period", period_of(edge)), witnesses, ["email", "period"])
+            checked = lookup(waiting.withColumn("period", time_slot(edge, grace)), periods, ["email", "period"])
             waiting = checked.where(~in_grace.eqNullSafe(True)).select(*provisioned.columns)
-        unused.rewrite(batch_id, waiting)
+        table.rewrite(batch_id, waiting)
 
     def overdue() -> DataFrame:
-        return unused.read().where(F.col("deadline_ts") < end_of(policy.as_of))
+        return table.read().where(F.col("deadline_ts") < end_of(policy.as_of))
+
+    spans = _login_and_provisioning_spans(audit_stream, policy, grace)
+    return StreamJob(UNUSED_ACCOUNTS, output, spans, "update", store_batch, overdue)
+
+
+def _login_and_provisioning_spans(audit_stream: DataFrame, policy: Policy, period_seconds: int) -> DataFrame:
+    """`first_ts` and `last_ts` of each email's logins in a `period`, and of each provisioning `event_id`."""
+    period, moment = time_slot("event_time", period_seconds), F.col("event_time")
+    no_event, no_moment = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def touch(email: Column, in_period: Column, event_id: Column, at: Column) -> Column:
+        return F.struct(email.alias("email"), in_period.alias("period"), event_id.alias("event_id"), at.alias("at"))
 
     granted = is_provisioning(policy) & succeeded()
-    events = audit_stream.where(is_login(policy) | granted).select(
-        "event_id",
-        "event_time",
-        F.when(is_login(policy), actor()).alias("signed_in"),
-        F.when(granted, target()).alias("added"),
+    touches = F.array(
+        F.when(is_login(policy), touch(actor(), period, no_event, moment)),
+        F.when(granted, touch(target(), period, F.col("event_id"), moment)),
+        F.when(granted, touch(target(), period, no_event, no_moment)),
+        F.when(granted, touch(target(), period + 1, no_event, no_moment)),
+    )
+    return (
+        audit_stream.where(is_login(policy) | granted)
+        .select(F.inline(touches))
+        .where(F.col("email").isNotNull())
+        .groupBy("email", "period", "event_id")
+        .agg(F.min("at").alias("first_ts"), F.max("at").alias("last_ts"))
     )
-    return StreamJob(UNUSED_ACCOUNTS, output, events, "append", store_batch, overdue)

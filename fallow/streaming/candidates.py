@@ -13,7 +13,7 @@ from fallow.operators.skew import lookup
 from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
 from fallow.storage.warehouse import Warehouse
-from fallow.streaming.first_arrivals import FirstArrivals
+from fallow.streaming.first_arrivals import first_arrivals
 from fallow.streaming.job import StreamJob
 
 LIVE_CANDIDATES = "live_candidates"
@@ -47,15 +47,13 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
         )
     )
 
-    def candidates_from(state: DataFrame) -> DataFrame:
-        standing = standing_from_signals(roster, state, state.agg(F.min("floor_ts")), policy.as_of)
-        return standing.where(is_flagged(policy))
+    table = MergeTable(output, LIVE_CANDIDATES, CANDIDATE_SCHEMA)
 
-    def store_batch(state: DataFrame, _batch_id: int) -> None:
-        output.replace(LIVE_CANDIDATES, candidates_from(state))
+    def store_batch(state: DataFrame, batch_id: int) -> None:
+        standing = standing_from_signals(roster, state, state.agg(F.min("floor_ts")), policy.as_of)
+        table.rewrite(batch_id, standing.where(is_flagged(policy)))
 
-    output.declare(LIVE_CANDIDATES, CANDIDATE_SCHEMA)
-    return StreamJob(LIVE_CANDIDATES, output, signals, "complete", store_batch, lambda: output.read(LIVE_CANDIDATES))
+    return StreamJob(LIVE_CANDIDATES, output, signals, "complete", store_batch, table.read)
 
 
 def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
@@ -67,14 +65,14 @@ def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, out
         user_id string, email string, days_inactive int, logins bigint, first_login_ts timestamp,
         last_login_ts timestamp"""
     table = MergeTable(output, WITHDRAWALS, columns)
-    arrivals = FirstArrivals(output, f"{WITHDRAWALS}_seen")
     pending_emails = pending.select("email").distinct()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        theirs = arrivals.admit(lookup(batch, pending_emails, "email", "left_semi"), batch_id)
+        theirs = lookup(batch, pending_emails, "email", "left_semi")
+        new_logins = first_arrivals(theirs, batch_id, f"{WITHDRAWALS}_seen", output)
         merged = (
             table.read()
-            .unionByName(with_findings(pending, login_tally(theirs, "email")))
+            .unionByName(with_findings(pending, login_tally(new_logins, "email")))
             .groupBy("user_id", "email", "days_inactive")
             .agg(
                 F.sum("logins").alias("logins"),

@@ -4,30 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.clock import utc_week
+from fallow.operators.signals import missing_from
 from fallow.storage.merge import distinct_dates
 from fallow.storage.warehouse import Warehouse
 
 
-class FirstArrivals:
-    """The ids of the events that a job has seen, in a table partitioned by the week of the event.
+def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehouse) -> DataFrame:
+    """Add to `table` the batch's events that no earlier batch held, once each, and return those.
 
     Without a watermark, `dropDuplicates` would keep every id in executor state for ever. Copies of
-    an event share its time, so here a batch reads only the weeks that it touches, and the ids of
-    all other weeks cost nothing but storage.
+    an event share its time, so the table is partitioned by week: a batch reads only the weeks that
+    it touches, and all others cost nothing but storage. A batch that is offered again after a stop
+    adds nothing and gets the same answer as the first time.
     """
-
-    def __init__(self, output: Warehouse, table: str) -> None:
-        self._output = output
-        self._table = table
-        output.declare(table, "event_id string, batch_id bigint, week date", partition_by="week")
-
-    def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Remember the batch's events, and return once each those that no earlier batch held.
-
-        A batch that is offered again after a stop gets the same answer as the first time.
-        """
-        week = utc_week("event_time")
-        earlier = F.col("week").isin(*distinct_dates(events, week)) & (F.col("batch_id") < batch_id)
-        ids = events.select("event_id", F.lit(batch_id).alias("batch_id"), week.alias("week"))
-        self._output.append(self._table, ids.distinct(), partition_by="week")
-        return events.distinct().join(self._output.read(self._table).where(earlier), "event_id", "left_anti")
+    filed = events.withColumns({"batch_id": F.lit(batch_id).cast("long"), "week": utc_week("event_time")})
+    touched = F.col("week").isin(*distinct_dates(filed, "week"))
+    seen = output.declare(table, filed.schema, partition_by="week").where(touched)
+    output.append(table, missing_from(seen, filed.distinct()).hint("rebalance", "week"))
+    return output.read(table).where(touched & (F.col("batch_id") == batch_id)).select(*events.columns)

@@ -1,23 +1,27 @@
 """The input tables read as streams."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.clock import end_of
 from fallow.sources.delivery import read_delivered_files
-from fallow.sources.tables import SCHEMAS, Source, locate, read_table
+from fallow.sources.tables import SCHEMAS, Source, locate, read_table, with_utc_instants
 from fallow.storage.folder import SharedFolder
 from fallow.storage.warehouse import Warehouse
 
-_ARRIVAL_ORDER = {"audit_log": "ingested_at", "audit_delivery": "line_id"}
+# A backlog is worked off in about this many batches, so that a stop doesn't lose all progress.
+BACKLOG_BATCHES = 3
+# No batch takes more files than this, however long the backlog is.
+MOST_FILES_PER_BATCH = 10_000
+# A single file is cut into at least this many, so that every batch is read by several tasks.
+_REPLAY_FILES = 4 * BACKLOG_BATCHES
 
 
-def read_stream(
-    source: Source, table: str, output: Warehouse, arrived_after: date | None = None, batches: int = 3
-) -> DataFrame:
-    """A stream of the table's files, present and future; those present now are spread over `batches` batches.
+def read_stream(source: Source, table: str, output: Warehouse, arrived_after: date | None = None) -> DataFrame:
+    """A stream of the table's files, present and future.
 
     A folder or a catalog table is followed where it lies. A table that is a single file cannot be,
     so it is cut into several files beside the output tables, once, and those are replayed.
@@ -26,23 +30,26 @@ def read_stream(
     spark = output.spark
     wanted = F.col("ingested_at") >= end_of(arrived_after) if arrived_after else F.lit(True)
     kind, place = locate(source, table)
-    stored = read_table(spark, source, table)
+    backlog = read_table(spark, source, table)
     if kind == "parquet" and SharedFolder(spark, place).is_file():
-        place, backlog = f"{output.location}/_replays/{table}/{arrived_after or 'all'}", batches
-        if not SharedFolder(spark, place).holds("_SUCCESS"):
-            pieces = stored.where(wanted).repartitionByRange(batches, _ARRIVAL_ORDER[table])
-            pieces.write.parquet(place, mode="overwrite")
-    else:
-        backlog = len(stored.inputFiles())
-
-    reader = spark.readStream
-    if backlog:
-        reader = reader.option("maxFilesPerTrigger", max(backlog // batches, 1))
+        place = f"{output.location}/_replays/{table}/{arrived_after or 'all'}"
+        backlog = _cut_into_files(backlog.where(wanted), place)
+
+    files_per_batch = min(ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH)
     match kind:
         case "table":
-            return reader.table(place).where(wanted)
+            return with_utc_instants(reader.table(place)).where(wanted)
         case "lines":
             return read_delivered_files(reader, place)
         case "parquet":
             return reader.schema(SCHEMAS[table]).parquet(place).where(wanted)
     raise ValueError(f"{table} cannot be streamed from {kind} files")
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Each task cuts its own part of the file, so nothing is shuffled and neighbouring rows stay together."""
+    spark = rows.sparkSession
+    if not SharedFolder(spark, folder).holds("_SUCCESS"):
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / _REPLAY_FILES)).parquet(folder, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -3,10 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fallow.operators.skew import lookup, mark
+from fallow.operators.signals import missing_from
+from fallow.operators.skew import first_per_group, lookup, mark
 from fallow.sources.delivery import distinct_events, parse_lines, rejected_lines
 from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.warehouse import Warehouse
@@ -27,36 +28,28 @@ class LoadReport:
     rejected: int
 
 
-def missing_from(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The events, which must be distinct, whose id is not among the stored ones.
-
-    The stored ids are first narrowed to those on offer. While the offer is small enough for Spark
-    to broadcast, the large table is only scanned, in one column, and never shuffled.
-    """
-    known = lookup(stored.select("event_id"), events.select("event_id"), "event_id", "left_semi").distinct()
-    return events.join(known, "event_id", "left_anti")
-
-
-def insert_new_events(table: str, events: DataFrame, output: Warehouse) -> None:
-    """Append the events that a table partitioned by day lacks. Doing so twice adds nothing."""
+def insert_new_events(table: str, events: DataFrame, output: Warehouse) -> int:
+    """Append the distinct events that a table partitioned by day lacks, and return their number."""
     stored = output.declare(table, events.schema, partition_by="event_date")
-    output.append(table, events if stored.isEmpty() else missing_from(stored, events), partition_by="event_date")
+    new_events = missing_from(stored, events) if output.has_partitions(table) else events
+    # Rebalancing gives a small day one file and spreads a large one over many tasks.
+    added = Observation()
+    output.append(table, new_events.hint("rebalance", "event_date").observe(added, F.count("*").alias("events")))
+    return added.get["events"]
 
 
-def store_parsed_lines(parsed: DataFrame, output: Warehouse) -> None:
-    """Add the new events to the event table, and the new rejected lines to the quarantine."""
-    insert_new_events(DELIVERED_EVENTS, distinct_events(parsed), output)
+def store_parsed_lines(parsed: DataFrame, output: Warehouse) -> int:
+    """Add the new rejected lines to the quarantine and the new events to their table; count those events."""
     rejected = rejected_lines(parsed)
     quarantined = output.declare(QUARANTINE, rejected.schema).select("line_id").distinct()
     output.append(QUARANTINE, lookup(rejected, quarantined, "line_id", "left_anti"))
+    return insert_new_events(DELIVERED_EVENTS, distinct_events(parsed), output)
 
 
 def ingest_lines(lines: DataFrame, output: Warehouse) -> LoadReport:
     """Load delivered lines. An event that the table already holds counts as repeated."""
     parsed, rejected = _parse_once(lines)
-    before = output.declare(DELIVERED_EVENTS, distinct_events(parsed).schema, partition_by="event_date").count()
-    store_parsed_lines(parsed, output)
-    kept = output.read(DELIVERED_EVENTS).count() - before
+    kept = store_parsed_lines(parsed, output)
     report = LoadReport(kept, repeated=parsed.count() - rejected - kept, rejected=rejected)
     log.info("%d lines kept, %d repeated, %d rejected", report.kept, report.repeated, report.rejected)
     return report
@@ -76,7 +69,8 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     says which source brought it first.
     """
     delivered = materialize(distinct_events(parse_lines(lines)))
-    insert_new_events(ARCHIVE, audit.dropDuplicates(["event_id"]).withColumn("origin", F.lit("log")), output)
+    logged = first_per_group(audit, "event_id", ["event_time"], 1, rank="copy").drop("copy")
+    insert_new_events(ARCHIVE, logged.withColumn("origin", F.lit("log")), output)
     like_the_log = audit.limit(0).unionByName(delivered, allowMissingColumns=True)
     insert_new_events(ARCHIVE, like_the_log.withColumn("origin", F.lit("delivery")), output)
 

@@ -21,7 +21,7 @@ def apply_to_copy(export: DataFrame, plan: DataFrame, output: Warehouse) -> Data
     accounts = export.select(F.col("id").alias("user_id"), "user_name", "active", F.lit(False).alias("changed"))
     copy = MergeTable(output, DIRECTORY_COPY, accounts.schema)
     copy.rewrite("initial", accounts)
-    copy.rewrite(copy.next_step(), apply_plan(copy.read(), plan))
+    copy.rewrite(copy.steps_done, apply_plan(copy.read(), plan))
 
     verdicts = verify_plan(plan, copy.read())
     confirmed, targets = verdicts.agg(F.count_if(F.col("status") == "confirmed"), F.count("*")).first()

@@ -19,12 +19,15 @@ EVIDENCE = "expired_evidence"
 
 
 def copy_log(audit: DataFrame, output: Warehouse) -> None:
-    """Write the copy on which retention works, partitioned by day, unless an earlier run has finished it."""
+    """Write the copy on which retention works, partitioned by day, unless an earlier run has finished it.
+
+    The log lies roughly in order of arrival, so each task meets few days and nothing is shuffled.
+    """
     output.declare(RETAINED_LOG, audit.schema, partition_by="event_date")
     markers = SharedFolder(output.spark, f"{output.location}/_copies")
     if not markers.holds(RETAINED_LOG):
-        output.replace(RETAINED_LOG, audit, partition_by="event_date")
-        markers.write(RETAINED_LOG, "")
+        output.replace(RETAINED_LOG, audit)
+        markers.write(RETAINED_LOG)
 
 
 def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) -> DataFrame:
@@ -43,7 +46,7 @@ def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) ->
         evidence.read().drop("falls_to_floor"), signal_history(retained.where(expired), policy)
     )
     saved = mark(saved, signal_events(retained.where(~expired), policy), "email", "still_in_log")
-    evidence.rewrite(evidence.next_step(), saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
+    evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
 
     rows_by_day = dict(retained.groupBy("event_date").count().collect())
     expiring = {day: rows for day, rows in rows_by_day.items() if day < first_kept}

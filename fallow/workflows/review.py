@@ -73,7 +73,7 @@ def run_review(
     write_roster = write_roster_from_pages if "body" in directory.columns else write_roster_from_export
     roster = write_roster(directory, output)
     profile = output.overwrite(ACTION_PROFILE, action_profile(audit))
-    candidates = write_candidates(audit, roster, policy, output)
+    candidates = write_candidates(audit, roster, policy, output, floor=profile.agg(F.min("earliest")))
     reliance = output.overwrite(FLOOR_RELIANCE, floor_reliance(candidates))
     return Review(roster, profile, candidates, reliance, write_plan(candidates, safelist, output, gates))
 
@@ -92,9 +92,11 @@ def write_roster_from_pages(pages: DataFrame, output: Warehouse) -> DataFrame:
     return _write_roster(roster_from_pages(counted_pages(parsed)), output)
 
 
-def write_candidates(audit: DataFrame, roster: DataFrame, policy: Policy, output: Warehouse) -> DataFrame:
+def write_candidates(
+    audit: DataFrame, roster: DataFrame, policy: Policy, output: Warehouse, floor: DataFrame | None = None
+) -> DataFrame:
     """Rebuild the candidate table. This only reports; it disables nobody."""
-    candidates = output.overwrite(CANDIDATES, find_candidates(audit, roster, policy))
+    candidates = output.overwrite(CANDIDATES, find_candidates(audit, roster, policy, floor))
     log.info("%d candidates as of %s", candidates.count(), policy.as_of)
     return candidates
 

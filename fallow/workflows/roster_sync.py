@@ -24,7 +24,7 @@ def sync_roster(roster: MergeTable, wanted: DataFrame, output: Warehouse) -> Dat
     The log is written first, under the number of the sync. A sync that stops before its merge is
     repeated under the same number, so no change is lost or logged twice.
     """
-    number = roster.next_step()
+    number = roster.steps_done
     differences = roster_changes(roster.read(), wanted)
     output.declare(CHANGE_LOG, differences.withColumn("sync", F.lit(number)).schema, partition_by="sync")
     output.replace_partition(CHANGE_LOG, differences, "sync", number)
