@@ -1,5 +1,6 @@
 """The shared session and the data sets that the tests run on."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from fallow import Warehouse
 from fallow.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.small_site import AUDIT, EXPORT, SAFELIST
 from tests.support import write_tables
 
 
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.driver.memory": "6g",
@@ -34,6 +38,13 @@ def output(spark):
     return Warehouse.trial(spark)
 
 
+@pytest.fixture
+def reports(caplog):
+    """What the jobs report through the log."""
+    caplog.set_level(logging.INFO, logger="fallow")
+    return caplog
+
+
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at three sizes."""
@@ -58,3 +69,9 @@ def awkward_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def small_tables(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("small")
+    return write_tables(folder, audit_log=AUDIT, user_export=EXPORT, safelist=SAFELIST)

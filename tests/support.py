@@ -5,13 +5,14 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fallow import Policy
+from fallow import Policy, Warehouse
 from fallow.plans.statements import statement_for
 from fallow.sources.tables import SCHEMAS
 
@@ -136,11 +137,16 @@ def rows(result, *columns) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table in a fixed order, with all times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     chosen = table.select(list(columns)) if columns else table
-    values = [
+    cells = [
         (column.cast(_INSTANT) if pa.types.is_timestamp(column.type) else column).to_pylist()
         for column in chosen.columns
     ]
-    return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(zip(*cells), key=lambda row: [(value is not None, value) for value in row])
+
+
+def values(result, column: str) -> list:
+    """One column's values in ascending order."""
+    return [value for (value,) in rows(result, column)]
 
 
 def run_sql(folder: str, query: str) -> pa.Table:
@@ -153,7 +159,11 @@ def run_sql(folder: str, query: str) -> pa.Table:
 
 def assert_matches_statement(result, job: str, folder: str) -> None:
     """The result has the columns, the types and the rows of the job's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(folder, statement_for(job))
+    assert_same_rows(result.toArrow(), run_sql(folder, statement_for(job)))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Two tables agree in columns, types and rows, in any order and up to rounding."""
     assert _column_types(actual) == _column_types(expected)
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(rows(actual), rows(expected)):
@@ -163,14 +173,53 @@ def assert_matches_statement(result, job: str, folder: str) -> None:
 @contextmanager
 def session_settings(spark, settings: dict):
     """Change SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole job."""
+
+
+@contextmanager
+def stopping_after(owner: type, method: str, calls: int = 1):
+    """Expect the block to be lost right after the method's given call has done its work."""
+    original, numbers = getattr(owner, method), count(1)
+
+    def doomed(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(numbers) == calls:
+            raise Stopped("the job was stopped")
+        return result
+
+    with patch.object(owner, method, doomed), pytest.raises(Exception, match="the job was stopped"):
+        yield
+
+
+def reopened(output: Warehouse) -> Warehouse:
+    """The same folder as a new session would find it, with nothing in the catalog."""
+    return Warehouse(output.spark, f"reopened_{next(_event_numbers)}", output.location)
+
+
+def files_under(output: Warehouse, folder: str) -> dict[str, int]:
+    """The data files below a folder of the schema, each with the time it was written."""
+    root = Path(output.location.removeprefix("file:")) / folder
+    return {str(path): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+
+
+def executed_plan(result) -> str:
+    """The physical plan as it was really run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
