@@ -34,7 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     of its own, so it can always be split. Spark still broadcasts `table` if it measures it as small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    # Equal values hash alike only if they have the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in rows.dtypes if key in keys)).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
@@ -45,6 +46,12 @@ def mark(rows: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out before costly work on each, if its files are too few to keep every core busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+
+
 def first_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 

@@ -54,9 +54,9 @@ class Run:
         """An input table."""
         return read_table(self._spark, self._source, name)
 
-    def stream(self, name: str, arrived_after: date | None = None) -> DataFrame:
+    def stream(self, name: str, columns: str | None = None, arrived_after: date | None = None) -> DataFrame:
         """An input table as a stream, from its start or from the end of a day."""
-        return read_stream(self._source, name, self.output, arrived_after)
+        return read_stream(self._source, name, self.output, columns, arrived_after)
 
     def follow(self, job: StreamJob) -> DataFrame:
         """Run a streaming job until it stops, and return its table."""

@@ -6,6 +6,7 @@ from fallow.operators.candidates import candidates_as_known_then
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.sources.tables import Source
 from fallow.streaming import activity, alerts, candidates, delivery
+from fallow.streaming.sources import ACTIVITY_COLUMNS, SIGNAL_COLUMNS
 
 
 def stream_delivery_ingest(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
@@ -17,7 +18,8 @@ def stream_delivery_ingest(spark: SparkSession, source: Source, settings: Settin
 def stream_inactive_candidates(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Keep the candidate table current from the audit stream instead of rescanning the log."""
     run = Run(spark, source, settings)
-    return run.follow(candidates.live_candidates(run.stream("audit_log"), run.roster, run.policy, run.output))
+    arrivals = run.stream("audit_log", SIGNAL_COLUMNS)
+    return run.follow(candidates.live_candidates(arrivals, run.roster, run.policy, run.output))
 
 
 def stream_candidate_withdrawals(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
@@ -26,29 +28,29 @@ def stream_candidate_withdrawals(spark: SparkSession, source: Source, settings:
     made_under = run.policy.at_previous_month_end()
     listed = candidates_as_known_then(run.audit, run.table("roster_snapshots"), made_under)
     pending = run.output.overwrite("pending_candidates", listed)
-    arrivals = run.stream("audit_log", arrived_after=made_under.as_of)
+    arrivals = run.stream("audit_log", ACTIVITY_COLUMNS, arrived_after=made_under.as_of)
     return run.follow(candidates.withdrawals(arrivals, pending, made_under, run.output))
 
 
 def stream_action_windows(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Count the account service's events and failures per hour, so a new sign-in action shows at once."""
     run = Run(spark, source, settings)
-    return run.follow(activity.hourly_actions(run.stream("audit_log"), run.policy, run.output))
+    return run.follow(activity.hourly_actions(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
 
 
 def stream_activity_sessions(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Group each person's successful events into sessions, and count the policy's logins in each."""
     run = Run(spark, source, settings)
-    return run.follow(activity.sessions(run.stream("audit_log"), run.policy, run.output))
+    return run.follow(activity.sessions(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
 
 
 def stream_dormancy_alerts(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Raise an alert when a user reaches the threshold without a login, and close it on their return."""
     run = Run(spark, source, settings)
-    return run.follow(alerts.dormancy_alerts(run.stream("audit_log"), run.policy, run.output))
+    return run.follow(alerts.dormancy_alerts(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
 
 
 def stream_unused_accounts(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Report the new accounts in which nobody logged in within 30 days."""
     run = Run(spark, source, settings)
-    return run.follow(alerts.unused_accounts(run.stream("audit_log"), run.policy, run.output))
+    return run.follow(alerts.unused_accounts(run.stream("audit_log", SIGNAL_COLUMNS), run.policy, run.output))

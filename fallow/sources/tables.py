@@ -5,6 +5,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fallow.sources.delivery import read_delivered_files
 
@@ -52,7 +53,11 @@ def locate(source: Source, table: str) -> tuple[str, str]:
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One input table. Files are read with the declared columns, so no job is spent on inferring them."""
+    """One input table. Files are read with the declared types.
+
+    A column that the files lack is left out rather than read as null, so a job that needs it fails.
+    Nulls there would mean a safelist that protects nobody, or a log in which nobody has logged in.
+    """
     match locate(source, table):
         case "table", name:
             return with_utc_instants(spark.table(name))
@@ -61,7 +66,9 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
         case "csv", path:
             return spark.read.csv(path, SCHEMAS[table], header=True, enforceSchema=False)
         case _, path:
-            return spark.read.schema(SCHEMAS[table]).parquet(path)
+            present = {column.lower() for column in spark.read.parquet(path).columns}
+            declared = [column for column in StructType.fromDDL(SCHEMAS[table]) if column.name in present]
+            return spark.read.schema(StructType(declared)).parquet(path)
 
 
 def with_utc_instants(rows: DataFrame) -> DataFrame:

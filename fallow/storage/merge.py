@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fallow.storage.folder import SharedFolder
-from fallow.storage.warehouse import Warehouse
+from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 _STAGED = ".staged"
 _DONE = ".done"
@@ -95,16 +95,17 @@ class DatedMergeTable:
 
     def _publish(self, step: object) -> None:
         staged = self._warehouse.spark.read.schema(self._columns).parquet(self._staging)
-        self._warehouse.replace(self._name, staged.hint("rebalance", self._partition_by))
+        sizes = rows_by_date(staged, self._partition_by)
+        self._warehouse.replace(self._name, grouped_for_writing(staged, self._partition_by, sum(sizes.values())))
         named = {date.fromisoformat(day) for day in self._markers.read(f"{step}{_STAGED}").split()}
-        for emptied in named - distinct_dates(staged, self._partition_by):
+        for emptied in named - sizes.keys():
             self._warehouse.replace_partition(self._name, staged.limit(0), self._partition_by, emptied)
         self._markers.rename(f"{step}{_STAGED}", f"{step}{_DONE}")
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> set[date]:
-    """The values of a date column, to choose partitions by. The calendar bounds their number."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def rows_by_date(rows: DataFrame, day: Column | str) -> dict[date, int]:
+    """The values of a date column with their row counts, to choose partitions by. The calendar bounds their number."""
+    return dict(rows.groupBy(day).count().collect())
 
 
 def _markers_of(warehouse: Warehouse, table: str) -> SharedFolder:

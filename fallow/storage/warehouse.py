@@ -13,6 +13,9 @@ from fallow.storage.scratch import new_scratch_path
 
 PartitionValue = date | int
 
+# This many rows fit one task, so a write of no more needs no partition split.
+SMALL_WRITE_ROWS = 1_000_000
+
 
 class Warehouse:
     """The schema to which jobs write. It is created, if absent, by the first write.
@@ -118,6 +121,17 @@ class Warehouse:
         return rows.select(*self.spark.table(self.qualified(table)).columns)
 
 
+def grouped_for_writing(rows: DataFrame, partition_by: str, at_most: int) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files. `at_most` bounds their total number.
+
+    Rebalancing spreads a large partition over many tasks. It would also fold a small write into
+    one task that opens hundreds of files in turn, so a small write is dealt out to all cores instead.
+    """
+    if at_most <= SMALL_WRITE_ROWS:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
+    return rows.hint("rebalance", partition_by)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -16,7 +16,7 @@ from fallow.functions.audit import (
 )
 from fallow.functions.clock import seconds_after, start_of, time_slot, utc_hour, utc_week
 from fallow.policy import Policy
-from fallow.storage.merge import DatedMergeTable, MergeTable, distinct_dates
+from fallow.storage.merge import DatedMergeTable, MergeTable, rows_by_date
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.first_arrivals import first_arrivals
 from fallow.streaming.job import StreamJob
@@ -90,7 +90,7 @@ def sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pause_s
 
 def _weeks_within_reach(stored: DataFrame, batch: DataFrame, pause_seconds: int) -> set[date]:
     """The batch's own weeks, and the partitions of the stored sessions that come within a pause of them."""
-    touched = distinct_dates(batch, utc_week("event_time"))
+    touched = set(rows_by_date(batch, utc_week("event_time")))
     if not touched:
         return touched
     reach = F.sequence(
@@ -98,8 +98,9 @@ def _weeks_within_reach(stored: DataFrame, batch: DataFrame, pause_seconds: int)
         utc_week(seconds_after("session_end", pause_seconds)),
     )
     ends_late_enough = F.col("week") >= utc_week(seconds_after(start_of(min(touched)), -pause_seconds))
-    near = stored.where(ends_late_enough & F.arrays_overlap(reach, F.lit(sorted(touched))))
-    return touched | distinct_dates(near, "week")
+    elsewhere = stored.where(ends_late_enough & ~F.col("week").isin(*touched))
+    near = elsewhere.where(F.arrays_overlap(reach, F.lit(sorted(touched))))
+    return touched.union(rows_by_date(near, "week"))
 
 
 def _join_fragments(fragments: DataFrame, pause_seconds: int) -> DataFrame:

@@ -24,7 +24,8 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
     """Keep a candidate table equal to the rule applied to all rows read so far.
 
     The state is one row per email, and one under a null email for the floor. A batch that moves the
-    floor can change any account, so the table is rebuilt from the state, never from the log.
+    floor can change any account, so the table is rebuilt from the state, never from the log. The
+    stream may be resumed under a later as-of day: logins that have left the look-back stop counting.
     """
 
     def evidence(kind: str, applies: Column, email: Column) -> Column:
@@ -38,10 +39,11 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
     kind = F.col("kind")
     signals = (
         audit_stream.where(is_account_event())
-        .select("event_time", F.inline(kinds))
+        .select("event_time", "event_date", F.inline(kinds))
         .groupBy("email")
         .agg(
             latest_if(kind == "login").alias("last_login_ts"),
+            latest_if(kind == "login", "event_date").alias("event_date"),
             earliest_if(kind == "onboarding").alias("onboarded_ts"),
             earliest_if(kind == "history").alias("floor_ts"),
         )
@@ -50,7 +52,8 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
     table = MergeTable(output, LIVE_CANDIDATES, CANDIDATE_SCHEMA)
 
     def store_batch(state: DataFrame, batch_id: int) -> None:
-        standing = standing_from_signals(roster, state, state.agg(F.min("floor_ts")), policy.as_of)
+        current = state.withColumn("last_login_ts", F.when(in_lookback(policy), F.col("last_login_ts")))
+        standing = standing_from_signals(roster, current, state.agg(F.min("floor_ts")), policy.as_of)
         table.rewrite(batch_id, standing.where(is_flagged(policy)))
 
     return StreamJob(LIVE_CANDIDATES, output, signals, "complete", store_batch, table.read)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fallow.functions.clock import utc_week
 from fallow.operators.signals import missing_from
-from fallow.storage.merge import distinct_dates
-from fallow.storage.warehouse import Warehouse
+from fallow.storage.merge import rows_by_date
+from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 
 def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehouse) -> DataFrame:
@@ -18,7 +18,8 @@ def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehou
     adds nothing and gets the same answer as the first time.
     """
     filed = events.withColumns({"batch_id": F.lit(batch_id).cast("long"), "week": utc_week("event_time")})
-    touched = F.col("week").isin(*distinct_dates(filed, "week"))
+    weeks = rows_by_date(filed, "week")
+    touched = F.col("week").isin(*weeks)
     seen = output.declare(table, filed.schema, partition_by="week").where(touched)
-    output.append(table, missing_from(seen, filed.distinct()).hint("rebalance", "week"))
+    output.append(table, grouped_for_writing(missing_from(seen, filed.distinct()), "week", sum(weeks.values())))
     return output.read(table).where(touched & (F.col("batch_id") == batch_id)).select(*events.columns)

@@ -33,11 +33,6 @@ class StreamJob:
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived since the last run, and return the resulting table."""
-        self.start().awaitTermination()
-        return self.result()
-
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # Landing the batch runs its stateful part exactly once. Read back through the main session,
         # it has a known size and adaptive execution, which Spark turns off in a stateful stream.

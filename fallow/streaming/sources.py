@@ -3,15 +3,22 @@
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fallow.functions.clock import end_of
 from fallow.sources.delivery import read_delivered_files
-from fallow.sources.tables import SCHEMAS, Source, locate, read_table, with_utc_instants
+from fallow.sources.tables import SCHEMAS, Source, locate, with_utc_instants
 from fallow.storage.folder import SharedFolder
 from fallow.storage.warehouse import Warehouse
 
+# The parts of the audit log that the streams read: who did what, and in addition to whom.
+ACTIVITY_COLUMNS = """
+    event_id string, event_time timestamp, service_name string, action_name string,
+    user_identity struct<email: string>, response struct<status_code: int>, ingested_at timestamp"""
+SIGNAL_COLUMNS = f"{ACTIVITY_COLUMNS}, event_date date, workspace_id string, request_params map<string, string>"
+
 # A backlog is worked off in about this many batches, so that a stop doesn't lose all progress.
 BACKLOG_BATCHES = 3
 # No batch takes more files than this, however long the backlog is.
@@ -20,36 +27,39 @@ MOST_FILES_PER_BATCH = 10_000
 _REPLAY_FILES = 4 * BACKLOG_BATCHES
 
 
-def read_stream(source: Source, table: str, output: Warehouse, arrived_after: date | None = None) -> DataFrame:
-    """A stream of the table's files, present and future.
+def read_stream(
+    source: Source, table: str, output: Warehouse, columns: str | None = None, arrived_after: date | None = None
+) -> DataFrame:
+    """A stream of the table's files, present and future, with the declared `columns` or else all.
 
     A folder or a catalog table is followed where it lies. A table that is a single file cannot be,
     so it is cut into several files beside the output tables, once, and those are replayed.
     With `arrived_after`, the stream holds only the audit rows that were ingested after that day.
     """
-    spark = output.spark
+    spark, columns = output.spark, columns or SCHEMAS[table]
     wanted = F.col("ingested_at") >= end_of(arrived_after) if arrived_after else F.lit(True)
     kind, place = locate(source, table)
-    backlog = read_table(spark, source, table)
     if kind == "parquet" and SharedFolder(spark, place).is_file():
-        place = f"{output.location}/_replays/{table}/{arrived_after or 'all'}"
-        backlog = _cut_into_files(backlog.where(wanted), place)
-
-    files_per_batch = min(ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH)
-    match kind:
-        case "table":
-            return with_utc_instants(reader.table(place)).where(wanted)
-        case "lines":
-            return read_delivered_files(reader, place)
-        case "parquet":
-            return reader.schema(SCHEMAS[table]).parquet(place).where(wanted)
-    raise ValueError(f"{table} cannot be streamed from {kind} files")
-
-
-def _cut_into_files(rows: DataFrame, folder: str) -> DataFrame:
+        whole = spark.read.schema(columns).parquet(place).where(wanted)
+        place = f"{output.location}/_replays/{table}/{'-'.join(whole.columns)}/{arrived_after or 'all'}"
+        _cut_into_files(whole, place)
+
+    def read_with(reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        match kind:
+            case "table":
+                return with_utc_instants(reader.table(place))
+            case "lines":
+                return read_delivered_files(reader, place)
+            case "parquet":
+                return reader.schema(columns).parquet(place)
+        raise ValueError(f"{table} cannot be streamed from {kind} files")
+
+    files_per_batch = min(ceil(len(read_with(spark.read).inputFiles()) / BACKLOG_BATCHES), MOST_FILES_PER_BATCH)
+    stream = read_with(spark.readStream.option("maxFilesPerTrigger", files_per_batch or MOST_FILES_PER_BATCH))
+    return stream.where(wanted)
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> None:
     """Each task cuts its own part of the file, so nothing is shuffled and neighbouring rows stay together."""
-    spark = rows.sparkSession
-    if not SharedFolder(spark, folder).holds("_SUCCESS"):
+    if not SharedFolder(rows.sparkSession, folder).holds("_SUCCESS"):
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / _REPLAY_FILES)).parquet(folder, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(folder)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fallow.operators.signals import missing_from
-from fallow.operators.skew import first_per_group, lookup, mark
+from fallow.operators.skew import first_per_group, lookup, mark, on_all_cores
 from fallow.sources.delivery import distinct_events, parse_lines, rejected_lines
 from fallow.storage.scratch import materialize, materialize_counting
-from fallow.storage.warehouse import Warehouse
+from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +28,13 @@ class LoadReport:
     rejected: int
 
 
-def insert_new_events(table: str, events: DataFrame, output: Warehouse) -> int:
-    """Append the distinct events that a table partitioned by day lacks, and return their number."""
+def insert_new_events(table: str, events: DataFrame, at_most: int, output: Warehouse) -> int:
+    """Of `at_most` distinct events, append those that a table partitioned by day lacks, and return their number."""
     stored = output.declare(table, events.schema, partition_by="event_date")
     new_events = missing_from(stored, events) if output.has_partitions(table) else events
-    # Rebalancing gives a small day one file and spreads a large one over many tasks.
     added = Observation()
-    output.append(table, new_events.hint("rebalance", "event_date").observe(added, F.count("*").alias("events")))
+    by_day = grouped_for_writing(new_events, "event_date", at_most)
+    output.append(table, by_day.observe(added, F.count("*").alias("events")))
     return added.get["events"]
 
 
@@ -43,7 +43,7 @@ def store_parsed_lines(parsed: DataFrame, output: Warehouse) -> int:
     rejected = rejected_lines(parsed)
     quarantined = output.declare(QUARANTINE, rejected.schema).select("line_id").distinct()
     output.append(QUARANTINE, lookup(rejected, quarantined, "line_id", "left_anti"))
-    return insert_new_events(DELIVERED_EVENTS, distinct_events(parsed), output)
+    return insert_new_events(DELIVERED_EVENTS, distinct_events(parsed), parsed.count(), output)
 
 
 def ingest_lines(lines: DataFrame, output: Warehouse) -> LoadReport:
@@ -68,11 +68,11 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     Rows are only ever appended, so days without new events keep their files. Each row's `origin`
     says which source brought it first.
     """
-    delivered = materialize(distinct_events(parse_lines(lines)))
+    delivered, deliveries = materialize_counting(distinct_events(parse_lines(on_all_cores(lines))))
     logged = first_per_group(audit, "event_id", ["event_time"], 1, rank="copy").drop("copy")
-    insert_new_events(ARCHIVE, logged.withColumn("origin", F.lit("log")), output)
+    insert_new_events(ARCHIVE, logged.withColumn("origin", F.lit("log")), audit.count(), output)
     like_the_log = audit.limit(0).unionByName(delivered, allowMissingColumns=True)
-    insert_new_events(ARCHIVE, like_the_log.withColumn("origin", F.lit("delivery")), output)
+    insert_new_events(ARCHIVE, like_the_log.withColumn("origin", F.lit("delivery")), deliveries, output)
 
     from_log = F.col("origin") == "log"
     return (
@@ -89,4 +89,4 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
 
 
 def _parse_once(lines: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counting(parse_lines(lines), F.col("reason").isNotNull())
+    return materialize_counting(parse_lines(on_all_cores(lines)), F.col("reason").isNotNull())

@@ -9,8 +9,8 @@ from fallow.operators.signals import SIGNAL_HISTORY_SCHEMA, merge_signal_histori
 from fallow.operators.skew import mark
 from fallow.policy import Policy
 from fallow.storage.folder import SharedFolder
-from fallow.storage.merge import MergeTable
-from fallow.storage.warehouse import Warehouse
+from fallow.storage.merge import MergeTable, rows_by_date
+from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 log = logging.getLogger(__name__)
 
@@ -19,14 +19,11 @@ EVIDENCE = "expired_evidence"
 
 
 def copy_log(audit: DataFrame, output: Warehouse) -> None:
-    """Write the copy on which retention works, partitioned by day, unless an earlier run has finished it.
-
-    The log lies roughly in order of arrival, so each task meets few days and nothing is shuffled.
-    """
+    """Write the copy on which retention works, partitioned by day, unless an earlier run has finished it."""
     output.declare(RETAINED_LOG, audit.schema, partition_by="event_date")
     markers = SharedFolder(output.spark, f"{output.location}/_copies")
     if not markers.holds(RETAINED_LOG):
-        output.replace(RETAINED_LOG, audit)
+        output.replace(RETAINED_LOG, grouped_for_writing(audit, "event_date", audit.count()))
         markers.write(RETAINED_LOG)
 
 
@@ -48,7 +45,7 @@ def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) ->
     saved = mark(saved, signal_events(retained.where(~expired), policy), "email", "still_in_log")
     evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
 
-    rows_by_day = dict(retained.groupBy("event_date").count().collect())
+    rows_by_day = rows_by_date(retained, "event_date")
     expiring = {day: rows for day, rows in rows_by_day.items() if day < first_kept}
     output.drop_partitions(RETAINED_LOG, "event_date", expiring)
     dropped = sum(expiring.values())

@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fallow import Gates, Warehouse
+from fallow.config import tables_in
 from fallow.operators.candidates import CANDIDATE_SCHEMA
 from fallow.plans import JOBS, Settings
 from fallow.workflows.review import CANDIDATE_HISTORY, file_candidates, run_review
@@ -53,6 +55,12 @@ def test_a_rerun_after_a_stop_ends_with_the_same_tables(spark, output, undisturb
     assert contents(review(spark, reopened(output))) == undisturbed
 
 
+def test_a_safelist_without_its_column_stops_the_plan_instead_of_protecting_nobody(spark, small_tables, tmp_path):
+    frame(spark, "safelist", SAFELIST).withColumnRenamed("email", "e_mail").write.parquet(str(tmp_path / "safelist"))
+    with pytest.raises(AnalysisException, match="email"):
+        JOBS["deactivation_plan"](spark, tables_in(small_tables) | {"safelist": str(tmp_path / "safelist")})
+
+
 def test_a_safelisted_candidate_never_uses_up_the_single_place(spark, output):
     plan = review(spark, output, Gates(dry_run=False), safelist=[("",), ("API@x.test",)]).plan
     assert rows(plan, "user_id", "action") == [("app", "disable")]

@@ -58,6 +58,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):
     assert "skew=true" in plan
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    narrow = spark.createDataFrame([(1,), (None,)], "key int")
+    wide = spark.createDataFrame([(1, "one"), (2**40, "large")], "key bigint, name string")
+    assert rows(lookup(narrow, wide, "key")) == [(None, None), (1, "one")]
+
+
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(timeline):
     plan = executed_plan(first_per_group(timeline, "key", ["position"], 2, rank="rank"))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

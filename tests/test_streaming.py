@@ -36,9 +36,9 @@ def feed(spark, output, tmp_path):
     pq.write_table(arrow_table("user_export", [("1", ANN, True), ("2", "bob@x.test", True)]), tmp_path / "export")
     inputs = {"audit_log": str(tmp_path / "log"), "user_export": str(tmp_path / "export")}
 
-    def arrive(job: str, *events):
+    def arrive(job: str, *events, policy=POLICY):
         pq.write_table(arrow_table("audit_log", events), tmp_path / "log" / f"{next(numbers)}.parquet")
-        return JOBS[job](spark, inputs, Settings(POLICY, reopened(output)))
+        return JOBS[job](spark, inputs, Settings(policy, reopened(output)))
 
     return arrive
 
@@ -69,6 +69,13 @@ def test_later_batches_move_the_floor_and_remove_candidates(feed):
     assert values(feed(job, event("2024-04-02", "login", ANN)), "user_id") == ["2"]
 
 
+def test_live_candidates_follow_the_as_of_day_from_run_to_run(feed):
+    job, next_month = "stream_inactive_candidates", POLICY.on(date(2024, 7, 31))
+    feed(job, event("2024-03-01", "logout"), event("2024-04-02", "login", ANN))
+    later = feed(job, event("2024-07-30", "login", "bob@x.test"), policy=next_month)
+    assert rows(later, "user_id", "never_logged_in", "days_inactive") == [("1", True, 152)]
+
+
 def test_an_alert_is_opened_closed_and_withdrawn_with_the_state_store_of_a_cluster(spark, feed):
     job, since, due = "stream_dormancy_alerts", date(2024, 1, 1), date(2024, 3, 31)
     with session_settings(spark, CLUSTER_SETTINGS):
