@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fallow.functions.aggregates import earliest_if, latest_if
 from fallow.functions.audit import actor, in_lookback, is_account_event, is_login, is_provisioning, target
 from fallow.functions.clock import end_of, utc_day
-from fallow.operators.skew import lookup
 from fallow.policy import Policy
 
 SIGNAL_HISTORY_SCHEMA = "email string, first_login_ts timestamp, last_login_ts timestamp, onboarded_ts timestamp"
@@ -36,16 +35,6 @@ def each_once(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
-def missing_from(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The events, which must be distinct, whose id is not among the stored ones.
-
-    The stored ids are first narrowed to those on offer. While the offer is small enough for Spark
-    to broadcast, the large table is only scanned, in one column, and never shuffled.
-    """
-    known = lookup(stored.select("event_id"), events.select("event_id"), "event_id", "left_semi").distinct()
-    return events.join(known, "event_id", "left_anti")
-
-
 def last_logins(login_events: DataFrame) -> DataFrame:
     """Each email's `last_login_ts` among the given logins."""
     return login_events.groupBy("email").agg(F.max("event_time").alias("last_login_ts"))

@@ -15,6 +15,9 @@ from fallow.functions.clock import time_slot
 # finely, while one row per stretch is still little for one task.
 STRETCH_SECONDS = 600
 
+# The hashes of this many keys take some tens of megabytes to broadcast.
+MOST_BROADCAST_KEYS = 1_000_000
+
 # An aggregate function among F.sum, F.min and F.max, and the column it is applied to.
 Total = tuple[Callable[[str], Column], str]
 
@@ -46,6 +49,18 @@ def mark(rows: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: Column | str, keys: int) -> DataFrame:
+    """The stored rows whose key occurs among the arrivals, and possibly others; `keys` is how many those have.
+
+    This spares a large table the shuffle when it meets a small batch: the keys' hashes are
+    broadcast and sieve its scan. Beyond the bound on their number the table is returned whole.
+    """
+    if keys > MOST_BROADCAST_KEYS:
+        return stored
+    digests = arrivals.select(F.xxhash64(key).alias("_digest")).distinct()
+    return stored.join(F.broadcast(digests), F.xxhash64(key) == F.col("_digest"), "left_semi")
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows out before costly work on each, if its files are too few to keep every core busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

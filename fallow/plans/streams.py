@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fallow.operators.candidates import candidates_as_known_then
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.sources.tables import Source
-from fallow.streaming import activity, alerts, candidates, delivery
+from fallow.streaming import actions, alerts, candidates, delivery, sessions
 from fallow.streaming.sources import ACTIVITY_COLUMNS, SIGNAL_COLUMNS
 
 
@@ -35,13 +35,13 @@ def stream_candidate_withdrawals(spark: SparkSession, source: Source, settings:
 def stream_action_windows(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Count the account service's events and failures per hour, so a new sign-in action shows at once."""
     run = Run(spark, source, settings)
-    return run.follow(activity.hourly_actions(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
+    return run.follow(actions.hourly_actions(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
 
 
 def stream_activity_sessions(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Group each person's successful events into sessions, and count the policy's logins in each."""
     run = Run(spark, source, settings)
-    return run.follow(activity.sessions(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
+    return run.follow(sessions.live_sessions(run.stream("audit_log", ACTIVITY_COLUMNS), run.policy, run.output))
 
 
 def stream_dormancy_alerts(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:

@@ -1,7 +1,5 @@
 """Marker files on whichever file system the cluster shares."""
 
-from contextlib import closing
-
 from pyspark.sql import SparkSession
 
 
@@ -30,19 +28,6 @@ class SharedFolder:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._path)
 
-    def write(self, name: str, text: str = "") -> None:
-        """Create a small file, which appears under its name only once it is complete."""
-        draft = f"{name}.draft"
-        with closing(self._files.create(self._path_of(self._path, draft))) as stream:
-            stream.write(text.encode())
-        self.rename(draft, name)
-
-    def read(self, name: str) -> str:
-        """The text of a small file."""
-        with closing(self._files.open(self._path_of(self._path, name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def rename(self, old: str, new: str) -> None:
-        """Give an entry another name."""
-        if not self._files.rename(self._path_of(self._path, old), self._path_of(self._path, new)):
-            raise OSError(f"could not rename {old} to {new} in {self._path.toString()}")
+    def mark(self, name: str) -> None:
+        """Create an empty file, whose mere existence records that something is finished."""
+        self._files.create(self._path_of(self._path, name)).close()

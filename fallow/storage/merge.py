@@ -1,34 +1,27 @@
-"""Updates and deletes on plain Parquet tables that are safe to interrupt and to repeat.
+"""Updates and deletes on plain Parquet tables that are safe to interrupt and to repeat."""
 
-A table changes in named steps, such as the batches of a stream, and a marker file records each
-finished one, so a step takes effect exactly once. Only one job may write to a table at a time.
-"""
-
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fallow.storage.folder import SharedFolder
-from fallow.storage.warehouse import Warehouse, grouped_for_writing
+from fallow.storage.warehouse import Warehouse
 
-_STAGED = ".staged"
 _DONE = ".done"
 
 
 class MergeTable:
-    """A table that each step rewrites as a whole: for those with a row or a few per account.
+    """A table of a few rows per account that changes in named steps, each of which takes effect exactly once.
 
-    The table lives in one of two folders. A step writes the other one, leaves its marker and then
-    points the table there, so readers see either the old rows or the new, and never a part.
+    The table lives in one of two folders. A step writes the other one, leaves a marker file and
+    then points the table there, so readers see either the old rows or the new, and never a part.
+    Only one job may write to a table at a time.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: StructType | str) -> None:
         self._warehouse = warehouse
         self._name = name
-        self._markers = _markers_of(warehouse, name)
+        self._markers = SharedFolder(warehouse.spark, f"{warehouse.location}/_steps/{name}")
         self.steps_done = len(self._markers.names(f"*{_DONE}"))
         self._columns = warehouse.declare(name, columns, folder=self._folder_after(self.steps_done)).schema
         if self.steps_done:
@@ -47,8 +40,9 @@ class MergeTable:
         if self.is_done(step):
             return
         spare = self._folder_after(self.steps_done + 1)
-        _conformed(rows, self._columns).write.parquet(f"{self._warehouse.location}/{spare}", mode="overwrite")
-        self._markers.write(f"{step}{_DONE}")
+        conformed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns))
+        conformed.write.parquet(f"{self._warehouse.location}/{spare}", mode="overwrite")
+        self._markers.mark(f"{step}{_DONE}")
         self.steps_done += 1
         self._warehouse.relocate(self._name, spare)
 
@@ -59,58 +53,3 @@ class MergeTable:
 
     def _folder_after(self, steps: int) -> str:
         return f"{self._name}/{'odd' if steps % 2 else 'even'}"
-
-
-class DatedMergeTable:
-    """A table that grows with the log. It is partitioned by a date, and a step rewrites only some partitions.
-
-    A step first writes its outcome beside the table and leaves a marker, then copies it in and
-    marks itself done. A stop before the first marker has changed nothing; after it, opening the
-    table again finishes the copy.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, columns: StructType | str, partition_by: str) -> None:
-        self._warehouse = warehouse
-        self._name = name
-        self._partition_by = partition_by
-        self._columns = warehouse.declare(name, columns, partition_by).schema
-        self._staging = f"{warehouse.location}/_staged/{name}"
-        self._markers = _markers_of(warehouse, name)
-        for marker in self._markers.names(f"*{_STAGED}"):
-            self._publish(marker.removesuffix(_STAGED))
-
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its partitions."""
-        rows = self._warehouse.read(self._name)
-        return rows if partitions is None else rows.where(F.col(self._partition_by).isin(*partitions))
-
-    def rewrite(self, step: object, rows: DataFrame, partitions: Collection[date]) -> None:
-        """Make `rows`, which may be derived from `read`, the content of `partitions`."""
-        if self._markers.holds(f"{step}{_DONE}"):
-            return
-        if not self._markers.holds(f"{step}{_STAGED}"):
-            _conformed(rows, self._columns).write.parquet(self._staging, mode="overwrite")
-            self._markers.write(f"{step}{_STAGED}", " ".join(str(day) for day in partitions))
-        self._publish(step)
-
-    def _publish(self, step: object) -> None:
-        staged = self._warehouse.spark.read.schema(self._columns).parquet(self._staging)
-        sizes = rows_by_date(staged, self._partition_by)
-        self._warehouse.replace(self._name, grouped_for_writing(staged, self._partition_by, sum(sizes.values())))
-        named = {date.fromisoformat(day) for day in self._markers.read(f"{step}{_STAGED}").split()}
-        for emptied in named - sizes.keys():
-            self._warehouse.replace_partition(self._name, staged.limit(0), self._partition_by, emptied)
-        self._markers.rename(f"{step}{_STAGED}", f"{step}{_DONE}")
-
-
-def rows_by_date(rows: DataFrame, day: Column | str) -> dict[date, int]:
-    """The values of a date column with their row counts, to choose partitions by. The calendar bounds their number."""
-    return dict(rows.groupBy(day).count().collect())
-
-
-def _markers_of(warehouse: Warehouse, table: str) -> SharedFolder:
-    return SharedFolder(warehouse.spark, f"{warehouse.location}/_steps/{table}")
-
-
-def _conformed(rows: DataFrame, columns: StructType) -> DataFrame:
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))

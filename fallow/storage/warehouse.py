@@ -88,6 +88,10 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(name)
         return self.read(table)
 
+    def declare_view(self, view: str, query: str) -> None:
+        """Register a query over this schema's tables, so that it can be read by name like one of them."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+
     def relocate(self, table: str, folder: str) -> None:
         """Point a declared table at another folder below the schema's location, in one catalog change."""
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_text(f'{self.location}/{folder}')}")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.clock import utc_week
-from fallow.operators.signals import missing_from
-from fallow.storage.merge import rows_by_date
+from fallow.operators.skew import narrowed_to
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 
@@ -13,13 +12,23 @@ def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehou
     """Add to `table` the batch's events that no earlier batch held, once each, and return those.
 
     Without a watermark, `dropDuplicates` would keep every id in executor state for ever. Copies of
-    an event share its time, so the table is partitioned by week: a batch reads only the weeks that
-    it touches, and all others cost nothing but storage. A batch that is offered again after a stop
-    adds nothing and gets the same answer as the first time.
+    an event share its time, so here a batch scans only the weeks that it touches, and compares
+    itself only with the stored events of its own seconds. A batch that is offered again after a
+    stop adds nothing and gets the same answer as the first time.
     """
-    filed = events.withColumns({"batch_id": F.lit(batch_id).cast("long"), "week": utc_week("event_time")})
-    weeks = rows_by_date(filed, "week")
-    touched = F.col("week").isin(*weeks)
-    seen = output.declare(table, filed.schema, partition_by="week").where(touched)
-    output.append(table, grouped_for_writing(missing_from(seen, filed.distinct()), "week", sum(weeks.values())))
+    week, second = utc_week("event_time"), F.unix_seconds("event_time")
+    filing = {"batch_id": F.lit(batch_id).cast("long"), "week": week}
+    sizes = F.count("*").alias("rows"), F.approx_count_distinct(second).alias("seconds")
+    weeks = events.groupBy(week.alias("week")).agg(*sizes).collect()
+    touched = F.col("week").isin([row.week for row in weeks])
+
+    stored = output.declare(table, events.withColumns(filing).schema, partition_by="week").where(touched)
+    seen = narrowed_to(stored, events, second, keys=sum(row.seconds for row in weeks))
+    unseen = (
+        events.unionByName(seen, allowMissingColumns=True)
+        .groupBy(*events.columns)
+        .agg(F.max("batch_id").alias("batch_id"))
+        .where(F.col("batch_id").isNull())
+    )
+    output.append(table, grouped_for_writing(unseen.withColumns(filing), "week", sum(row.rows for row in weeks)))
     return output.read(table).where(touched & (F.col("batch_id") == batch_id)).select(*events.columns)

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fallow.operators.signals import missing_from
-from fallow.operators.skew import first_per_group, lookup, mark, on_all_cores
+from fallow.operators.skew import first_per_group, lookup, mark, narrowed_to, on_all_cores
 from fallow.sources.delivery import distinct_events, parse_lines, rejected_lines
 from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
@@ -31,7 +30,7 @@ class LoadReport:
 def insert_new_events(table: str, events: DataFrame, at_most: int, output: Warehouse) -> int:
     """Of `at_most` distinct events, append those that a table partitioned by day lacks, and return their number."""
     stored = output.declare(table, events.schema, partition_by="event_date")
-    new_events = missing_from(stored, events) if output.has_partitions(table) else events
+    new_events = _missing_from(stored, events, at_most) if output.has_partitions(table) else events
     added = Observation()
     by_day = grouped_for_writing(new_events, "event_date", at_most)
     output.append(table, by_day.observe(added, F.count("*").alias("events")))
@@ -59,7 +58,8 @@ def full_history(audit: DataFrame, lines: DataFrame) -> DataFrame:
     """The audit log together with the delivered events that it lacks; the log wins on a shared id."""
     parsed, rejected = _parse_once(lines)
     log.info("%d delivered lines are rejected", rejected)
-    return audit.unionByName(materialize(missing_from(audit, distinct_events(parsed))), allowMissingColumns=True)
+    earlier = materialize(_missing_from(audit, distinct_events(parsed), parsed.count()))
+    return audit.unionByName(earlier, allowMissingColumns=True)
 
 
 def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> DataFrame:
@@ -88,5 +88,10 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     )
 
 
+def _missing_from(stored: DataFrame, events: DataFrame, at_most: int) -> DataFrame:
+    known = narrowed_to(stored.select("event_id"), events, "event_id", keys=at_most).distinct()
+    return events.join(known, "event_id", "left_anti")
+
+
 def _parse_once(lines: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counting(parse_lines(on_all_cores(lines)), F.col("reason").isNotNull())

@@ -9,7 +9,7 @@ from fallow.operators.signals import SIGNAL_HISTORY_SCHEMA, merge_signal_histori
 from fallow.operators.skew import mark
 from fallow.policy import Policy
 from fallow.storage.folder import SharedFolder
-from fallow.storage.merge import MergeTable, rows_by_date
+from fallow.storage.merge import MergeTable
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def copy_log(audit: DataFrame, output: Warehouse) -> None:
     markers = SharedFolder(output.spark, f"{output.location}/_copies")
     if not markers.holds(RETAINED_LOG):
         output.replace(RETAINED_LOG, grouped_for_writing(audit, "event_date", audit.count()))
-        markers.write(RETAINED_LOG)
+        markers.mark(RETAINED_LOG)
 
 
 def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) -> DataFrame:
@@ -45,7 +45,7 @@ def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) ->
     saved = mark(saved, signal_events(retained.where(~expired), policy), "email", "still_in_log")
     evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
 
-    rows_by_day = rows_by_date(retained, "event_date")
+    rows_by_day = dict(retained.groupBy("event_date").count().collect())
     expiring = {day: rows for day, rows in rows_by_day.items() if day < first_kept}
     output.drop_partitions(RETAINED_LOG, "event_date", expiring)
     dropped = sum(expiring.values())

@@ -18,8 +18,9 @@ BOUNDARY_DAYS = (
     "2023-07-02 2023-10-01 2024-01-01 2024-02-21 2024-03-02 2024-03-03 2024-03-22 2024-03-25 2024-04-01 2024-04-02 "
     "2024-04-15 2024-04-16 2024-05-02 2024-06-01 2024-06-24 2024-06-30 2024-07-01"
 ).split()
-NUDGES = [timedelta(0), timedelta(microseconds=-1), timedelta(microseconds=1), *(timedelta(minutes=m) for m in (-30, 30))]
+NUDGES = [*(timedelta(microseconds=step) for step in (0, -1, 1)), *(timedelta(minutes=step) for step in (-30, 30))]
 OTHER_ACTIONS = ["passkeyLogin", "Login", "oidcTokenAuthorization", "logout", "it's odd"]
+TARGETED_ACTIONS = ["add", "createUser", "delete", "deactivateUser"]
 ACCOUNTS = 110
 
 
@@ -66,7 +67,9 @@ class _Draw(Random):
     def or_none(self, value, chance: float = 0.1):
         return None if self.random() < chance else value
 
-    def corrupt(self, text: str) -> str:
+    def or_corrupt(self, text: str, chance: float = 0.1) -> str:
+        if self.random() >= chance:
+            return text
         return self.choice([text[: len(text) // 2], "", f"[{text}]", f"{text} x", text + text, f"{text}]", "null"])
 
 
@@ -74,8 +77,8 @@ def _audit_log(draw: _Draw) -> list[dict]:
     log = []
     for _ in range(1_300):
         instant, actor = draw.instant(), HOT_ACTOR if draw.random() < 0.35 else draw.name()
-        action = draw.choice([*LOGIN_ACTIONS, *OTHER_ACTIONS, "add", "createUser", "delete"])
-        parameters = {"targetUserName": draw.name()} if action in ("add", "createUser", "delete") else {"path": None}
+        action = draw.choice([*LOGIN_ACTIONS, *OTHER_ACTIONS, *TARGETED_ACTIONS])
+        parameters = {"targetUserName": draw.name()} if action in TARGETED_ACTIONS else {"path": None}
         if draw.random() < 0.07:
             action, parameters = "updateUser", {"targetUserName": draw.name(), "newUserName": draw.name()}
         status = draw.choices([200, 401, 403, None], [14, 3, 3, 1])[0]
@@ -118,7 +121,7 @@ def _delivery(draw: _Draw, audit: list[dict]) -> list[tuple]:
         if draw.random() < 0.5:
             row = row | {"event_time": at(draw.choice(["2023-01-05", *BOUNDARY_DAYS])) + draw.choice(NUDGES)}
         line = delivered(row, **(draw.choice(mistakes) if draw.random() < 0.15 else {"extra": {"a": [1]}}))
-        lines.append((line_id, f"day/part-{draw.randrange(6)}.json", draw.corrupt(line) if draw.random() < 0.1 else line))
+        lines.append((line_id, f"day/part-{draw.randrange(6)}.json", draw.or_corrupt(line)))
     return lines
 
 
@@ -133,7 +136,7 @@ def _pages(draw: _Draw, export: list[tuple]) -> list[tuple]:
         entries = draw.choice(mistakes) if draw.random() < 0.2 else [entry() for _ in range(draw.randrange(1, 6))]
         page = {"totalResults": draw.or_none(draw.randrange(6)), "Resources": entries, "unknown": [1]}
         body = json.dumps(page if draw.random() < 0.9 else {"status": "429"}, indent=draw.choice([None, 1]))
-        pages.append((page_id, draw.randrange(18), draw.choice([1, 101]), draw.corrupt(body) if draw.random() < 0.2 else body))
+        pages.append((page_id, draw.randrange(18), draw.choice([1, 101]), draw.or_corrupt(body, 0.2)))
     return pages
 
 
@@ -153,7 +156,7 @@ def _calls(draw: _Draw, export: list[tuple]) -> list[tuple]:
     for call_id in draw.sample(range(10_000), 300):
         user_id, name, _ = (draw.choice("123"), HOT_ACTOR, True) if draw.random() < 0.3 else draw.choice(export)
         answer = draw.choice(answers)
-        readback = draw.or_none(draw.corrupt(answer) if draw.random() < 0.1 else answer)
+        readback = draw.or_none(draw.or_corrupt(answer))
         called_at = draw.instant() if draw.random() < 0.7 else at("2024-06-30") + draw.choice(NUDGES)
         status = draw.choice([200, 500, None])
         calls.append((call_id, called_at, user_id, draw.or_none(name), draw.random() < 0.2, status, readback))

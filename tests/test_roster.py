@@ -56,7 +56,7 @@ def test_a_listing_cut_short_is_noticed(spark):
     assert rows(totals, "listing_id", "accounts", "complete") == [(1, 2, True), (2, 1, False), (3, 0, False)]
 
 
-@pytest.mark.parametrize("stop", [(Warehouse, "replace_partition"), (SharedFolder, "write")], ids=["logged", "merged"])
+@pytest.mark.parametrize("stop", [(Warehouse, "replace_partition"), (SharedFolder, "mark")], ids=["logged", "merged"])
 def test_a_stopped_sync_ends_with_the_wanted_roster_and_logs_each_change_once(spark, output, stop):
     def roster(*accounts):
         return spark.createDataFrame(list(accounts), "email string, user_id string")

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fallow.operators.skew import first_per_group, lookup, with_previous, with_running_totals
+from fallow.operators.skew import (
+    MOST_BROADCAST_KEYS,
+    first_per_group,
+    lookup,
+    narrowed_to,
+    with_previous,
+    with_running_totals,
+)
 from fallow.plans import JOBS
 from fallow.sources.delivery import parse_lines, rejected_lines
 from fallow.sources.tables import read_table
@@ -64,6 +71,12 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
     assert rows(lookup(narrow, wide, "key")) == [(None, None), (1, "one")]
 
 
+def test_keys_are_broadcast_only_while_they_are_few(spark):
+    stored, arrivals = spark.range(100), spark.range(98, 105)
+    assert rows(narrowed_to(stored, arrivals, "id", keys=7)) == [(98,), (99,)]
+    assert narrowed_to(stored, arrivals, "id", keys=MOST_BROADCAST_KEYS + 1) is stored
+
+
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(timeline):
     plan = executed_plan(first_per_group(timeline, "key", ["position"], 2, rank="rank"))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

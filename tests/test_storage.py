@@ -1,6 +1,5 @@
 """Tables that change in steps, and scratch space that every executor can reach."""
 
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +8,9 @@ from pyspark.sql import functions as F
 
 from fallow import Warehouse
 from fallow.storage.folder import SharedFolder
-from fallow.storage.merge import DatedMergeTable, MergeTable
+from fallow.storage.merge import MergeTable
 from fallow.storage.scratch import materialize_counting, new_scratch_path
-from tests.support import files_under, reopened, rows, stopping_after
-
-MONDAY, TUESDAY, FRIDAY = date(2024, 6, 3), date(2024, 6, 4), date(2024, 6, 7)
+from tests.support import reopened, rows, stopping_after
 
 
 def doubled(amounts):
@@ -22,7 +19,7 @@ def doubled(amounts):
 
 @pytest.mark.parametrize(
     "stop",
-    [(DataFrameWriter, "parquet"), (SharedFolder, "write"), (Warehouse, "relocate")],
+    [(DataFrameWriter, "parquet"), (SharedFolder, "mark"), (Warehouse, "relocate")],
     ids=["written", "marked", "published"],
 )
 def test_a_step_takes_effect_once_wherever_it_stops(spark, output, stop):
@@ -48,25 +45,6 @@ def test_an_upsert_inserts_updates_and_deletes(spark, output):
     assert rows(table.read()) == [("a", 1), ("b", 2), ("d", 2)]
 
 
-@pytest.mark.parametrize(
-    "stop",
-    [(DataFrameWriter, "parquet"), (SharedFolder, "write"), (Warehouse, "replace")],
-    ids=["written", "marked", "half published"],
-)
-def test_a_dated_step_takes_effect_once_and_only_in_its_partitions(spark, output, stop):
-    columns = "amount bigint, day date"
-    table = DatedMergeTable(output, "daily", columns, "day")
-    table.rewrite(0, spark.createDataFrame([(1, day) for day in (MONDAY, TUESDAY, FRIDAY)], columns), [])
-    friday_files = files_under(output, f"daily/day={FRIDAY}")
-    with stopping_after(*stop):
-        table.rewrite(1, doubled(table.read([MONDAY])), [MONDAY, TUESDAY])
-
-    table = DatedMergeTable(reopened(output), "daily", columns, "day")
-    table.rewrite(1, doubled(table.read([MONDAY])), [MONDAY, TUESDAY])
-    assert rows(table.read()) == [(1, FRIDAY), (2, MONDAY)]
-    assert friday_files and files_under(output, f"daily/day={FRIDAY}") == friday_files
-
-
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     stored, odd = materialize_counting(spark.range(5), F.col("id") % 2 == 1)
     assert (stored.count(), odd) == (5, 2)

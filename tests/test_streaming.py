@@ -47,12 +47,12 @@ def feed(spark, output, tmp_path):
     ("job", "stop"),
     [
         ("stream_delivery_ingest", (Warehouse, "append", 4)),
-        ("stream_inactive_candidates", (SharedFolder, "write", 2)),
-        ("stream_candidate_withdrawals", (SharedFolder, "write", 2)),
+        ("stream_inactive_candidates", (SharedFolder, "mark", 2)),
+        ("stream_candidate_withdrawals", (SharedFolder, "mark", 2)),
         ("stream_action_windows", (Warehouse, "append", 2)),
-        ("stream_activity_sessions", (Warehouse, "replace", 2)),
+        ("stream_activity_sessions", (Warehouse, "append", 4)),
         ("stream_dormancy_alerts", (Warehouse, "relocate", 2)),
-        ("stream_unused_accounts", (SharedFolder, "write", 2)),
+        ("stream_unused_accounts", (SharedFolder, "mark", 2)),
     ],
     ids=lambda value: value if isinstance(value, str) else value[1],
 )
@@ -92,6 +92,11 @@ def test_a_late_event_joins_two_sessions_across_a_week_and_a_late_repeat_adds_no
     assert rows(joined) == [(ANN, at("2024-06-02 23:20"), at("2024-06-03 00:20"), 3, 1)]
 
 
+def test_sessions_can_be_read_by_name(spark, small_tables, output):
+    result = JOBS["stream_activity_sessions"](spark, small_tables, Settings(POLICY, output))
+    assert rows(spark.table(output.qualified("activity_sessions"))) == rows(result) != []
+
+
 def test_a_login_clears_a_new_account_whether_it_arrives_before_or_after(feed):
     job = "stream_unused_accounts"
     feed(job, event("2024-01-31", "login", "early@x.test"))
