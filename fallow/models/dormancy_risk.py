@@ -37,7 +37,8 @@ def score_dormancy_risk(audit: DataFrame, policy: Policy, cutoff: date | None =
     is_current = F.col("cutoff") == F.lit(cutoff)
     risk = fit_probability(examples.where(~is_current), list(features), "went_dormant")
     scored = examples.where(is_current).select("email", "days_idle", "went_dormant", risk.alias("risk"))
-    log.info("area under the ROC curve at %s: %s", cutoff, areas_under_roc(scored, "went_dormant", ["risk", "days_idle"]))
+    quality = areas_under_roc(scored, "went_dormant", ["risk", "days_idle"])
+    log.info("area under the ROC curve at %s: %s", cutoff, quality)
     return scored
 
 

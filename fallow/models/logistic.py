@@ -37,8 +37,9 @@ def fit_probability(
         .select("features", F.col(label).cast("double").alias("label"), weights.alias("weight"))
         .persist()
     )
+    regression = GeneralizedLinearRegression(family="binomial", regParam=ridge, weightCol="weight", tol=1e-4)
     try:
-        model = GeneralizedLinearRegression(family="binomial", regParam=ridge, weightCol="weight", tol=1e-4).fit(examples)
+        model = regression.fit(examples)
     finally:
         examples.unpersist()
 

@@ -7,7 +7,7 @@ WITH audited AS (
 matches AS (
     SELECT event_id, call_id
     FROM audited JOIN call_states USING (email)
-    WHERE happened_at BETWEEN called_at - INTERVAL 1 HOUR AND called_at + INTERVAL 1 HOUR
+    WHERE NOT requested_active AND happened_at BETWEEN called_at - INTERVAL 1 HOUR AND called_at + INTERVAL 1 HOUR
 )
 SELECT 'outside_process' AS finding, event_id AS record_id, email, happened_at AS happened_ts
 FROM audited

@@ -10,7 +10,7 @@ from fallow.operators.log_health import action_profile
 from fallow.operators.roster import roster_from_export
 from fallow.plans import JOBS
 from tests.small_site import AUDIT, EXPORT, FLAGGED
-from tests.support import POLICY, at, event, frame, rows, session_settings, values
+from tests.support import POLICY, at, event, frame, rows, session_settings
 
 
 @pytest.fixture

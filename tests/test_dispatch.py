@@ -74,7 +74,8 @@ def test_a_further_attempt_repeats_only_what_had_no_effect(plan, output, tmp_pat
 
 def test_reactivation_reaches_only_safelisted_accounts_that_are_off(spark, tmp_path_factory, service):
     export = [("1", "Keep@x.test", False), ("2", "gone@x.test", False), ("3", "on@x.test", True)]
-    tables = write_tables(tmp_path_factory.mktemp("in"), user_export=export, safelist=[("keep@x.test",), ("on@x.test",)])
+    safelist = [("keep@x.test",), ("on@x.test",)]
+    tables = write_tables(tmp_path_factory.mktemp("inputs"), user_export=export, safelist=safelist)
     service.set_state("1", "false")
     verdicts = JOBS["reactivation_dispatch"](spark, tables, Settings(POLICY, directory=service), OPEN)
     assert rows(verdicts, "user_id", "active", "status") == [("1", True, "confirmed")]

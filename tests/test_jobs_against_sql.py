@@ -1,16 +1,34 @@
 """Every job whose result can be stated exactly is held against its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fallow.plans import JOBS
-from fallow.plans.statements import has_statement
-from tests.support import assert_matches_statement
+from fallow.plans.statements import has_statement, statement_for
+from tests.support import assert_same_rows, run_sql
 
 EXACT_JOBS = [job for job in JOBS if has_statement(job)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, started side by side, since a job this small leaves most cores idle."""
+
+    def run(job: str, folder: str):
+        return JOBS[job](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_returns_what_its_statement_says(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_statement(JOBS[job](spark, folder), job, folder)
+def test_job_returns_what_its_statement_says(results, request, job, tables):
+    expected = run_sql(request.getfixturevalue(tables), statement_for(job))
+    assert_same_rows(results[job, tables].result(), expected)

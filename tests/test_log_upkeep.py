@@ -37,7 +37,8 @@ def test_every_delivered_line_is_kept_repeated_or_rejected_once(spark, output, t
 def test_a_stopped_backfill_neither_loses_nor_doubles_and_leaves_whole_days_alone(spark, output):
     shared, logged, early = (event(day, "login", "a@x.test") for day in ("2023-07-02", "2023-07-03", "2023-01-05"))
     audit = frame(spark, "audit_log", [shared, shared, logged])
-    lines = frame(spark, "audit_delivery", [(1, "f", delivered(shared, actionName="other")), (2, "f", delivered(early))])
+    disagreeing = delivered(shared, actionName="other")
+    lines = frame(spark, "audit_delivery", [(1, "a.json", disagreeing), (2, "a.json", delivered(early))])
     with stopping_after(Warehouse, "append"):
         archive.backfill_archive(audit, lines, output)
     first_files = files_under(output, archive.ARCHIVE)
