@@ -13,6 +13,10 @@ from fallow.operators.skew import mark
 from fallow.policy import Policy
 
 
+class NotReady(RuntimeError):
+    """The log or the list failed a check, so nobody should be deactivated."""
+
+
 @dataclass(frozen=True)
 class Tolerances:
     """How much doubt a site accepts.
@@ -64,6 +68,12 @@ def readiness_checks(
     return history.select(F.inline(log_checks)).union(the_list.select(F.inline(list_checks)))
 
 
+def require_ready(checks: DataFrame) -> None:
+    """Raise `NotReady`, naming the failed checks, unless all have passed."""
+    if failed := checks.where(~F.col("passed")).collect():
+        raise NotReady("; ".join(f"{row.check_name} is {row.measured:g}, its bound {row.bound:g}" for row in failed))
+
+
 def _check(name: str, value: Column, bound: float, at_least: bool = False) -> Column:
     measured = F.zeroifnull(value).cast("double")
     return F.struct(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fallow.operators import aftermath, deactivation
-from fallow.operators.readiness import Tolerances, readiness_checks
+from fallow.operators.readiness import Tolerances, readiness_checks, require_ready
 from fallow.operators.safelist import review_entries, unprotected
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.policy import Gates
@@ -28,11 +28,19 @@ def deactivation_readiness(
     settings: Settings = MID_2024,
     target_share: float = Tolerances.target_share,
     floor_share: float = Tolerances.floor_share,
+    strict: bool = False,
 ) -> DataFrame:
-    """Go or no-go: whether the log is whole enough, and the list sound enough, to deactivate anybody."""
+    """Go or no-go: whether the log is whole enough, and the list sound enough, to deactivate anybody.
+
+    The checks are written as a table. With `strict`, a failed one also fails the job, which stops a scheduled run.
+    """
     run = Run(spark, source, settings)
     targets = unprotected(run.candidates, run.safelist)
-    return readiness_checks(run.audit, run.roster, targets, run.policy, Tolerances(target_share, floor_share))
+    checks = readiness_checks(run.audit, run.roster, targets, run.policy, Tolerances(target_share, floor_share))
+    checks = run.output.overwrite("readiness_checks", checks)
+    if strict:
+        require_ready(checks)
+    return checks
 
 
 def deactivation_plan(

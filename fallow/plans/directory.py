@@ -24,11 +24,11 @@ def deactivation_dispatch(
     """Deactivate the unprotected candidates of the last review, and judge each request by its read-back.
 
     The list is read as the review wrote it, so nobody is touched who was not on the inspected list.
-    Running again with the same as-of day sends only what has not been sent. A higher `attempt`
-    also repeats the requests that did not take effect.
+    Running again sends only what has not been sent. A higher `attempt` also repeats the requests
+    that did not take effect.
     """
     run = Run(spark, source, settings)
-    plan = write_plan(reviewed_candidates(run.output), run.safelist, run.output, gates)
+    plan = write_plan(reviewed_candidates(run.output, run.policy.as_of), run.safelist, run.output, gates)
     return judge_calls(dispatch(plan, run.directory, run.output, f"disable-{run.policy.as_of}", attempt, senders))
 
 

@@ -6,10 +6,12 @@ evaluated once, and the list that people inspect is the very list that gets acte
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fallow.functions.clock import utc_day
 from fallow.operators.candidates import CANDIDATE_SCHEMA, basis, find_candidates, floor_reliance
 from fallow.operators.deactivation import deactivation_plan
 from fallow.operators.log_health import action_profile
@@ -101,11 +103,15 @@ def write_candidates(
     return candidates
 
 
-def reviewed_candidates(output: Warehouse) -> DataFrame:
-    """The candidate table as the last review left it, in this session or an earlier one."""
+def reviewed_candidates(output: Warehouse, as_of: date) -> DataFrame:
+    """The candidate table as the review of that day left it. A list from any other day is refused as stale."""
     if not output.holds(CANDIDATES):
         raise LookupError(f"{output.qualified(CANDIDATES)} does not exist; run the review and inspect its list first")
-    return output.declare(CANDIDATES, CANDIDATE_SCHEMA)
+    candidates = output.declare(CANDIDATES, CANDIDATE_SCHEMA)
+    made_on = F.date_add(utc_day("effective_last_activity"), "days_inactive")
+    if stale := candidates.where(made_on != F.lit(as_of)).select(made_on).first():
+        raise LookupError(f"the candidate list is as of {stale[0]}, not {as_of}; name that day or run the review again")
+    return candidates
 
 
 def write_plan(candidates: DataFrame, safelist: DataFrame, output: Warehouse, gates: Gates = Gates()) -> DataFrame:

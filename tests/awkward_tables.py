@@ -54,6 +54,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 class _Draw(Random):
     def name(self) -> str | None:
         name = self.choice(PEOPLE if self.random() < 0.8 else [*ODD_NAMES, HOT_ACTOR, None])
+        if self.random() < 0.03:
+            name = f"robot-{self.randrange(40)}"
         return name.upper() if name and self.random() < 0.2 else name
 
     def flag(self) -> bool | None:

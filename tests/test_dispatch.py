@@ -39,9 +39,14 @@ def test_the_gates_open_one_at_a_time(spark, small_tables, output, service):
     assert rows(verdicts, "user_id", "patch_status", "status") == [(user_id, 200, "confirmed") for user_id in TARGETS]
 
 
-def test_nothing_is_sent_before_a_review_has_written_its_list(spark, small_tables, output, service):
-    with pytest.raises(LookupError, match="run the review"):
-        JOBS["deactivation_dispatch"](spark, small_tables, Settings(POLICY, output, directory=service), OPEN)
+def test_nothing_is_sent_without_a_list_or_from_a_stale_one(spark, small_tables, output, service):
+    settings = Settings(POLICY, output, directory=service)
+    with pytest.raises(LookupError, match="does not exist"):
+        JOBS["deactivation_dispatch"](spark, small_tables, settings, OPEN)
+
+    JOBS["inactive_candidates"](spark, small_tables, Settings(POLICY.at_previous_month_end(), output))
+    with pytest.raises(LookupError, match="as of 2024-05-31"):
+        JOBS["deactivation_dispatch"](spark, small_tables, settings, OPEN)
     assert service.requests() == []
 
 
