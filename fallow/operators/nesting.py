@@ -58,11 +58,7 @@ def _busiest_groups(nesting: DataFrame, listings: DataFrame) -> list[str]:
 def _parts_around(hubs: list[str], nesting: DataFrame, listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Rows of `group` and amounts that count each pair once: in bulk if it meets in a hub, else on its own."""
     bits = [1 << position for position in range(len(hubs))]
-    seeds = nesting.sparkSession.range(1).select(
-        F.explode(F.map_from_arrays(F.lit(hubs), F.lit(bits))).alias("node", "label")
-    )
-    within = _masks(seeds, nesting, "within")
-    contains = _masks(seeds, nesting.select("target", "source").toDF("source", "target"), "contains")
+    within, contains = _masks(dict(zip(hubs, bits)), nesting)
     members = materialize(
         lookup(listings, within, "group", "inner").groupBy("member", *amounts).agg(F.bit_or("within").alias("within"))
     )
@@ -83,9 +79,26 @@ def _parts_around(hubs: list[str], nesting: DataFrame, listings: DataFrame, amou
     return one_by_one.where(apart).select("group", *amounts).union(in_bulk.select("group", *amounts))
 
 
-def _masks(seeds: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    reached = spread_labels(seeds, edges)
-    return materialize(reached.groupBy(F.col("node").alias("group")).agg(F.bit_or("label").alias(name)))
+def _masks(bit_of_hub: dict[str, int], nesting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hubs that each `group` is `within`, and those that it `contains`. One walk goes both down and up."""
+
+    def heading(down: bool, group: Column) -> Column:
+        return F.struct(F.lit(down).alias("down"), group.alias("group"))
+
+    parent, child = F.col("source"), F.col("target")
+    steps = nesting.select(heading(True, parent), heading(True, child)).toDF("source", "target")
+    steps = steps.union(nesting.select(heading(False, child), heading(False, parent)))
+    starts = [
+        F.struct(heading(down, F.lit(hub)).alias("node"), F.lit(bit).alias("label"))
+        for hub, bit in bit_of_hub.items()
+        for down in (True, False)
+    ]
+    reached = spread_labels(nesting.sparkSession.range(1).select(F.inline(F.array(*starts))), steps)
+    masks = materialize(reached.groupBy("node.down", "node.group").agg(F.bit_or("label").alias("mask")))
+    return (
+        masks.where(F.col("down")).select("group", F.col("mask").alias("within")),
+        masks.where(~F.col("down")).select("group", F.col("mask").alias("contains")),
+    )
 
 
 def _sums(amounts: Sequence[str]) -> list[Column]:

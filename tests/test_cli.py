@@ -1,5 +1,6 @@
 """The command line and the configuration file. The addresses in them are made up for the test."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -39,6 +40,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == JOBS.keys()
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (.+)", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_gates_stay_engaged_unless_their_flags_are_given(spark, config):
     cli.main(["run", "deactivation_plan", "--config", config])
     assert values(spark.table("from_the_command_line.deactivation_plan"), "action") == ["would_disable"]
