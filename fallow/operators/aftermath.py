@@ -9,7 +9,7 @@ from fallow.functions.audit import is_account_action, succeeded, target
 from fallow.functions.clock import end_of, seconds_after, time_slot, utc_day
 from fallow.functions.scim import with_readback_state
 from fallow.operators.signals import each_once, logins
-from fallow.operators.skew import lookup, stretch_of, with_previous, with_running_totals
+from fallow.operators.skew import lookup, matching, stretch_of, with_previous, with_running_totals
 from fallow.policy import DEACTIVATION_ACTION, Policy
 from fallow.storage.scratch import materialize
 
@@ -88,7 +88,7 @@ def logins_while_inactive(audit: DataFrame, calls: DataFrame, policy: Policy) ->
     periods = materialize(inactive_periods(calls))
     watched = periods.groupBy("email").agg(F.min("called_at").alias("since"), F.max("until").alias("until"))
     seen = logins(audit, policy).select("event_id", "email", "workspace_id", "event_time")
-    suspects = lookup(seen, watched, "email", "inner").where(
+    suspects = matching(seen, watched, "email").where(
         (F.col("event_time") > F.col("since")) & (F.col("event_time") <= F.col("until"))
     )
     # Wrapped in a struct, a missing workspace is a key like any other.

@@ -1,4 +1,8 @@
-"""Access that the review of people on the roster cannot see, or sees too late."""
+"""Access that the review of people on the roster cannot see, or sees too late.
+
+Counting each event once takes a shuffle of the events. So the few emails of interest are found
+first, by aggregates that repeats cannot affect, and only their logins are counted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +11,9 @@ from fallow.functions.audit import actor, actor_name, is_account_creation, is_pe
 from fallow.functions.clock import days_since, utc_day
 from fallow.operators.candidates import is_flagged
 from fallow.operators.signals import each_once, history_floor, login_tally, logins, recent_logins
-from fallow.operators.skew import lookup, mark
+from fallow.operators.skew import lookup, mark, matching
 from fallow.policy import ACCOUNT_LEVEL_WORKSPACE, Policy
+from fallow.storage.scratch import materialize
 
 
 def logins_outside_roster(audit: DataFrame, export: DataFrame, policy: Policy) -> DataFrame:
@@ -19,13 +24,16 @@ def logins_outside_roster(audit: DataFrame, export: DataFrame, policy: Policy) -
         .otherwise("undecided")
         .alias("directory_state")
     )
-    return (
-        login_tally(each_once(recent_logins(audit, policy), "email", "event_time"), "email")
+    signed_in = recent_logins(audit, policy)
+    outsiders = materialize(
+        signed_in.select("email")
+        .distinct()
         .join(states, "email", "left")
         .fillna({"directory_state": "unlisted"})
         .where(F.col("directory_state") != "active")
-        .select("email", "directory_state", "logins", "first_login_ts", "last_login_ts")
     )
+    theirs = each_once(matching(signed_in, outsiders, "email"), *outsiders.columns, "event_time")
+    return login_tally(theirs, *outsiders.columns)
 
 
 def leavers_still_active(
@@ -37,7 +45,7 @@ def leavers_still_active(
         .agg(F.when(F.bool_and(F.col("end_date").isNotNull()), F.max("end_date")).alias("left_on"))
         .where(F.col("left_on") < F.lit(policy.as_of))
     )
-    their_logins = lookup(logins(audit, policy).select("email", "event_id", "event_time"), leavers, "email", "inner")
+    their_logins = matching(logins(audit, policy), leavers, "email")
     since = (
         each_once(their_logins.where(utc_day("event_time") > F.col("left_on")), "email")
         .groupBy("email")
@@ -77,11 +85,13 @@ def dormant_service_principals(audit: DataFrame, policy: Policy) -> DataFrame:
 def unused_workspaces(audit: DataFrame, roster: DataFrame, candidates: DataFrame, policy: Policy) -> DataFrame:
     """For accounts that stay active, the workspaces they once entered but not within the threshold."""
     entries = logins(audit, policy).where(F.col("workspace_id") != ACCOUNT_LEVEL_WORKSPACE)
-    unused = (
-        login_tally(each_once(entries, "email", "workspace_id", "event_time"), "email", "workspace_id")
-        .withColumn("days_inactive", days_since("last_login_ts", policy.as_of))
+    abandoned = materialize(
+        entries.groupBy("email", "workspace_id")
+        .agg(days_since(F.max("event_time"), policy.as_of).alias("days_inactive"))
         .where(is_flagged(policy))
     )
+    visits = each_once(matching(entries, abandoned, "email", "workspace_id"), *abandoned.columns, "event_time")
+    unused = login_tally(visits, *abandoned.columns)
     staying = roster.join(candidates, "user_id", "left_anti")
     return lookup(staying, unused, "email", "inner").select(
         "user_id", "workspace_id", "email", "last_login_ts", "logins", "days_inactive"

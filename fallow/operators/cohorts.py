@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fallow.functions.aggregates import earliest_if
 from fallow.functions.clock import HOUR, end_of, utc_month, whole_seconds
-from fallow.operators.signals import logins, onboarding_times, signal_events
-from fallow.operators.skew import lookup, with_running_totals
+from fallow.operators.signals import logins, signal_events, signal_history
+from fallow.operators.skew import matching, with_running_totals
 from fallow.policy import Policy
 from fallow.storage.scratch import materialize
 
@@ -49,13 +49,11 @@ def time_to_first_login(audit: DataFrame, policy: Policy) -> DataFrame:
     The ranks come from a running count over distinct waits, taken an hour's worth at a time, so
     even the cohort of a bulk import is not sorted in one task.
     """
-    onboarded = materialize(onboarding_times(audit, policy).withColumn("cohort", utc_month("onboarded_ts")))
+    onboarded = materialize(signal_history(audit, policy).where(F.col("onboarded_ts").isNotNull()))
+    cohort = utc_month("onboarded_ts").alias("cohort")
     waits = materialize(
-        lookup(logins(audit, policy).select("email", "event_time"), onboarded, "email", "inner")
-        .where(F.col("event_time") >= F.col("onboarded_ts"))
-        .groupBy("email", "cohort")
-        .agg(F.min(whole_seconds("onboarded_ts", "event_time")).alias("wait"))
-        .groupBy("cohort", "wait")
+        _first_logins_since_onboarding(audit, onboarded, policy)
+        .groupBy(cohort, whole_seconds("onboarded_ts", "first_login_ts").alias("wait"))
         .agg(F.count("*").alias("emails"))
     )
     ranked = with_running_totals(
@@ -77,5 +75,18 @@ def time_to_first_login(audit: DataFrame, policy: Policy) -> DataFrame:
         percentile(90).alias("p90_seconds"),
         F.max("wait").alias("max_seconds"),
     )
-    sizes = onboarded.groupBy("cohort").agg(F.count("*").alias("onboarded"))
+    sizes = onboarded.groupBy(cohort).agg(F.count("*").alias("onboarded"))
     return sizes.join(quantiles, "cohort", "left").fillna({"logged_in": 0})
+
+
+def _first_logins_since_onboarding(audit: DataFrame, histories: DataFrame, policy: Policy) -> DataFrame:
+    """For most emails that is their first login of all. The log is searched only for those who had one before."""
+    onboarded, columns = F.col("onboarded_ts"), ("email", "onboarded_ts")
+    newcomers = histories.where(F.col("first_login_ts") >= onboarded).select(*columns, "first_login_ts")
+    returners = histories.where((F.col("first_login_ts") < onboarded) & (F.col("last_login_ts") >= onboarded))
+    return newcomers.unionByName(
+        matching(logins(audit, policy), returners, "email")
+        .where(F.col("event_time") >= onboarded)
+        .groupBy(*columns)
+        .agg(F.min("event_time").alias("first_login_ts"))
+    )

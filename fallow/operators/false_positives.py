@@ -24,7 +24,7 @@ from fallow.functions.audit import (
 from fallow.functions.clock import days_since, start_of
 from fallow.operators.candidates import would_flag
 from fallow.operators.signals import last_logins, logins, provisionings
-from fallow.operators.skew import first_per_group, lookup
+from fallow.operators.skew import first_per_group, lookup, matching
 from fallow.policy import ACCOUNT_SERVICE, API_CALL_ACTION, REMOVAL_ACTION, Policy
 
 CANDIDATE = ("user_id", "email", "days_inactive")
@@ -132,7 +132,7 @@ def locked_out(audit: DataFrame, candidates: DataFrame, policy: Policy) -> DataF
         actor().alias("email"), "event_id", "event_time", "source_ip_address", status().alias("status")
     )
     findings = (
-        lookup(refusals, candidates.select("email", "last_login_ts").distinct(), "email", "inner")
+        matching(refusals, candidates.select("email", "last_login_ts").distinct(), "email")
         .where(F.col("last_login_ts").isNull() | (F.col("event_time") > F.col("last_login_ts")))
         .distinct()
         .groupBy("email")
@@ -173,4 +173,4 @@ def latest_evidence(audit: DataFrame, candidates: DataFrame, per_candidate: int)
 
 
 def _events_of(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    return lookup(events, candidates.select("email").distinct(), "email", "left_semi").distinct()
+    return matching(events, candidates.select("email").distinct(), "email").distinct()

@@ -13,7 +13,7 @@ from fallow.functions.aggregates import sum_if
 from fallow.functions.audit import actor, failed, is_login_attempt, succeeded
 from fallow.functions.clock import utc_day, utc_month
 from fallow.operators.signals import dated_logins, each_once, logins
-from fallow.operators.skew import lookup
+from fallow.operators.skew import matching
 from fallow.policy import Policy
 from fallow.storage.scratch import materialize
 
@@ -109,7 +109,7 @@ def returns_after_silence(audit: DataFrame, policy: Policy) -> DataFrame:
     candidates_for_return = F.when(moment == F.col("returned_ts"), F.struct("event_id", "action_name"))
     first_use = F.when(address.isNotNull(), F.col("first_seen") == F.col("returned_ts"))
     return (
-        lookup(signed_in.select("email", "event_id", "action_name", moment, address), returns, "email", "inner")
+        matching(signed_in.select("email", "event_id", "action_name", moment, address), returns, "email")
         .where(moment <= F.col("returned_ts"))
         .groupBy(*returns.columns, address)
         .agg(F.min(candidates_for_return).alias("login"), F.min(moment).alias("first_seen"))

@@ -15,8 +15,8 @@ from fallow.functions.clock import time_slot
 # finely, while one row per stretch is still little for one task.
 STRETCH_SECONDS = 600
 
-# The hashes of this many keys take some tens of megabytes to broadcast.
-MOST_BROADCAST_KEYS = 1_000_000
+# A sieve has at most this many rows (a power of two) of two numbers each, however many keys it is made from.
+SIEVE_WORDS = 2**20
 
 # An aggregate function among F.sum, F.min and F.max, and the column it is applied to.
 Total = tuple[Callable[[str], Column], str]
@@ -49,16 +49,27 @@ def mark(rows: DataFrame, members: DataFrame, on: str, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: Column | str, keys: int) -> DataFrame:
-    """The stored rows whose key occurs among the arrivals, and possibly others; `keys` is how many those have.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *key: Column | str, words: int = SIEVE_WORDS) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and a few others, without a shuffle of `rows`.
 
-    This spares a large table the shuffle when it meets a small batch: the keys' hashes are
-    broadcast and sieve its scan. Beyond the bound on their number the table is returned whole.
+    The sieve is a Bloom filter: each key sets three bits in one 64-bit word. Its size is fixed, so
+    it is always safe to broadcast. With ten million keys one unwanted row in twenty slips through,
+    and with far more it merely stops helping. The key must have the same type on both sides.
     """
-    if keys > MOST_BROADCAST_KEYS:
-        return stored
-    digests = arrivals.select(F.xxhash64(key).alias("_digest")).distinct()
-    return stored.join(F.broadcast(digests), F.xxhash64(key) == F.col("_digest"), "left_semi")
+    digest, one = F.xxhash64(*key), F.lit(1).cast("long")
+    positions = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, position) for position in positions)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    probe = digest.bitwiseAND(words - 1).alias("_word"), bits.alias("_bits")
+
+    sieve = wanted.select(*probe).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    all_set = F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
+    return rows.select("*", *probe).join(F.broadcast(sieve), "_word").where(all_set).select(*rows.columns)
+
+
+def matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """An inner `lookup` for a scan of which little matches: the rest is sieved out before any shuffle."""
+    return lookup(narrowed_to(rows, table, *keys), table, keys, "inner")
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

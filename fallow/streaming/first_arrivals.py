@@ -16,19 +16,18 @@ def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehou
     itself only with the stored events of its own seconds. A batch that is offered again after a
     stop adds nothing and gets the same answer as the first time.
     """
-    week, second = utc_week("event_time"), F.unix_seconds("event_time")
+    week = utc_week("event_time")
     filing = {"batch_id": F.lit(batch_id).cast("long"), "week": week}
-    sizes = F.count("*").alias("rows"), F.approx_count_distinct(second).alias("seconds")
-    weeks = events.groupBy(week.alias("week")).agg(*sizes).collect()
-    touched = F.col("week").isin([row.week for row in weeks])
+    rows_by_week = dict(events.groupBy(week).count().collect())
+    touched = F.col("week").isin(*rows_by_week)
 
     stored = output.declare(table, events.withColumns(filing).schema, partition_by="week").where(touched)
-    seen = narrowed_to(stored, events, second, keys=sum(row.seconds for row in weeks))
+    seen = narrowed_to(stored, events, F.unix_seconds("event_time"))
     unseen = (
         events.unionByName(seen, allowMissingColumns=True)
         .groupBy(*events.columns)
         .agg(F.max("batch_id").alias("batch_id"))
         .where(F.col("batch_id").isNull())
     )
-    output.append(table, grouped_for_writing(unseen.withColumns(filing), "week", sum(row.rows for row in weeks)))
+    output.append(table, grouped_for_writing(unseen.withColumns(filing), "week", sum(rows_by_week.values())))
     return output.read(table).where(touched & (F.col("batch_id") == batch_id)).select(*events.columns)

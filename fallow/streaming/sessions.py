@@ -38,9 +38,7 @@ def live_sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pa
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals = first_arrivals(batch, batch_id, f"{SESSIONS}_seen", output)
         second = F.unix_seconds("event_time")
-        size, emails, first, last = arrivals.agg(
-            F.count("*"), F.approx_count_distinct("email"), F.min(second), F.max(second) + 1
-        ).first()
+        size, first, last = arrivals.agg(F.count("*"), F.min(second), F.max(second) + 1).first()
         if not size:
             return
         since, until = (F.timestamp_seconds(F.lit(edge)) for edge in (first - pause_seconds, last + pause_seconds))
@@ -49,7 +47,7 @@ def live_sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pa
             .where((F.col("week") >= utc_week(since)) & (F.col("batch_id") < batch_id))
             .where((F.col("session_end") >= since) & (F.col("session_start") <= until))
         )
-        stored = output.spark.sql(_CURRENT_SESSIONS, changes=narrowed_to(within_reach, arrivals, "email", emails))
+        stored = output.spark.sql(_CURRENT_SESSIONS, changes=narrowed_to(within_reach, arrivals, "email"))
         changes = _changes(stored, _fragments(arrivals, pause_seconds), pause_seconds)
         filed = changes.withColumns({"batch_id": F.lit(batch_id), "week": utc_week("session_end")})
         output.append(SESSION_CHANGES, grouped_for_writing(filed, "week", at_most=2 * size))

@@ -30,7 +30,7 @@ class LoadReport:
 def insert_new_events(table: str, events: DataFrame, at_most: int, output: Warehouse) -> int:
     """Of `at_most` distinct events, append those that a table partitioned by day lacks, and return their number."""
     stored = output.declare(table, events.schema, partition_by="event_date")
-    new_events = _missing_from(stored, events, at_most) if output.has_partitions(table) else events
+    new_events = _missing_from(stored, events) if output.has_partitions(table) else events
     added = Observation()
     by_day = grouped_for_writing(new_events, "event_date", at_most)
     output.append(table, by_day.observe(added, F.count("*").alias("events")))
@@ -58,7 +58,7 @@ def full_history(audit: DataFrame, lines: DataFrame) -> DataFrame:
     """The audit log together with the delivered events that it lacks; the log wins on a shared id."""
     parsed, rejected = _parse_once(lines)
     log.info("%d delivered lines are rejected", rejected)
-    earlier = materialize(_missing_from(audit, distinct_events(parsed), parsed.count()))
+    earlier = materialize(_missing_from(audit, distinct_events(parsed)))
     return audit.unionByName(earlier, allowMissingColumns=True)
 
 
@@ -88,8 +88,8 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     )
 
 
-def _missing_from(stored: DataFrame, events: DataFrame, at_most: int) -> DataFrame:
-    known = narrowed_to(stored.select("event_id"), events, "event_id", keys=at_most).distinct()
+def _missing_from(stored: DataFrame, events: DataFrame) -> DataFrame:
+    known = narrowed_to(stored.select("event_id"), events, "event_id").distinct()
     return events.join(known, "event_id", "left_anti")
 
 

@@ -7,19 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fallow.operators.skew import (
-    MOST_BROADCAST_KEYS,
-    first_per_group,
-    lookup,
-    narrowed_to,
-    with_previous,
-    with_running_totals,
-)
+from fallow.operators.skew import first_per_group, lookup, narrowed_to, with_previous, with_running_totals
 from fallow.plans import JOBS
 from fallow.sources.delivery import parse_lines, rejected_lines
 from fallow.sources.tables import read_table
 from tests.small_site import AUDIT
-from tests.support import executed_plan, frame, rows, session_settings
+from tests.support import executed_plan, frame, rows, session_settings, values
 
 # Scaled down so that a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -71,10 +64,11 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
     assert rows(lookup(narrow, wide, "key")) == [(None, None), (1, "one")]
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark):
-    stored, arrivals = spark.range(100), spark.range(98, 105)
-    assert rows(narrowed_to(stored, arrivals, "id", keys=7)) == [(98,), (99,)]
-    assert narrowed_to(stored, arrivals, "id", keys=MOST_BROADCAST_KEYS + 1) is stored
+@pytest.mark.parametrize(("words", "most_strays"), [(1_024, 0.07), (1, 1.0)], ids=["ten keys a word", "saturated"])
+def test_a_sieve_never_loses_a_wanted_row(spark, words, most_strays):
+    passed = values(narrowed_to(spark.range(110_000), spark.range(10_000), "id", words=words), "id")
+    assert passed[:10_000] == list(range(10_000))
+    assert len(passed) - 10_000 <= most_strays * 100_000
 
 
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(timeline):
