@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.skew import lookup, mark
-from fallow.storage.scratch import materialize_counting
+from fallow.storage.scratch import materialize, materialize_counting
+
+# A walk takes longer jumps only while there are at most this many of them per edge.
+JUMPS_PER_EDGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,22 +64,30 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Carry each `label` from its seed nodes along the directed edges (`source`, `target`).
 
     Returns one row per `node` and `label` that reaches it, with the nearest seed as `origin` (the
-    smallest on a tie) and the `hops` from there. The walk is breadth first and holds one row per
-    node and label, however many seeds, paths or cycles there are.
+    smallest on a tie) and the `hops` from there. The walk holds one row per node and label, however
+    many seeds, paths or cycles there are. Its stride doubles with every pass, unless a node with
+    many edges both in and out would make the longer jumps too numerous.
     """
-    frontier = seeds.select("node", "label", F.col("node").alias("origin")).distinct()
-    frontier, size = materialize_counting(frontier.withColumn("hops", F.lit(0)))
-    reached, hops = frontier, 0
-    while size:
-        hops += 1
-        arrivals = (
-            lookup(edges, frontier.withColumnRenamed("node", "source"), "source", "inner")
-            .groupBy(F.col("target").alias("node"), "label")
-            .agg(F.min("origin").alias("origin"), F.lit(hops).alias("hops"))
+    jumps, links = materialize_counting(edges)
+    reached = seeds.select("node", "label", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    stride, furthest = 1, 0
+    while True:
+        frontier = reached.where(F.col("hops") > furthest - stride).withColumnRenamed("node", "source")
+        arrivals = lookup(jumps, frontier, "source", "inner").select(
+            F.col("target").alias("node"), "label", (F.col("hops") + stride).alias("hops"), "origin"
+        )
+        nearest = (
+            reached.unionByName(arrivals)
+            .groupBy("node", "label")
+            .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
+            .select("node", "label", "nearest.*")
         )
-        frontier, size = materialize_counting(arrivals.join(reached, ["node", "label"], "left_anti"))
-        reached = reached.unionByName(frontier)
-    return reached
+        furthest += stride
+        reached, at_the_edge = materialize_counting(nearest, F.col("hops") == furthest)
+        if not at_the_edge:
+            return reached
+        if _two_step_paths(jumps) <= JUMPS_PER_EDGE * links:
+            jumps, stride = materialize(_in_two_steps(jumps)), 2 * stride
 
 
 def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
@@ -104,6 +115,21 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     return pointers.where("found").select("node", "ancestor", "hops")
 
 
+def _in_two_steps(edges: DataFrame) -> DataFrame:
+    first, second = edges.withColumnRenamed("target", "via"), edges.withColumnRenamed("source", "via")
+    return lookup(first, second, "via", "inner").select("source", "target").distinct()
+
+
+def _two_step_paths(edges: DataFrame) -> float:
+    """How many rows the join of `_in_two_steps` would have, from the degrees alone."""
+    degrees = (
+        edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+        .groupBy("node")
+        .agg(F.count_if(F.col("end") == 0).alias("outgoing"), F.count_if(F.col("end") == 1).alias("incoming"))
+    )
+    return degrees.agg(F.zeroifnull(F.sum(F.col("incoming").cast("double") * F.col("outgoing")))).first()[0]
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("source") != F.col("target"))

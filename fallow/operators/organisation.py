@@ -105,8 +105,7 @@ def roles_held(candidates: DataFrame, groups: DataFrame, safelist: DataFrame) ->
     of everybody is expanded once rather than at every level.
     """
     grants = groups.select(F.col("group_id").alias("node"), F.explode(F.array_compact("role_names")).alias("label"))
-    nesting = materialize(direct_members(groups, "Group").toDF("source", "target"))
-    inherited = spread_labels(grants, nesting)
+    inherited = spread_labels(grants, direct_members(groups, "Group").toDF("source", "target"))
     holders = (
         lookup(direct_members(groups, "User").toDF("node", "user_id"), inherited, "node", "inner")
         .groupBy("user_id", F.col("label").alias("role_name"))

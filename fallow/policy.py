@@ -69,6 +69,12 @@ class Policy:
         """The first day on which activity still keeps an account off the list."""
         return self.days_ago(self.inactivity_days - 1)
 
+    @property
+    def evidence_terms(self) -> str:
+        """The settings that decide which events are evidence. Signals gathered under others cannot be reused."""
+        logins, provisioning = sorted(self.login_actions), sorted(self.provisioning_actions)
+        return f"logins {logins}, provisioning {provisioning} and a look-back of {self.lookback_days} days"
+
     def days_ago(self, days: int) -> date:
         """The day that many days before `as_of`; a span meaning "for ever" stops at the calendar's end."""
         ordinal = self.as_of.toordinal() - days

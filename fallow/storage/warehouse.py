@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,15 @@ class Warehouse:
         """Whether the table has been written, even if this session's catalog doesn't know it yet."""
         return SharedFolder(self.spark, self.location).holds(table)
 
+    def pin(self, table: str, terms: str) -> None:
+        """Note the terms under which a table is built up over many runs, and refuse to go on under others."""
+        pins, digest = SharedFolder(self.spark, f"{self.location}/_terms/{table}"), sha256(terms.encode()).hexdigest()
+        if pins.holds(digest):
+            return
+        if pins.names("*"):
+            raise ValueError(f"{self.qualified(table)} was not built with {terms}; start again in a new schema")
+        pins.mark(digest)
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now, including what a stream's own session has written."""
         self.spark.catalog.refreshTable(self.qualified(table))

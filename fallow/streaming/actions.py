@@ -41,4 +41,4 @@ def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -
     events = audit_stream.where(is_account_event()).select(
         "event_id", "event_time", action, F.when(failed(), 1).otherwise(0).alias("failures")
     )
-    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.read)
+    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.read, policy)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import actor, is_login, is_provisioning, succeeded, target
-from fallow.functions.clock import DAY, end_of, seconds_after, time_slot
-from fallow.operators.signals import dated_logins
+from fallow.functions.clock import DAY, end_of, seconds_after, time_slot, utc_day
+from fallow.operators.signals import logins
 from fallow.operators.skew import lookup
 from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
@@ -22,9 +22,10 @@ def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse)
     The state is each email's set of login days, which the calendar bounds. A batch emits the emails
     that it touched, and their rows are replaced; that opens, closes and withdraws alerts alike. A
     user's current silence is stored ahead of time, so it shows once it is due, without any new event.
+    The as-of day is applied only on reading, and may therefore move from run to run.
     """
     table = MergeTable(output, ALERTS, "email string, last_login_day date, alert_day date, returned_day date")
-    login_days = dated_logins(audit_stream, policy).groupBy("email").agg(F.collect_set("day").alias("days"))
+    login_days = logins(audit_stream, policy).groupBy("email").agg(F.collect_set(utc_day("event_time")).alias("days"))
 
     def store_batch(touched: DataFrame, batch_id: int) -> None:
         silences = (
@@ -41,9 +42,11 @@ def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse)
         table.upsert(batch_id, silences, key="email", replacing=touched)
 
     def due() -> DataFrame:
-        return table.read().where(F.col("alert_day") <= F.lit(policy.as_of))
+        as_of, returned = F.lit(policy.as_of), F.col("returned_day")
+        raised = table.read().where(F.col("alert_day") <= as_of)
+        return raised.withColumn("returned_day", F.when(returned <= as_of, returned))
 
-    return StreamJob(ALERTS, output, login_days, "update", store_batch, due)
+    return StreamJob(ALERTS, output, login_days, "update", store_batch, due, policy)
 
 
 def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse, grace_days: int = 30) -> StreamJob:
@@ -78,7 +81,7 @@ def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse,
         return table.read().where(F.col("deadline_ts") < end_of(policy.as_of))
 
     spans = _login_and_provisioning_spans(audit_stream, policy, grace)
-    return StreamJob(UNUSED_ACCOUNTS, output, spans, "update", store_batch, overdue)
+    return StreamJob(UNUSED_ACCOUNTS, output, spans, "update", store_batch, overdue, policy)
 
 
 def _login_and_provisioning_spans(audit_stream: DataFrame, policy: Policy, period_seconds: int) -> DataFrame:

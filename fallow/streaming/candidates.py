@@ -56,23 +56,25 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
         standing = standing_from_signals(roster, current, state.agg(F.min("floor_ts")), policy.as_of)
         table.rewrite(batch_id, standing.where(is_flagged(policy)))
 
-    return StreamJob(LIVE_CANDIDATES, output, signals, "complete", store_batch, table.read)
+    return StreamJob(LIVE_CANDIDATES, output, signals, "complete", store_batch, table.read, policy)
 
 
 def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
     """Keep a table of the pending candidates for whom a login arrives that would have kept them off the list.
 
-    `policy` is the one under which the list was made. Only the candidates' logins are remembered.
+    `policy` is the one under which the list was made. Each list has its own table and its own
+    progress, named after its as-of day, and only its candidates' logins are remembered.
     """
     columns = """
         user_id string, email string, days_inactive int, logins bigint, first_login_ts timestamp,
         last_login_ts timestamp"""
-    table = MergeTable(output, WITHDRAWALS, columns)
+    name = f"{WITHDRAWALS}_{policy.as_of:%Y%m%d}"
+    table = MergeTable(output, name, columns)
     pending_emails = pending.select("email").distinct()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         theirs = lookup(batch, pending_emails, "email", "left_semi")
-        new_logins = first_arrivals(theirs, batch_id, f"{WITHDRAWALS}_seen", output)
+        new_logins = first_arrivals(theirs, batch_id, f"{name}_seen", output)
         merged = (
             table.read()
             .unionByName(with_findings(pending, login_tally(new_logins, "email")))
@@ -90,4 +92,4 @@ def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, out
         .where(F.col("event_time") >= start_of(policy.active_since))
         .select("email", "event_id", "event_time")
     )
-    return StreamJob(WITHDRAWALS, output, recent_enough, "append", store_batch, table.read)
+    return StreamJob(name, output, recent_enough, "append", store_batch, table.read, policy)

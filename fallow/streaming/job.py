@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fallow.policy import Policy
 from fallow.storage.warehouse import Warehouse
 
 
@@ -15,6 +16,7 @@ class StreamJob:
 
     Progress is kept beside the output tables. After a stop Spark offers the unfinished batch again
     under the same id, and every `store_batch` is written so that this changes nothing twice.
+    A job that depends on a `policy` can only be resumed under the same action lists and look-back.
     """
 
     name: str
@@ -23,9 +25,12 @@ class StreamJob:
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    policy: Policy | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as "10 minutes"; without one, stop once caught up."""
+        if self.policy:
+            self.output.pin(self.name, self.policy.evidence_terms)
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.location}/_streams/{self.name}")

@@ -58,7 +58,7 @@ def live_sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pa
     events = audit_stream.where(succeeded() & is_person(actor_name())).select(
         "event_id", "event_time", actor().alias("email"), is_account_action(*policy.login_actions).alias("is_login")
     )
-    return StreamJob(SESSIONS, output, events, "append", store_batch, current)
+    return StreamJob(SESSIONS, output, events, "append", store_batch, current, policy)
 
 
 def _fragments(events: DataFrame, pause_seconds: int) -> DataFrame:

@@ -16,8 +16,9 @@ log = logging.getLogger(__name__)
 SIGNALS = "activity_signals"
 
 
-def open_signal_table(output: Warehouse) -> MergeTable:
-    """The stored signal table; it starts empty."""
+def open_signal_table(output: Warehouse, policy: Policy) -> MergeTable:
+    """The stored signal table. It starts empty, and stays bound to the action lists that it started with."""
+    output.pin(SIGNALS, policy.evidence_terms)
     return MergeTable(output, SIGNALS, SIGNAL_HISTORY_SCHEMA)
 
 
@@ -36,7 +37,7 @@ def catch_up(audit: DataFrame, policy: Policy, output: Warehouse, period: str =
     A batch is named after its period and its size. A period that was still open at the last run
     has grown since, so it is merged again; finished periods are skipped.
     """
-    signals = open_signal_table(output)
+    signals = open_signal_table(output, policy)
     arrival = F.unix_micros("ingested_at")
     batches = audit.groupBy(F.trunc(utc_day("ingested_at"), period)).agg(F.count("*"), F.max(arrival))
     for first_day, rows, last_arrival in sorted(batches.collect()):

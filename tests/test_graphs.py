@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from fallow.operators import nesting
-from fallow.operators.graphs import connected_components, nearest_marked_ancestor, transitive_closure
+from fallow.operators.graphs import connected_components, nearest_marked_ancestor, spread_labels, transitive_closure
 from fallow.operators.identity import within_one_edit
 from fallow.operators.nesting import nested_totals
 from tests.support import rows
@@ -49,6 +49,25 @@ def test_closure_of_a_deep_chain_and_of_cycles(spark):
     assert rows(transitive_closure(spark.createDataFrame(edges, EDGE_COLUMNS))) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "shape",
+    [chain(300), chain(3) + [pair for n in range(90) for pair in ((f"s{n}", "c1"), ("c2", f"s{n}"))]],
+    ids=["deep", "crowded"],
+)
+def test_labels_spread_to_any_depth_from_their_nearest_seed(spark, shape):
+    edges = shape + random_edges(25, 40, seed=6)
+    seeds = [("c0", "admin"), ("c0", "admin"), *((f"n{number}", "admin") for number in range(4)), ("n5", "viewer")]
+    expected, frontier, hops = {}, {(node, label, node) for node, label in seeds}, 0
+    while frontier:
+        for node, label, origin in sorted(frontier):
+            expected.setdefault((node, label), (hops, origin))
+        onward = {(target, label, origin) for node, label, origin in frontier for s, target in edges if s == node}
+        frontier, hops = {step for step in onward if step[:2] not in expected}, hops + 1
+
+    inputs = spark.createDataFrame(seeds, "node string, label string"), spark.createDataFrame(edges, EDGE_COLUMNS)
+    assert rows(spread_labels(*inputs)) == sorted(key + found for key, found in expected.items())
+
+
 def test_the_nearest_marked_ancestor_is_found_at_any_depth_and_loops_end(spark):
     line = [(number, number + 1, number in (3, 70)) for number in range(73)]
     loops = [(100, 101, False), (101, 100, False), (102, 102, False), (103, 100, False), (104, None, False)]

@@ -48,7 +48,8 @@ def test_an_upsert_inserts_updates_and_deletes(spark, output):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     stored, odd = materialize_counting(spark.range(5), F.col("id") % 2 == 1)
     assert (stored.count(), odd) == (5, 2)
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

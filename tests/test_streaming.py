@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fallow import Warehouse
+from fallow.config import tables_in
 from fallow.plans import JOBS, Settings
 from fallow.session import CLUSTER_SETTINGS
 from fallow.storage.folder import SharedFolder
@@ -23,6 +24,7 @@ from tests.support import (
     session_settings,
     stopping_after,
     values,
+    write_tables,
 )
 
 ANN = "ann@x.test"
@@ -33,8 +35,10 @@ def feed(spark, output, tmp_path):
     """Lets events arrive in a folder, then runs a job on from where it stopped and returns its table."""
     numbers = count()
     (tmp_path / "log").mkdir()
-    pq.write_table(arrow_table("user_export", [("1", ANN, True), ("2", "bob@x.test", True)]), tmp_path / "export")
-    inputs = {"audit_log": str(tmp_path / "log"), "user_export": str(tmp_path / "export")}
+    accounts = [("1", ANN, True), ("2", "bob@x.test", True)]
+    snapshots = [(day, *account) for day in (date(2024, 5, 31), date(2024, 6, 30)) for account in accounts]
+    inputs = tables_in(write_tables(tmp_path, user_export=accounts, roster_snapshots=snapshots))
+    inputs["audit_log"] = str(tmp_path / "log")
 
     def arrive(job: str, *events, policy=POLICY):
         pq.write_table(arrow_table("audit_log", events), tmp_path / "log" / f"{next(numbers)}.parquet")
@@ -84,6 +88,27 @@ def test_an_alert_is_opened_closed_and_withdrawn_with_the_state_store_of_a_clust
         assert feed(job, event("2024-03-31", "login", ANN)).isEmpty()
 
 
+def test_a_login_read_before_its_day_came_still_closes_the_alert_later(feed):
+    job = "stream_dormancy_alerts"
+    logins = event("2024-01-01", "login", ANN), event("2024-07-02", "login", ANN)
+    assert values(feed(job, *logins), "returned_day") == [None]
+    assert values(feed(job, policy=POLICY.on(date(2024, 7, 31))), "returned_day") == [date(2024, 7, 2)]
+
+
+def test_a_stream_is_not_resumed_under_other_action_lists(feed):
+    job = "stream_inactive_candidates"
+    feed(job, event("2024-06-01", "passkeyLogin", ANN))
+    with pytest.raises(ValueError, match="start again in a new schema"):
+        feed(job, policy=POLICY.counting([*POLICY.login_actions, "passkeyLogin"]))
+
+
+def test_each_monthly_list_has_its_own_withdrawals(feed):
+    job = "stream_candidate_withdrawals"
+    log = event("2024-01-01", "logout"), event("2024-06-10", "login", ANN), event("2024-07-01", "login", "bob@x.test")
+    assert values(feed(job, *log), "user_id") == ["1", "2"]
+    assert rows(feed(job, policy=POLICY.on(date(2024, 7, 31))), "user_id", "days_inactive") == [("2", 181)]
+
+
 def test_a_late_event_joins_two_sessions_across_a_week_and_a_late_repeat_adds_nothing(feed):
     job = "stream_activity_sessions"
     sunday, monday = event("2024-06-02 23:20", "login", ANN), event("2024-06-03 00:20", "logout", ANN)
