@@ -45,7 +45,7 @@ def score_automation(audit: DataFrame, roster: DataFrame, safelist: DataFrame, p
 
 
 def _behaviour() -> dict[str, Column]:
-    # People keep to their own working hours, in whatever zone; programs run round the clock.
+    # People keep to their own working hours, in whatever zone; programs run at all hours.
     clock_angle = 2 * F.pi() * F.pmod(F.unix_seconds("event_time"), F.lit(DAY)) / DAY
     days_in_use = F.datediff(utc_day(F.max("event_time")), utc_day(F.min("event_time"))) + 1
     return {

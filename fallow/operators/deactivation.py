@@ -65,7 +65,7 @@ def apply_plan(directory: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def judge_calls(calls: DataFrame) -> DataFrame:
+def call_verdicts(calls: DataFrame) -> DataFrame:
     """Every request with the state that was read back, and the verdict on whether it took effect."""
     return _with_verdict(with_readback_state(calls), wanted=F.col("requested_active")).select(
         "call_id", F.lower("email").alias("email"), "user_id", "patch_status", "active", "status"
@@ -74,7 +74,7 @@ def judge_calls(calls: DataFrame) -> DataFrame:
 
 def verify_calls(calls: DataFrame) -> DataFrame:
     """The verdicts on the deactivation requests alone."""
-    return judge_calls(_deactivations(calls))
+    return call_verdicts(_deactivations(calls))
 
 
 def verify_plan(plan: DataFrame, directory: DataFrame) -> DataFrame:

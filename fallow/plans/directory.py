@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fallow.operators.deactivation import judge_calls
+from fallow.operators.deactivation import call_verdicts
 from fallow.plans.deactivation import reactivation_plan
 from fallow.plans.run import Run, Settings
 from fallow.policy import Gates
@@ -29,7 +29,7 @@ def deactivation_dispatch(
     """
     run = Run(spark, source, settings)
     plan = write_plan(reviewed_candidates(run.output, run.policy.as_of), run.safelist, run.output, gates)
-    return judge_calls(dispatch(plan, run.directory, run.output, f"disable-{run.policy.as_of}", attempt, senders))
+    return call_verdicts(dispatch(plan, run.directory, run.output, f"disable-{run.policy.as_of}", attempt, senders))
 
 
 def reactivation_dispatch(
@@ -38,4 +38,4 @@ def reactivation_dispatch(
     """Switch safelisted but deactivated accounts on again, and judge each request by its read-back."""
     run = Run(spark, source, settings)
     plan = reactivation_plan(spark, source, settings, gates)
-    return judge_calls(dispatch(plan, run.directory, run.output, f"enable-{run.policy.as_of}", attempt, senders))
+    return call_verdicts(dispatch(plan, run.directory, run.output, f"enable-{run.policy.as_of}", attempt, senders))

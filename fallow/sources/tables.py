@@ -53,22 +53,23 @@ def locate(source: Source, table: str) -> tuple[str, str]:
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One input table. Files are read with the declared types.
+    """One input table, with those of its declared columns that it really has.
 
-    A column that the files lack is left out rather than read as null, so a job that needs it fails.
+    A column that the table lacks is left out rather than read as null, so a job that needs it fails.
     Nulls there would mean a safelist that protects nobody, or a log in which nobody has logged in.
     """
     match locate(source, table):
         case "table", name:
-            return with_utc_instants(spark.table(name))
+            stored = spark.table(name)
         case "lines", folder:
-            return read_delivered_files(spark.read, folder)
+            stored = read_delivered_files(spark.read, folder)
         case "csv", path:
-            return spark.read.csv(path, SCHEMAS[table], header=True, enforceSchema=False)
+            stored = spark.read.csv(path, SCHEMAS[table], header=True, enforceSchema=False)
         case _, path:
-            present = {column.lower() for column in spark.read.parquet(path).columns}
-            declared = [column for column in StructType.fromDDL(SCHEMAS[table]) if column.name in present]
-            return spark.read.schema(StructType(declared)).parquet(path)
+            stored = spark.read.parquet(path)
+    present = {name.lower() for name in stored.columns}
+    declared = StructType.fromDDL(SCHEMAS[table]).names
+    return with_utc_instants(stored.select([name for name in declared if name in present]))
 
 
 def with_utc_instants(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from fallow import Gates, Warehouse
-from fallow.operators.deactivation import judge_calls, with_request
+from fallow.operators.deactivation import call_verdicts, with_request
 from fallow.plans import JOBS, Settings
 from fallow.workflows.dispatch import dispatch
 from tests.fake_directory import FakeDirectory
@@ -62,17 +62,17 @@ def test_a_stopped_run_goes_on_without_resending(plan, output, tmp_path):
 
 def test_a_request_that_took_effect_but_was_never_logged_is_not_resent(plan, output, service):
     service.set_state("7", "false")
-    verdicts = judge_calls(dispatch(plan, service, output, "june"))
+    verdicts = call_verdicts(dispatch(plan, service, output, "june"))
     assert "7" not in service.requests()
     assert rows(verdicts.where("user_id = '7'"), "patch_status", "status") == [(None, "confirmed")]
 
 
 def test_a_further_attempt_repeats_only_what_had_no_effect(plan, output, tmp_path):
-    first = judge_calls(dispatch(plan, FakeDirectory(tmp_path, stubborn=("7",)), output, "june"))
+    first = call_verdicts(dispatch(plan, FakeDirectory(tmp_path, stubborn=("7",)), output, "june"))
     assert rows(first.where("status != 'confirmed'"), "user_id", "patch_status") == [("7", 200)]
 
     service = FakeDirectory(tmp_path)
-    second = judge_calls(dispatch(plan, service, output, "june", attempt=2))
+    second = call_verdicts(dispatch(plan, service, output, "june", attempt=2))
     assert service.requests() == sorted([*USER_IDS, "7"])
     assert values(second.where("user_id = '7'"), "status") == ["confirmed", "still_active"]
 
