@@ -1,8 +1,10 @@
 """Kinds of users, told apart by how they log in, as a basis for separate policies."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from fallow.storage.scratch import materialize_counting
 log = logging.getLogger(__name__)
 
 FEATURES = ("token_share", "weekend_share", "day_share", "idle_share")
+# K-means can settle on a poor split, so the tightest of this many starts is kept.
+STARTS = 3
 
 
 def usage_profiles(audit: DataFrame, policy: Policy) -> DataFrame:
@@ -51,8 +55,15 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
 
 def _fit_centres(profiles: DataFrame, segments: int, seed: int) -> list[list[float]]:
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(profiles)
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3).fit(points)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, maxIter=60, tol=1e-3).fit(points)
+
+    in_this_session = inheritable_thread_target(profiles.sparkSession)
+    with ThreadPoolExecutor(STARTS) as pool:
+        fits = [pool.submit(in_this_session(fit), start) for start in range(STARTS)]
+    tightest = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in tightest.clusterCenters())
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -1,6 +1,6 @@
 """Which unlisted actions are really sign-ins? A missing one makes its users look inactive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import actor, actor_name, is_account_action, is_person, status, target_name
@@ -28,23 +28,31 @@ def suggest_login_actions(audit: DataFrame, policy: Policy, least_likeness: floa
     else. The other events include the unlisted sign-ins, so its probabilities run low by a constant
     factor, which is the mean probability of the listed events (Elkan and Noto, KDD 2008). `likeness`
     is an action's mean probability divided by that factor: about 1 for a sign-in.
+
+    Each person has one vote per action, shared among their events, so that a program which signs
+    in every minute cannot decide what a sign-in looks like.
     """
+    own_events = F.sum("count").over(Window.partitionBy("email", *_ACTION))
     cells = materialize(
         _event_traits(audit)
+        .groupBy("email", *_ACTION, *_TRAITS)
+        .count()
+        .withColumn("vote", F.col("count") / own_events)
         .groupBy(*_ACTION, *_TRAITS)
-        .agg(F.count("*").alias("events"))
+        .agg(F.sum("count").alias("events"), F.sum("vote").alias("votes"))
         .withColumn("listed", is_account_action(*policy.login_actions))
     )
-    scored = cells.withColumn("probability", fit_probability(cells, _TRAITS, "listed", weight="events"))
+    scored = cells.withColumn("probability", fit_probability(cells, _TRAITS, "listed", weight="votes"))
 
     def mean(column: str) -> Column:
-        return F.sum(F.col(column) * F.col("events")) / F.sum("events")
+        return F.sum(F.col(column) * F.col("votes")) / F.sum("votes")
 
     typical = scored.where("listed").agg(mean("probability")).scalar()
     return (
         scored.groupBy(*_ACTION, "listed")
         .agg(
             F.sum("events").alias("events"),
+            F.round(F.sum("votes")).cast("long").alias("people"),
             *(mean(trait).alias(f"{trait}_share") for trait in _TRAITS),
             mean("probability").alias("likeness"),
         )

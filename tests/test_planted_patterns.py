@@ -78,8 +78,8 @@ def test_a_weekly_rhythm_is_forecast_and_a_lost_day_stands_out(spark):
     assert [day for day, actual, forecast in days if forecast - actual > 1] == [POLICY.days_ago(lost)]
 
 
-def test_an_action_that_opens_visits_is_suggested_whatever_its_name(spark):
-    log = []
+def test_an_action_that_opens_visits_is_suggested_whatever_its_name_and_despite_a_busy_program(spark):
+    log = logins("relay@x.test", (minutes / 1_440 for minutes in range(5_000)), "tokenLogin")
     for n, sign_in in enumerate(["login", "samlLogin", "login", "badgeTap"]):
         for opening in logins(f"user.{n}@x.test", range(30), sign_in):
             soon = opening["event_time"] + timedelta(minutes=5)
