@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +35,8 @@ def fit_probability(
         VectorAssembler(inputCols=useful, outputCol="features")
         .transform(training)
         .select("features", F.col(label).cast("double").alias("label"), weights.alias("weight"))
-        .persist()
     )
-    regression = GeneralizedLinearRegression(family="binomial", regParam=ridge, weightCol="weight", tol=1e-4)
-    try:
-        model = regression.fit(examples)
-    finally:
-        examples.unpersist()
+    model = LogisticRegression(regParam=ridge, weightCol="weight").fit(examples)
 
     log_odds = F.lit(round(model.intercept, _COEFFICIENT_DIGITS))
     for feature, coefficient in zip(useful, model.coefficients):

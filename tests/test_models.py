@@ -11,7 +11,7 @@ from fallow.functions.clock import end_of
 from fallow.models.automation import score_automation
 from fallow.models.dormancy_risk import score_dormancy_risk
 from fallow.models.forecast import forecast_logins
-from fallow.models.logistic import areas_under_roc
+from fallow.models.logistic import areas_under_roc, fit_probability
 from fallow.models.segments import FEATURES
 from fallow.operators.roster import roster_from_export
 from fallow.plans import JOBS, Settings, models
@@ -132,6 +132,13 @@ def test_held_out_labels_reach_no_score(spark, sample_tables):
     assert rows(scored, "email", "score") == rows(rescored, "email", "score")
 
 
+def test_a_fit_on_heavily_weighted_counts_recovers_their_shares(spark):
+    cells = [(0, 0, False, 28_800), (0, 0, True, 1_200), (1, 0, False, 3_000), (1, 0, True, 12_000), (1, 1, False, 900)]
+    counts = spark.createDataFrame(cells, "a int, b int, label boolean, size int")
+    scored = counts.select("a", "b", fit_probability(counts, ["a", "b"], "label", weight="size")).distinct()
+    assert [probability for *_, probability in rows(scored)] == pytest.approx([0.04, 0.8, 0], abs=0.02)
+
+
 def test_the_reported_area_counts_ties_half(spark):
     scored = spark.createDataFrame([(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)], "label boolean, p double")
     assert areas_under_roc(scored, "label", ["p"]) == {"p": 0.875}
