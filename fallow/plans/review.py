@@ -30,7 +30,8 @@ def inactivity_review_from_pages(
 
 def inactive_candidates(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Write and return the active accounts without activity for the threshold or longer."""
-    return Run(spark, source, settings).candidate_table
+    run = Run(spark, source, settings)
+    return write_candidates(run.audit, run.roster, run.policy, run.output)
 
 
 def account_standing(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:

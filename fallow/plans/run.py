@@ -16,7 +16,7 @@ from fallow.sources.tables import Source, read_table
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
 from fallow.streaming.sources import read_stream
-from fallow.workflows.review import write_candidates
+from fallow.workflows.review import reviewed_candidates, write_candidates
 
 
 @dataclass(frozen=True)
@@ -107,10 +107,25 @@ class Run:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The flagged roster rows, not yet computed: for a job that reads them once."""
+        """The day's list, for a job that reads it once: as reviewed, or else not yet computed."""
+        if self._reviewed is not None:
+            return self._reviewed
         return find_candidates(self.audit, self.roster, self.policy)
 
     @cached_property
     def candidate_table(self) -> DataFrame:
-        """The flagged roster rows as written to the output schema."""
+        """The day's list as a table of the output schema: as reviewed, or else written now."""
+        if self._reviewed is not None:
+            return self._reviewed
         return write_candidates(self.audit, self.roster, self.policy, self.output)
+
+    @cached_property
+    def _reviewed(self) -> DataFrame | None:
+        """The list that a review of this day has left. Later jobs neither replace it nor scan the log for it."""
+        if self._settings.output is None:
+            return None
+        try:
+            stored = reviewed_candidates(self.output, self.policy.as_of)
+        except LookupError:
+            return None
+        return None if stored.isEmpty() else stored

@@ -61,5 +61,7 @@ def read_stream(
 
 def _cut_into_files(rows: DataFrame, folder: str) -> None:
     """Each task cuts its own part of the file, so nothing is shuffled and neighbouring rows stay together."""
-    if not SharedFolder(rows.sparkSession, folder).holds("_SUCCESS"):
+    markers = SharedFolder(rows.sparkSession, folder)
+    if not markers.holds("_complete"):
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / _REPLAY_FILES)).parquet(folder, mode="overwrite")
+        markers.mark("_complete")

@@ -5,7 +5,7 @@ import pytest
 from fallow import Gates, Warehouse
 from fallow.operators.deactivation import call_verdicts, with_request
 from fallow.plans import JOBS, Settings
-from fallow.workflows.dispatch import dispatch
+from fallow.workflows.dispatch import CALL_LOG, dispatch
 from tests.fake_directory import FakeDirectory
 from tests.small_site import TARGETS
 from tests.support import POLICY, reopened, rows, stopping_after, values, write_tables
@@ -77,6 +77,12 @@ def test_a_further_attempt_repeats_only_what_had_no_effect(plan, output, tmp_pat
     assert values(second.where("user_id = '7'"), "status") == ["confirmed", "still_active"]
 
 
+def test_the_call_log_serves_as_input_to_later_jobs(spark, plan, output, service):
+    dispatch(plan, service, output, "june")
+    verified = JOBS["deactivation_verify"](spark, {"patch_calls": f"table:{output.qualified(CALL_LOG)}"})
+    assert rows(verified, "user_id", "status") == [(user_id, "confirmed") for user_id in USER_IDS]
+
+
 def test_reactivation_reaches_only_safelisted_accounts_that_are_off(spark, tmp_path_factory, service):
     export = [("1", "Keep@x.test", False), ("2", "gone@x.test", False), ("3", "on@x.test", True)]
     safelist = [("keep@x.test",), ("on@x.test",)]

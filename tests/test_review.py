@@ -55,6 +55,18 @@ def test_a_rerun_after_a_stop_ends_with_the_same_tables(spark, output, undisturb
     assert contents(review(spark, reopened(output))) == undisturbed
 
 
+def test_later_jobs_work_on_the_inspected_list_until_the_day_changes(spark, small_tables, output):
+    inspected = values(JOBS["inactive_interactive_only"](spark, small_tables, Settings(POLICY, output)), "user_id")
+    assert "token" in inspected
+
+    without_the_log = {"safelist": f"{small_tables}/safelist.parquet"}
+    assert values(JOBS["spot_check_sample"](spark, without_the_log, Settings(POLICY, output)), "user_id") == inspected
+    assert "token" in values(JOBS["deactivation_plan"](spark, without_the_log, Settings(POLICY, output)), "user_id")
+
+    next_day = Settings(POLICY.on(date(2024, 7, 1)), output)
+    assert values(JOBS["spot_check_sample"](spark, small_tables, next_day), "user_id") == sorted([*FLAGGED, "day89"])
+
+
 def test_a_safelist_without_its_column_stops_the_plan_instead_of_protecting_nobody(spark, small_tables, tmp_path):
     frame(spark, "safelist", SAFELIST).withColumnRenamed("email", "e_mail").write.parquet(str(tmp_path / "safelist"))
     with pytest.raises(AnalysisException, match="email"):

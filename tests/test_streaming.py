@@ -66,6 +66,16 @@ def test_a_stream_stopped_in_its_second_batch_loses_and_doubles_nothing(spark, a
     assert_matches_statement(JOBS[job](spark, awkward_tables, Settings(POLICY, reopened(output))), job, awkward_tables)
 
 
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_a_log_partitioned_by_day_is_followed_where_it_lies(spark, small_tables, output, in_catalog):
+    audit = spark.read.parquet(f"{small_tables}/audit_log.parquet")
+    output.declare("log", audit.schema, partition_by="event_date")
+    output.append("log", audit)
+    place = f"table:{output.qualified('log')}" if in_catalog else f"{output.location}/log"
+    result = JOBS["stream_inactive_candidates"](spark, tables_in(small_tables) | {"audit_log": place})
+    assert_matches_statement(result, "inactive_candidates", small_tables)
+
+
 def test_later_batches_move_the_floor_and_remove_candidates(feed):
     job = "stream_inactive_candidates"
     assert feed(job, event("2024-06-01", "logout", ANN)).isEmpty()
