@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import is_person
-from fallow.operators.candidates import is_flagged
 from fallow.operators.graphs import nearest_marked_ancestor, spread_labels
 from fallow.operators.nesting import nested_totals
 from fallow.operators.safelist import mark_safelisted
 from fallow.operators.skew import lookup, mark
-from fallow.policy import Policy
 from fallow.storage.scratch import materialize
 
 UNKNOWN = "(none)"
@@ -19,12 +17,11 @@ UNKNOWN = "(none)"
 _COUNTS = ("accounts", "flagged", "targets")
 
 
-def review_verdicts(standing: DataFrame, safelist: DataFrame, policy: Policy) -> DataFrame:
+def review_verdicts(roster: DataFrame, candidates: DataFrame, safelist: DataFrame) -> DataFrame:
     """Every roster row with `is_flagged`, and `is_target` if the safelist doesn't protect it either."""
-    flagged = is_flagged(policy).eqNullSafe(True)
-    return mark_safelisted(standing, safelist).select(
-        "user_id", "email", flagged.alias("is_flagged"), (flagged & ~F.col("safelisted")).alias("is_target")
-    )
+    accounts = mark_safelisted(mark(roster, candidates, "user_id", "is_flagged"), safelist)
+    is_target = F.col("is_flagged") & ~F.col("safelisted")
+    return accounts.select("user_id", "email", "is_flagged", is_target.alias("is_target"))
 
 
 def current_employments(hr_records: DataFrame) -> DataFrame:

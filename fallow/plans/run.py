@@ -103,7 +103,7 @@ class Run:
     @cached_property
     def verdicts(self) -> DataFrame:
         """Every roster row with whether it is flagged, and whether it is a target."""
-        return review_verdicts(self.standing, self.safelist, self.policy)
+        return review_verdicts(self.roster, self.candidates, self.safelist)
 
     @cached_property
     def candidates(self) -> DataFrame:

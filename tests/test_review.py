@@ -62,6 +62,7 @@ def test_later_jobs_work_on_the_inspected_list_until_the_day_changes(spark, smal
     without_the_log = {"safelist": f"{small_tables}/safelist.parquet"}
     assert values(JOBS["spot_check_sample"](spark, without_the_log, Settings(POLICY, output)), "user_id") == inspected
     assert "token" in values(JOBS["deactivation_plan"](spark, without_the_log, Settings(POLICY, output)), "user_id")
+    assert "token" in values(JOBS["review_escalation"](spark, small_tables, Settings(POLICY, output)), "user_id")
 
     next_day = Settings(POLICY.on(date(2024, 7, 1)), output)
     assert values(JOBS["spot_check_sample"](spark, small_tables, next_day), "user_id") == sorted([*FLAGGED, "day89"])
