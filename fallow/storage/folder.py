@@ -1,5 +1,7 @@
 """Marker files on whichever file system the cluster shares."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,4 +32,9 @@ class SharedFolder:
 
     def mark(self, name: str) -> None:
         """Create an empty file, whose mere existence records that something is finished."""
-        self._files.create(self._path_of(self._path, name)).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._files.create(self._path_of(self._path, name))) as stream:
+            stream.write(content)
