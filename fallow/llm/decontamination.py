@@ -126,6 +126,7 @@ def _scan(docs: DataFrame, windows: DataFrame, probe_words: int) -> DataFrame:
     candidates = (
         _at_every_word(docs.select(document_key().alias("document"), _words()))
         .join(hash_set, F.xxhash64(_words_from_start(probe_words)) == F.col("opening"), "left")
+        .withColumn("length", F.when(F.col("start") + F.col("length") <= F.size("words"), F.col("length")))
         .where(F.col("length").isNotNull() | (F.zeroifnull("start") == 0))
     )
     passage = F.array_join(_words_from_start(F.col("length")), " ")
