@@ -91,7 +91,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def _findings(texts: Sequence[str], tagger: Tagger) -> Iterator[list[Finding]]:
     for text, tagged in zip(texts, tagger.tag(texts), strict=True):
-        matches = list(_matches(text))
+        matches = list(pattern_matches(text))
         found = [(*span, True) for span, passed in matches if passed]
         for kind in {span.kind for span in tagged}:
             settled = bytearray(len(text))
@@ -102,7 +102,7 @@ def _findings(texts: Sequence[str], tagger: Tagger) -> Iterator[list[Finding]]:
         yield sorted(found, key=lambda finding: (finding[1], _KIND_ORDER.get(finding[0], len(PATTERNS)), finding))
 
 
-def _matches(text: str) -> Iterator[tuple[Span, bool]]:
+def pattern_matches(text: str) -> Iterator[tuple[Span, bool]]:
     """Every match, with whether it passed its check. No match spans lines, so most lines need no search."""
     if not any(mark in text for mark in "@0123456789"):
         return

@@ -1,7 +1,7 @@
 """A small labelled table to train the personal-data tagger on, for teams that have none of their own.
 
 Every value is made up at random from the forms below. In a form, `#` is a digit, `%` a hex digit, `*` a
-letter or digit, `^` a capital letter, `~` a word and `$` a capitalised word.
+letter or digit, `^` a capital letter, `&` a capital or digit, `~` a word and `$` a capitalised word.
 """
 
 from random import Random
@@ -26,17 +26,26 @@ FORMS = (
     ("national_id", ("", "SSN", "SSN:", "social security number"), ("###-##-####",)),
     ("iban", ("", "IBAN", "IBAN:"), ("^^" + "#" * 20, "^^##^^^^" + "#" * 14, "^^## #### #### #### #### ##")),
     ("name", ("Mr.", "Mrs.", "Ms", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sra.", "Dear"), ("$", "$ $", "$ $-$")),
-    ("name", ("my name is", "Name:", "Regards,"), ("$ $", "$ ^. $")),
+    ("name", ("my name is", "Name:", "Regards,"), ("$ $", "$ $-$")),
     ("secret", ("token =", "api key:", "secret =", "Bearer"), ("%" * 40, "%" * 32, "*" * 24, "~_" + "*" * 36)),
     ("secret", ("password:", "password ="), ("$##~", "~####", "*#*#*#*#*#*#")),
+    ("secret", ("",), ("password=" + "%" * 16, "secret=" + "%" * 20, "api_key=" + "*" * 24, "^^^^" + "&" * 16)),
     (None, ("", "version", "Version"), ("#", "#.#", "#.##.#", "v#.#")),
     (None, ("", "order", "ISBN"), ("##", "####", "######", "###-#-##-######-#", "^^-#####", "#,###.##", "(####)")),
     (None, ("", "at"), ("####-##-##", "##.##.####", "##/##/####", "##:##", "##:##:##", "####-####", "### ###")),
     (None, ("commit", "checksum:", "", "id ="), ("%" * 40, "%" * 32, "%" * 7)),
     (None, ("", "at", "is"), ("$ $", "$ $ $", "https://~.com/~", "~.~", "@~", "~_~(~)", "~ = ~", "^^ ^^-^^ #.#")),
+    (None, tuple(f"{word.capitalize()}." for word in made_up.FUNCTION_WORDS), ("$", "$ ~", "$. $", "^. $")),
+    (None, ("At.", "at.", "At", "Dot.", "Key.", "Call."), ("$", "$ ~", "$. $", "$ $")),
 )
 
-_ALPHABETS = {"#": digits, "%": digits + "abcdef", "*": ascii_letters + digits, "^": ascii_uppercase}
+_ALPHABETS = {
+    "#": digits,
+    "%": digits + "abcdef",
+    "*": ascii_letters + digits,
+    "^": ascii_uppercase,
+    "&": ascii_uppercase + digits,
+}
 
 
 def labelled_examples(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
@@ -46,15 +55,19 @@ def labelled_examples(spark: SparkSession, count: int = 1200, seed: int = 0) ->
 
 
 def _example(random: Random) -> dict:
-    kind, leads, forms = random.choice(FORMS)
-    value = "".join(_filled(symbol, random) for symbol in random.choice(forms))
-    quote = '"' if random.random() < (0.5 if kind == "secret" else 0.05) else ""
+    """A text with two values, in one style of noise."""
     noise = random.choices(["", "!!", "###", "$$$", "%%%", "&&&", "***", " |"], [20, 1, 1, 1, 1, 1, 1, 2])[0]
-    before = " ".join([*_surroundings(random, noise), *random.choice(leads).split(), quote])
-    after = " ".join([quote + (noise or random.choice(["", "", ",", "."])), *_surroundings(random, noise)])
-    text = before + value + after
-    spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
-    return {"text": text.upper() if kind != "name" and random.random() < 0.08 else text, "spans": spans}
+    text, spans = "", []
+    for kind, leads, forms in random.choices(FORMS, k=2):
+        value = "".join(_filled(symbol, random) for symbol in random.choice(forms))
+        quote = '"' if random.random() < (0.5 if kind == "secret" else 0.05) else ""
+        text = " ".join([text, *_surroundings(random, noise), *random.choice(leads).split(), quote])
+        if kind:
+            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += value + quote + (noise or random.choice(["", "", ",", "."]))
+    text = " ".join([text, *_surroundings(random, noise)])
+    shouted = random.random() < 0.08 and all(span["kind"] != "name" for span in spans)
+    return {"text": text.upper() if shouted else text, "spans": spans}
 
 
 def _filled(symbol: str, random: Random) -> str:
@@ -64,12 +77,16 @@ def _filled(symbol: str, random: Random) -> str:
 
 
 def _surroundings(random: Random, noise: str) -> list[str]:
-    """Words with capitals, punctuation, and now and then a cue word that announces nothing."""
+    """Words with capitals, punctuation, stutters, and now and then a cue word that announces nothing."""
     words, opens_sentence = [], random.random() < 0.15
-    for word in made_up.prose(random, random.randrange(7)):
+    full_stops = random.choice([3, 3, 30])
+    for word in made_up.prose(random, random.choice([0, 1, 1, 2, 3, 5, 8])):
         if random.random() < 0.12:
-            words.append(random.choice([*CUE_WORDS, *["at"] * 10]))
-        mark = random.choices(["", ",", ".", ":", "?"], [30, 3, 4, 1, 1])[0]
-        words.append((word.capitalize() if opens_sentence else word) + mark + noise)
+            words += [random.choice([*CUE_WORDS, *["at"] * 20])] * random.choice([1, 1, 1, 6])
+        mark = random.choices(["", ",", ":", "?", "."], [30, 3, 1, 1, full_stops])[0]
+        stutter = random.choices([1, 6], [40, 1])[0]
+        words += [(word.capitalize() if opens_sentence else word) + mark + noise] * stutter
         opens_sentence = mark in (".", "?")
+        if random.random() < 0.08:
+            words[-1], opens_sentence = words[-1] + "\n", True
     return words

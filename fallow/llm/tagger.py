@@ -22,7 +22,7 @@ from fallow.llm.fitting import minimize
 
 # Words that announce personal data, stand inside a disguised address, or announce a harmless number.
 CUE_WORDS = """
-    mr mrs ms dr prof herr frau mme sra name is dear regards
+    mr mrs ms dr prof herr frau mme sra name dear regards
     phone tel call fax mobile ssn security iban card ip email at dot
     token key secret password bearer
     version order isbn commit checksum
