@@ -97,7 +97,8 @@ def _threat(seen: frozenset[Word], word: Word) -> Arc:
         return frozenset({word}), word, 1.0
     if seen and word in (Word.HARM, Word.TARGET):
         complete = seen | {word} == {Word.INTENT, Word.HARM, Word.TARGET}
-        return (frozenset(), Word.ABUSE, THREATENED) if complete else (seen | {word}, word, 1.0)
+        # A threat's weight includes its target, so the parts read so far are passed on as mere links.
+        return (frozenset(), Word.ABUSE, THREATENED) if complete else (seen | {word}, Word.LINK, 1.0)
     return seen if word in (Word.LINK, Word.NEGATOR, Word.INTENSIFIER) else frozenset(), word, 1.0
 
 
@@ -128,7 +129,7 @@ CASCADE = (
     Transducer(False, _insult),
     Transducer(frozenset(), _threat),
     _scope(Word.TARGET, (Word.LINK, Word.INTENSIFIER), AIMED),
-    _scope(Word.NEGATOR, (Word.LINK, Word.INTENSIFIER, Word.INTENT, Word.HARM), NEGATED),
+    _scope(Word.NEGATOR, (Word.LINK, Word.INTENSIFIER, Word.INTENT), NEGATED),
     Transducer("own words", _reported_speech),
 )
 

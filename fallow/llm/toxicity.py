@@ -22,7 +22,10 @@ from fallow.storage.scratch import materialize
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 # An insult must be at least this many times as frequent in toxic documents as in clean ones.
-MIN_RATE_RATIO = 20
+MIN_RATE_RATIO = 8
+
+# The strength of a learned insult rises with that ratio, and is one half at this value.
+HALF_STRENGTH_RATIO = 20
 
 # The curve before any label is seen: one plain insult in a short text is toxic, a negated one is not.
 DEFAULT_CURVE = (1.5, 2.0, 0.0)
@@ -122,7 +125,7 @@ def _one_of_64_bits(*columns: Column | str) -> Column:
 
 
 def _word_statistics(examples: DataFrame) -> DataFrame:
-    """Each `term`'s uses by label, and 64-bit sketches of the toxic texts and of the contexts that it has there."""
+    """Each `term`'s uses by label, and 64-bit sketches of its contexts by label and of its toxic texts."""
     split = examples.select(
         "toxic",
         _one_of_64_bits("text").alias("text_bit"),
@@ -130,11 +133,13 @@ def _word_statistics(examples: DataFrame) -> DataFrame:
     )
     uses = split.select("*", F.posexplode_outer("words").alias("place", "term")).where(F.col("term").isNotNull())
     context_bit = _one_of_64_bits(F.get("words", F.col("place") - 1), F.get("words", F.col("place") + 1))
+    toxic = F.col("toxic")
     return uses.groupBy("term").agg(
-        F.count_if("toxic").alias("toxic_uses"),
-        F.count_if(~F.col("toxic")).alias("clean_uses"),
-        F.bit_or(F.when(F.col("toxic"), F.col("text_bit"))).alias("texts"),
-        F.bit_or(F.when(F.col("toxic"), context_bit)).alias("contexts"),
+        F.count_if(toxic).alias("toxic_uses"),
+        F.count_if(~toxic).alias("clean_uses"),
+        F.bit_or(F.when(toxic, context_bit).otherwise(0)).alias("toxic_contexts"),
+        F.bit_or(F.when(~toxic, context_bit).otherwise(0)).alias("clean_contexts"),
+        F.bit_or(F.when(toxic, F.col("text_bit")).otherwise(0)).alias("toxic_texts"),
     )
 
 
@@ -149,30 +154,33 @@ def _stem_statistics(words: DataFrame, insults: dict[str, float]) -> DataFrame:
         .groupBy("term")
         .agg(
             *(F.sum(column).alias(column) for column in ("toxic_uses", "clean_uses")),
-            *(F.bit_or(column).alias(column) for column in ("texts", "contexts")),
+            *(F.bit_or(column).alias(column) for column in ("toxic_contexts", "clean_contexts", "toxic_texts")),
         )
     )
 
 
+def _different(uses: Column | str, sketch: str) -> Column:
+    """About how many of the uses differ in what the sketch records. Once it is nearly full, all are taken to."""
+    filled = F.bit_count(sketch)
+    return F.least(uses, F.when(filled < 60, F.round(-64 * F.log(1 - filled / 64))))
+
+
 def _telling_terms(statistics: DataFrame, base_odds: float, vocabulary: int, limit: int) -> dict[str, float]:
     """The terms that lean to toxic texts more than any of so many would by chance, with their strengths.
 
-    Uses count as independent only as far as both their texts and their contexts differ, so the rare
+    Uses count as independent only as far as both their contexts and their texts differ, so the rare
     words of one much-copied toxic text are not taken for insults.
     """
-    sketched = F.least(F.bit_count("texts"), F.bit_count("contexts"))
-    support = F.least("toxic_uses", F.round(-64 * F.log(1 - sketched / 64.5)))
-    odds = F.col("toxic_uses") / (F.col("clean_uses") + 0.01)
-    share, base_share = odds / (1 + odds), base_odds / (1 + base_odds)
-    log_likelihood_ratio = support * (F.log(share / base_share) + F.log((1 - share) / (1 - base_share)) / odds)
-    rate_ratio = support / (F.col("clean_uses") + 0.01) / base_odds
-    telling = (
-        statistics.where("toxic_uses > 0")
-        .select("term", rate_ratio.alias("ratio"), log_likelihood_ratio.alias("surprise"))
-        .where((F.col("ratio") >= MIN_RATE_RATIO) & (F.col("surprise") >= log(vocabulary)))
+    toxic, clean = _different("toxic_uses", "toxic_contexts"), _different("clean_uses", "clean_contexts")
+    leanings = statistics.where("toxic_uses > 0").select(
+        "term", (toxic / (clean + 0.01)).alias("odds"), _different(toxic, "toxic_texts").alias("support")
     )
-    best = telling.orderBy(F.desc("surprise"), "term").limit(limit).collect()
-    return {term: ratio / (ratio + MIN_RATE_RATIO) for term, ratio, _ in best}
+    odds = F.col("odds")
+    share, base_share = odds / (1 + odds), base_odds / (1 + base_odds)
+    log_likelihood_ratio = F.col("support") * (F.log(share / base_share) + F.log((1 - share) / (1 - base_share)) / odds)
+    telling = leanings.where((odds >= MIN_RATE_RATIO * base_odds) & (log_likelihood_ratio >= log(vocabulary)))
+    best = telling.orderBy(log_likelihood_ratio.desc(), "term").limit(limit)
+    return dict(best.select("term", odds / (odds + HALF_STRENGTH_RATIO * base_odds)).collect())
 
 
 def _curve_inputs(evidence: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
