@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, STOC 2002), linked exactly through vantage-point trees.
 
-Equal fingerprints are merged first, so a group of copies of any size is one point. The top of each
+Equal fingerprints are merged first, so a group of copies of any size is one point. The top of the
 tree is grown on a sample and deals all points into overlapping shards; tasks grow the rest. The
 sample only balances the shards: the groups found do not depend on it.
 """
@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from fallow.llm.batches import over_texts
 from fallow.llm.frames import document_key, join_documents, salted_join
-from fallow.llm.vantage import Tree, forest_metrics, linked_roots
+from fallow.llm.vantage import Metric, Tree, linked_roots
 from fallow.operators.graphs import connected_components
 from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.shipping import ship_library
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     shingle_words: int = 3,
     max_distance: int = 3,
     shard_size: int = 32_768,
-    max_sample: int = 1_000_000,
+    max_sample: int = 250_000,
 ) -> DataFrame:
     """Group the documents that chains of fingerprints at most `max_distance` bits apart connect.
 
@@ -120,22 +120,19 @@ def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _spanning_links(points: DataFrame, sample: np.ndarray, leaf_size: float, max_distance: int) -> DataFrame:
     """Edges that connect the same fingerprints as all close pairs do: at most one per point and shard."""
     ship_library(points.sparkSession)
-    forest = forest_metrics(max_distance)
-    tops = [Tree.grow(sample, metrics, leaf_size) for metrics in forest]
+    top = Tree.grow(sample, Metric(max_distance), leaf_size)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, top in enumerate(tops):
-                shards, members = zip(*top.route(_unsigned(batch)))
-                dealt = np.concatenate(members).view(np.int64)
-                shard = np.repeat(shards, list(map(len, members)))
-                yield pa.record_batch({"tree": np.full(len(dealt), number), "shard": shard, "fingerprint": dealt})
+            shards, members = zip(*top.route(_unsigned(batch)))
+            shard = np.repeat(shards, list(map(len, members)))
+            yield pa.record_batch({"shard": shard, "fingerprint": np.concatenate(members).view(np.int64)})
 
     def link(shard: pa.Table) -> pa.Table:
         members = np.sort(_unsigned(shard))
-        roots = linked_roots(members, forest[shard["tree"][0].as_py()], max_distance)
+        roots = linked_roots(members, top.metric_of(shard["shard"][0].as_py()))
         linked = members != roots
         return pa.table({"source": members[linked].view(np.int64), "target": roots[linked].view(np.int64)})
 
-    shards = points.mapInArrow(deal, "tree long, shard long, fingerprint long")
-    return shards.groupBy("tree", "shard").applyInArrow(link, "source long, target long")
+    shards = points.mapInArrow(deal, "shard long, fingerprint long")
+    return shards.groupBy("shard").applyInArrow(link, "source long, target long")

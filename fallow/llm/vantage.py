@@ -7,98 +7,117 @@ Every close pair then shares a leaf.
 
 Distances between 64-bit hashes crowd around 32, which leaves many points near any boundary. Two trees
 overlap far less than one: each measures on one half of the bits, with half the reach, and a pair within
-distance `d` is within `d // 2` on at least one of the halves.
+distance `d` is within `d // 2` on at least one of the halves. So the root forks into two such trees, and
+a branch whose points all but agree on its half forks once more, over the other half.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-ALL_BITS = np.uint64(2**64 - 1)
-HALVES = (ALL_BITS >> np.uint64(32), ALL_BITS << np.uint64(32))
-
 VANTAGE_TRIALS = 4
 
 # A split must leave at most this share of the comparisons.
-USEFUL_SPLIT = 0.95
+USEFUL_SPLIT = 0.9
 
+FEWEST_BITS_TO_FORK = 32
 LEAF_SIZE = 384
 COMPARISONS_PER_BLOCK = 2**20
 
 
 class Metric(NamedTuple):
-    """The bits on which distance is measured, and how far apart on them the pairs sought can be."""
+    """The distance sought, the bits that a branch measures on, and the spare bits that no ancestor has used."""
 
-    mask: np.uint64
-    reach: int
+    max_distance: int
+    bits: range = range(0)
+    spare: range = range(64)
 
+    @property
+    def reach(self) -> int:
+        """How far apart on `bits` the pairs are that this branch must keep together."""
+        return self.max_distance // 2
 
-@dataclass(frozen=True)
-class Split:
-    """A ball around a vantage point."""
+    def distances(self, points: np.ndarray, vantage: np.uint64) -> np.ndarray:
+        """The Hamming distances on `bits`."""
+        return np.bitwise_count((points ^ vantage) & np.uint64(2**self.bits.stop - 2**self.bits.start))
+
+    def forked(self) -> tuple["Metric", "Metric"]:
+        """A metric on each half of the spare bits."""
+        low, high = self.spare[: len(self.spare) // 2], self.spare[len(self.spare) // 2 :]
+        return Metric(self.max_distance, low, high), Metric(self.max_distance, high, low)
+
+
+class Ball(NamedTuple):
+    """The points within a radius of a vantage point."""
 
-    metric: Metric
     vantage: np.uint64
     radius: int
 
-    def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which points go to the inner branch, and which to the outer."""
-        distances = np.bitwise_count((points ^ self.vantage) & self.metric.mask)
-        return distances <= self.radius + self.metric.reach, distances > self.radius
+    def sides(self, points: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
+        """The points of the inner branch, and those of the outer."""
+        distances = metric.distances(points, self.vantage)
+        return points[distances <= self.radius + metric.reach], points[distances > self.radius]
 
 
 @dataclass(frozen=True)
 class Tree:
-    """A leaf, or a split with its inner and outer branch."""
+    """A leaf, a ball with its inner and outer branch, or a fork, whose branches both get all points."""
 
-    split: Split | None = None
+    metric: Metric
+    ball: Ball | None = None
     branches: tuple["Tree", ...] = ()
     n_leaves: int = 1
 
     @classmethod
-    def grow(cls, points: np.ndarray, metrics: Sequence[Metric], leaf_size: float) -> "Tree":
-        """Split until leaves are small, or so tight that no ball parts them."""
-        split = _best_split(points, metrics) if len(points) > leaf_size else None
-        if split is None:
-            return cls()
-        inner, outer = (cls.grow(points[side], metrics, leaf_size) for side in split.sides(points))
-        return cls(split, (inner, outer), inner.n_leaves + outer.n_leaves)
-
-    def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def grow(cls, points: np.ndarray, metric: Metric, leaf_size: float) -> "Tree":
+        """Split until leaves are small, or so tight that nothing parts them."""
+        if len(points) <= leaf_size:
+            return cls(metric)
+        if ball := _best_ball(points, metric):
+            branches = tuple(cls.grow(side, metric, leaf_size) for side in ball.sides(points, metric))
+        elif len(metric.spare) >= FEWEST_BITS_TO_FORK:
+            branches = tuple(cls.grow(points, half, leaf_size) for half in metric.forked())
+        else:
+            return cls(metric)
+        return cls(metric, ball, branches, sum(branch.n_leaves for branch in branches))
+
+    def route(self, points: np.ndarray, first_leaf: int = 0) -> Iterator[tuple[int, np.ndarray]]:
         """The number of each leaf that some of the points reach, with those points."""
-        pending = [(self, 0, points)]
-        while pending:
-            tree, first_leaf, members = pending.pop()
-            if tree.split is None:
-                yield first_leaf, members
-                continue
-            for branch, side in zip(tree.branches, tree.split.sides(members), strict=True):
-                if side.any():
-                    pending.append((branch, first_leaf, members[side]))
-                first_leaf += branch.n_leaves
-
-
-def forest_metrics(max_distance: int) -> list[tuple[Metric, Metric]]:
-    """For each tree: its half of the bits, and all bits as the way to part points that agree on that half."""
-    return [(Metric(half, max_distance // 2), Metric(ALL_BITS, max_distance)) for half in HALVES]
-
-
-def linked_roots(points: np.ndarray, metrics: Sequence[Metric], max_distance: int) -> np.ndarray:
-    """For each of the sorted, distinct points, the lowest that the pairs of one tree connect it to.
-
-    Pairs are merged block by block as they are found, so a dense cluster never has them all listed.
-    """
-    roots = np.arange(len(points))
-    for _, leaf in Tree.grow(points, metrics, LEAF_SIZE).route(points):
-        places = np.searchsorted(points, leaf)
-        block = max(1, COMPARISONS_PER_BLOCK // len(leaf))
-        for first in range(0, len(leaf), block):
-            close = np.bitwise_count(leaf[first : first + block, None] ^ leaf[first:]) <= max_distance
-            one, other = np.divmod(np.flatnonzero(close), close.shape[1])
-            roots = _merged(roots, places[first + one], places[first + other])
-    return points[roots]
+        if not self.branches:
+            yield first_leaf, points
+        sides = self.ball.sides(points, self.metric) if self.ball else (points, points)
+        for branch, side in zip(self.branches, sides):
+            if len(side):
+                yield from branch.route(side, first_leaf)
+            first_leaf += branch.n_leaves
+
+    def metric_of(self, leaf: int) -> Metric:
+        """The metric under which the leaf of that number can be grown further."""
+        if not self.branches:
+            return self.metric
+        first, second = self.branches
+        return first.metric_of(leaf) if leaf < first.n_leaves else second.metric_of(leaf - first.n_leaves)
+
+
+def linked_roots(points: np.ndarray, metric: Metric) -> np.ndarray:
+    """For each of the sorted, distinct points, the lowest that the pairs in the leaves of their tree connect it to."""
+    links = []
+    for _, leaf in Tree.grow(points, metric, LEAF_SIZE).route(points):
+        roots = leaf[_roots_in_leaf(leaf, metric.max_distance)]
+        links.append(np.stack([leaf, roots])[:, leaf != roots])
+    return points[_merged(np.arange(len(points)), *np.searchsorted(points, np.hstack(links)))]
+
+
+def _roots_in_leaf(leaf: np.ndarray, max_distance: int) -> np.ndarray:
+    """Pairs are merged block by block as they are found, so a dense cluster never has them all listed."""
+    roots, block = np.arange(len(leaf)), max(1, COMPARISONS_PER_BLOCK // len(leaf))
+    for first in range(0, len(leaf), block):
+        close = np.bitwise_count(leaf[first : first + block, None] ^ leaf[first:]) <= max_distance
+        one, other = np.divmod(np.flatnonzero(close), close.shape[1])
+        roots = _merged(roots, first + one, first + other)
+    return roots
 
 
 def _merged(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -110,17 +129,12 @@ def _merged(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray
     return roots
 
 
-def _best_split(points: np.ndarray, metrics: Sequence[Metric]) -> Split | None:
-    """The ball that leaves the fewest comparisons, under the first metric that has a useful one."""
-    vantages = np.random.default_rng(len(points)).integers(0, 2**64, VANTAGE_TRIALS, np.uint64)
-    for metric in metrics:
-        best, fewest = None, USEFUL_SPLIT
-        for vantage in vantages:
-            distances = np.bitwise_count((points ^ vantage) & metric.mask)
-            within = np.cumsum(np.bincount(distances, minlength=65 + metric.reach)) / len(points)
-            comparisons = within[metric.reach :] ** 2 + (1 - within[:65]) ** 2
-            if comparisons.min() < fewest:
-                best, fewest = Split(metric, vantage, int(comparisons.argmin())), comparisons.min()
-        if best:
-            return best
-    return None
+def _best_ball(points: np.ndarray, metric: Metric) -> Ball | None:
+    """Of all balls around a few vantage points, the one that leaves the fewest comparisons, if that is useful."""
+    best, fewest = None, USEFUL_SPLIT
+    for vantage in np.random.default_rng(len(points)).integers(0, 2**64, VANTAGE_TRIALS, np.uint64):
+        within = np.cumsum(np.bincount(metric.distances(points, vantage), minlength=65 + metric.reach)) / len(points)
+        comparisons = within[metric.reach :] ** 2 + (1 - within[:65]) ** 2
+        if comparisons.min() < fewest:
+            best, fewest = Ball(vantage, int(comparisons.argmin())), comparisons.min()
+    return best
