@@ -7,7 +7,6 @@ sequence length and not on the corpus.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from math import comb
 from typing import NamedTuple
 
@@ -26,7 +25,8 @@ class Pattern(NamedTuple):
 class SumIndex:
     """The pieces still available, and a table by sum of the singles, pairs and triples of their lengths."""
 
-    def __init__(self, counts: Mapping[int, int], capacity: int) -> None:
+    def __init__(self, counts: Mapping[int, int], capacity: int, even_first: bool) -> None:
+        self._step = 1 if even_first else -1
         self.available = np.zeros(capacity + 1, np.int64)
         self.available[list(counts)] = list(counts.values())
         # `_ways[n][total]` is how many ordered choices of n available lengths add up to the total.
@@ -35,12 +35,12 @@ class SumIndex:
             self._ways.append(np.convolve(self._ways[-1], self.available > 0)[: capacity + 1])
 
     def combinations(self, total: int, size: int, longest: int) -> Iterator[tuple[int, ...]]:
-        """The falling lengths that add up to the total. Even ones come first, which saves short pieces for small gaps."""
+        """The falling lengths that add up to the total, from the most even combination or from the least."""
         if size == 0:
             if total == 0:
                 yield ()
         elif self._ways[size][total]:
-            firsts = np.arange(-(-total // size), min(longest, total) + 1)
+            firsts = np.arange(-(-total // size), min(longest, total) + 1)[:: self._step]
             for first in firsts[(self.available[firsts] > 0) & (self._ways[size - 1][total - firsts] > 0)].tolist():
                 for rest in self.combinations(total - first, size - 1, first):
                     yield first, *rest
@@ -64,18 +64,34 @@ class SumIndex:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly `counts[length]` pieces of each length, in sequences of at most `capacity`."""
+    """Patterns that hold exactly `counts[length]` pieces of each length, in sequences of at most `capacity`.
+
+    Gaps are filled exactly by single pieces, then by pairs, then by triples. Pairs and triples can use
+    up short pieces that the residue would have needed, so the plan is completed by best fit after each
+    of these phases, with combinations taken in either order, and the shortest plan is kept.
+    """
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    index, patterns = SumIndex(counts, capacity), []
-    for longest in sorted(counts, reverse=True):
-        gap = capacity - longest
-        for complement in chain(*(index.combinations(gap, size, longest) for size in range(LARGEST_COMBINATION + 1))):
+    plans = (plan for even_first in (False, True) for plan in _plans(counts, capacity, even_first))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+
+
+def _plans(counts: Mapping[int, int], capacity: int, even_first: bool) -> Iterator[list[Pattern]]:
+    index = SumIndex(counts, capacity, even_first)
+    full = list(_exact_fills(index, capacity, size=0))
+    for size in range(1, LARGEST_COMBINATION + 1):
+        full += _exact_fills(index, capacity, size)
+        yield full + _best_fit({length: int(index.available[length]) for length in counts}, capacity)
+
+
+def _exact_fills(index: SumIndex, capacity: int, size: int) -> Iterator[Pattern]:
+    """From the longest piece down, consume the combinations of `size` shorter ones that exactly fill its gap."""
+    for longest in np.flatnonzero(index.available)[::-1].tolist():
+        for complement in index.combinations(capacity - longest, size, longest):
             if not index.available[longest]:
                 break
             if repeats := index.consume((longest, *complement)):
-                patterns.append(Pattern((longest, *complement), repeats))
-    return patterns + _best_fit({length: int(index.available[length]) for length in counts}, capacity)
+                yield Pattern((longest, *complement), repeats)
 
 
 def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
