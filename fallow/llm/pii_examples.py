@@ -83,8 +83,10 @@ def _surroundings(random: Random, noise: str) -> list[str]:
     for word in made_up.prose(random, random.choice([0, 1, 1, 2, 3, 5, 8])):
         if random.random() < 0.12:
             words += [random.choice([*CUE_WORDS, *["at"] * 20])] * random.choice([1, 1, 1, 6])
+        if random.random() < 0.04:
+            word += "." + made_up.word(random)
         mark = random.choices(["", ",", ":", "?", "."], [30, 3, 1, 1, full_stops])[0]
-        stutter = random.choices([1, 6], [40, 1])[0]
+        stutter = random.choices([1, 6], [4 if "." in word else 40, 1])[0]
         words += [(word.capitalize() if opens_sentence else word) + mark + noise] * stutter
         opens_sentence = mark in (".", "?")
         if random.random() < 0.08:
