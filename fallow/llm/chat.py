@@ -98,12 +98,15 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Parse each window's text: add its new `turns` (`role`, `text`) and the `targets` under its mask, restored."""
     written = F.regexp_extract_all("text", F.lit(rf"(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E"), 1)
     new = F.filter(written, lambda _, place: place >= F.col("n_repeated"))
-    halves = F.transform(new, lambda turn: F.split(turn, "\n", 2))
-    turns = F.transform(halves, lambda half: F.struct(F.url_decode(half[0]).alias("role"), unescape(half[1]).alias("text")))
     targets = F.transform(
         "loss_spans", lambda span: unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
     )
-    return windows.withColumns({"turns": turns, "targets": targets})
+    return windows.withColumns({"turns": F.transform(new, _parsed_turn), "targets": targets})
+
+
+def _parsed_turn(written: Column) -> Column:
+    halves = F.split(written, "\n", 2)
+    return F.struct(F.url_decode(halves[0]).alias("role"), unescape(halves[1]).alias("text"))
 
 
 def _in_sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:

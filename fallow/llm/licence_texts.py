@@ -134,7 +134,8 @@ def labelled_paragraphs(
     for family, text in notices * per_template:
         notice = text.replace("Licensed under", random.choice(OPENINGS)) if random.random() < 0.6 else text
         other = random.choice([random.choice(LOOK_ALIKES), " ".join(made_up.prose(random, random.randrange(1, 80)))])
-        rows += [{"text": _varied(notice, random), "family": family}, {"text": _varied(other, random), "family": UNKNOWN}]
+        rows.append({"text": _varied(notice, random), "family": family})
+        rows.append({"text": _varied(other, random), "family": UNKNOWN})
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 

@@ -97,7 +97,7 @@ def fit_licence_model(
     weights *= sharpness
     weights[0, -1] += unknown_bias
 
-    pairs = {name: [set(pairwise(_tokens([text]).values.to_pylist())) for text in templates[name]] for name in templates}
+    pairs = {family: list(map(_word_pairs, texts)) for family, texts in templates.items()}
     return LicenceModel(families, ngrams, weights, pairs)
 
 
@@ -140,6 +140,10 @@ def _tokens(texts: Sequence[str]) -> Tokens:
     return lower_case_tokens(pa.array(texts, pa.string()))
 
 
+def _word_pairs(text: str) -> set[tuple[str, str]]:
+    return set(pairwise(_tokens([text]).values.to_pylist()))
+
+
 def _known_words_and_pairs(tokens: Tokens, words: Sequence[str]) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
     """The paragraph and code of each known word, and of each pair of known words that stand side by side."""
     codes = positions_in(tokens.values, words).astype(np.int64)

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.llm.batches import over_texts
@@ -54,11 +54,7 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5000) -> Tagger:
     Rows without a text are skipped, and so are spans that hold a null or lie outside their text.
     Without any span, the tagger finds nothing.
     """
-    usable = F.filter(
-        F.col("spans"),
-        lambda span: span["kind"].isNotNull() & span["start"].between(0, span["end"] - 1) & (span["end"] <= F.length("text")),
-    )
-    examples = labelled.where(F.col("text").isNotNull()).select("text", usable.alias("spans"))
+    examples = labelled.where(F.col("text").isNotNull()).select("text", F.filter("spans", _is_usable).alias("spans"))
     rows = examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     spans = [[Span(span.kind, span.start, span.end) for span in row.spans or ()] for row in rows]
     return Tagger.train([row.text for row in rows], spans)
@@ -89,19 +85,6 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return marked.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
-def _findings(texts: Sequence[str], tagger: Tagger) -> Iterator[list[Finding]]:
-    for text, tagged in zip(texts, tagger.tag(texts), strict=True):
-        matches = list(pattern_matches(text))
-        found = [(*span, True) for span, passed in matches if passed]
-        for kind in {span.kind for span in tagged}:
-            settled = bytearray(len(text))
-            for span, passed in matches:
-                if passed or span.kind == kind:
-                    settled[span.start : span.end] = b"\1" * (span.end - span.start)
-            found += [(*span, False) for span in tagged if span.kind == kind and 0 in settled[span.start : span.end]]
-        yield sorted(found, key=lambda finding: (finding[1], _KIND_ORDER.get(finding[0], len(PATTERNS)), finding))
-
-
 def pattern_matches(text: str) -> Iterator[tuple[Span, bool]]:
     """Every match, with whether it passed its check. No match spans lines, so most lines need no search."""
     if not any(mark in text for mark in "@0123456789"):
@@ -115,6 +98,23 @@ def pattern_matches(text: str) -> Iterator[tuple[Span, bool]]:
         start += len(line) + 1
 
 
+def _is_usable(span: Column) -> Column:
+    return span["kind"].isNotNull() & span["start"].between(0, span["end"] - 1) & (span["end"] <= F.length("text"))
+
+
+def _findings(texts: Sequence[str], tagger: Tagger) -> Iterator[list[Finding]]:
+    for text, tagged in zip(texts, tagger.tag(texts), strict=True):
+        matches = list(pattern_matches(text))
+        found = [(*span, True) for span, passed in matches if passed]
+        for kind in {span.kind for span in tagged}:
+            settled = bytearray(len(text))
+            for span, passed in matches:
+                if passed or span.kind == kind:
+                    settled[span.start : span.end] = b"\1" * (span.end - span.start)
+            found += [(*span, False) for span in tagged if span.kind == kind and 0 in settled[span.start : span.end]]
+        yield sorted(found, key=lambda finding: (finding[1], _KIND_ORDER.get(finding[0], len(PATTERNS)), finding))
+
+
 def _redacted(text: str, found: Sequence[Finding]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in found:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.llm.frames import constant_array, shuffle_partitions, unused_name
@@ -78,7 +78,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
 
 def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.001) -> None:
     """Write a new Parquet folder with a partition per shard, whose files in name order hold its slots in order."""
-    assign_shards(docs, shards, tolerance).sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    in_order = assign_shards(docs, shards, tolerance).sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> list[Splitter]:

@@ -104,7 +104,8 @@ class Tagger:
             emissions = _emissions(words, incidence @ weights)
             loss, by_word, by_transition = negative_log_likelihood(words.lines, emissions, transitions, truth)
             by_tag = by_word.T.copy()
-            by_weight = [(np.array([np.bincount(types, tag) for tag in by_tag]) @ incidence).T for types in words.types_around]
+            by_type = np.array([[np.bincount(types, tag) for tag in by_tag] for types in words.types_around])
+            by_weight = (by_type @ incidence).transpose(0, 2, 1)
             penalty = RIDGE / 2 * np.vdot(parameters, parameters)
             return loss + penalty, np.vstack([by_transition, *by_weight]) + RIDGE * parameters
 

@@ -117,7 +117,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, unchanged, whose score is below the threshold."""
     result = unused_name(docs, "toxicity")
-    return docs.withColumn(result, over_texts(model, _RESULT_TYPE)).where(F.col(result)["score"] < threshold).drop(result)
+    scored = docs.withColumn(result, over_texts(model, _RESULT_TYPE))
+    return scored.where(F.col(result)["score"] < threshold).drop(result)
 
 
 def _one_of_64_bits(*columns: Column | str) -> Column:

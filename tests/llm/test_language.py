@@ -74,6 +74,7 @@ def test_held_out_accuracy_does_not_rest_on_the_held_out_labels(spark, sample_ta
     docs = jobs.read_table(spark, sample_tables, "documents")
     hidden = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "hidden").otherwise(F.col("lang"))
     docs.withColumn("lang", hidden).write.parquet(str(tmp_path / "documents.parquet"))
-    held_out = rows(jobs.language_report(spark, str(tmp_path)).join(docs, "doc_id").where("held_out"), "lang", "lang_pred")
+    report = jobs.language_report(spark, str(tmp_path))
+    held_out = rows(report.join(docs, "doc_id").where("held_out"), "lang", "lang_pred")
     assert len(held_out) > 200
     assert np.mean([truth == predicted for truth, predicted in held_out]) >= 0.98

@@ -61,7 +61,7 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 
 def test_the_report_finds_the_licence_lines_of_the_samples_and_nothing_else(spark, sample_tables):
-    signs = {"apache": "Apache", "by-nc": "CC-BY-NC", "gnu general": "GPL", "mit license": "MIT", "reserved": "proprietary"}
+    signs = {"apache": "Apache", "by-nc": "CC-BY-NC", " gnu ": "GPL", "mit license": "MIT", "reserved": "proprietary"}
     expected = [
         (doc_id, ",".join(family for sign, family in signs.items() if sign in text.lower()))
         for doc_id, text in rows(jobs.read_table(spark, sample_tables, "documents"), "doc_id", "text")

@@ -15,6 +15,8 @@ from fallow.llm.pii_examples import labelled_examples
 from tests.llm.support import assert_carries_extra_columns, documents, odd_documents, records
 from tests.support import rows, values
 
+PARTS = [*"a_@.+-( \né٣", "0", "255.", "256.", "001.", "1.2.3.4", "4242 4242", "x@y.z", "+1 555"]
+
 
 def digits_in(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
@@ -49,7 +51,7 @@ def tagger(spark):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.+-( \né٣", "0", "255.", "256.", "001.", "1.2.3.4", "4242 4242", "x@y.z", "+1 555"])))
+@given(st.lists(st.sampled_from(PARTS)))
 def test_the_linear_patterns_match_what_the_plain_ones_do(parts):
     text = "".join(parts)
     assert sorted(span for span, passed in pii.pattern_matches(text) if passed) == sorted(plain_spans(text))
@@ -74,7 +76,8 @@ def test_decoding_and_likelihood_equal_an_enumeration_of_all_paths():
     assert found == pytest.approx(loss)
     nudges = 1e-6 * random.normal(size=(10, 3)), 1e-6 * random.normal(size=(4, 3))
     nudged, *_ = negative_log_likelihood(chains, emissions + nudges[0], transitions + nudges[1], tags)
-    assert nudged - found == pytest.approx(np.vdot(by_emission, nudges[0]) + np.vdot(by_transition, nudges[1]), rel=1e-3)
+    foreseen = np.vdot(by_emission, nudges[0]) + np.vdot(by_transition, nudges[1])
+    assert nudged - found == pytest.approx(foreseen, rel=1e-3)
 
 
 def test_held_out_spans_are_found_exactly(spark, tagger):
@@ -114,7 +117,8 @@ def test_odd_rows_long_runs_and_empty_tables(spark, tagger):
 
     untrained = pii.fit_tagger(labelled_examples(spark, count=20).limit(0))
     hostile = "7" * 200_000 + ".1.1.1 @ " + "7" * 200_000 + " a@b.c"
-    assert values(pii.redact_personal_data(documents(spark, [(1, hostile)]), untrained), "text") == [hostile[:-5] + "[EMAIL]"]
+    redacted = pii.redact_personal_data(documents(spark, [(1, hostile)]), untrained)
+    assert values(redacted, "text") == [hostile[:-5] + "[EMAIL]"]
 
 
 def test_the_report_keeps_every_pattern_span_and_leaves_plain_prose_alone(spark, sample_tables):

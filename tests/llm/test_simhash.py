@@ -64,7 +64,8 @@ def test_groups_across_many_shards_equal_brute_force(spark):
     for one, other in ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3):
         group |= dict.fromkeys(joined := group[one] | group[other], joined)
 
-    found = rows(near_duplicate_groups(documents(spark, corpus), shard_size=40), "doc_id", "fingerprint", "component_id")
+    groups = near_duplicate_groups(documents(spark, corpus), shard_size=40)
+    found = rows(groups, "doc_id", "fingerprint", "component_id")
     expected = sorted((doc_id, prints[doc_id], min(group[doc_id])) for doc_id, _ in corpus)
     assert [(doc_id, value % 2**64, component) for doc_id, value, component in found] == expected
     assert len({component for *_, component in expected}) < len(set(prints.values())) - 50
