@@ -4,8 +4,9 @@ Every pass is written to shared scratch space, which keeps plans short and lets
 cost one pass at most. No walk gathers a node's neighbours in one row or limits the depth.
 """
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_follow_merges, reversed(merges))
 
 
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Give each `node` on a cycle of the directed edges (`source`, `target`) a `component`: one of its members.
+
+    Some other nodes get a row as their own component. In each pass every node learns the lowest hash
+    above and below it. A node with the same on both sides is on a cycle with the owner of that hash, and
+    an edge whose ends differ in either is on no cycle. Passes go on with the edges that remain.
+    """
+    found = []
+    edges, remaining = materialize_counting(_inner_edges(edges))
+    while remaining or not found:
+        sides = _lowest_above_and_below(edges, remaining, seed=len(found))
+        settled = F.col("above") == F.col("below")
+        found.append(sides.where(settled).select("node", F.col("above.node").alias("component")))
+        edges = lookup(edges, sides.where(~settled).withColumnRenamed("node", "source"), "source", "inner")
+        edges = lookup(edges, sides.withColumnRenamed("node", "target"), ["target", "above", "below"], "left_semi")
+        edges, remaining = materialize_counting(_inner_edges(edges.select("source", "target")))
+    return reduce(DataFrame.union, found)
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair (`source`, `target`) of different nodes that a directed path joins.
 
@@ -68,10 +88,9 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     many seeds, paths or cycles there are. Its stride doubles with every pass, unless a node with
     many edges both in and out would make the longer jumps too numerous.
     """
-    jumps, links = materialize_counting(edges)
     reached = seeds.select("node", "label", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    stride, furthest = 1, 0
-    while True:
+    furthest = 0
+    for jumps, stride in _strides(*materialize_counting(edges)):
         frontier = reached.where(F.col("hops") > furthest - stride).withColumnRenamed("node", "source")
         arrivals = lookup(jumps, frontier, "source", "inner").select(
             F.col("target").alias("node"), "label", (F.col("hops") + stride).alias("hops"), "origin"
@@ -85,9 +104,8 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         furthest += stride
         reached, at_the_edge = materialize_counting(nearest, F.col("hops") == furthest)
         if not at_the_edge:
-            return reached
-        if _two_step_paths(jumps) <= JUMPS_PER_EDGE * links:
-            jumps, stride = materialize(_in_two_steps(jumps)), 2 * stride
+            break
+    return reached
 
 
 def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
@@ -115,6 +133,51 @@ def nearest_marked_ancestor(nodes: DataFrame) -> DataFrame:
     return pointers.where("found").select("node", "ancestor", "hops")
 
 
+def _strides(edges: DataFrame, links: int) -> Iterator[tuple[DataFrame, int]]:
+    """For pass after pass, the pairs of nodes that are exactly a stride apart, and that stride."""
+    jumps, stride = edges, 1
+    while True:
+        yield jumps, stride
+        if _two_step_paths(jumps) > JUMPS_PER_EDGE * links:
+            yield from repeat((jumps, stride))
+        jumps, stride = materialize(_in_two_steps(jumps)), 2 * stride
+
+
+def _inner_edges(edges: DataFrame) -> DataFrame:
+    """The edges that another one leads to and another one leads on from."""
+    edges = edges.where(F.col("source") != F.col("target"))
+    entered, left = (edges.select(end).distinct() for end in ("target", "source"))
+    inner = lookup(edges, entered.toDF("source"), "source", "left_semi")
+    return lookup(inner, left.toDF("target"), "target", "left_semi")
+
+
+def _lowest_above_and_below(edges: DataFrame, links: int, seed: int) -> DataFrame:
+    """Per `node`, the one with the lowest hash that reaches it and that it reaches. One walk goes both ways."""
+
+    def heading(down: bool, start: str, end: str) -> DataFrame:
+        ends = (F.struct(F.lit(down).alias("down"), F.col(name).alias("node")) for name in (start, end))
+        return edges.select(*ends).toDF("source", "target")
+
+    steps = heading(True, "source", "target").union(heading(False, "target", "source"))
+    own = F.struct(F.xxhash64(F.lit(seed), "walker.node").alias("rank"), "walker.node")
+    labels = steps.select(F.explode(F.array("source", "target")).alias("walker")).distinct().withColumn("lowest", own)
+    for jumps, _ in _strides(steps, 2 * links):
+        known = labels.select("walker", "lowest")
+        offers = lookup(jumps, known.toDF("source", "lowest"), "source", "inner")
+        best = (
+            known.withColumn("is_new", F.lit(False))
+            .union(offers.select("target", "lowest", F.lit(True)))
+            .groupBy("walker")
+            .agg(F.min(F.struct("lowest", "is_new")).alias("best"))
+        )
+        labels, improved = materialize_counting(best.select("walker", "best.*"), F.col("is_new"))
+        if not improved:
+            break
+    down, lowest = F.col("walker.down"), F.col("lowest")
+    sides = F.min(F.when(down, lowest)).alias("above"), F.min(F.when(~down, lowest)).alias("below")
+    return materialize(labels.groupBy("walker.node").agg(*sides))
+
+
 def _in_two_steps(edges: DataFrame) -> DataFrame:
     first, second = edges.withColumnRenamed("target", "via"), edges.withColumnRenamed("source", "via")
     return lookup(first, second, "via", "inner").select("source", "target").distinct()

@@ -1,11 +1,10 @@
 """Exact totals over the distinct members of nested groups, without listing every group-member pair.
 
-The plain way pairs each member with every group above it. That is fine for a tree, but one group
-that is both large and widely shared, or one large cycle, makes it quadratic. So the busiest groups
-are taken as hubs. Each group notes which hubs it contains, each member which hubs it is within,
-and all pairs that meet in a hub are counted from those two bit masks in bulk. Only the remaining
-pairs are listed (pruned landmark labelling: Yano, Akiba, Iwata and Yoshida, CIKM 2013). The result
-is the same for any choice of hubs.
+The plain way pairs each member with every group above it. That is fine for a tree, but a cycle, or a
+group that is both large and widely shared, makes it quadratic. So cycles are first condensed into one
+group each. Every group with several parents is then a hub, and cutting the links into hubs leaves a
+forest, whose pairs are listed. Beyond it, groups with the same hubs right below them are of one kind,
+as are members with the same hubs right above them, and only kinds are paired.
 """
 
 from collections.abc import Sequence
@@ -13,92 +12,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.graphs import spread_labels, transitive_closure
+from fallow.operators.graphs import strong_components, transitive_closure
 from fallow.operators.skew import lookup
-from fallow.storage.scratch import materialize, materialize_counting
+from fallow.storage.scratch import materialize
 
-# This many hubs give at most 1,024 different masks on either side.
-MOST_HUBS = 10
-# Where the pairs cannot exceed this number, they are simply listed.
-FEW_PAIRS = 50_000_000
 
-
-def nested_totals(
-    nesting: DataFrame, listings: DataFrame, amounts: Sequence[str], few_pairs: int = FEW_PAIRS
-) -> DataFrame:
+def nested_totals(nesting: DataFrame, listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """For each `group` with a member at any depth, the sums of `amounts` over its distinct members.
 
     Args:
         nesting: Pairs of a group (`source`) and a group that it lists (`target`).
         listings: Pairs of a `group` and a `member` that it lists, with that member's amounts.
         amounts: The columns to add up.
-        few_pairs: Hubs are used once the number of pairs could be greater than this.
     """
-    nesting, links = materialize_counting(nesting)
-    listings, entries = materialize_counting(listings)
-    hubs = _busiest_groups(nesting, listings) if links * (links + entries) > few_pairs else []
-    parts = _parts_around(hubs, nesting, listings, amounts) if hubs else _pairs(nesting, listings)
+    nesting = materialize(nesting)
+    cycles = strong_components(nesting).where(F.col("node") != F.col("component"))
+
+    def condensed(rows: DataFrame, column: str) -> DataFrame:
+        merged = lookup(rows, cycles.withColumnRenamed("node", column), column)
+        return merged.withColumn(column, F.coalesce("component", column)).drop("component")
+
+    links = condensed(condensed(nesting, "source"), "target").where(F.col("source") != F.col("target"))
+    totals = materialize(_acyclic_totals(materialize(links.distinct()), condensed(listings, "group"), amounts))
+    on_cycles = lookup(cycles, totals.withColumnRenamed("group", "component"), "component", "inner")
+    return totals.union(on_cycles.select("node", *amounts))
+
+
+def _acyclic_totals(links: DataFrame, listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    hubs = links.groupBy("target").count().where("count > 1").select("target")
+    forest = transitive_closure(lookup(links, hubs, "target", "left_anti"))
+    into_hubs = lookup(links, hubs, "target", "left_semi").withColumnsRenamed({"source": "group", "target": "hub"})
+    own_members = materialize(_inherited(materialize(listings), forest))
+    next_hubs = materialize(_inherited(into_hubs, forest))
+
+    def of_hubs(entries: DataFrame) -> DataFrame:
+        return lookup(entries, hubs.toDF("group"), "group", "left_semi")
+
+    holders = of_hubs(own_members).withColumnRenamed("group", "hub")
+    members = materialize(holders.groupBy("member", *amounts).agg(_kind().alias("member_kind")))
+    groups = materialize(next_hubs.groupBy("group").agg(_kind().alias("group_kind")))
+    kinds = members.select("member", "member_kind")
+
+    held = lookup(holders, kinds, "member", "inner").select(F.col("hub").alias("group"), "member_kind").distinct()
+    among_hubs = transitive_closure(of_hubs(next_hubs).withColumnsRenamed({"group": "source", "hub": "target"}))
+    entered = lookup(next_hubs, groups, "group", "inner").select(F.col("hub").alias("group"), "group_kind").distinct()
+    met = materialize(lookup(entered, _inherited(held, among_hubs), "group", "inner").drop("group").distinct())
+
+    by_member_kind = members.groupBy("member_kind").agg(*_sums(amounts))
+    by_group_kind = lookup(met, by_member_kind, "member_kind", "inner").groupBy("group_kind").agg(*_sums(amounts))
+    in_bulk = lookup(groups, by_group_kind, "group_kind", "inner")
+    typed = lookup(lookup(own_members, kinds, "member"), groups, "group")
+    one_by_one = lookup(typed, met, ["member_kind", "group_kind"], "left_anti")
+    parts = in_bulk.select("group", *amounts).union(one_by_one.select("group", *amounts))
     return parts.groupBy("group").agg(*_sums(amounts))
 
 
-def _pairs(nesting: DataFrame, listings: DataFrame) -> DataFrame:
-    """The listings, repeated once under every group above theirs."""
-    above = lookup(listings.withColumnRenamed("group", "target"), transitive_closure(nesting), "target", "inner")
-    return listings.unionByName(above.drop("target").withColumnRenamed("source", "group")).distinct()
-
-
-def _busiest_groups(nesting: DataFrame, listings: DataFrame) -> list[str]:
-    """The groups that join the most parents to the most entries."""
-    entries = nesting.select(F.col("source").alias("group")).union(listings.select("group")).groupBy("group").count()
-    parents = nesting.groupBy(F.col("target").alias("group")).agg(F.count("*").cast("double").alias("parents"))
-    ranked = entries.join(parents, "group").orderBy(F.desc(F.col("count") * F.col("parents")), "group")
-    return [row.group for row in ranked.take(MOST_HUBS)]
-
-
-def _parts_around(hubs: list[str], nesting: DataFrame, listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Rows of `group` and amounts that count each pair once: in bulk if it meets in a hub, else on its own."""
-    bits = [1 << position for position in range(len(hubs))]
-    within, contains = _masks(dict(zip(hubs, bits)), nesting)
-    members = materialize(
-        lookup(listings, within, "group", "inner").groupBy("member", *amounts).agg(F.bit_or("within").alias("within"))
-    )
-    apart = F.zeroifnull(F.col("contains").bitwiseAND(F.col("within"))) == 0
-
-    links = lookup(nesting, contains.withColumnRenamed("group", "source"), "source")
-    links = lookup(links, within.withColumnRenamed("group", "target"), "target").where(apart)
-    entries = lookup(lookup(listings, members.select("member", "within"), "member"), contains, "group").where(apart)
-    one_by_one = lookup(_pairs(links.select("source", "target"), entries.drop("contains")), contains, "group")
-
-    def each_bit(mask: str) -> Column:
-        return F.explode(F.filter(F.lit(bits), lambda bit: F.col(mask).bitwiseAND(bit) != 0))
-
-    member_kinds = members.groupBy("within").agg(*_sums(amounts)).withColumn("bit", each_bit("within"))
-    group_kinds = contains.select("contains").distinct().withColumn("bit", each_bit("contains"))
-    met = group_kinds.join(member_kinds, "bit").drop("bit").distinct().groupBy("contains").agg(*_sums(amounts))
-    in_bulk = lookup(contains, met, "contains", "inner")
-    return one_by_one.where(apart).select("group", *amounts).union(in_bulk.select("group", *amounts))
-
-
-def _masks(bit_of_hub: dict[str, int], nesting: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The hubs that each `group` is `within`, and those that it `contains`. One walk goes both down and up."""
-
-    def heading(down: bool, group: Column) -> Column:
-        return F.struct(F.lit(down).alias("down"), group.alias("group"))
-
-    parent, child = F.col("source"), F.col("target")
-    steps = nesting.select(heading(True, parent), heading(True, child)).toDF("source", "target")
-    steps = steps.union(nesting.select(heading(False, child), heading(False, parent)))
-    starts = [
-        F.struct(heading(down, F.lit(hub)).alias("node"), F.lit(bit).alias("label"))
-        for hub, bit in bit_of_hub.items()
-        for down in (True, False)
-    ]
-    reached = spread_labels(nesting.sparkSession.range(1).select(F.inline(F.array(*starts))), steps)
-    masks = materialize(reached.groupBy("node.down", "node.group").agg(F.bit_or("label").alias("mask")))
-    return (
-        masks.where(F.col("down")).select("group", F.col("mask").alias("within")),
-        masks.where(~F.col("down")).select("group", F.col("mask").alias("contains")),
-    )
+def _inherited(entries: DataFrame, paths: DataFrame) -> DataFrame:
+    """The entries of each `group`, repeated once under every group from which a path leads there."""
+    above = lookup(entries.withColumnRenamed("group", "target"), paths, "target", "inner")
+    return entries.unionByName(above.drop("target").withColumnRenamed("source", "group")).distinct()
+
+
+def _kind() -> Column:
+    """A 128-bit digest of a set of hubs, which stands for the set so that no row has to hold it."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "hub")).alias(half) for half in ("high", "low")))
 
 
 def _sums(amounts: Sequence[str]) -> list[Column]:

@@ -4,10 +4,17 @@ from collections import defaultdict
 from itertools import product
 from random import Random
 
+import pyarrow.dataset as ds
 import pytest
-
-from fallow.operators import nesting
-from fallow.operators.graphs import connected_components, nearest_marked_ancestor, spread_labels, transitive_closure
+from pyspark.sql import DataFrameWriter
+
+from fallow.operators.graphs import (
+    connected_components,
+    nearest_marked_ancestor,
+    spread_labels,
+    strong_components,
+    transitive_closure,
+)
 from fallow.operators.identity import within_one_edit
 from fallow.operators.nesting import nested_totals
 from tests.support import rows
@@ -76,30 +83,72 @@ def test_the_nearest_marked_ancestor_is_found_at_any_depth_and_loops_end(spark):
     assert rows(nearest_marked_ancestor(nodes)) == expected
 
 
-@pytest.mark.parametrize("few_pairs", [0, nesting.FEW_PAIRS], ids=["around hubs", "pair by pair"])
-def test_nested_totals_count_every_member_once(spark, few_pairs):
+def test_cycles_of_any_length_are_found_even_where_they_lead_into_each_other(spark):
+    edges = random_edges(30, 45, seed=7) + chain(70) + [("c70", "c0"), ("c5", "n1"), ("n2", "n2")]
+    found = defaultdict(set)
+    for node, component in rows(strong_components(spark.createDataFrame(edges, EDGE_COLUMNS))):
+        found[component].add(node)
+
+    backwards = [(target, source) for source, target in edges]
+    expected = {frozenset(reached_from(node, edges) & reached_from(node, backwards)) for node, _ in edges}
+    assert {frozenset(cycle) for cycle in found.values() if len(cycle) > 1} == {c for c in expected if len(c) > 1}
+
+
+def plain_totals(edges, listings) -> list[tuple[str, int]]:
+    entries, totals = defaultdict(set), []
+    for group, *entry in edges + listings:
+        entries[group].add(entry[0] if len(entry) == 1 else tuple(entry))
+    for group in sorted(entries):
+        inner = frontier = {group}
+        while frontier := set().union(*(entries.get(node, ()) for node in frontier)) - inner:
+            inner |= frontier
+        if weights := [entry[1] for entry in inner if isinstance(entry, tuple)]:
+            totals.append((group, sum(weights)))
+    return totals
+
+
+def shared_hubs(name: str, hubs: int, size: int) -> tuple[list, list]:
+    """Hubs with that many parents and members each. Every member is also in a subgroup of the hub and in one parent."""
+    numbered = [(f"{name}{hub}", f"{name}{hub}.{number}") for hub in range(hubs) for number in range(size)]
+    edges = [pair for hub, own in numbered for pair in ((f"above {own}", hub), (hub, f"below {own}"))]
+    return edges, [(group, own, 1) for hub, own in numbered for group in (hub, f"below {own}", f"above {own}")]
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The number of rows of each intermediate result."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured(writer, path):
+        write(writer, path)
+        sizes.append(ds.dataset(path.removeprefix("file:")).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return sizes
+
+
+def test_nested_totals_count_every_member_once(spark):
     edges = random_edges(70, 75, seed=3) + random_edges(5, 8, seed=4)
     listings = [(group, member, int(member[1:]) + 1) for group, member in random_edges(80, 160, seed=5)]
-    expected = []
-    for group in sorted({source for source, *_ in edges + listings}):
-        inner = reached_from(group, edges)
-        if members := {member: weight for listed_in, member, weight in listings if listed_in in inner}:
-            expected.append((group, sum(members.values())))
-
     inputs = spark.createDataFrame(edges, EDGE_COLUMNS), spark.createDataFrame(listings, LISTING_COLUMNS)
-    assert rows(nested_totals(*inputs, ["weight"], few_pairs)) == expected
+    assert rows(nested_totals(*inputs, ["weight"])) == plain_totals(edges, listings)
 
 
-def test_a_hub_on_a_cycle_with_thousands_of_groups_is_never_expanded_into_pairs(spark, monkeypatch):
-    def measured_closure(edges):
-        assert edges.count() < 100
-        return transitive_closure(edges)
+def test_twenty_large_and_two_hundred_small_hubs_are_never_expanded_into_pairs(spark, stored_sizes):
+    edges, listings = (large + small for large, small in zip(shared_hubs("l", 20, 100), shared_hubs("s", 200, 30)))
+    inputs = spark.createDataFrame(edges, EDGE_COLUMNS), spark.createDataFrame(listings, LISTING_COLUMNS)
+    assert rows(nested_totals(*inputs, ["weight"])) == plain_totals(edges, listings)
+    assert max(stored_sizes) <= len(edges) + len(listings)
+
 
-    monkeypatch.setattr(nesting, "transitive_closure", measured_closure)
-    groups = [f"g{number}" for number in range(5_000)]
-    edges = spark.createDataFrame([pair for group in groups for pair in ((group, "hub"), ("hub", group))], EDGE_COLUMNS)
+def test_many_cycles_and_one_of_thousands_of_groups_are_never_expanded_into_pairs(spark, stored_sizes):
+    star = [pair for number in range(5_000) for pair in ((f"g{number}", "hub"), ("hub", f"g{number}"))]
+    rings = [(f"r{ring}.{place}", f"r{ring}.{(place + 1) % 30}") for ring in range(100) for place in range(30)]
+    groups = sorted({group for group, _ in star + rings})
     listings = spark.createDataFrame([(group, f"member of {group}", 1) for group in groups], LISTING_COLUMNS)
-    assert rows(nested_totals(edges, listings, ["weight"])) == [(group, 5_000) for group in sorted([*groups, "hub"])]
+    totals = nested_totals(spark.createDataFrame(star + rings, EDGE_COLUMNS), listings, ["weight"])
+    assert rows(totals) == [(group, 30 if group[0] == "r" else 5_001) for group in groups]
+    assert max(stored_sizes) <= len(star + rings + groups)
 
 
 def test_every_pair_within_one_edit_is_found(spark):
