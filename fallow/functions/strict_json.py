@@ -2,10 +2,9 @@
 
 On its own `from_json` is too forgiving for evidence: it ignores whatever follows the first object,
 and where a string was declared it turns numbers or whole objects into text. Both holes are closed
-here, at the cost of a single parse for nearly every row.
+here in a single parse: strings are read as variants, which keep their real type, and are then checked.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -16,8 +15,6 @@ from pyspark.sql import types as T
 _SEAL = "_seal"
 _CORRUPT = "_corrupt"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
-# How `from_json` spells an object, an array, a boolean or a number that stands where a string belongs.
-_OTHER_VALUE_AS_TEXT = r'^([\[{"]|(true|false|-?\d+(\.\d+)?([eE][-+]?\d+)?)$)'
 
 
 def with_json_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame:
@@ -27,33 +24,19 @@ def with_json_object(rows: DataFrame, text: str, schema: str, into: str) -> Data
     to tell an explicit null from a missing field.
     """
     declared = T.StructType.fromDDL(schema)
-    parsed = _with_whole_object(rows, text, declared, into)
-    typed = _strings_as_variants(declared)
-    if typed == declared:
-        return parsed
-
-    # Only a row with a string that reads like another kind of value is parsed again, to see its real types.
-    beyond_doubt = _every_string(F.col(into), declared, lambda string: ~string.rlike(_OTHER_VALUE_AS_TEXT))
-    doubtful_text = F.when(~beyond_doubt, F.col(text))
-    reparsed = parsed.withColumn("_typed", F.from_json(doubtful_text, typed.add(_CORRUPT, T.StringType()), _OPTIONS))
-    real_strings = F.col("_typed")[_CORRUPT].isNull() & _every_string(
-        F.col("_typed"), declared, lambda variant: F.schema_of_variant(variant).isin("STRING", "VOID")
-    )
-    return reparsed.select(*rows.columns, _computed_once(F.when(real_strings, F.col(into))).alias(into))
-
-
-def _with_whole_object(rows: DataFrame, text: str, declared: T.StructType, into: str) -> DataFrame:
-    """Parse the text between two seals with its own hash. Both stay in place only if it is one JSON value."""
-    item = T.StructType([*declared, T.StructField(_SEAL, T.LongType())])
+    item = T.StructType([*_strings_as_variants(declared), T.StructField(_SEAL, T.StringType())])
     envelope = T.StructType().add("items", T.ArrayType(item)).add(_CORRUPT, T.StringType())
-    digest = F.xxhash64(text)
-    seal = F.concat(F.lit(f'{{"{_SEAL}":'), digest.cast("string"), F.lit("}"))
+
+    # The text is parsed between two seals with its own hash. Both stay in place only if it is one JSON value.
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), F.col(text), F.lit(","), seal, F.lit("]}"))
     parsed = rows.withColumn("_envelope", F.from_json(sealed, envelope, _OPTIONS))
 
     opening, value, closing = (F.get("_envelope.items", position) for position in range(3))
     is_whole = F.col("_envelope")[_CORRUPT].isNull() & (opening[_SEAL] == digest) & (closing[_SEAL] == digest)
-    return parsed.select(*rows.columns, _computed_once(F.when(is_whole, value.dropFields(_SEAL))).alias(into))
+    checked = F.when(is_whole & _has_real_strings(value, declared), value.dropFields(_SEAL).cast(declared))
+    return parsed.select(*rows.columns, _computed_once(checked).alias(into))
 
 
 def _computed_once(value: Column) -> Column:
@@ -74,17 +57,17 @@ def _strings_as_variants(declared: T.DataType) -> T.DataType:
     return declared
 
 
-def _every_string(value: Column, declared: T.DataType, test: Callable[[Column], Column]) -> Column:
-    """Whether all parts of the value that are declared as strings, at any depth, are null or pass the test."""
+def _has_real_strings(value: Column, declared: T.DataType) -> Column:
+    """Whether all parts of the value that are declared as strings, at any depth, are strings or null."""
     match declared:
         case T.StringType():
-            passes = test(value)
+            passes = F.schema_of_variant(value).isin("STRING", "VOID")
         case T.ArrayType():
-            passes = F.forall(value, lambda entry: _every_string(entry, declared.elementType, test))
+            passes = F.forall(value, lambda entry: _has_real_strings(entry, declared.elementType))
         case T.MapType():
-            passes = F.forall(F.map_values(value), lambda entry: _every_string(entry, declared.valueType, test))
+            passes = F.forall(F.map_values(value), lambda entry: _has_real_strings(entry, declared.valueType))
         case T.StructType():
-            passes = reduce(and_, (_every_string(value[f.name], f.dataType, test) for f in declared))
+            passes = reduce(and_, (_has_real_strings(value[f.name], f.dataType) for f in declared))
         case _:
             return F.lit(True)
     return value.isNull() | passes

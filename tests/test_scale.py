@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fallow.operators.skew import first_per_group, lookup, narrowed_to, with_previous, with_running_totals
 from fallow.plans import JOBS
 from fallow.sources.delivery import parse_lines, rejected_lines
+from fallow.sources.pages import parse_pages, unreadable_pages
 from fallow.sources.tables import read_table
 from tests.small_site import AUDIT
 from tests.support import executed_plan, frame, rows, session_settings, values
@@ -44,9 +45,11 @@ def test_the_review_reads_logins_only_from_the_lookback_and_only_the_columns_it_
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
-def test_filters_on_parsed_lines_do_not_repeat_the_parse(spark, awkward_tables):
-    parsed = parse_lines(read_table(spark, awkward_tables, "audit_delivery"))
-    assert executed_plan(rejected_lines(parsed)).count("from_json") == executed_plan(parsed).count("from_json")
+def test_lines_and_pages_are_parsed_once_even_under_a_filter(spark, awkward_tables):
+    lines = parse_lines(read_table(spark, awkward_tables, "audit_delivery"))
+    pages = parse_pages(read_table(spark, awkward_tables, "user_pages"))
+    for result in (lines, rejected_lines(lines), pages, unreadable_pages(pages)):
+        assert executed_plan(result).count("from_json") == 1
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark):

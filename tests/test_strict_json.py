@@ -14,6 +14,7 @@ ACCEPTED = {
     '{"name": "{\\"a\\":1}", "parts": [{"label": "[1]"}]}': {"name": '{"a":1}', "parts": [{"label": "[1]"}]},
     '{"name": "\\u00f8le \\ud83d\\ude00"}': {"name": "øle 😀"},
     '{"name": ""}': {"name": ""},
+    '{"_seal": "text", "_corrupt": 1}': {},
 }
 
 NOT_ONE_OBJECT = ["", " ", "null", "7", '"a"', "[{}]", '{"name": "a"', "{} x", "{}{}", "{},{}", "{}]}", "{'size': 1}"]
