@@ -1,6 +1,6 @@
 """Conditional and textual aggregates that Spark has no single function for."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,8 @@ def share(condition: Column) -> Column:
 def name_list(name: Column | str) -> Column:
     """The distinct names, sorted and joined by commas. Meant for small vocabularies such as actions."""
     return F.array_join(F.array_sort(F.collect_set(name)), ",")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes when any row does, but not with their order. It costs a scan and no shuffle."""
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fallow.functions.clock import days_since, end_of, start_of, utc_day
 from fallow.operators.roster import roster_from_export
-from fallow.operators.signals import history_floor, last_logins, recent_logins, review_signals
+from fallow.operators.signals import history_floor, last_logins, onboarding_times, recent_logins, review_signals
 from fallow.operators.skew import first_per_group, lookup, mark
 from fallow.policy import TOKEN_LOGIN, Policy
 
@@ -45,7 +45,7 @@ def standing_from_signals(roster: DataFrame, signals: DataFrame, floor: DataFram
     """Every roster row with its last activity, given per-email signals and the one-row floor."""
     last_activity = F.coalesce("last_login_ts", "onboarded_ts", floor.scalar())
     return (
-        lookup(roster, signals, "email")
+        roster.join(signals, "email", "left")
         .select(
             "email",
             "user_id",
@@ -58,15 +58,35 @@ def standing_from_signals(roster: DataFrame, signals: DataFrame, floor: DataFram
     )
 
 
-def account_standing(audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None) -> DataFrame:
-    """Every roster row with its last activity and the days since. A `floor` that is known already saves a scan."""
+def account_standing(
+    audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None, saved: DataFrame | None = None
+) -> DataFrame:
+    """Every roster row with its last activity and the days since.
+
+    A `floor` that is known already saves a scan, and `saved` adds onboarding times that the log has lost.
+    """
     floor = history_floor(audit) if floor is None else floor
-    return standing_from_signals(roster, review_signals(audit, policy), floor, policy.as_of)
+    return standing_from_signals(roster, review_signals(audit, policy, saved), floor, policy.as_of)
 
 
-def find_candidates(audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None) -> DataFrame:
+def find_candidates(
+    audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None, saved: DataFrame | None = None
+) -> DataFrame:
     """The roster rows that have been inactive for the threshold or longer, safelisted ones included."""
-    return account_standing(audit, roster, policy, floor).where(is_flagged(policy))
+    return account_standing(audit, roster, policy, floor, saved).where(is_flagged(policy))
+
+
+def with_effect_of_evidence(candidates: DataFrame, audit: DataFrame, saved: DataFrame, policy: Policy) -> DataFrame:
+    """Add `saved_login_ts`, the last login that has expired, and the `days_without_evidence` that the log gives."""
+    surviving = onboarding_times(audit, policy).toDF("email", "surviving_ts")
+    known = lookup(candidates, saved.select("email", F.col("last_login_ts").alias("saved_login_ts")), "email")
+    on_the_log_alone = F.coalesce("last_login_ts", "surviving_ts", history_floor(audit).scalar())
+    return lookup(known, surviving, "email").select(
+        *candidates.columns,
+        "saved_login_ts",
+        days_since(on_the_log_alone, policy.as_of).alias("days_without_evidence"),
+        (F.col("never_logged_in") & ~F.col("onboarded_ts").eqNullSafe(F.col("surviving_ts"))).alias("on_evidence"),
+    )
 
 
 def candidates_as_known_then(audit: DataFrame, snapshots: DataFrame, policy: Policy) -> DataFrame:

@@ -12,6 +12,8 @@ from fallow.operators.false_positives import recent_activity
 from fallow.operators.skew import mark
 from fallow.policy import Policy
 
+CHECK_SCHEMA = "check_name string, measured double, bound double, passed boolean"
+
 
 class NotReady(RuntimeError):
     """The log or the list failed a check, so nobody should be deactivated."""

@@ -44,6 +44,30 @@ def listing_totals(counted_pages: DataFrame) -> DataFrame:
     )
 
 
+def refresh_standings(stored: DataFrame, counted_pages: DataFrame, fetch_complete: bool) -> DataFrame:
+    """Each account of the stored roster or of the pages' roster, with its `email` and `standing`.
+
+    It is "listed" or "not_active" as the pages say. If they don't mention it, it is "removed" after
+    a complete fetch and "unverified" otherwise. Of several entries, the latest fetch names it.
+    """
+    entries = counted_pages.select("page_id", F.inline("accounts")).where(F.col("id").isNotNull())
+    naming = F.struct(-F.col("page_id"), F.lower("user_name").alias("email"))
+    fetched = entries.groupBy(F.col("id").alias("user_id")).agg(
+        F.min(F.when(F.col("active"), naming))["email"].alias("fetched_email"), F.bool_or("active").alias("active")
+    )
+    standing = (
+        F.when(F.col("active"), "listed")
+        .when(~F.col("active"), "not_active")
+        .otherwise("removed" if fetch_complete else "unverified")
+    )
+    return (
+        stored.join(fetched, "user_id", "full")
+        .select("user_id", F.coalesce("fetched_email", "email").alias("email"), standing.alias("standing"))
+        .where(F.col("email").isNotNull())
+        .withColumn("fetch_complete", F.lit(fetch_complete))
+    )
+
+
 def source_differences(from_export: DataFrame, from_pages: DataFrame) -> DataFrame:
     """The pairs of id and email that the two rosters hold a different number of times."""
     exported = from_export.withColumn("exported", F.lit(True))

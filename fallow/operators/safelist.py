@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.roster import accounts_per_email, roster_from_export
-from fallow.operators.skew import lookup, mark
+from fallow.operators.skew import mark
 
 
 def protected_emails(safelist: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def protected_emails(safelist: DataFrame) -> DataFrame:
 
 def unprotected(accounts: DataFrame, safelist: DataFrame) -> DataFrame:
     """The accounts whose email is not on the safelist."""
-    kept = lookup(accounts, protected_emails(safelist).distinct(), "email", "left_anti")
+    kept = accounts.join(protected_emails(safelist).distinct(), "email", "left_anti")
     return kept.select(*accounts.columns)
 
 

@@ -65,14 +65,17 @@ def history_floor(audit: DataFrame) -> DataFrame:
     return audit.where(is_account_event()).agg(F.min("event_time").alias("floor_ts"))
 
 
-def review_signals(audit: DataFrame, policy: Policy) -> DataFrame:
+def review_signals(audit: DataFrame, policy: Policy, saved: DataFrame | None = None) -> DataFrame:
     """Each email's `last_login_ts` within the look-back and its `onboarded_ts`.
 
     The two scans stay apart, so that logins are read from the look-back's partitions only and
     without the bulky request parameters. They share one partial aggregation and one shuffle.
+    Onboarding times `saved` from days that the log no longer holds count as well.
     """
     signed_in = recent_logins(audit, policy).select("email", F.col("event_time").alias("last_login_ts"))
     added = provisionings(audit, policy).select("email", F.col("event_time").alias("onboarded_ts"))
+    if saved is not None:
+        added = added.union(saved.select(*added.columns))
     return (
         signed_in.unionByName(added, allowMissingColumns=True)
         .groupBy("email")
@@ -80,6 +83,24 @@ def review_signals(audit: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def evidence_rows(audit: DataFrame, policy: Policy) -> DataFrame:
+    """In one scan, a row for each thing that an account event shows: its `kind`, `email`, time and filing day.
+
+    The kinds are "login" within the look-back, "onboarding", and "history", which has no email.
+    """
+
+    def evidence(kind: str, applies: Column, email: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(kind).alias("kind"), email.alias("email")))
+
+    kinds = F.array(
+        evidence("login", is_login(policy) & in_lookback(policy), actor()),
+        evidence("onboarding", is_provisioning(policy), target()),
+        evidence("history", F.lit(True), F.lit(None).cast("string")),
+    )
+    shown = audit.where(is_account_event()).select("event_time", "event_date", F.inline(kinds))
+    return shown.where(F.col("kind").isNotNull())
+
+
 def signal_events(audit: DataFrame, policy: Policy) -> DataFrame:
     """Logins and provisioning events together: `email`, `event_time`, `event_date` and `is_login`."""
     columns = ("email", "event_time", "event_date")

@@ -72,12 +72,6 @@ def matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(narrowed_to(rows, table, *keys), table, keys, "inner")
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out before costly work on each, if its files are too few to keep every core busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
-
-
 def first_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fallow.operators import aftermath, deactivation
+from fallow.operators import accountability, aftermath, deactivation
 from fallow.operators.readiness import Tolerances, readiness_checks, require_ready
 from fallow.operators.safelist import review_entries, unprotected
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.policy import Gates
 from fallow.sources.tables import Source
+from fallow.storage.scratch import materialize
 from fallow.workflows.deactivation import apply_to_copy, write_remaining_plan
-from fallow.workflows.review import write_plan
+from fallow.workflows.review import READINESS, write_plan
 
 DRY_RUN_OF_ALL = Gates(dry_run=True, single_user=False)
 LIVE_TEST = Gates(dry_run=False, single_user=True)
@@ -32,12 +33,13 @@ def deactivation_readiness(
 ) -> DataFrame:
     """Go or no-go: whether the log is whole enough, and the list sound enough, to deactivate anybody.
 
-    The checks are written as a table. With `strict`, a failed one also fails the job, which stops a scheduled run.
+    The checks are written as a table, and a failed one blocks a live dispatch from the same schema. With
+    `strict`, it also fails this job, which stops a scheduled run.
     """
     run = Run(spark, source, settings)
     targets = unprotected(run.candidates, run.safelist)
     checks = readiness_checks(run.audit, run.roster, targets, run.policy, Tolerances(target_share, floor_share))
-    checks = run.output.overwrite("readiness_checks", checks)
+    checks = run.output.overwrite(READINESS, checks)
     if strict:
         require_ready(checks)
     return checks
@@ -62,7 +64,8 @@ def deactivation_apply(
 ) -> DataFrame:
     """Rehearse the full deactivation on a stored copy of the directory, and return the copy."""
     run = Run(spark, source, settings)
-    return apply_to_copy(run.export, write_plan(run.candidates, run.safelist, run.output, gates), run.output)
+    plan = materialize(deactivation.deactivation_plan(run.candidates, run.safelist, gates))
+    return apply_to_copy(run.export, plan, run.output)
 
 
 def deactivation_verify(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
@@ -73,7 +76,7 @@ def deactivation_verify(spark: SparkSession, source: Source, settings: Settings
 def deactivation_resume(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Write the targets that a live run begun on the as-of day has not confirmed yet."""
     run = Run(spark, source, settings)
-    plan = write_plan(run.candidates, run.safelist, run.output, LIVE_RUN)
+    plan = materialize(deactivation.deactivation_plan(run.candidates, run.safelist, DRY_RUN_OF_ALL))
     remaining = write_remaining_plan(plan, run.table("patch_calls"), run.policy.as_of, run.output)
     return remaining.select("email", "user_id", "attempts", "reason")
 
@@ -93,6 +96,19 @@ def logins_after_deactivation(spark: SparkSession, source: Source, settings: Set
     return aftermath.logins_while_inactive(run.audit, run.table("patch_calls"), run.policy)
 
 
+def deactivation_justification(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
+    """Whether each past deactivation request met the policy on what the log held then, and in hindsight."""
+    run = Run(spark, source, settings)
+    return accountability.justify_deactivations(run.audit, run.table("patch_calls"), run.safelist, run.policy)
+
+
+def directory_change_audit(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
+    """Each change in the directory with the audit event behind it; a change without one was never logged."""
+    run = Run(spark, source, settings)
+    snapshots = run.table("roster_snapshots")
+    return accountability.trace_directory_changes(run.audit, snapshots, run.export, run.candidates, run.policy)
+
+
 def deactivation_reversals(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """For each past run, how many of its accounts had to be switched on again, and how soon."""
     return aftermath.reversals_by_run(Run(spark, source, settings).table("patch_calls"))

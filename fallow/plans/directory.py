@@ -3,32 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fallow.operators.deactivation import call_verdicts
+from fallow.operators.roster import roster_from_pages
 from fallow.plans.deactivation import reactivation_plan
 from fallow.plans.run import Run, Settings
 from fallow.policy import Gates
 from fallow.sources.tables import Source
 from fallow.workflows.dispatch import dispatch
-from fallow.workflows.listing import land_pages
-from fallow.workflows.review import reviewed_candidates, write_plan, write_roster_from_pages
+from fallow.workflows.listing import land_pages, require_whole
+from fallow.workflows.review import (
+    check_listing_totals,
+    read_pages,
+    refuse_stored_no_go,
+    reviewed_candidates,
+    write_plan,
+    write_roster,
+)
 
 
 def roster_fetch(spark: SparkSession, source: Source, settings: Settings, fetchers: int = 8) -> DataFrame:
-    """Land the directory's paged listing in the table `user_pages`, and rebuild the roster from it."""
+    """Land the directory's paged listing in the table `user_pages`, and rebuild the roster from it.
+
+    A listing with fewer accounts than the directory reported fails the job and leaves the roster as it was.
+    """
     run = Run(spark, source, settings)
-    return write_roster_from_pages(land_pages(run.directory, run.output, fetchers=fetchers), run.output)
+    pages = read_pages(land_pages(run.directory, run.output, fetchers=fetchers), run.output)
+    require_whole(check_listing_totals(pages, run.output))
+    return write_roster(roster_from_pages(pages), run.output)
 
 
 def deactivation_dispatch(
-    spark: SparkSession, source: Source, settings: Settings, gates: Gates = Gates(), senders: int = 8, attempt: int = 1
+    spark: SparkSession,
+    source: Source,
+    settings: Settings,
+    gates: Gates = Gates(),
+    senders: int = 8,
+    attempt: int = 1,
+    despite_no_go: bool = False,
 ) -> DataFrame:
     """Deactivate the unprotected candidates of the last review, and judge each request by its read-back.
 
-    The list is read as the review wrote it, so nobody is touched who was not on the inspected list.
-    Running again sends only what has not been sent. A higher `attempt` also repeats the requests
-    that did not take effect.
+    The list is read as the review wrote it, so nobody is touched who was not on the inspected list. A list
+    of another day or policy is refused, and so is a live run after failed readiness checks, unless
+    `despite_no_go` is set. Running again sends only what has not been sent. A higher `attempt` also
+    repeats the requests that did not take effect.
     """
     run = Run(spark, source, settings)
-    plan = write_plan(reviewed_candidates(run.output, run.policy.as_of), run.safelist, run.output, gates)
+    candidates = reviewed_candidates(run.output, run.policy)
+    if not gates.dry_run and not despite_no_go:
+        refuse_stored_no_go(run.output)
+    plan = write_plan(candidates, run.safelist, run.output, gates)
     return call_verdicts(dispatch(plan, run.directory, run.output, f"disable-{run.policy.as_of}", attempt, senders))
 
 

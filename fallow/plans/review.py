@@ -1,28 +1,48 @@
 """The review itself: who is inactive, on what evidence, and under which variant of the rule."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fallow.operators import candidates, signals
+from fallow.operators.roster import roster_from_export
 from fallow.operators.safelist import unprotected
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.policy import Gates
 from fallow.sources.tables import Source
 from fallow.workflows.archive import full_history
+from fallow.workflows.enforcement import enforce, open_ledger
+from fallow.workflows.retention import copy_log, expire_days, review_retained, saved_onboarding
 from fallow.workflows.review import file_candidates, run_review, write_candidates
 
+# The first review after the oldest days of the 2024 log have passed their retention.
+JULY_2024 = Settings(MID_2024.policy.on(date(2024, 7, 31)))
+
 
 def inactivity_review_run(
-    spark: SparkSession, source: Source, settings: Settings = MID_2024, gates: Gates = Gates()
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = MID_2024,
+    gates: Gates = Gates(),
+    use_evidence: bool = False,
 ) -> DataFrame:
-    """The whole review from the directory export: every candidate with its basis and its outcome."""
+    """The whole review from the directory export: every candidate with its basis and its outcome.
+
+    With `use_evidence`, onboarding times that retention or the signal table have stored count as well.
+    """
     run = Run(spark, source, settings)
-    return run_review(run.audit, run.export, run.safelist, run.policy, run.output, gates).outcomes(run.safelist)
+    saved = saved_onboarding(run.output, run.policy) if use_evidence else None
+    return run_review(run.audit, run.export, run.safelist, run.policy, run.output, gates, saved).outcomes(run.safelist)
 
 
 def inactivity_review_from_pages(
     spark: SparkSession, source: Source, settings: Settings = MID_2024, gates: Gates = Gates(single_user=False)
 ) -> DataFrame:
-    """The whole review from the directory's landed pages, as a dry run over all targets."""
+    """The whole review from the directory's landed pages, as a dry run over all targets.
+
+    Each listing that does not hold as many accounts as the directory reported is named in a warning.
+    """
     run = Run(spark, source, settings)
     pages = run.table("user_pages")
     return run_review(run.audit, pages, run.safelist, run.policy, run.output, gates).outcomes(run.safelist)
@@ -31,7 +51,7 @@ def inactivity_review_from_pages(
 def inactive_candidates(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Write and return the active accounts without activity for the threshold or longer."""
     run = Run(spark, source, settings)
-    return write_candidates(run.audit, run.roster, run.policy, run.output)
+    return write_candidates(candidates.find_candidates(run.audit, run.roster, run.policy), run.policy, run.output)
 
 
 def account_standing(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
@@ -62,9 +82,14 @@ def floor_reliance(spark: SparkSession, source: Source, settings: Settings = MID
 
 
 def inactive_interactive_only(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
-    """The candidates when token use is not activity, each with its last use of a token."""
+    """The candidates when token use is not activity, each with its last use of a token.
+
+    This is a what-if: it has a table of its own, and leaves the reviewed list as it is.
+    """
     run = Run(spark, source, settings)
-    flagged = write_candidates(run.audit, run.roster, run.policy.interactive_only(), run.output)
+    variant = run.policy.interactive_only()
+    flagged = candidates.find_candidates(run.audit, run.roster, variant)
+    flagged = write_candidates(flagged, variant, run.output, table="interactive_only_candidates")
     return candidates.with_last_token_use(flagged, run.audit, run.policy)
 
 
@@ -77,7 +102,8 @@ def inactive_with_hr_dates(spark: SparkSession, source: Source, settings: Settin
 def inactive_with_full_history(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """The candidates over the audit log and the delivered audit files, which reach further back."""
     run = Run(spark, source, settings)
-    return write_candidates(full_history(run.audit, run.table("audit_delivery")), run.roster, run.policy, run.output)
+    history = full_history(run.audit, run.table("audit_delivery"))
+    return write_candidates(candidates.find_candidates(history, run.roster, run.policy), run.policy, run.output)
 
 
 def inactivity_warnings(
@@ -97,12 +123,46 @@ def spot_check_sample(
 
 
 def candidate_changes(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
-    """Who is new on the list since the end of last month, who remains, and who dropped off."""
+    """Who is new on the list since the end of last month, who remains, and who dropped off.
+
+    Last month's list is read as it was filed. Only if it never was is it rebuilt from that day's snapshot.
+    """
     run = Run(spark, source, settings)
     earlier = run.policy.at_previous_month_end()
     previous = candidates.candidates_as_known_then(run.audit, run.table("roster_snapshots"), earlier)
     return candidates.compare_lists(
-        file_candidates(previous, earlier, run.output),
+        file_candidates(previous, earlier, run.output, replace=False),
         file_candidates(run.candidates, run.policy, run.output),
         run.roster,
     )
+
+
+def review_after_retention(
+    spark: SparkSession, source: Source, settings: Settings = JULY_2024, retention_days: int = 365
+) -> DataFrame:
+    """Enforce retention on a copy of the log, then review from what survives and from the saved evidence.
+
+    Days expire as of the middle of the month and again as of the review's own day. Each candidate also
+    shows the days of inactivity that it would have without the evidence.
+    """
+    run = Run(spark, source, settings)
+    copy_log(run.audit, run.output)
+    as_of = run.policy.as_of
+    for day in sorted({min(as_of.replace(day=15), as_of), as_of}):
+        expire_days(run.output, run.policy.on(day), retention_days)
+    return review_retained(run.roster, run.policy, run.output)
+
+
+def monthly_enforcement_cycle(
+    spark: SparkSession, source: Source, settings: Settings = MID_2024, until: date = date.max
+) -> DataFrame:
+    """Enforce the policy on each snapshot's day; return the ledger of whom it disables and who proves active.
+
+    Runs that are finished are skipped, and those after `until` are left for later. Nothing is sent.
+    """
+    run = Run(spark, source, settings)
+    snapshots = run.table("roster_snapshots")
+    for day in sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect() if day <= until):
+        roster = roster_from_export(snapshots.where(F.col("snapshot_date") == F.lit(day)))
+        enforce(run.audit, roster, run.safelist, run.policy.on(day), run.output)
+    return open_ledger(run.output).read()

@@ -6,8 +6,8 @@ from fallow.operators import roster
 from fallow.plans.run import MID_2024, Run, Settings
 from fallow.sources.pages import counted_pages, parse_pages
 from fallow.sources.tables import Source
-from fallow.workflows.review import write_roster_from_export, write_roster_from_pages
-from fallow.workflows.roster_sync import open_roster, sync_roster
+from fallow.workflows.review import read_pages, write_roster, write_roster_from_export
+from fallow.workflows.roster_sync import open_roster, refresh_from_pages, review_refreshed, sync_roster
 
 
 def roster_build(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
@@ -19,7 +19,7 @@ def roster_build(spark: SparkSession, source: Source, settings: Settings = MID_2
 def roster_from_pages(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Rebuild the roster table from the landed JSON pages of the directory's listing."""
     run = Run(spark, source, settings)
-    return write_roster_from_pages(run.table("user_pages"), run.output)
+    return write_roster(roster.roster_from_pages(read_pages(run.table("user_pages"), run.output)), run.output)
 
 
 def roster_total_check(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
@@ -41,6 +41,17 @@ def roster_sync(spark: SparkSession, source: Source, settings: Settings = MID_20
     return sync_roster(stored, run.roster, run.output)
 
 
+def guarded_roster_refresh(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
+    """Refresh the stored roster from pages and review it, so that a short listing neither drops nor hides anybody.
+
+    If a listing is incomplete, the accounts that the pages lack stay on the roster. They are reviewed, but held.
+    """
+    run = Run(spark, source, settings)
+    stored = open_roster(run.output, initial=roster.roster_of_latest_snapshot(run.table("roster_snapshots")))
+    standings = refresh_from_pages(stored, run.table("user_pages"), run.output)
+    return review_refreshed(run.audit, stored, standings, run.safelist, run.policy, run.output)
+
+
 def roster_history(spark: SparkSession, source: Source, settings: Settings = MID_2024) -> DataFrame:
     """Write the periods during which each account kept one email and one state."""
     run = Run(spark, source, settings)

@@ -117,15 +117,17 @@ class Run:
         """The day's list as a table of the output schema: as reviewed, or else written now."""
         if self._reviewed is not None:
             return self._reviewed
-        return write_candidates(self.audit, self.roster, self.policy, self.output)
+        return write_candidates(self.candidates, self.policy, self.output)
 
     @cached_property
     def _reviewed(self) -> DataFrame | None:
-        """The list that a review of this day has left. Later jobs neither replace it nor scan the log for it."""
+        """The list that a review of this day has left. Later jobs neither replace it nor scan the log for it.
+
+        A list of this day that was made under another rule stops the job.
+        """
         if self._settings.output is None:
             return None
         try:
-            stored = reviewed_candidates(self.output, self.policy.as_of)
+            return reviewed_candidates(self.output, self.policy)
         except LookupError:
             return None
-        return None if stored.isEmpty() else stored

@@ -1,5 +1,5 @@
 -- The last readable fetch of each page.
-SELECT listing_id, page
+SELECT listing_id, page_id, page
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS page FROM user_pages)
 WHERE json_type(page) = 'OBJECT'
     AND list_has_all(

@@ -2,8 +2,9 @@
 -- uses: counted_pages
 SELECT
     listing_id,
+    page_id,
     entry ->> '$.id' AS user_id,
     lower(coalesce(entry ->> '$.userName', '')) AS email,
     coalesce((entry ->> '$.active') = 'true', json_type(entry, '$.active') IS NULL) AS active
-FROM (SELECT listing_id, unnest(json_extract(page, '$.Resources[*]')) AS entry FROM counted_pages)
+FROM (SELECT listing_id, page_id, unnest(json_extract(page, '$.Resources[*]')) AS entry FROM counted_pages)
 WHERE json_type(entry) = 'OBJECT'

@@ -1,5 +1,6 @@
 """The settings that decide who counts as inactive, and the gates that guard a deactivation."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
@@ -14,6 +15,7 @@ API_CALL_ACTION = "oidcTokenAuthorization"
 RENAME_ACTION = "updateUser"
 REMOVAL_ACTION = "delete"
 DEACTIVATION_ACTION = "deactivateUser"
+ACTIVATION_ACTION = "activateUser"
 
 _EARLIEST_DAY = date(1600, 1, 1)
 
@@ -70,10 +72,19 @@ class Policy:
         return self.days_ago(self.inactivity_days - 1)
 
     @property
-    def evidence_terms(self) -> str:
+    def action_terms(self) -> str:
         """The settings that decide which events are evidence. Signals gathered under others cannot be reused."""
-        logins, provisioning = sorted(self.login_actions), sorted(self.provisioning_actions)
-        return f"logins {logins}, provisioning {provisioning} and a look-back of {self.lookback_days} days"
+        return f"logins {sorted(self.login_actions)}, provisioning {sorted(self.provisioning_actions)}"
+
+    @property
+    def evidence_terms(self) -> str:
+        """The same, for signals that are gathered within the look-back only."""
+        return f"{self.action_terms} and a look-back of {self.lookback_days} days"
+
+    def to_json(self) -> str:
+        """All settings. Two policies give the same text exactly if they are the same rule on the same day."""
+        settings = {name: sorted(value) if isinstance(value, tuple) else value for name, value in vars(self).items()}
+        return json.dumps(settings, default=str)
 
     def days_ago(self, days: int) -> date:
         """The day that many days before `as_of`; a span meaning "for ever" stops at the calendar's end."""

@@ -29,24 +29,31 @@ EVENT_COLUMNS = (
     "user_agent",
 )
 
-# The years 1 to 9999 in epoch milliseconds.
-_TIMESTAMP_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# A timestamp is stored as a 64-bit number of microseconds, so no later or earlier one can be kept.
+_MOST_MILLIS = 2**63 // 1000
 
 
 def read_delivered_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of all files under a folder, through `spark.read` or `spark.readStream`.
 
-    A line's id is a hash of its file and its text, so it is the same in every run.
+    A line's id is a hash of its file and its text, so it is the same in every run. `block_start` is where
+    the part of the file begins that one task reads in order.
     """
     files = reader.option("recursiveFileLookup", "true").text(folder)
-    lines = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    return lines.select(F.xxhash64("file_name", "line").alias("line_id"), "file_name", "line")
+    lines = files.select("_metadata.file_path", "value", "_metadata.file_block_start")
+    return lines.toDF("file_name", "line", "block_start").select(F.xxhash64("file_name", "line").alias("line_id"), "*")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its event's columns; a rejected line has a `reason` and keeps its text."""
+    """Every line with its `place` and its event's columns; a rejected line has a `reason` and keeps its text.
+
+    The place of a line in a table is its id. In files it is the file's name and the position there,
+    for which the lines must come straight from the scan.
+    """
+    in_file = F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("row"))
+    lines = lines.withColumn("place", in_file if "block_start" in lines.columns else F.col("line_id"))
     record = F.col("record")
-    millis = F.when(record["timestamp"].between(*_TIMESTAMP_RANGE), record["timestamp"])
+    millis = F.when(record["timestamp"].between(-_MOST_MILLIS, _MOST_MILLIS), record["timestamp"])
     reason = F.when(F.trim("line") == "", "empty line").when(record.isNull(), "not a well-formed event")
     for name in REQUIRED_FIELDS:
         reason = reason.when(record[name].isNull(), f"no {name}")
@@ -55,6 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_json_object(lines, "line", LINE_SCHEMA, into="record").select(
         "line_id",
         "file_name",
+        "place",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
         record["eventId"].alias("event_id"),
@@ -77,11 +85,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_events(parsed: DataFrame) -> DataFrame:
-    """One row per accepted event, taken from its lowest line. Repeats collapse before the shuffle."""
+    """One row per accepted event, taken from its earliest line. Repeats collapse before the shuffle."""
     details = F.struct(*(column for column in EVENT_COLUMNS if column != "event_id"))
     return (
         parsed.where(F.col("reason").isNull())
         .groupBy("event_id")
-        .agg(F.min_by(details, "line_id").alias("event"))
+        .agg(F.min_by(details, "place").alias("event"))
         .select("event_id", "event.*")
     )

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
-from importlib import import_module
 from pathlib import Path
 from typing import Protocol
 from urllib.error import HTTPError
@@ -15,11 +14,12 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fallow.storage.shipping import ship_library
+
 # The status and the body of an answer; both are None if none came.
 Answer = tuple[int | None, str | None]
 
@@ -138,8 +138,7 @@ def call_directory(
 
     Every action on the result makes the calls anew, so write it once and read the table.
     """
-    # The few functions that tasks need travel with them, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(import_module("fallow"))
+    ship_library(requests.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 

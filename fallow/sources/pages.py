@@ -27,7 +27,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def counted_pages(parsed: DataFrame) -> DataFrame:
     """One row per page asked for, with the content of its last readable fetch, or nulls if it has none."""
-    last_readable = F.max_by(F.struct("reported_total", "accounts"), F.when(F.col("readable"), F.col("page_id")))
+    content = F.struct("page_id", "reported_total", "accounts")
+    last_readable = F.max_by(content, F.when(F.col("readable"), F.col("page_id")))
     return (
         parsed.groupBy("listing_id", "start_index")
         .agg(last_readable.alias("page"))

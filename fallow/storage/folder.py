@@ -1,4 +1,4 @@
-"""Marker files on whichever file system the cluster shares."""
+"""Markers and other small files on whichever file system the cluster shares."""
 
 from contextlib import closing
 
@@ -32,9 +32,17 @@ class SharedFolder:
 
     def mark(self, name: str) -> None:
         """Create an empty file, whose mere existence records that something is finished."""
-        self.write(name, b"")
+        self._files.create(self._path_of(self._path, name)).close()
 
     def write(self, name: str, content: bytes) -> None:
-        """Create a small file."""
-        with closing(self._files.create(self._path_of(self._path, name))) as stream:
+        """Create a small file of a new name. It appears whole or not at all."""
+        draft, final = self._path_of(self._path, f"_{name}.draft"), self._path_of(self._path, name)
+        with closing(self._files.create(draft)) as stream:
             stream.write(content)
+        if not self._files.rename(draft, final):
+            raise OSError(f"{final} could not be written")
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path_of(self._path, name))) as stream:
+            return bytes(stream.readAllBytes())

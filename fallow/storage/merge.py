@@ -22,7 +22,7 @@ class MergeTable:
         self._warehouse = warehouse
         self._name = name
         self._markers = SharedFolder(warehouse.spark, f"{warehouse.location}/_steps/{name}")
-        self.steps_done = len(self._markers.names(f"*{_DONE}"))
+        self.steps_done = len(self.steps())
         self._columns = warehouse.declare(name, columns, folder=self._folder_after(self.steps_done)).schema
         if self.steps_done:
             warehouse.relocate(name, self._folder_after(self.steps_done))
@@ -31,6 +31,10 @@ class MergeTable:
         """The rows of the table."""
         return self._warehouse.read(self._name)
 
+    def steps(self) -> list[str]:
+        """The names of the steps that have taken effect."""
+        return [name.removesuffix(_DONE) for name in self._markers.names(f"*{_DONE}")]
+
     def is_done(self, step: object) -> bool:
         """Whether the step has taken effect."""
         return self._markers.holds(f"{step}{_DONE}")
@@ -46,10 +50,5 @@ class MergeTable:
         self.steps_done += 1
         self._warehouse.relocate(self._name, spare)
 
-    def upsert(self, step: object, rows: DataFrame, key: str, replacing: DataFrame | None = None) -> None:
-        """Put `rows` in place of the stored rows with their keys, or with the keys in `replacing`."""
-        outdated = (rows if replacing is None else replacing).select(key)
-        self.rewrite(step, self.read().join(outdated, key, "left_anti").unionByName(rows))
-
     def _folder_after(self, steps: int) -> str:
         return f"{self._name}/{'odd' if steps % 2 else 'even'}"

@@ -1,12 +1,12 @@
 """The output schema: Parquet tables in one shared folder, registered in the session's catalog."""
 
-from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fallow.storage.folder import SharedFolder
@@ -14,8 +14,7 @@ from fallow.storage.scratch import new_scratch_path
 
 PartitionValue = date | int
 
-# This many rows fit one task, so a write of no more needs no partition split.
-SMALL_WRITE_ROWS = 1_000_000
+_NOTE = "_note"
 
 
 class Warehouse:
@@ -32,7 +31,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
         self.spark = spark
-        self.schema = ".".join(_quoted(part) for part in schema.split("."))
+        self.schema = ".".join(quoted(part) for part in schema.split("."))
         self._requested_location = location
 
     @classmethod
@@ -50,7 +49,7 @@ class Warehouse:
 
     def qualified(self, table: str) -> str:
         """The table's full name, ready for SQL."""
-        return f"{self.schema}.{_quoted(table)}"
+        return f"{self.schema}.{quoted(table)}"
 
     def holds(self, table: str) -> bool:
         """Whether the table has been written, even if this session's catalog doesn't know it yet."""
@@ -70,18 +69,35 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a derived table, and return it as written."""
+    def overwrite(self, table: str, rows: DataFrame, note: str | None = None) -> DataFrame:
+        """Replace a derived table, and return it as written.
+
+        A `note` on how the rows were made lies among their files, so it goes when they are replaced.
+        """
         path = f"{self.location}/{table}"
         rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=path)
+        if note is not None:
+            SharedFolder(self.spark, path).write(_NOTE, note.encode())
         return self.read(table)
 
+    def overwrite_counting(self, table: str, rows: DataFrame, note: str | None = None) -> tuple[DataFrame, int]:
+        """Like `overwrite`, and count the rows in the same pass."""
+        observation = Observation()
+        written = self.overwrite(table, rows.observe(observation, F.count("*").alias("rows")), note)
+        return written, observation.get["rows"]
+
+    def note(self, table: str) -> str | None:
+        """The note of a derived table, if it has been written to the end with one."""
+        folder = SharedFolder(self.spark, f"{self.location}/{table}")
+        return folder.read(_NOTE).decode() if folder.holds(_NOTE) else None
+
     def declare(
         self, table: str, columns: StructType | str, partition_by: str | None = None, folder: str | None = None
     ) -> DataFrame:
         """Register the table unless the catalog knows it, and return it; it is empty if new.
 
         Its files lie in `folder` below the schema's location, by default under the table's own name.
+        Days that have expired stay out, although their files may still be there.
         """
         name, folder = self.qualified(table), folder or table
         path = f"{self.location}/{folder}"
@@ -89,13 +105,15 @@ class Warehouse:
             written_before = self.holds(folder)
             SharedFolder(self.spark, path).create()
             definition = columns if isinstance(columns, str) else columns.toNullable().toDDL()
-            partitioning = f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
+            partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {name} ({definition}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_text(path)}"
             )
             if partition_by and written_before:
                 self.spark.catalog.recoverPartitions(name)
+        if partition_by:
+            self._drop_expired(table)
         return self.read(table)
 
     def declare_view(self, view: str, query: str) -> None:
@@ -125,28 +143,36 @@ class Warehouse:
         """Whether a declared, partitioned table holds anything. Only the catalog is asked, not the files."""
         return not self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").isEmpty()
 
-    def drop_partitions(self, table: str, column: str, values: Iterable[PartitionValue]) -> None:
-        """Take partitions out of the table, without reading or rewriting the others."""
-        partitions = ", ".join(_partition(column, value) for value in values)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partitions}")
+    def expire_before(self, table: str, first_kept: date) -> None:
+        """Take the earlier days out of a table partitioned by day, for good. The others are not touched."""
+        self._cut_offs(table).mark(str(first_kept))
+        self._drop_expired(table)
+
+    def first_kept_day(self, table: str) -> date | None:
+        """The day before which the table has expired, if it ever has."""
+        return max(map(date.fromisoformat, self._cut_offs(table).names("*")), default=None)
+
+    def _cut_offs(self, table: str) -> SharedFolder:
+        return SharedFolder(self.spark, f"{self.location}/_expired_before/{table}")
+
+    def _drop_expired(self, table: str) -> None:
+        if first_kept := self.first_kept_day(table):
+            name = self.qualified(table)
+            days = (partition.split("=") for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
+            if expired := ", ".join(_partition(column, day) for column, day in days if day < str(first_kept)):
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {expired}")
 
     def _in_column_order(self, table: str, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spark.table(self.qualified(table)).columns)
 
 
-def grouped_for_writing(rows: DataFrame, partition_by: str, at_most: int) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files. `at_most` bounds their total number.
-
-    Rebalancing spreads a large partition over many tasks. It would also fold a small write into
-    one task that opens hundreds of files in turn, so a small write is dealt out to all cores instead.
-    """
-    if at_most <= SMALL_WRITE_ROWS:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
+def grouped_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files, while a large one is spread over many tasks."""
     return rows.hint("rebalance", partition_by)
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A name, ready for SQL."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
@@ -154,5 +180,5 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition(column: str, value: PartitionValue) -> str:
-    return f"PARTITION ({_quoted(column)} = {_text(str(value))})"
+def _partition(column: str, value: PartitionValue | str) -> str:
+    return f"PARTITION ({quoted(column)} = {_text(str(value))})"

@@ -2,5 +2,6 @@
 
 A login that arrives weeks late must still keep its owner from being deactivated, so no job here
 sets a watermark. Spark's state store holds only what is bounded per user; what grows with the
-number of events lives in partitioned tables.
+number of events lives in sorted or partitioned tables. Each job pins the settings that its stored
+state depends on, and refuses to resume under others.
 """

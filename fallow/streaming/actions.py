@@ -17,6 +17,7 @@ HOURLY_ACTIONS = "hourly_actions"
 def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
     """Keep a table of the account service's events and failures per clock hour and action."""
     columns = "hour_start timestamp, action_name string, kind string, events bigint, failures bigint"
+    output.pin(HOURLY_ACTIONS, policy.action_terms)
     table = MergeTable(output, HOURLY_ACTIONS, columns)
     action = F.col("action_name")
     kind = (
@@ -41,4 +42,4 @@ def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -
     events = audit_stream.where(is_account_event()).select(
         "event_id", "event_time", action, F.when(failed(), 1).otherwise(0).alias("failures")
     )
-    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.read, policy)
+    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.read)

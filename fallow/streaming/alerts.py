@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.audit import actor, is_login, is_provisioning, succeeded, target
-from fallow.functions.clock import DAY, end_of, seconds_after, time_slot, utc_day
+from fallow.functions.clock import DAY, seconds_after, time_slot, utc_day
 from fallow.operators.signals import logins
 from fallow.operators.skew import lookup
 from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
+from fallow.storage.runs import UpsertTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
 
 ALERTS = "dormancy_alerts"
+SILENCES = "login_silences"
 UNUSED_ACCOUNTS = "unused_accounts"
+AWAITING_LOGIN = "accounts_awaiting_login"
 
 
 def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
@@ -21,10 +24,18 @@ def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse)
 
     The state is each email's set of login days, which the calendar bounds. A batch emits the emails
     that it touched, and their rows are replaced; that opens, closes and withdraws alerts alike. A
-    user's current silence is stored ahead of time, so it shows once it is due, without any new event.
-    The as-of day is applied only on reading, and may therefore move from run to run.
+    user's current silence is stored ahead of time in `login_silences`. `dormancy_alerts` is the view of
+    those that are due by the as-of day, so an alert shows without any new event when that day moves on.
     """
-    table = MergeTable(output, ALERTS, "email string, last_login_day date, alert_day date, returned_day date")
+    # The view is declared only once it is certain that the stored silences follow this threshold.
+    output.pin(ALERTS, f"{policy.action_terms} and a threshold of {policy.inactivity_days} days")
+    columns = "email string, last_login_day date, alert_day date, returned_day date"
+    table, as_of = UpsertTable(output, SILENCES, columns, key="email"), f"DATE '{policy.as_of}'"
+    output.declare_view(
+        ALERTS,
+        f"""SELECT email, last_login_day, alert_day, IF(returned_day <= {as_of}, returned_day, NULL) AS returned_day
+        FROM {output.qualified(SILENCES)} WHERE alert_day <= {as_of}""",
+    )
     login_days = logins(audit_stream, policy).groupBy("email").agg(F.collect_set(utc_day("event_time")).alias("days"))
 
     def store_batch(touched: DataFrame, batch_id: int) -> None:
@@ -39,14 +50,9 @@ def dormancy_alerts(audit_stream: DataFrame, policy: Policy, output: Warehouse)
             )
             .where(F.col("returned_day").isNull() | (F.col("returned_day") > F.col("alert_day")))
         )
-        table.upsert(batch_id, silences, key="email", replacing=touched)
-
-    def due() -> DataFrame:
-        as_of, returned = F.lit(policy.as_of), F.col("returned_day")
-        raised = table.read().where(F.col("alert_day") <= as_of)
-        return raised.withColumn("returned_day", F.when(returned <= as_of, returned))
+        table.upsert(silences, replacing=touched)
 
-    return StreamJob(ALERTS, output, login_days, "update", store_batch, due, policy)
+    return StreamJob(ALERTS, output, login_days, "update", store_batch, lambda: output.read(ALERTS))
 
 
 def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse, grace_days: int = 30) -> StreamJob:
@@ -56,10 +62,14 @@ def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse,
     last login of a period. That is enough: a grace covers the end of one period and the start of
     the next, so it holds a login exactly if it holds the last of the one or the first of the other.
     A provisioning event touches its two periods, which brings their earlier logins into its batch.
+    The events wait in `accounts_awaiting_login`; `unused_accounts` is the view of the overdue ones.
     """
+    output.pin(UNUSED_ACCOUNTS, f"{policy.action_terms} and a grace of {grace_days} days")
     table = MergeTable(
-        output, UNUSED_ACCOUNTS, "event_id string, email string, provisioned_ts timestamp, deadline_ts timestamp"
+        output, AWAITING_LOGIN, "event_id string, email string, provisioned_ts timestamp, deadline_ts timestamp"
     )
+    overdue = f"deadline_ts < TIMESTAMP '{policy.days_ago(-1)} 00:00:00Z'"
+    output.declare_view(UNUSED_ACCOUNTS, f"SELECT * FROM {output.qualified(AWAITING_LOGIN)} WHERE {overdue}")
     grace = grace_days * DAY
 
     def store_batch(touched: DataFrame, batch_id: int) -> None:
@@ -77,11 +87,8 @@ def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse,
             waiting = checked.where(~in_grace.eqNullSafe(True)).select(*provisioned.columns)
         table.rewrite(batch_id, waiting)
 
-    def overdue() -> DataFrame:
-        return table.read().where(F.col("deadline_ts") < end_of(policy.as_of))
-
     spans = _login_and_provisioning_spans(audit_stream, policy, grace)
-    return StreamJob(UNUSED_ACCOUNTS, output, spans, "update", store_batch, overdue, policy)
+    return StreamJob(UNUSED_ACCOUNTS, output, spans, "update", store_batch, lambda: output.read(UNUSED_ACCOUNTS))
 
 
 def _login_and_provisioning_spans(audit_stream: DataFrame, policy: Policy, period_seconds: int) -> DataFrame:

@@ -1,45 +1,68 @@
 """The candidate list under a stream: kept current, or guarded while it awaits approval."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.functions.aggregates import earliest_if, latest_if
-from fallow.functions.audit import actor, in_lookback, is_account_event, is_login, is_provisioning, target
+from fallow.functions.aggregates import earliest_if, fingerprint, latest_if
+from fallow.functions.audit import in_lookback
 from fallow.functions.clock import start_of
 from fallow.operators.candidates import CANDIDATE_SCHEMA, is_flagged, standing_from_signals
 from fallow.operators.false_positives import with_findings
-from fallow.operators.signals import login_tally, logins
-from fallow.operators.skew import lookup
+from fallow.operators.signals import evidence_rows, login_tally, logins
+from fallow.operators.skew import lookup, narrowed_to
 from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
+from fallow.storage.runs import UpsertTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.first_arrivals import first_arrivals
 from fallow.streaming.job import StreamJob
 
 LIVE_CANDIDATES = "live_candidates"
+LIVE_SIGNALS = "live_signals"
 WITHDRAWALS = "candidate_withdrawals"
 
+_SIGNAL_SCHEMA = "email string, last_login_ts timestamp, event_date date, onboarded_ts timestamp, floor_ts timestamp"
+
 
 def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
     """Keep a candidate table equal to the rule applied to all rows read so far.
 
-    The state is one row per email, and one under a null email for the floor. A batch that moves the
-    floor can change any account, so the table is rebuilt from the state, never from the log. The
-    stream may be resumed under a later as-of day: logins that have left the look-back stop counting.
+    The state is one row per email, and one under a null email for the floor. A batch emits and stores the
+    signals of the emails that it touched, and judges only their accounts. All accounts are judged again,
+    from the stored signals and never from the log, when the floor, the roster or the policy has changed.
+    So the stream may be resumed under a later as-of day or another threshold, with or without new events.
     """
-
-    def evidence(kind: str, applies: Column, email: Column) -> Column:
-        return F.when(applies, F.struct(F.lit(kind).alias("kind"), email.alias("email")))
-
-    kinds = F.array(
-        evidence("login", is_login(policy) & in_lookback(policy), actor()),
-        evidence("onboarding", is_provisioning(policy), target()),
-        evidence("history", F.lit(True), F.lit(None).cast("string")),
-    )
+    output.pin(LIVE_CANDIDATES, policy.evidence_terms)
+    signals = UpsertTable(output, LIVE_SIGNALS, _SIGNAL_SCHEMA, key="email")
+    table = UpsertTable(output, LIVE_CANDIDATES, CANDIDATE_SCHEMA, key="email")
+    roster_version = fingerprint(roster)
+
+    def grounds() -> str:
+        return f"{policy.to_json()}, roster {roster_version}, floor {signals.note}"
+
+    def flagged(accounts: DataFrame, known: DataFrame) -> DataFrame:
+        current = known.withColumn("last_login_ts", F.when(in_lookback(policy), F.col("last_login_ts")))
+        floor = output.spark.range(1).select(F.timestamp_micros(F.lit(int(signals.note))))
+        return standing_from_signals(accounts, current, floor, policy.as_of).where(is_flagged(policy))
+
+    def judge_all_if_outdated() -> None:
+        if signals.note is not None and table.note != grounds():
+            table.replace(flagged(roster, signals.read()), grounds())
+
+    def store_batch(touched: DataFrame, batch_id: int) -> None:
+        # Every account event touches the floor's row, so a batch without that row has no rows at all.
+        if (floor := touched.agg(F.unix_micros(F.min("floor_ts"))).first()[0]) is None:
+            return
+        signals.upsert(touched, note=str(floor))
+        if table.note == grounds():
+            theirs = narrowed_to(roster, touched, "email").join(touched, "email", "left_semi")
+            table.upsert(flagged(theirs, touched), replacing=touched, note=grounds())
+        judge_all_if_outdated()
+
+    judge_all_if_outdated()
     kind = F.col("kind")
-    signals = (
-        audit_stream.where(is_account_event())
-        .select("event_time", "event_date", F.inline(kinds))
+    changes = (
+        evidence_rows(audit_stream, policy)
         .groupBy("email")
         .agg(
             latest_if(kind == "login").alias("last_login_ts"),
@@ -48,15 +71,7 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
             earliest_if(kind == "history").alias("floor_ts"),
         )
     )
-
-    table = MergeTable(output, LIVE_CANDIDATES, CANDIDATE_SCHEMA)
-
-    def store_batch(state: DataFrame, batch_id: int) -> None:
-        current = state.withColumn("last_login_ts", F.when(in_lookback(policy), F.col("last_login_ts")))
-        standing = standing_from_signals(roster, current, state.agg(F.min("floor_ts")), policy.as_of)
-        table.rewrite(batch_id, standing.where(is_flagged(policy)))
-
-    return StreamJob(LIVE_CANDIDATES, output, signals, "complete", store_batch, table.read, policy)
+    return StreamJob(LIVE_CANDIDATES, output, changes, "update", store_batch, table.read)
 
 
 def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
@@ -69,6 +84,7 @@ def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, out
         user_id string, email string, days_inactive int, logins bigint, first_login_ts timestamp,
         last_login_ts timestamp"""
     name = f"{WITHDRAWALS}_{policy.as_of:%Y%m%d}"
+    output.pin(name, policy.to_json())
     table = MergeTable(output, name, columns)
     pending_emails = pending.select("email").distinct()
 
@@ -92,4 +108,4 @@ def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, out
         .where(F.col("event_time") >= start_of(policy.active_since))
         .select("email", "event_id", "event_time")
     )
-    return StreamJob(name, output, recent_enough, "append", store_batch, table.read, policy)
+    return StreamJob(name, output, recent_enough, "append", store_batch, table.read)

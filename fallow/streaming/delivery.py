@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fallow.operators.skew import lookup
 from fallow.sources.delivery import parse_lines
-from fallow.storage.merge import MergeTable
+from fallow.storage.runs import UpsertTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
 from fallow.workflows.archive import store_parsed_lines
@@ -25,7 +25,7 @@ def continuous_ingest(line_stream: DataFrame, output: Warehouse) -> StreamJob:
     Each line leaves a short receipt, because a file's lines may be spread over batches and its
     distinct events cannot be added up. A batch recounts its own files, from their first batch on.
     """
-    ledger = MergeTable(output, LEDGER, _LEDGER_SCHEMA)
+    ledger = UpsertTable(output, LEDGER, _LEDGER_SCHEMA, key="file_name")
     output.declare(RECEIPTS, _RECEIPT_SCHEMA, partition_by="batch_id")
 
     def store_batch(parsed: DataFrame, batch_id: int) -> None:
@@ -50,8 +50,9 @@ def continuous_ingest(line_stream: DataFrame, output: Warehouse) -> StreamJob:
                 F.min("batch_id").alias("first_batch"),
             )
         )
-        ledger.upsert(batch_id, recounted, key="file_name", replacing=files)
+        ledger.upsert(recounted)
 
-    return StreamJob(
-        LEDGER, output, parse_lines(line_stream), "append", store_batch, lambda: ledger.read().drop("first_batch")
-    )
+    def contents() -> DataFrame:
+        return ledger.read().drop("first_batch")
+
+    return StreamJob(LEDGER, output, line_stream, "append", store_batch, contents, prepare=parse_lines)

@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.functions.clock import utc_week
+from fallow.functions.clock import HOUR, time_slot
 from fallow.operators.skew import narrowed_to
-from fallow.storage.warehouse import Warehouse, grouped_for_writing
+from fallow.storage.runs import Runs, any_of, spans_touched
+from fallow.storage.scratch import materialize
+from fallow.storage.warehouse import Warehouse
+
+
+def seconds_touched(events: DataFrame) -> list[tuple[int, int]]:
+    """The start and the end, in epoch seconds, of each stretch of clock hours in which the events happened."""
+    hours = spans_touched(events, time_slot("event_time", HOUR))
+    return [(first * HOUR, (last + 1) * HOUR) for first, last in hours]
 
 
 def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehouse) -> DataFrame:
-    """Add to `table` the batch's events that no earlier batch held, once each, and return those.
+    """The batch's events that no earlier batch held, once each. Every batch of the stream must pass through here.
 
-    Without a watermark, `dropDuplicates` would keep every id in executor state for ever. Copies of
-    an event share its time, so here a batch scans only the weeks that it touches, and compares
-    itself only with the stored events of its own seconds. A batch that is offered again after a
-    stop adds nothing and gets the same answer as the first time.
+    Without a watermark, `dropDuplicates` would keep every id in executor state for ever. Here the ids
+    are stored in the order of time. Copies of an event share its time, so a batch reads only the hours
+    that it touches. A batch that is offered again after a stop adds nothing and gets the same answer.
     """
-    week = utc_week("event_time")
-    filing = {"batch_id": F.lit(batch_id).cast("long"), "week": week}
-    rows_by_week = dict(events.groupBy(week).count().collect())
-    touched = F.col("week").isin(*rows_by_week)
-
-    stored = output.declare(table, events.withColumns(filing).schema, partition_by="week").where(touched)
-    seen = narrowed_to(stored, events, F.unix_seconds("event_time"))
-    unseen = (
-        events.unionByName(seen, allowMissingColumns=True)
-        .groupBy(*events.columns)
-        .agg(F.max("batch_id").alias("batch_id"))
-        .where(F.col("batch_id").isNull())
-    )
-    output.append(table, grouped_for_writing(unseen.withColumns(filing), "week", sum(rows_by_week.values())))
-    return output.read(table).where(touched & (F.col("batch_id") == batch_id)).select(*events.columns)
+    seen = Runs.sorted_by("second", output, table, "event_id string, second bigint")
+    timed = events.withColumn("second", F.unix_seconds("event_time"))
+    touched = any_of(F.col("second").between(*span) for span in seconds_touched(events))
+    known = narrowed_to(seen.read(steps=batch_id).where(touched), timed, "event_id")
+    unseen = materialize(timed.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
+    if seen.steps_done == batch_id:
+        seen.add(unseen)
+    return unseen.select(*events.columns)

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fallow.policy import Policy
 from fallow.storage.warehouse import Warehouse
 
 
@@ -16,7 +15,7 @@ class StreamJob:
 
     Progress is kept beside the output tables. After a stop Spark offers the unfinished batch again
     under the same id, and every `store_batch` is written so that this changes nothing twice.
-    A job that depends on a `policy` can only be resumed under the same action lists and look-back.
+    `prepare` sees each batch as it is read, before it is landed.
     """
 
     name: str
@@ -25,12 +24,10 @@ class StreamJob:
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    policy: Policy | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as "10 minutes"; without one, stop once caught up."""
-        if self.policy:
-            self.output.pin(self.name, self.policy.evidence_terms)
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.location}/_streams/{self.name}")
@@ -42,5 +39,6 @@ class StreamJob:
         # Landing the batch runs its stateful part exactly once. Read back through the main session,
         # it has a known size and adaptive execution, which Spark turns off in a stateful stream.
         landing = f"{self.output.location}/_batches/{self.name}"
+        batch = self.prepare(batch) if self.prepare else batch
         batch.write.parquet(landing, mode="overwrite")
         self.store_batch(self.output.spark.read.schema(batch.schema).parquet(landing), batch_id)

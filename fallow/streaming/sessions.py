@@ -13,8 +13,9 @@ from fallow.functions.audit import actor, actor_name, is_account_action, is_pers
 from fallow.functions.clock import seconds_after, time_slot, utc_week
 from fallow.operators.skew import narrowed_to
 from fallow.policy import Policy
+from fallow.storage.runs import any_of
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
-from fallow.streaming.first_arrivals import first_arrivals
+from fallow.streaming.first_arrivals import first_arrivals, seconds_touched
 from fallow.streaming.job import StreamJob
 
 SESSIONS = "activity_sessions"
@@ -32,25 +33,28 @@ _CURRENT_SESSIONS = """
 
 def live_sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pause_seconds: int = 1_800) -> StreamJob:
     """Keep `activity_sessions`: each person's runs of successful events at most `pause_seconds` apart."""
+    output.pin(SESSIONS, f"{policy.action_terms} and a pause of {pause_seconds} seconds")
     output.declare(SESSION_CHANGES, _CHANGE_SCHEMA, partition_by="week")
     output.declare_view(SESSIONS, _CURRENT_SESSIONS.format(changes=output.qualified(SESSION_CHANGES)))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals = first_arrivals(batch, batch_id, f"{SESSIONS}_seen", output)
-        second = F.unix_seconds("event_time")
-        size, first, last = arrivals.agg(F.count("*"), F.min(second), F.max(second) + 1).first()
-        if not size:
+        reaches = [
+            (F.timestamp_seconds(F.lit(start - pause_seconds)), F.timestamp_seconds(F.lit(end + pause_seconds)))
+            for start, end in seconds_touched(arrivals)
+        ]
+        if not reaches:
             return
-        since, until = (F.timestamp_seconds(F.lit(edge)) for edge in (first - pause_seconds, last + pause_seconds))
+        overlaps = ((F.col("session_end") >= since) & (F.col("session_start") <= until) for since, until in reaches)
         within_reach = (
             output.read(SESSION_CHANGES)
-            .where((F.col("week") >= utc_week(since)) & (F.col("batch_id") < batch_id))
-            .where((F.col("session_end") >= since) & (F.col("session_start") <= until))
+            .where((F.col("week") >= utc_week(reaches[0][0])) & (F.col("batch_id") < batch_id))
+            .where(any_of(overlaps))
         )
         stored = output.spark.sql(_CURRENT_SESSIONS, changes=narrowed_to(within_reach, arrivals, "email"))
         changes = _changes(stored, _fragments(arrivals, pause_seconds), pause_seconds)
         filed = changes.withColumns({"batch_id": F.lit(batch_id), "week": utc_week("session_end")})
-        output.append(SESSION_CHANGES, grouped_for_writing(filed, "week", at_most=2 * size))
+        output.append(SESSION_CHANGES, grouped_for_writing(filed, "week").sortWithinPartitions("week", "session_start"))
 
     def current() -> DataFrame:
         return output.spark.sql(_CURRENT_SESSIONS, changes=output.read(SESSION_CHANGES))
@@ -58,7 +62,7 @@ def live_sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pa
     events = audit_stream.where(succeeded() & is_person(actor_name())).select(
         "event_id", "event_time", actor().alias("email"), is_account_action(*policy.login_actions).alias("is_login")
     )
-    return StreamJob(SESSIONS, output, events, "append", store_batch, current, policy)
+    return StreamJob(SESSIONS, output, events, "append", store_batch, current)
 
 
 def _fragments(events: DataFrame, pause_seconds: int) -> DataFrame:

@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.skew import first_per_group, lookup, mark, narrowed_to, on_all_cores
+from fallow.operators.skew import first_per_group, lookup, mark, narrowed_to
 from fallow.sources.delivery import distinct_events, parse_lines, rejected_lines
+from fallow.storage.events import EventTable
 from fallow.storage.scratch import materialize, materialize_counting
-from fallow.storage.warehouse import Warehouse, grouped_for_writing
+from fallow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,22 +28,13 @@ class LoadReport:
     rejected: int
 
 
-def insert_new_events(table: str, events: DataFrame, at_most: int, output: Warehouse) -> int:
-    """Of `at_most` distinct events, append those that a table partitioned by day lacks, and return their number."""
-    stored = output.declare(table, events.schema, partition_by="event_date")
-    new_events = _missing_from(stored, events) if output.has_partitions(table) else events
-    added = Observation()
-    by_day = grouped_for_writing(new_events, "event_date", at_most)
-    output.append(table, by_day.observe(added, F.count("*").alias("events")))
-    return added.get["events"]
-
-
 def store_parsed_lines(parsed: DataFrame, output: Warehouse) -> int:
     """Add the new rejected lines to the quarantine and the new events to their table; count those events."""
     rejected = rejected_lines(parsed)
-    quarantined = output.declare(QUARANTINE, rejected.schema).select("line_id").distinct()
-    output.append(QUARANTINE, lookup(rejected, quarantined, "line_id", "left_anti"))
-    return insert_new_events(DELIVERED_EVENTS, distinct_events(parsed), parsed.count(), output)
+    quarantined = narrowed_to(output.declare(QUARANTINE, rejected.schema).select("line_id"), rejected, "line_id")
+    output.append(QUARANTINE, lookup(rejected, quarantined.distinct(), "line_id", "left_anti"))
+    events = EventTable(output, DELIVERED_EVENTS, distinct_events(parsed).schema)
+    return events.insert_new(parsed.where(F.col("reason").isNull()), distinct_events)
 
 
 def ingest_lines(lines: DataFrame, output: Warehouse) -> LoadReport:
@@ -68,11 +60,12 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     Rows are only ever appended, so days without new events keep their files. Each row's `origin`
     says which source brought it first.
     """
-    delivered, deliveries = materialize_counting(distinct_events(parse_lines(on_all_cores(lines))))
-    logged = first_per_group(audit, "event_id", ["event_time"], 1, rank="copy").drop("copy")
-    insert_new_events(ARCHIVE, logged.withColumn("origin", F.lit("log")), audit.count(), output)
+    delivered = materialize(distinct_events(parse_lines(lines)))
+    logged = audit.withColumn("origin", F.lit("log"))
+    archive = EventTable(output, ARCHIVE, logged.schema)
+    archive.insert_new(logged, lambda rows: first_per_group(rows, "event_id", ["event_time"], 1, rank="copy"))
     like_the_log = audit.limit(0).unionByName(delivered, allowMissingColumns=True)
-    insert_new_events(ARCHIVE, like_the_log.withColumn("origin", F.lit("delivery")), deliveries, output)
+    archive.insert_new(like_the_log.withColumn("origin", F.lit("delivery")), lambda distinct: distinct)
 
     from_log = F.col("origin") == "log"
     return (
@@ -94,4 +87,4 @@ def _missing_from(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _parse_once(lines: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counting(parse_lines(on_all_cores(lines)), F.col("reason").isNotNull())
+    return materialize_counting(parse_lines(lines), F.col("reason").isNotNull())

@@ -17,11 +17,10 @@ REMAINING_PLAN = "remaining_plan"
 
 
 def apply_to_copy(export: DataFrame, plan: DataFrame, output: Warehouse) -> DataFrame:
-    """Merge the plan's live requests into a stored copy of the directory, and read every target back."""
+    """Store a copy of this export with the plan's live requests merged in, and read every target back."""
     accounts = export.select(F.col("id").alias("user_id"), "user_name", "active", F.lit(False).alias("changed"))
     copy = MergeTable(output, DIRECTORY_COPY, accounts.schema)
-    copy.rewrite("initial", accounts)
-    copy.rewrite(copy.steps_done, apply_plan(copy.read(), plan))
+    copy.rewrite(copy.steps_done, apply_plan(accounts, plan))
 
     verdicts = verify_plan(plan, copy.read())
     confirmed, targets = verdicts.agg(F.count_if(F.col("status") == "confirmed"), F.count("*")).first()

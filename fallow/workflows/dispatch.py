@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from math import ceil
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +13,17 @@ from fallow.functions.scim import with_readback_state
 from fallow.operators.deactivation import DISABLE, ENABLE
 from fallow.sources.directory import Directory, call_directory, state_in
 from fallow.sources.tables import SCHEMAS
-from fallow.storage.scratch import materialize_counting
+from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CALL_LOG = "sent_calls"
+IN_FLIGHT = "calls_in_flight"
 
-_ANSWER_SCHEMA = """
-    called_at timestamp, user_id string, email string, requested_active boolean, patch_status int, readback string"""
+_LOG_SCHEMA = f"{SCHEMAS['patch_calls']}, run string, attempt int"
+_REQUEST_SCHEMA = """
+    user_id string, email string, requested_active boolean, payload string, run string, attempt int, call_id bigint"""
 
 
 def dispatch(
@@ -30,14 +33,16 @@ def dispatch(
     run: str,
     attempt: int = 1,
     senders: int = 8,
-    wave_size: int = 100_000,
+    wave_size: int = 1_000,
 ) -> DataFrame:
     """Send the plan's live requests from the executors, read each account back, and log both answers.
 
-    Requests go out in waves, each of which is appended to the call log before the next begins, and
-    a rerun skips every logged account. A sender also fetches an account before it sends, so a
-    request that took effect but was never logged, because its task or its job was lost, is not sent
-    twice; it is logged with its read-back and no status. Dry-run rows are never sent.
+    No account is sent to twice in one attempt, and every account that was sent to gets a row in the log.
+    Requests go out in small waves. A wave is written down before it is sent, and its answers are logged
+    before the next begins. An error in a call stops the run once the wave is logged, and a rerun sends what
+    is left. If a task or the whole job is lost in mid-wave, nobody knows which of its requests went out. Those
+    accounts are only read back, and are logged without a status; a higher `attempt` sends to the ones that
+    are not confirmed. Dry-run rows are never sent.
 
     Args:
         plan: Rows of `user_id`, `email`, `action` and `payload`.
@@ -52,20 +57,41 @@ def dispatch(
         The run's rows of the call log.
     """
     this_run = F.col("run") == run
-    logged = output.declare(CALL_LOG, f"{SCHEMAS['patch_calls']}, run string, attempt int").where(this_run)
-    pending, size = materialize_counting(_still_to_send(plan, logged, attempt))
+    _read_back_calls_in_doubt(connect, output, senders)
+    pending, size = materialize_counting(_still_to_send(plan, output.read(CALL_LOG).where(this_run), attempt))
     log.info("%d requests are to be sent", size)
 
+    waves = ceil(size / wave_size)
     labels = {"run": F.lit(run), "attempt": F.lit(attempt)}
     labels["call_id"] = F.xxhash64(*labels.values(), "user_id")
-    waves = ceil(size / wave_size)
+    labels["wave"] = F.pmod(F.xxhash64("user_id"), F.lit(max(waves, 1)))
+    queue = materialize(pending.withColumns(labels).orderBy("wave"))
     for wave in range(waves):
-        requests = pending.where(F.pmod(F.xxhash64("user_id"), F.lit(waves)) == wave).repartition(senders, "user_id")
-        output.append(CALL_LOG, call_directory(requests, connect, _send, _ANSWER_SCHEMA).withColumns(labels))
+        _send_wave(queue.where(F.col("wave") == wave).drop("wave"), connect, output, senders)
         log.info("wave %d of %d is sent and logged", wave + 1, waves)
     return output.read(CALL_LOG).where(this_run).drop("run")
 
 
+def _send_wave(requests: DataFrame, connect: Callable[[], Directory], output: Warehouse, senders: int) -> None:
+    # Senders read stored files rather than a shuffle, whose loss would run them again as if for the first time.
+    in_flight = output.overwrite(IN_FLIGHT, requests.repartition(senders, "user_id")).coalesce(senders)
+    answers = materialize(call_directory(in_flight, connect, _send, f"{_LOG_SCHEMA}, error string"))
+    output.append(CALL_LOG, answers.where(F.col("called_at").isNotNull()))
+    if failure := answers.where(F.col("error").isNotNull()).first():
+        output.overwrite(IN_FLIGHT, requests.limit(0))
+        raise ConnectionError(f"the call for account {failure.user_id} failed: {failure.error}")
+
+
+def _read_back_calls_in_doubt(connect: Callable[[], Directory], output: Warehouse, senders: int) -> None:
+    logged = output.declare(CALL_LOG, _LOG_SCHEMA)
+    if output.holds(IN_FLIGHT):
+        in_flight = output.declare(IN_FLIGHT, _REQUEST_SCHEMA)
+        in_doubt, count = materialize_counting(in_flight.join(logged, "call_id", "left_anti"))
+        if count:
+            log.warning("%d requests of a stopped run are only read back; a higher attempt sends them again", count)
+            output.append(CALL_LOG, call_directory(in_doubt.repartition(senders), connect, _read_back, _LOG_SCHEMA))
+
+
 def _still_to_send(plan: DataFrame, logged: DataFrame, attempt: int) -> DataFrame:
     took_effect = F.col("active") == F.col("requested_active")
     settled = with_readback_state(logged).where(took_effect | (F.col("attempt") >= attempt))
@@ -78,9 +104,20 @@ def _still_to_send(plan: DataFrame, logged: DataFrame, attempt: int) -> DataFram
 
 
 def _send(directory: Directory, request: dict) -> Iterator[dict]:
-    called_at, patch_status = datetime.now(UTC), None
-    readback = directory.fetch_user(request["user_id"])
-    if state_in(readback) != request["requested_active"]:
-        patch_status = directory.patch_user(request["user_id"], request["payload"])
-        readback = directory.fetch_user(request["user_id"])
-    yield request | {"called_at": called_at, "patch_status": patch_status, "readback": readback}
+    """An error is returned rather than raised, because a failed task would take its other answers with it."""
+    answer, is_retry = dict(request), TaskContext.get().attemptNumber() > 0
+    try:
+        before = directory.fetch_user(request["user_id"])
+        answer["called_at"] = datetime.now(UTC)
+        if is_retry or state_in(before) == request["requested_active"]:
+            answer["readback"] = before
+        else:
+            answer["patch_status"] = directory.patch_user(request["user_id"], request["payload"])
+            answer["readback"] = directory.fetch_user(request["user_id"])
+    except Exception as error:
+        answer["error"] = repr(error)
+    yield answer
+
+
+def _read_back(directory: Directory, request: dict) -> Iterator[dict]:
+    yield request | {"called_at": datetime.now(UTC), "readback": directory.fetch_user(request["user_id"])}

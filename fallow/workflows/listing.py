@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fallow.sources.directory import Directory, accounts_in, call_directory, total_in
 from fallow.sources.tables import SCHEMAS
@@ -37,3 +38,9 @@ def land_pages(
 
     stretches = output.spark.range(1, last_start + 1, page_size, numPartitions=fetchers)
     return output.overwrite(PAGES, call_directory(stretches, connect, fetch, SCHEMAS["user_pages"]))
+
+
+def require_whole(totals: DataFrame) -> None:
+    """Refuse a listing that falls short of its reported total. One that has grown while it was fetched is whole."""
+    if short := totals.where(~(F.col("accounts") >= F.col("reported_total")).eqNullSafe(True)).first():
+        raise ConnectionError(f"the listing holds {short.accounts} of {short.reported_total} accounts")

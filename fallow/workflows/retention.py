@@ -1,16 +1,21 @@
 """Expiring old days from a copy of the audit log without losing what they prove about each user."""
 
 import logging
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.candidates import find_candidates, with_effect_of_evidence
 from fallow.operators.signals import SIGNAL_HISTORY_SCHEMA, merge_signal_histories, signal_events, signal_history
 from fallow.operators.skew import mark
 from fallow.policy import Policy
-from fallow.storage.folder import SharedFolder
 from fallow.storage.merge import MergeTable
+from fallow.storage.scratch import materialize_counting
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
+from fallow.workflows.review import write_candidates
+from fallow.workflows.signal_table import open_signal_table
 
 log = logging.getLogger(__name__)
 
@@ -19,16 +24,18 @@ EVIDENCE = "expired_evidence"
 
 
 def copy_log(audit: DataFrame, output: Warehouse) -> None:
-    """Write the copy on which retention works, partitioned by day, unless an earlier run has finished it."""
-    output.declare(RETAINED_LOG, audit.schema, partition_by="event_date")
-    markers = SharedFolder(output.spark, f"{output.location}/_copies")
-    if not markers.holds(RETAINED_LOG):
-        output.replace(RETAINED_LOG, grouped_for_writing(audit, "event_date", audit.count()))
-        markers.mark(RETAINED_LOG)
+    """Bring the copy on which retention works up to date. It is partitioned by day.
+
+    A day is copied whole if the log has more rows of it than the copy, unless it has expired.
+    """
+    copied = _rows_by_day(output.declare(RETAINED_LOG, audit.schema, partition_by="event_date"))
+    first_kept = output.first_kept_day(RETAINED_LOG) or date.min
+    if grown := [day for day, rows in _rows_by_day(audit).items() if day >= first_kept and rows > copied.get(day, 0)]:
+        output.replace(RETAINED_LOG, grouped_for_writing(audit.where(F.col("event_date").isin(grown)), "event_date"))
 
 
 def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) -> DataFrame:
-    """Save the evidence in the copy's expired days, then drop those days, and return the evidence table.
+    """Save the evidence in the copy's expired days, then drop those days for good, and return the evidence table.
 
     New evidence is merged with what earlier runs saved, and is complete before any day goes, so
     a stop loses none. Days leave the table as whole partitions, and the others are not touched.
@@ -38,16 +45,39 @@ def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) ->
     first_kept = policy.days_ago(retention_days)
     expired = F.col("event_date") < F.lit(first_kept)
 
-    evidence = MergeTable(output, EVIDENCE, f"{SIGNAL_HISTORY_SCHEMA}, falls_to_floor boolean")
+    evidence = _open_evidence(output, policy)
     saved = merge_signal_histories(
         evidence.read().drop("falls_to_floor"), signal_history(retained.where(expired), policy)
     )
     saved = mark(saved, signal_events(retained.where(~expired), policy), "email", "still_in_log")
     evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
 
-    rows_by_day = dict(retained.groupBy("event_date").count().collect())
-    expiring = {day: rows for day, rows in rows_by_day.items() if day < first_kept}
-    output.drop_partitions(RETAINED_LOG, "event_date", expiring)
-    dropped = sum(expiring.values())
-    log.info("%d rows before %s expired, %d are kept", dropped, first_kept, sum(rows_by_day.values()) - dropped)
+    dropped, kept = retained.agg(F.count_if(expired), F.count_if(~expired)).first()
+    output.expire_before(RETAINED_LOG, first_kept)
+    log.info("%d rows before %s expired, %d are kept", dropped, first_kept, kept)
     return evidence.read()
+
+
+def saved_onboarding(output: Warehouse, policy: Policy) -> DataFrame:
+    """Rows of `email` and `onboarded_ts` from the expired evidence and the signal table, which outlive the log."""
+    tables = _open_evidence(output, policy), open_signal_table(output, policy)
+    return reduce(DataFrame.union, (table.read().select("email", "onboarded_ts") for table in tables))
+
+
+def review_retained(roster: DataFrame, policy: Policy, output: Warehouse) -> DataFrame:
+    """Write the candidate table from the surviving copy and the expired evidence, and show what the evidence did."""
+    surviving, saved = output.read(RETAINED_LOG), _open_evidence(output, policy).read()
+    candidates = write_candidates(find_candidates(surviving, roster, policy, saved=saved), policy, output)
+    compared = with_effect_of_evidence(candidates, surviving, saved, policy)
+    compared, resting = materialize_counting(compared, F.col("on_evidence"))
+    log.info("%d candidates rest on saved evidence", resting)
+    return compared.drop("never_logged_in", "on_evidence")
+
+
+def _open_evidence(output: Warehouse, policy: Policy) -> MergeTable:
+    output.pin(EVIDENCE, policy.action_terms)
+    return MergeTable(output, EVIDENCE, f"{SIGNAL_HISTORY_SCHEMA}, falls_to_floor boolean")
+
+
+def _rows_by_day(audit: DataFrame) -> dict[date, int]:
+    return dict(audit.groupBy("event_date").count().collect())

@@ -4,22 +4,23 @@ Every step overwrites its own table, and later steps read what was written. The
 evaluated once, and the list that people inspect is the very list that gets acted on.
 """
 
+import json
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.functions.clock import utc_day
 from fallow.operators.candidates import CANDIDATE_SCHEMA, basis, find_candidates, floor_reliance
 from fallow.operators.deactivation import deactivation_plan
 from fallow.operators.log_health import action_profile
-from fallow.operators.roster import roster_from_export, roster_from_pages, unnamed_accounts
+from fallow.operators.readiness import CHECK_SCHEMA, require_ready
+from fallow.operators.roster import listing_totals, roster_from_export, roster_from_pages, unnamed_accounts
 from fallow.operators.safelist import mark_safelisted
 from fallow.operators.skew import lookup
 from fallow.policy import Gates, Policy
 from fallow.sources.pages import counted_pages, parse_pages, unreadable_pages
+from fallow.storage.folder import SharedFolder
 from fallow.storage.scratch import materialize
 from fallow.storage.warehouse import Warehouse
 
@@ -27,11 +28,17 @@ log = logging.getLogger(__name__)
 
 ROSTER = "users"
 UNREADABLE_PAGES = "unreadable_pages"
+LISTING_TOTALS = "listing_totals"
 ACTION_PROFILE = "action_profile"
 CANDIDATES = "inactive_candidates"
 CANDIDATE_HISTORY = "candidate_history"
 FLOOR_RELIANCE = "floor_reliance"
 PLAN = "deactivation_plan"
+READINESS = "readiness_checks"
+
+
+class PolicyMismatch(ValueError):
+    """The reviewed list was made under another rule than the one that a job is to act on."""
 
 
 @dataclass(frozen=True)
@@ -67,15 +74,22 @@ def run_review(
     policy: Policy,
     output: Warehouse,
     gates: Gates = Gates(),
+    saved: DataFrame | None = None,
 ) -> Review:
     """Run all steps on the policy's as-of day. Nothing is sent to the directory, whatever the gates.
 
     `directory` is either the export, one row per account, or the landed pages of its listing.
+    `saved` holds onboarding times from days that the log has lost.
     """
-    write_roster = write_roster_from_pages if "body" in directory.columns else write_roster_from_export
-    roster = write_roster(directory, output)
+    if "body" in directory.columns:
+        pages = read_pages(directory, output)
+        check_listing_totals(pages, output)
+        roster = write_roster(roster_from_pages(pages), output)
+    else:
+        roster = write_roster_from_export(directory, output)
     profile = output.overwrite(ACTION_PROFILE, action_profile(audit))
-    candidates = write_candidates(audit, roster, policy, output, floor=profile.agg(F.min("earliest")))
+    flagged = find_candidates(audit, roster, policy, profile.agg(F.min("earliest")), saved)
+    candidates = write_candidates(flagged, policy, output)
     reliance = output.overwrite(FLOOR_RELIANCE, floor_reliance(candidates))
     return Review(roster, profile, candidates, reliance, write_plan(candidates, safelist, output, gates))
 
@@ -83,53 +97,80 @@ def run_review(
 def write_roster_from_export(export: DataFrame, output: Warehouse) -> DataFrame:
     """Rebuild the roster table from the export, and report who is left out for lack of a name."""
     log.info("%d active accounts are left out because they have no name", unnamed_accounts(export).count())
-    return _write_roster(roster_from_export(export), output)
+    return write_roster(roster_from_export(export), output)
 
 
-def write_roster_from_pages(pages: DataFrame, output: Warehouse) -> DataFrame:
-    """Rebuild the roster table from landed pages, and list the unreadable ones in a table of their own."""
+def read_pages(pages: DataFrame, output: Warehouse) -> DataFrame:
+    """Parse landed pages once, list the unreadable ones in a table of their own, and return those that count."""
     parsed = materialize(parse_pages(pages))
-    unreadable = output.overwrite(UNREADABLE_PAGES, unreadable_pages(parsed))
-    log.info("%d unreadable pages are listed in %s", unreadable.count(), output.qualified(UNREADABLE_PAGES))
-    return _write_roster(roster_from_pages(counted_pages(parsed)), output)
+    _, unreadable = output.overwrite_counting(UNREADABLE_PAGES, unreadable_pages(parsed))
+    log.info("%d unreadable pages are listed in %s", unreadable, output.qualified(UNREADABLE_PAGES))
+    return counted_pages(parsed)
 
 
-def write_candidates(
-    audit: DataFrame, roster: DataFrame, policy: Policy, output: Warehouse, floor: DataFrame | None = None
-) -> DataFrame:
-    """Rebuild the candidate table. This only reports; it disables nobody."""
-    candidates = output.overwrite(CANDIDATES, find_candidates(audit, roster, policy, floor))
-    log.info("%d candidates as of %s", candidates.count(), policy.as_of)
+def check_listing_totals(pages: DataFrame, output: Warehouse) -> DataFrame:
+    """Write each listing's accounts against its reported total, and warn of every one that falls short or over."""
+    totals = output.overwrite(LISTING_TOTALS, listing_totals(pages))
+    incomplete = totals.where(~F.col("complete")).select("listing_id", "accounts", "reported_total")
+    for listing in incomplete.toLocalIterator():
+        log.warning("listing %d is incomplete: %d accounts were found and %s reported", *listing)
+    return totals
+
+
+def write_roster(roster: DataFrame, output: Warehouse) -> DataFrame:
+    """Rebuild the roster table, and report its size."""
+    written, size = output.overwrite_counting(ROSTER, roster)
+    log.info("%d active users are on the roster", size)
+    return written
+
+
+def write_candidates(flagged: DataFrame, policy: Policy, output: Warehouse, table: str = CANDIDATES) -> DataFrame:
+    """Rebuild a candidate table, and note with it the policy that flagged them. This disables nobody."""
+    candidates, size = output.overwrite_counting(table, flagged, note=policy.to_json())
+    log.info("%d candidates as of %s", size, policy.as_of)
     return candidates
 
 
-def reviewed_candidates(output: Warehouse, as_of: date) -> DataFrame:
-    """The candidate table as the review of that day left it. A list from any other day is refused as stale."""
-    if not output.holds(CANDIDATES):
+def reviewed_candidates(output: Warehouse, policy: Policy) -> DataFrame:
+    """The candidate table as a review under exactly this policy left it.
+
+    Raises:
+        LookupError: There is no finished list, or it is of another day.
+        PolicyMismatch: The day's list was made under another threshold, look-back or action list.
+    """
+    if not (note := output.note(CANDIDATES)):
         raise LookupError(f"{output.qualified(CANDIDATES)} does not exist; run the review and inspect its list first")
-    candidates = output.declare(CANDIDATES, CANDIDATE_SCHEMA)
-    made_on = F.date_add(utc_day("effective_last_activity"), "days_inactive")
-    if stale := candidates.where(made_on != F.lit(as_of)).select(made_on).first():
-        raise LookupError(f"the candidate list is as of {stale[0]}, not {as_of}; name that day or run the review again")
-    return candidates
+    made, wanted = json.loads(note), json.loads(policy.to_json())
+    if (day := made["as_of"]) != wanted["as_of"]:
+        raise LookupError(f"the candidate list is as of {day}, not {policy.as_of}; name that day or review again")
+    if differences := [f"{name} {made[name]}, not {value}" for name, value in wanted.items() if made[name] != value]:
+        raise PolicyMismatch(f"the candidate list was made with {' and '.join(differences)}; run the review again")
+    return output.declare(CANDIDATES, CANDIDATE_SCHEMA)
+
+
+def refuse_stored_no_go(output: Warehouse) -> None:
+    """Raise `NotReady` if the readiness checks that were last run in this schema did not all pass."""
+    if output.holds(READINESS):
+        require_ready(output.declare(READINESS, CHECK_SCHEMA))
 
 
 def write_plan(candidates: DataFrame, safelist: DataFrame, output: Warehouse, gates: Gates = Gates()) -> DataFrame:
     """Rebuild the table of the requests that the gates let through."""
-    plan = output.overwrite(PLAN, deactivation_plan(candidates, safelist, gates))
-    log.info("%d deactivations are planned under %s", plan.count(), gates)
+    plan, size = output.overwrite_counting(PLAN, deactivation_plan(candidates, safelist, gates))
+    log.info("%d deactivations are planned under %s", size, gates)
     return plan
 
 
-def file_candidates(candidates: DataFrame, policy: Policy, output: Warehouse) -> DataFrame:
-    """Keep a list in the history table under its as-of day, replacing only that day, and return it as filed."""
-    day = F.lit(policy.as_of)
-    output.declare(CANDIDATE_HISTORY, candidates.withColumn("as_of", day).schema, partition_by="as_of")
-    output.replace_partition(CANDIDATE_HISTORY, candidates, "as_of", policy.as_of)
-    return output.read(CANDIDATE_HISTORY).where(F.col("as_of") == day)
-
+def file_candidates(
+    candidates: DataFrame, policy: Policy, output: Warehouse, table: str = CANDIDATE_HISTORY, replace: bool = True
+) -> DataFrame:
+    """Keep a list in a history table under its as-of day, touching no other day, and return that day as filed.
 
-def _write_roster(roster: DataFrame, output: Warehouse) -> DataFrame:
-    written = output.overwrite(ROSTER, roster)
-    log.info("%d active users are on the roster", written.count())
-    return written
+    Without `replace`, a list that is filed already stays, even an empty one, and `candidates` is not computed.
+    """
+    day, filed_days = F.lit(policy.as_of), SharedFolder(output.spark, f"{output.location}/_filed/{table}")
+    history = output.declare(table, candidates.withColumn("as_of", day).schema, partition_by="as_of")
+    if replace or (not filed_days.holds(str(policy.as_of)) and history.where(F.col("as_of") == day).isEmpty()):
+        output.replace_partition(table, candidates, "as_of", policy.as_of)
+        filed_days.mark(str(policy.as_of))
+    return output.read(table).where(F.col("as_of") == day)

@@ -1,14 +1,26 @@
 """Keeping a stored roster current by changes, for sites that need to know what changed."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.roster import roster_changes
+from fallow.functions.aggregates import fingerprint
+from fallow.operators.candidates import find_candidates
+from fallow.operators.roster import refresh_standings, roster_changes
+from fallow.operators.safelist import mark_safelisted
+from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
+from fallow.storage.scratch import materialize
 from fallow.storage.warehouse import Warehouse
+from fallow.workflows.review import CANDIDATES, check_listing_totals, read_pages, write_candidates
+
+log = logging.getLogger(__name__)
 
 STORED_ROSTER = "stored_roster"
 CHANGE_LOG = "roster_changes"
+STANDINGS = "refresh_standings"
+HELD_CANDIDATES = "held_candidates"
 
 
 def open_roster(output: Warehouse, initial: DataFrame) -> MergeTable:
@@ -31,5 +43,41 @@ def sync_roster(roster: MergeTable, wanted: DataFrame, output: Warehouse) -> Dat
 
     changes = output.read(CHANGE_LOG).where(F.col("sync") == number).drop("sync")
     current = changes.where(F.col("change") != "delete").select(F.col("new_email").alias("email"), "user_id")
-    roster.upsert(number, current, key="user_id", replacing=changes)
+    roster.rewrite(number, roster.read().join(changes, "user_id", "left_anti").unionByName(current))
     return changes
+
+
+def refresh_from_pages(roster: MergeTable, landed_pages: DataFrame, output: Warehouse) -> DataFrame:
+    """Bring the stored roster up to the pages, dropping a missing account only if every listing is complete.
+
+    Returns every account's standing. That table is written first and is tied to these very pages, so
+    a rerun gives the same rows although the roster has changed.
+    """
+    fetch = fingerprint(landed_pages)
+    if output.note(STANDINGS) != fetch:
+        pages = read_pages(landed_pages, output)
+        complete = check_listing_totals(pages, output).agg(F.bool_and("complete")).first()[0]
+        output.overwrite(STANDINGS, refresh_standings(roster.read(), pages, bool(complete)), note=fetch)
+    standings = output.declare(STANDINGS, "user_id string, email string, standing string, fetch_complete boolean")
+    roster.rewrite(roster.steps_done, standings.where(F.col("standing").isin("listed", "unverified")))
+    log.info("%d accounts are on the refreshed roster", roster.read().count())
+    return standings
+
+
+def review_refreshed(
+    audit: DataFrame, roster: MergeTable, standings: DataFrame, safelist: DataFrame, policy: Policy, output: Warehouse
+) -> DataFrame:
+    """Review the refreshed roster, and return the standings with each candidate's `days_inactive` and `outcome`.
+
+    Candidates whom the pages did not confirm go to a table of their own, so no later job can target them.
+    """
+    flagged = materialize(find_candidates(audit, roster.read(), policy))
+    unverified = F.col("standing") == "unverified"
+    for table, how in ((HELD_CANDIDATES, "left_semi"), (CANDIDATES, "left_anti")):
+        chosen = flagged.join(standings.where(unverified), "user_id", how).select(*flagged.columns)
+        write_candidates(chosen, policy, output, table)
+
+    judged = mark_safelisted(flagged, safelist).select("user_id", "days_inactive", "safelisted")
+    unprotected_outcome = F.when(unverified, "held").otherwise("would_disable")
+    outcome = F.when(F.col("safelisted"), "safelisted").when(~F.col("safelisted"), unprotected_outcome)
+    return standings.join(judged, "user_id", "left").withColumn("outcome", outcome).drop("safelisted")

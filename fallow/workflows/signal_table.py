@@ -1,6 +1,7 @@
 """A per-user table of login and onboarding times, kept current batch by batch."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +23,27 @@ def open_signal_table(output: Warehouse, policy: Policy) -> MergeTable:
     return MergeTable(output, SIGNALS, SIGNAL_HISTORY_SCHEMA)
 
 
-def merge_batch(signals: MergeTable, name: str, batch: DataFrame, policy: Policy) -> None:
-    """Merge one batch of audit rows into the table and record it as done, unless it already is."""
-    if signals.is_done(name):
-        log.info("batch %s was merged before", name)
-        return
-    signals.rewrite(name, merge_signal_histories(signals.read(), signal_history(batch, policy)))
-    log.info("batch %s is merged", name)
-
-
 def catch_up(audit: DataFrame, policy: Policy, output: Warehouse, period: str = "quarter") -> DataFrame:
     """Merge the log in batches by the period of `ingested_at`, oldest first, and return the table.
 
-    A batch is named after its period and its size. A period that was still open at the last run
-    has grown since, so it is merged again; finished periods are skipped.
+    A batch is named after its period and its size. The latest period merged may have grown since,
+    in which case it is merged again. Earlier periods are finished, and the scan skips them.
     """
     signals = open_signal_table(output, policy)
+    if latest := max((date.fromisoformat(name.rpartition("-")[0]) for name in signals.steps()), default=None):
+        audit = audit.where(F.col("ingested_at") >= start_of(latest))
     arrival = F.unix_micros("ingested_at")
     batches = audit.groupBy(F.trunc(utc_day("ingested_at"), period)).agg(F.count("*"), F.max(arrival))
     for first_day, rows, last_arrival in sorted(batches.collect()):
         in_period = F.col("ingested_at").between(start_of(first_day), F.timestamp_micros(F.lit(last_arrival)))
-        merge_batch(signals, f"{first_day}-{rows}", audit.where(in_period), policy)
+        _merge_batch(signals, f"{first_day}-{rows}", audit.where(in_period), policy)
     return signals.read()
+
+
+def _merge_batch(signals: MergeTable, name: str, batch: DataFrame, policy: Policy) -> None:
+    """Merge one batch of audit rows into the table and record it as done, unless it already is."""
+    if signals.is_done(name):
+        log.info("batch %s was merged before", name)
+        return
+    signals.rewrite(name, merge_signal_histories(signals.read(), signal_history(batch, policy)))
+    log.info("batch %s is merged", name)

@@ -49,6 +49,8 @@ def reports(caplog):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,18 +8,26 @@ from uuid import uuid4
 
 @dataclass(frozen=True)
 class FakeDirectory:
-    """Accounts start active. Those in `stubborn` answer a request with 200 and stay as they are."""
+    """Accounts start active. Those in `stubborn` answer a request with 200 and stay as they are.
+
+    The request for `breaks_on` arrives, and then `breaks_with` is raised. The page at `lost_page` gets no answer.
+    """
 
     folder: Path
     stubborn: tuple[str, ...] = ()
     listed: int = 0
     reported: int | None = None
     most_per_page: int = 100
+    lost_page: int | None = None
+    breaks_on: str | None = None
+    breaks_with: type[BaseException] = TimeoutError
 
     def __call__(self) -> "FakeDirectory":
         return self
 
-    def list_users(self, start_index: int, count: int) -> str:
+    def list_users(self, start_index: int, count: int) -> str | None:
+        if start_index == self.lost_page:
+            return None
         numbers = range(start_index, min(start_index + min(count, self.most_per_page), self.listed + 1))
         accounts = [{"id": str(number), "userName": f"User{number}@x.test"} for number in numbers]
         return json.dumps({"totalResults": self.reported or self.listed, "Resources": accounts})
@@ -30,6 +38,8 @@ class FakeDirectory:
 
     def patch_user(self, user_id: str, payload: str) -> int:
         (self.folder / f"{user_id}.{uuid4().hex}.request").touch()
+        if user_id == self.breaks_on:
+            raise self.breaks_with("the line broke")
         if user_id not in self.stubborn:
             self.set_state(user_id, json.loads(payload)["Operations"][0]["value"][0]["value"])
         return 200

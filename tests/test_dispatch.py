@@ -4,6 +4,7 @@ import pytest
 
 from fallow import Gates, Warehouse
 from fallow.operators.deactivation import call_verdicts, with_request
+from fallow.operators.readiness import NotReady
 from fallow.plans import JOBS, Settings
 from fallow.workflows.dispatch import CALL_LOG, dispatch
 from tests.fake_directory import FakeDirectory
@@ -12,6 +13,7 @@ from tests.support import POLICY, reopened, rows, stopping_after, values, write_
 
 OPEN = Gates(dry_run=False, single_user=False)
 USER_IDS = sorted(str(number) for number in range(30))
+STUBBORN = tuple(USER_IDS[::2])
 
 
 @pytest.fixture
@@ -51,7 +53,7 @@ def test_nothing_is_sent_without_a_list_or_from_a_stale_one(spark, small_tables,
 
 
 def test_a_stopped_run_goes_on_without_resending(plan, output, tmp_path):
-    service = FakeDirectory(tmp_path, stubborn=tuple(USER_IDS[::2]))
+    service = FakeDirectory(tmp_path, stubborn=STUBBORN)
     with stopping_after(Warehouse, "append"):
         dispatch(plan, service, output, "june", wave_size=10)
     assert 0 < len(service.requests()) < len(USER_IDS)
@@ -60,6 +62,45 @@ def test_a_stopped_run_goes_on_without_resending(plan, output, tmp_path):
     assert service.requests() == values(calls, "user_id") == USER_IDS
 
 
+def test_an_error_in_mid_wave_loses_no_other_answer(plan, output, tmp_path):
+    with pytest.raises(ConnectionError, match="the line broke"):
+        dispatch(plan, FakeDirectory(tmp_path, stubborn=STUBBORN, breaks_on="20"), output, "june", wave_size=15)
+
+    service = FakeDirectory(tmp_path, stubborn=STUBBORN)
+    calls = dispatch(plan, service, reopened(output), "june", wave_size=15)
+    assert service.requests() == USER_IDS
+    assert rows(calls, "user_id", "patch_status") == [(user, None if user == "20" else 200) for user in USER_IDS]
+
+
+def test_after_a_task_is_lost_in_mid_wave_its_accounts_are_only_read_back(plan, output, tmp_path):
+    dying = FakeDirectory(tmp_path, stubborn=STUBBORN, breaks_on="20", breaks_with=SystemExit)
+    with pytest.raises(Exception, match="the line broke"):
+        dispatch(plan, dying, output, "june", senders=1)
+    sent = dying.requests()
+    assert 1 < len(sent) < len(USER_IDS)
+
+    service, output = FakeDirectory(tmp_path), reopened(output)
+    first = call_verdicts(dispatch(plan, service, output, "june"))
+    assert service.requests() == sent and values(first, "user_id") == USER_IDS
+    unconfirmed = values(first.where("status != 'confirmed'"), "user_id")
+    assert set(USER_IDS) - set(unconfirmed) == set(sent) - {*STUBBORN, "20"}
+
+    dispatch(plan, service, output, "june", attempt=2)
+    assert service.requests() == sorted(sent + unconfirmed)
+
+
+def test_a_stored_no_go_blocks_a_live_run_unless_it_is_overridden(spark, small_tables, output, service):
+    for job in ("inactive_candidates", "deactivation_readiness"):
+        JOBS[job](spark, small_tables, Settings(POLICY, output))
+    settings, send = Settings(POLICY, reopened(output), directory=service), JOBS["deactivation_dispatch"]
+    assert send(spark, small_tables, settings).isEmpty()
+    with pytest.raises(NotReady, match="days_without_logins"):
+        send(spark, small_tables, settings, OPEN)
+    assert service.requests() == []
+    send(spark, small_tables, settings, OPEN, despite_no_go=True)
+    assert service.requests() == TARGETS
+
+
 def test_a_request_that_took_effect_but_was_never_logged_is_not_resent(plan, output, service):
     service.set_state("7", "false")
     verdicts = call_verdicts(dispatch(plan, service, output, "june"))
@@ -101,3 +142,13 @@ def test_reactivation_reaches_only_safelisted_accounts_that_are_off(spark, tmp_p
 def test_the_listing_is_landed_whole(spark, tmp_path, listing):
     roster = JOBS["roster_fetch"](spark, {}, Settings(POLICY, directory=FakeDirectory(tmp_path, **listing)))
     assert sorted(map(int, values(roster, "user_id"))) == list(range(1, listing["listed"] + 1))
+
+
+def test_a_listing_that_lost_a_page_leaves_the_roster_as_it_was(spark, output, tmp_path):
+    def fetch(**listing):
+        return JOBS["roster_fetch"](spark, {}, Settings(POLICY, output, directory=FakeDirectory(tmp_path, **listing)))
+
+    fetch(listed=250)
+    with pytest.raises(ConnectionError, match="200 of 300"):
+        fetch(listed=300, lost_page=101)
+    assert output.read("users").count() == 250

@@ -5,10 +5,25 @@ from datetime import date
 import pytest
 
 from fallow import Warehouse
+from fallow.config import tables_in
+from fallow.plans import JOBS, Settings
 from fallow.sources.tables import read_table
 from fallow.workflows import archive, retention, signal_table
 from fallow.workflows.archive import LoadReport
-from tests.support import POLICY, at, delivered, event, files_under, frame, reopened, rows, stopping_after, values
+from tests.support import (
+    POLICY,
+    at,
+    delivered,
+    event,
+    files_under,
+    frame,
+    reopened,
+    rows,
+    session_settings,
+    stopping_after,
+    values,
+    write_tables,
+)
 
 AUTUMN = POLICY.on(date(2024, 9, 30))
 
@@ -34,6 +49,24 @@ def test_every_delivered_line_is_kept_repeated_or_rejected_once(spark, output, t
     ]
 
 
+def test_the_earliest_line_of_the_earliest_file_wins(spark, output, tmp_path):
+    events = [event("2023-01-05", "login", "a@x.test") for _ in range(40)]
+    for name, actions in (("b.json", ["third"] * 3), ("a.json", ["first", "second"])):
+        (tmp_path / name).write_text("\n".join(delivered(row, actionName=each) for each in actions for row in events))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "12k"}):
+        archive.ingest_lines(read_table(spark, {"audit_delivery": f"lines:{tmp_path}"}, "audit_delivery"), output)
+    assert values(output.read(archive.DELIVERED_EVENTS), "action_name") == ["first"] * 40
+
+
+def test_only_a_time_that_cannot_be_stored_is_rejected(spark, output):
+    times = [-(10**14), 1_700_000_000_000_000, 2**63 - 1]
+    lines = [(n, "a.json", delivered(event("2023-01-05", "x"), timestamp=t, _seal="text")) for n, t in enumerate(times)]
+    later = reopened(output)
+    assert archive.ingest_lines(frame(spark, "audit_delivery", lines), output) == LoadReport(2, 0, 1)
+    assert archive.ingest_lines(frame(spark, "audit_delivery", lines), later) == LoadReport(0, 2, 1)
+    assert values(later.read(archive.DELIVERED_EVENTS).selectExpr("unix_millis(event_time) AS ms"), "ms") == times[:2]
+
+
 def test_a_stopped_backfill_neither_loses_nor_doubles_and_leaves_whole_days_alone(spark, output):
     shared, logged, early = (event(day, "login", "a@x.test") for day in ("2023-07-02", "2023-07-03", "2023-01-05"))
     audit = frame(spark, "audit_log", [shared, shared, logged])
@@ -55,7 +88,7 @@ def test_a_stopped_backfill_neither_loses_nor_doubles_and_leaves_whole_days_alon
     assert ["event_date=2023-01-05" in path for path, _ in added_files] == [True]
 
 
-@pytest.mark.parametrize("stop", ["replace", "relocate", "drop_partitions"])
+@pytest.mark.parametrize("stop", ["replace", "relocate", "expire_before"])
 def test_retention_keeps_the_evidence_wherever_it_stops(spark, output, stop):
     kept = event("2023-10-01", "login", "stays@x.test")
     expiring = [
@@ -83,6 +116,40 @@ def test_retention_keeps_the_evidence_wherever_it_stops(spark, output, stop):
     assert files_under(output, f"{retention.RETAINED_LOG}/event_date=2023-10-01") == kept_files
 
 
+def test_expired_days_stay_out_of_a_reopened_copy_while_later_rows_reach_it(spark, output):
+    old, kept, late, new = (event(day, "logout") for day in ("2023-09-30", "2023-10-01", "2023-10-01", "2024-10-01"))
+    audit = frame(spark, "audit_log", [old, kept])
+    retention.copy_log(audit, output)
+    retention.expire_days(output, AUTUMN)
+    later = reopened(output)
+    assert values(later.declare(retention.RETAINED_LOG, audit.schema, "event_date"), "event_id") == [kept["event_id"]]
+
+    retention.copy_log(frame(spark, "audit_log", [old, kept, late, new]), later)
+    assert values(later.read(retention.RETAINED_LOG), "event_id") == [row["event_id"] for row in (kept, late, new)]
+
+
+def test_with_stored_evidence_onboarding_is_the_same_before_and_after_retention(spark, output, tmp_path, reports):
+    log = [
+        event("2023-07-10", "add", target="Old@x.test"),
+        event("2023-07-31", "login", "old@x.test"),
+        event("2023-08-01", "logout"),
+        event("2024-07-01", "add", target="old@x.test"),
+    ]
+    export = [("1", "old@x.test", True), ("2", "silent@x.test", True)]
+    inputs = tables_in(write_tables(tmp_path, audit_log=log, user_export=export))
+    july = Settings(POLICY.on(date(2024, 7, 31)), output)
+    reviewed = JOBS["review_after_retention"](spark, inputs, july)
+    assert rows(reviewed, "user_id", "onboarded_ts", "days_inactive", "saved_login_ts", "days_without_evidence") == [
+        ("1", at("2023-07-10"), 387, at("2023-07-31"), 30),
+        ("2", None, 365, None, 365),
+    ]
+    assert "1 candidates rest on saved evidence" in reports.text
+
+    inputs["audit_log"] = f"table:{output.qualified(retention.RETAINED_LOG)}"
+    JOBS["inactivity_review_run"](spark, inputs, july, use_evidence=True)
+    assert rows(output.read("inactive_candidates"), "user_id", "onboarded_ts") == [("1", at("2023-07-10")), ("2", None)]
+
+
 def test_the_signal_table_goes_on_with_the_first_batch_not_done(spark, output, reports):
     log = [
         event("2024-02-01", "login", "a@x.test"),
@@ -101,3 +168,11 @@ def test_the_signal_table_picks_up_what_a_quarter_gained_since_the_last_run(spar
     signal_table.catch_up(frame(spark, "audit_log", log[:1]), POLICY, output)
     signals = signal_table.catch_up(frame(spark, "audit_log", log), POLICY, output)
     assert values(signals, "last_login_ts") == [at("2024-05-02")]
+
+
+def test_the_signal_table_does_not_look_at_finished_quarters_again(spark, output, reports):
+    audit = frame(spark, "audit_log", [event(day, "login", "a@x.test") for day in ("2024-01-02", "2024-04-02")])
+    signal_table.catch_up(audit, POLICY, output)
+    reports.clear()
+    signal_table.catch_up(audit, POLICY, output)
+    assert reports.messages == ["batch 2024-04-01-1 was merged before"]

@@ -1,5 +1,6 @@
 """The review from end to end: its tables, its reports, its gates and its reruns."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,9 +10,9 @@ from fallow import Gates, Warehouse
 from fallow.config import tables_in
 from fallow.operators.candidates import CANDIDATE_SCHEMA
 from fallow.plans import JOBS, Settings
-from fallow.workflows.review import CANDIDATE_HISTORY, file_candidates, run_review
+from fallow.workflows.review import CANDIDATE_HISTORY, PLAN, PolicyMismatch, file_candidates, run_review
 from tests.small_site import AUDIT, EXPORT, FLAGGED, SAFELIST, TARGETS
-from tests.support import POLICY, frame, reopened, rows, stopping_after, values
+from tests.support import POLICY, event, frame, reopened, rows, stopping_after, values, write_tables
 
 
 def review(spark, output, gates=Gates(), safelist=SAFELIST):
@@ -56,18 +57,58 @@ def test_a_rerun_after_a_stop_ends_with_the_same_tables(spark, output, undisturb
 
 
 def test_later_jobs_work_on_the_inspected_list_until_the_day_changes(spark, small_tables, output):
-    inspected = values(JOBS["inactive_interactive_only"](spark, small_tables, Settings(POLICY, output)), "user_id")
-    assert "token" in inspected
+    settings = Settings(POLICY, output)
+    inspected = values(JOBS["inactive_candidates"](spark, small_tables, settings), "user_id")
+    assert "token" in values(JOBS["inactive_interactive_only"](spark, small_tables, settings), "user_id")
 
     without_the_log = {"safelist": f"{small_tables}/safelist.parquet"}
-    assert values(JOBS["spot_check_sample"](spark, without_the_log, Settings(POLICY, output)), "user_id") == inspected
-    assert "token" in values(JOBS["deactivation_plan"](spark, without_the_log, Settings(POLICY, output)), "user_id")
-    assert "token" in values(JOBS["review_escalation"](spark, small_tables, Settings(POLICY, output)), "user_id")
+    assert values(JOBS["spot_check_sample"](spark, without_the_log, settings), "user_id") == inspected
+    assert values(JOBS["deactivation_plan"](spark, without_the_log, settings), "user_id") == TARGETS
+    assert values(JOBS["review_escalation"](spark, small_tables, settings), "user_id") == TARGETS
 
     next_day = Settings(POLICY.on(date(2024, 7, 1)), output)
     assert values(JOBS["spot_check_sample"](spark, small_tables, next_day), "user_id") == sorted([*FLAGGED, "day89"])
 
 
+def test_a_list_made_under_another_rule_is_refused(spark, small_tables, output):
+    JOBS["inactive_candidates"](spark, small_tables, Settings(POLICY, output))
+    for other in (replace(POLICY, inactivity_days=99), replace(POLICY, lookback_days=200), POLICY.interactive_only()):
+        for job in ("deactivation_plan", "deactivation_dispatch"):
+            with pytest.raises(PolicyMismatch, match="run the review again"):
+                JOBS[job](spark, small_tables, Settings(other, reopened(output)))
+
+    reordered = Settings(POLICY.counting(reversed(POLICY.login_actions)), output)
+    assert values(JOBS["deactivation_plan"](spark, small_tables, reordered), "user_id") == TARGETS
+
+
+def test_a_rehearsal_and_a_resume_leave_the_inspected_plan_alone(spark, small_tables, output):
+    inspected = rows(JOBS["deactivation_plan"](spark, small_tables, Settings(POLICY, output)))
+    for job in ("deactivation_apply", "deactivation_resume"):
+        JOBS[job](spark, small_tables, Settings(POLICY, output))
+    assert rows(output.read(PLAN).drop("days_inactive")) == inspected
+
+
+def test_july_builds_on_junes_filed_list_and_on_its_own_export_and_safelist(spark, small_tables, output, tmp_path):
+    for job in ("candidate_changes", "deactivation_apply"):
+        JOBS[job](spark, small_tables, Settings(POLICY, output))
+    in_july = write_tables(
+        tmp_path,
+        audit_log=[*AUDIT, event("2024-07-20", "login", "day90@x.test")],
+        user_export=[*(account for account in EXPORT if account[0] != "robot"), ("hired", "new@x.test", True)],
+        safelist=[*SAFELIST, ("app@x.test",)],
+    )
+    july = Settings(POLICY.on(date(2024, 7, 31)), reopened(output))
+
+    changes = dict(rows(JOBS["candidate_changes"](spark, in_july, july), "user_id", "change"))
+    # The old login of "precedence" has left the look-back, which uncovers its recent onboarding.
+    moved = {"day90": "cleared", "precedence": "cleared", "robot": "left_roster", "day89": "new"}
+    assert changes == dict.fromkeys(FLAGGED, "still") | moved
+    assert values(july.output.read(CANDIDATE_HISTORY).where("as_of = '2024-06-30'"), "user_id") == sorted(FLAGGED)
+
+    directory = JOBS["deactivation_apply"](spark, in_july, july).where("user_id IN ('app', 'day89', 'hired', 'robot')")
+    assert rows(directory.drop("user_name")) == [("app", True, False), ("day89", False, True), ("hired", True, False)]
+
+
 def test_a_safelist_without_its_column_stops_the_plan_instead_of_protecting_nobody(spark, small_tables, tmp_path):
     frame(spark, "safelist", SAFELIST).withColumnRenamed("email", "e_mail").write.parquet(str(tmp_path / "safelist"))
     with pytest.raises(AnalysisException, match="email"):

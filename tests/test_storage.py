@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fallow import Warehouse
 from fallow.storage.folder import SharedFolder
 from fallow.storage.merge import MergeTable
+from fallow.storage.runs import MOST_RANGES, Runs, UpsertTable, spans_touched
 from fallow.storage.scratch import materialize_counting, new_scratch_path
-from tests.support import reopened, rows, stopping_after
+from tests.support import files_under, reopened, rows, stopping_after, values
 
 
 def doubled(amounts):
@@ -38,11 +39,32 @@ def test_a_step_takes_effect_once_wherever_it_stops(spark, output, stop):
 
 def test_an_upsert_inserts_updates_and_deletes(spark, output):
     columns = "name string, amount bigint"
-    table = MergeTable(output, "totals", columns)
-    table.upsert(0, spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], columns), key="name")
+    table = UpsertTable(output, "totals", columns, key="name")
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], columns))
     outdated = spark.createDataFrame([("b",), ("c",)], "name string")
-    table.upsert(1, spark.createDataFrame([("b", 2), ("d", 2)], columns), key="name", replacing=outdated)
-    assert rows(table.read()) == [("a", 1), ("b", 2), ("d", 2)]
+    for warehouse in (output, reopened(output)):
+        table = UpsertTable(warehouse, "totals", columns, key="name")
+        table.upsert(spark.createDataFrame([("b", 2), ("d", 2)], columns), replacing=outdated)
+        assert rows(table.read()) == [("a", 1), ("b", 2), ("d", 2)]
+
+
+def test_small_steps_are_compacted_and_leave_a_long_run_alone(spark, output):
+    runs = Runs.sorted_by("id", output, "numbers", "id bigint")
+    runs.add(spark.range(1_000))
+    long_run = files_under(output, "_runs/numbers")
+    for number in range(1_000, 1_008):
+        runs.add(spark.range(number, number + 1))
+    assert long_run.items() <= files_under(output, "_runs/numbers").items()
+    assert len({path.rpartition("/")[0] for path in runs.read().inputFiles()}) <= 4
+    assert values(runs.read(), "id") == list(range(1_008))
+    assert values(runs.read(runs.steps_done - 1), "id") == list(range(1_007))
+
+
+def test_touched_spans_cover_every_slot_and_keep_a_stray_one_apart(spark):
+    slots = [-9_000, *range(0, 400, 2), 399]
+    spans = spans_touched(spark.createDataFrame([(slot,) for slot in slots], "slot int"), F.col("slot"))
+    assert len(spans) == MOST_RANGES and spans[0] == (-9_000, -9_000)
+    assert all(any(first <= slot <= last for first, last in spans) for slot in slots)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -1,5 +1,6 @@
 """Streams under the conditions that break them: late events, late repeats, and a stop in mid-batch."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -11,6 +12,7 @@ from fallow.config import tables_in
 from fallow.plans import JOBS, Settings
 from fallow.session import CLUSTER_SETTINGS
 from fallow.storage.folder import SharedFolder
+from fallow.storage.runs import Runs
 from fallow.workflows.archive import DELIVERED_EVENTS, QUARANTINE
 from tests.support import (
     POLICY,
@@ -19,6 +21,7 @@ from tests.support import (
     at,
     delivered,
     event,
+    files_under,
     reopened,
     rows,
     session_settings,
@@ -51,11 +54,11 @@ def feed(spark, output, tmp_path):
     ("job", "stop"),
     [
         ("stream_delivery_ingest", (Warehouse, "append", 4)),
-        ("stream_inactive_candidates", (SharedFolder, "mark", 2)),
+        ("stream_inactive_candidates", (SharedFolder, "write", 3)),
         ("stream_candidate_withdrawals", (SharedFolder, "mark", 2)),
-        ("stream_action_windows", (Warehouse, "append", 2)),
-        ("stream_activity_sessions", (Warehouse, "append", 4)),
-        ("stream_dormancy_alerts", (Warehouse, "relocate", 2)),
+        ("stream_action_windows", (Runs, "add", 2)),
+        ("stream_activity_sessions", (Warehouse, "append", 2)),
+        ("stream_dormancy_alerts", (Runs, "add", 2)),
         ("stream_unused_accounts", (SharedFolder, "mark", 2)),
     ],
     ids=lambda value: value if isinstance(value, str) else value[1],
@@ -90,6 +93,30 @@ def test_live_candidates_follow_the_as_of_day_from_run_to_run(feed):
     assert rows(later, "user_id", "never_logged_in", "days_inactive") == [("1", True, 152)]
 
 
+def test_a_batch_stores_only_the_accounts_that_it_touches(feed, output):
+    job, folder = "stream_inactive_candidates", "_runs/live_candidates"
+    feed(job, event("2024-03-01", "logout"))
+    before = files_under(output, folder)
+    assert values(feed(job, event("2024-06-01", "login", ANN)), "user_id") == ["2"]
+    written = files_under(output, folder).items() - before.items()
+    assert {email for path, _ in written for email in pq.read_table(path)["email"].to_pylist()} == {ANN, None}
+
+
+def test_a_new_day_or_roster_refreshes_the_live_list_without_any_new_file(spark, small_tables, output, tmp_path):
+    JOBS["stream_inactive_candidates"](spark, small_tables, Settings(POLICY, output))
+    july = POLICY.on(date(2024, 7, 31))
+    new_export = tables_in(write_tables(tmp_path, user_export=[("9", "day89@x.test", True)]))["user_export"]
+    for inputs in (small_tables, tables_in(small_tables) | {"user_export": new_export}):
+        live = JOBS["stream_inactive_candidates"](spark, inputs, Settings(july, reopened(output)))
+        assert rows(live) == rows(JOBS["inactive_candidates"](spark, inputs, Settings(july)))
+
+
+def test_alerts_are_not_resumed_under_another_threshold(feed):
+    feed("stream_dormancy_alerts", event("2024-01-01", "login", ANN))
+    with pytest.raises(ValueError, match="threshold of 60 days"):
+        feed("stream_dormancy_alerts", policy=replace(POLICY, inactivity_days=60))
+
+
 def test_an_alert_is_opened_closed_and_withdrawn_with_the_state_store_of_a_cluster(spark, feed):
     job, since, due = "stream_dormancy_alerts", date(2024, 1, 1), date(2024, 3, 31)
     with session_settings(spark, CLUSTER_SETTINGS):
@@ -127,9 +154,11 @@ def test_a_late_event_joins_two_sessions_across_a_week_and_a_late_repeat_adds_no
     assert rows(joined) == [(ANN, at("2024-06-02 23:20"), at("2024-06-03 00:20"), 3, 1)]
 
 
-def test_sessions_can_be_read_by_name(spark, small_tables, output):
-    result = JOBS["stream_activity_sessions"](spark, small_tables, Settings(POLICY, output))
-    assert rows(spark.table(output.qualified("activity_sessions"))) == rows(result) != []
+@pytest.mark.parametrize("table", ["activity_sessions", "dormancy_alerts", "unused_accounts"])
+def test_a_table_read_by_name_is_what_its_job_returns(spark, small_tables, output, table):
+    result = JOBS[f"stream_{table}"](spark, small_tables, Settings(POLICY, output))
+    assert rows(spark.table(output.qualified(table))) == rows(result) != []
+    assert_matches_statement(result, f"stream_{table}", small_tables)
 
 
 def test_a_login_clears_a_new_account_whether_it_arrives_before_or_after(feed):
