@@ -27,6 +27,12 @@ MIN_RATE_RATIO = 8
 # The strength of a learned insult rises with that ratio, and is one half at this value.
 HALF_STRENGTH_RATIO = 20
 
+# How many words of a vocabulary are taken to be insults before their uses are seen.
+EXPECTED_INSULTS = 30
+
+# A text repeats its own topic's words, so it counts for no more than this many independent uses of one.
+USES_PER_TEXT = 2
+
 # The curve before any label is seen: one plain insult in a short text is toxic, a negated one is not.
 DEFAULT_CURVE = (1.5, 2.0, 0.0)
 
@@ -167,21 +173,22 @@ def _different(uses: Column | str, sketch: str) -> Column:
 
 
 def _telling_terms(statistics: DataFrame, base_odds: float, vocabulary: int, limit: int) -> dict[str, float]:
-    """The terms that lean to toxic texts more than any of so many would by chance, with their strengths.
+    """The terms that are more likely insults than chance among so many words, with their strengths.
 
     Uses count as independent only as far as both their contexts and their texts differ, so the rare
     words of one much-copied toxic text are not taken for insults.
     """
     toxic, clean = _different("toxic_uses", "toxic_contexts"), _different("clean_uses", "clean_contexts")
-    leanings = statistics.where("toxic_uses > 0").select(
-        "term", (toxic / (clean + 0.01)).alias("odds"), _different(toxic, "toxic_texts").alias("support")
-    )
+    support = F.least(toxic, USES_PER_TEXT * _different(toxic, "toxic_texts"))
+    leanings = statistics.where("toxic_uses > 0").withColumns({"odds": toxic / (clean + 0.01), "support": support})
+
     odds = F.col("odds")
     share, base_share = odds / (1 + odds), base_odds / (1 + base_odds)
     log_likelihood_ratio = F.col("support") * (F.log(share / base_share) + F.log((1 - share) / (1 - base_share)) / odds)
-    telling = leanings.where((odds >= MIN_RATE_RATIO * base_odds) & (log_likelihood_ratio >= log(vocabulary)))
-    best = telling.orderBy(log_likelihood_ratio.desc(), "term").limit(limit)
-    return dict(best.select("term", odds / (odds + HALF_STRENGTH_RATIO * base_odds)).collect())
+    log_odds_of_insult = log_likelihood_ratio - log(max(vocabulary / EXPECTED_INSULTS, EXPECTED_INSULTS))
+    strength = odds / (odds + HALF_STRENGTH_RATIO * base_odds) / (1 + F.exp(-log_odds_of_insult))
+    telling = leanings.where((odds >= MIN_RATE_RATIO * base_odds) & (log_odds_of_insult >= 0))
+    return dict(telling.orderBy(log_odds_of_insult.desc(), "term").limit(limit).select("term", strength).collect())
 
 
 def _curve_inputs(evidence: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
