@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.llm import decontamination, jobs, packing, pii, simhash, toxicity
+from fallow.llm.frames import unused_name
 from fallow.llm.pii_examples import labelled_examples
 from fallow.storage.scratch import materialize
 
@@ -30,11 +31,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and keep `n_chars` true to the new text."""
-    redacted = pii.redact_personal_data(docs, pii.fit_tagger(labelled_examples(spark)))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by placeholders. Where that changes a text's length, `n_chars` follows."""
+    before, after = unused_name(docs, "length"), F.length("text")
+    measured = docs.withColumn(before, F.length("text"))
+    redacted = pii.redact_personal_data(measured, pii.fit_tagger(labelled_examples(spark)))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.when(after != F.col(before), after).otherwise(F.col("n_chars")))
+    return redacted.drop(before)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
