@@ -1,5 +1,7 @@
 """Checks on the audit log itself, to be read before anyone trusts a list that was made from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,3 +99,8 @@ def _account_activity(audit: DataFrame, by: str) -> DataFrame:
             F.max("event_time").alias("latest"),
         )
     )
+
+
+def rows_by_day(audit: DataFrame) -> dict[date, int]:
+    """How many rows are filed under each day. A log partitioned by day answers from its files' footers."""
+    return dict(audit.groupBy("event_date").count().collect())

@@ -10,6 +10,12 @@ from fallow.policy import Policy
 
 SIGNAL_HISTORY_SCHEMA = "email string, first_login_ts timestamp, last_login_ts timestamp, onboarded_ts timestamp"
 
+# The signal history of several stretches of the log together. Their order and overlap don't matter.
+MERGED_SIGNAL_HISTORIES = """
+    SELECT email, min(first_login_ts) AS first_login_ts, max(last_login_ts) AS last_login_ts,
+        min(onboarded_ts) AS onboarded_ts
+    FROM {rows} GROUP BY email"""
+
 
 def logins(audit: DataFrame, policy: Policy) -> DataFrame:
     """The successful sign-ins of people over the whole log, with the actor as `email`."""
@@ -120,16 +126,3 @@ def signal_history(audit: DataFrame, policy: Policy) -> DataFrame:
             earliest_if(~signed_in).alias("onboarded_ts"),
         )
     )
-
-
-def merge_signal_histories(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The signal history of two stretches of the log together. Their order and overlap don't matter."""
-    return (
-        one.unionByName(other)
-        .groupBy("email")
-        .agg(
-            F.min("first_login_ts").alias("first_login_ts"),
-            F.max("last_login_ts").alias("last_login_ts"),
-            F.min("onboarded_ts").alias("onboarded_ts"),
-        )
-    )

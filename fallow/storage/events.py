@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fallow.operators.skew import narrowed_to
 from fallow.storage.folder import SharedFolder
-from fallow.storage.runs import Runs, any_of, ranges_covering, spans_touched
+from fallow.storage.runs import Runs, any_of, near_keys_of, spans_touched
 from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
@@ -47,6 +47,5 @@ class EventTable:
     def _unknown(self, keys: DataFrame) -> DataFrame:
         if not self._index.steps_done:
             return keys.distinct()
-        nearby = any_of(F.col("event_id").between(*ends) for ends in ranges_covering(keys, "event_id"))
-        known = narrowed_to(self._index.read().where(nearby), keys, "event_id")
+        known = narrowed_to(self._index.read().where(near_keys_of(keys, "event_id")), keys, "event_id")
         return keys.distinct().join(known, "event_id", "left_anti")

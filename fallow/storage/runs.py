@@ -90,56 +90,60 @@ class Runs:
         return self._spark.read.schema(self._columns).parquet(*(self._folder(run["slot"]) for run in runs))
 
 
-class UpsertTable:
-    """A table whose rows are replaced key by key. It is read by name, as a view that picks each key's latest step.
+class FoldedTable(Runs):
+    """A table of totals to which each step adds partial results. It is read by name, as a view that folds them.
 
-    Repeating an upsert changes nothing, so a stream may offer a batch again.
+    Args:
+        warehouse: The schema of the view.
+        name: The name of the view.
+        columns: The columns of a partial result.
+        fold: SQL that turns the partial results `{rows}` into fewer with the same columns and meaning.
+        shown: SQL that makes the table's rows of the `{folded}` ones.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str, key: str) -> None:
-        self._warehouse, self._name, self._key = warehouse, name, key
-        self._runs = Runs(warehouse, name, f"{columns}, _step bigint, _erased boolean", self._merged)
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, fold: str, shown: str = "{folded}") -> None:
+        super().__init__(warehouse, name, columns, lambda old, new: warehouse.spark.sql(fold, rows=old).union(new))
+        self._warehouse, self._name, self._view = warehouse, name, shown.format(folded=fold)
         self._publish()
 
-    @property
-    def note(self) -> str | None:
-        """What the last change recorded along with its rows."""
-        return self._runs.note
-
-    def read(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The rows of the table."""
         return self._warehouse.spark.table(self._warehouse.qualified(self._name))
 
+    def add(self, rows: DataFrame, note: str | None = None, replace: bool = False) -> None:
+        super().add(rows, note, replace)
+        self._publish()
+
+    def _publish(self) -> None:
+        self._warehouse.declare_view(self._name, self._view.format(rows=f"({self.as_query()})"))
+
+
+class UpsertTable(FoldedTable):
+    """A table in which each key has the rows of the latest step that named it. Repeating a step changes nothing."""
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: str, key: str) -> None:
+        self._key = key
+        latest = f"""
+            SELECT * FROM {{rows}} AS stored
+            LEFT SEMI JOIN (SELECT {quoted(key)} AS _key, max(_step) AS _last FROM {{rows}} GROUP BY {quoted(key)})
+            ON stored.{quoted(key)} <=> _key AND _step = _last"""
+        shown = "SELECT * EXCEPT (_step, _erased) FROM ({folded}) WHERE NOT _erased"
+        super().__init__(warehouse, name, f"{columns}, _step bigint, _erased boolean", latest, shown)
+
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, note: str | None = None) -> None:
         """Put `rows` in place of the stored rows with their keys, and of those with the keys in `replacing`."""
         changes = self._stamped(rows, erased=False)
         if replacing is not None:
             erasures = self._stamped(replacing.select(self._key), erased=True)
             changes = changes.unionByName(erasures, allowMissingColumns=True)
-        self._runs.add(changes, note)
-        self._publish()
+        self.add(changes, note)
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self._runs.add(self._stamped(rows, erased=False), note, replace=True)
-        self._publish()
+        self.add(self._stamped(rows, erased=False), note, replace=True)
 
     def _stamped(self, rows: DataFrame, erased: bool) -> DataFrame:
-        return rows.withColumns({"_step": F.lit(self._runs.steps_done), "_erased": F.lit(erased)})
-
-    def _latest(self, runs: str) -> str:
-        key = quoted(self._key)
-        return f"""
-            SELECT * FROM {runs} AS stored
-            LEFT SEMI JOIN (SELECT {key}, max(_step) AS _step FROM {runs} GROUP BY {key}) AS latest
-            ON stored.{key} <=> latest.{key} AND stored._step = latest._step"""
-
-    def _merged(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.sparkSession.sql(self._latest("{old}"), old=old).unionByName(new)
-
-    def _publish(self) -> None:
-        latest = self._latest(f"({self._runs.as_query()})")
-        self._warehouse.declare_view(self._name, f"SELECT * EXCEPT (_step, _erased) FROM ({latest}) WHERE NOT _erased")
+        return rows.withColumns({"_step": F.lit(self.steps_done), "_erased": F.lit(erased)})
 
 
 def spans_touched(rows: DataFrame, slot: Column) -> list[tuple[int, int]]:
@@ -150,10 +154,11 @@ def spans_touched(rows: DataFrame, slot: Column) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2]))
 
 
-def ranges_covering(rows: DataFrame, key: str) -> list[tuple]:
-    """Ranges that together hold all keys of the rows. They are narrow if the keys are few or lie close together."""
-    parts = rows.select(key).repartitionByRange(MOST_RANGES, key).withColumn("part", F.spark_partition_id())
-    return [(first, last) for _, first, last in parts.groupBy("part").agg(F.min(key), F.max(key)).collect()]
+def near_keys_of(rows: DataFrame, key: str) -> Column:
+    """A filter of ranges that hold all keys of the rows. They are narrow if the keys are few or lie close together."""
+    parts = rows.select(key).distinct().repartitionByRange(MOST_RANGES, key).withColumn("part", F.spark_partition_id())
+    ranges = parts.groupBy("part").agg(F.min(key), F.max(key)).collect()
+    return any_of(F.col(key).between(first, last) for _, first, last in ranges)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from fallow.functions.audit import failed, is_account_event
 from fallow.functions.clock import utc_hour
 from fallow.policy import Policy
-from fallow.storage.merge import MergeTable
+from fallow.storage.runs import FoldedTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.first_arrivals import first_arrivals
 from fallow.streaming.job import StreamJob
 
 HOURLY_ACTIONS = "hourly_actions"
 
+_SUMMED_COUNTS = """
+    SELECT hour_start, action_name, kind, sum(events) AS events, sum(failures) AS failures FROM {rows} GROUP BY ALL"""
+
 
 def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:
     """Keep a table of the account service's events and failures per clock hour and action."""
     columns = "hour_start timestamp, action_name string, kind string, events bigint, failures bigint"
     output.pin(HOURLY_ACTIONS, policy.action_terms)
-    table = MergeTable(output, HOURLY_ACTIONS, columns)
+    table = FoldedTable(output, HOURLY_ACTIONS, columns, _SUMMED_COUNTS)
     action = F.col("action_name")
     kind = (
         F.when(action.isin(*policy.login_actions), "login")
@@ -27,19 +30,15 @@ def hourly_actions(audit_stream: DataFrame, policy: Policy, output: Warehouse) -
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = first_arrivals(batch, batch_id, f"{HOURLY_ACTIONS}_seen", output).select(
-            utc_hour("event_time").alias("hour_start"), action, F.lit(1).alias("events"), "failures"
-        )
-        totals = (
-            table.read()
-            .drop("kind")
-            .unionByName(increments)
-            .groupBy("hour_start", action)
-            .agg(F.sum("events").alias("events"), F.sum("failures").alias("failures"))
-        )
-        table.rewrite(batch_id, totals.withColumn("kind", kind))
+        if table.steps_done == batch_id:
+            table.add(
+                first_arrivals(batch, batch_id, f"{HOURLY_ACTIONS}_seen", output)
+                .groupBy(utc_hour("event_time").alias("hour_start"), action)
+                .agg(F.count("*").alias("events"), F.sum("failures").alias("failures"))
+                .withColumn("kind", kind)
+            )
 
     events = audit_stream.where(is_account_event()).select(
         "event_id", "event_time", action, F.when(failed(), 1).otherwise(0).alias("failures")
     )
-    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.read)
+    return StreamJob(HOURLY_ACTIONS, output, events, "append", store_batch, table.current)

@@ -47,7 +47,7 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
 
     def judge_all_if_outdated() -> None:
         if signals.note is not None and table.note != grounds():
-            table.replace(flagged(roster, signals.read()), grounds())
+            table.replace(flagged(roster, signals.current()), grounds())
 
     def store_batch(touched: DataFrame, batch_id: int) -> None:
         # Every account event touches the floor's row, so a batch without that row has no rows at all.
@@ -71,7 +71,7 @@ def live_candidates(audit_stream: DataFrame, roster: DataFrame, policy: Policy,
             earliest_if(kind == "history").alias("floor_ts"),
         )
     )
-    return StreamJob(LIVE_CANDIDATES, output, changes, "update", store_batch, table.read)
+    return StreamJob(LIVE_CANDIDATES, output, changes, "update", store_batch, table.current)
 
 
 def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, output: Warehouse) -> StreamJob:

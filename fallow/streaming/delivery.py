@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fallow.operators.skew import lookup
 from fallow.sources.delivery import parse_lines
-from fallow.storage.runs import UpsertTable
+from fallow.storage.runs import Runs, UpsertTable, near_keys_of
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
 from fallow.workflows.archive import store_parsed_lines
@@ -14,32 +14,28 @@ LEDGER = "load_ledger"
 RECEIPTS = "load_receipts"
 
 _LEDGER_SCHEMA = """
-    file_name string, line_count bigint, rejected bigint, events bigint, earliest timestamp, latest timestamp,
-    first_batch bigint"""
-_RECEIPT_SCHEMA = "file_name string, event_id string, event_time timestamp, batch_id bigint"
+    file_name string, line_count bigint, rejected bigint, events bigint, earliest timestamp, latest timestamp"""
+_RECEIPT_SCHEMA = "file_name string, event_id string, event_time timestamp"
 
 
 def continuous_ingest(line_stream: DataFrame, output: Warehouse) -> StreamJob:
     """Feed the event table and the quarantine of the batch load, and keep a ledger with one row per file.
 
     Each line leaves a short receipt, because a file's lines may be spread over batches and its
-    distinct events cannot be added up. A batch recounts its own files, from their first batch on.
+    distinct events cannot be added up. Receipts are sorted by file, and a batch recounts only its own files.
     """
     ledger = UpsertTable(output, LEDGER, _LEDGER_SCHEMA, key="file_name")
-    output.declare(RECEIPTS, _RECEIPT_SCHEMA, partition_by="batch_id")
+    receipts = Runs.sorted_by("file_name", output, RECEIPTS, _RECEIPT_SCHEMA)
 
     def store_batch(parsed: DataFrame, batch_id: int) -> None:
         store_parsed_lines(parsed, output)
-
-        accepted = F.col("reason").isNull()
-        receipts = parsed.withColumns({name: F.when(accepted, F.col(name)) for name in ("event_id", "event_time")})
-        output.replace_partition(RECEIPTS, receipts, "batch_id", batch_id)
+        if receipts.steps_done == batch_id:
+            if_accepted = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in ("event_id", "event_time")}
+            receipts.add(parsed.withColumns(if_accepted))
 
         files = parsed.select("file_name").distinct()
-        known_files = ledger.read().join(files, "file_name", "left_semi")
-        since = known_files.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).scalar()
-        recounted = (
-            lookup(output.read(RECEIPTS).where(F.col("batch_id") >= since), files, "file_name", "left_semi")
+        ledger.upsert(
+            lookup(receipts.read().where(near_keys_of(files, "file_name")), files, "file_name", "left_semi")
             .groupBy("file_name")
             .agg(
                 F.count("*").alias("line_count"),
@@ -47,12 +43,7 @@ def continuous_ingest(line_stream: DataFrame, output: Warehouse) -> StreamJob:
                 F.count_distinct("event_id").alias("events"),
                 F.min("event_time").alias("earliest"),
                 F.max("event_time").alias("latest"),
-                F.min("batch_id").alias("first_batch"),
             )
         )
-        ledger.upsert(recounted)
-
-    def contents() -> DataFrame:
-        return ledger.read().drop("first_batch")
 
-    return StreamJob(LEDGER, output, line_stream, "append", store_batch, contents, prepare=parse_lines)
+    return StreamJob(LEDGER, output, line_stream, "append", store_batch, ledger.current, prepare=parse_lines)

@@ -3,12 +3,15 @@
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.log_health import rows_by_day
 from fallow.operators.skew import first_per_group, lookup, mark, narrowed_to
 from fallow.sources.delivery import distinct_events, parse_lines, rejected_lines
 from fallow.storage.events import EventTable
+from fallow.storage.merge import MergeTable
 from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.warehouse import Warehouse
 
@@ -17,6 +20,7 @@ log = logging.getLogger(__name__)
 DELIVERED_EVENTS = "delivered_events"
 QUARANTINE = "rejected_lines"
 ARCHIVE = "audit_archive"
+ARCHIVED_DAYS = "archived_log_days"
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     delivered = materialize(distinct_events(parse_lines(lines)))
     logged = audit.withColumn("origin", F.lit("log"))
     archive = EventTable(output, ARCHIVE, logged.schema)
-    archive.insert_new(logged, lambda rows: first_per_group(rows, "event_id", ["event_time"], 1, rank="copy"))
+    _archive_grown_days(logged, archive, output)
     like_the_log = audit.limit(0).unionByName(delivered, allowMissingColumns=True)
     archive.insert_new(like_the_log.withColumn("origin", F.lit("delivery")), lambda distinct: distinct)
 
@@ -81,6 +85,17 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     )
 
 
+def _archive_grown_days(logged: DataFrame, archive: EventTable, output: Warehouse) -> None:
+    """The log only gains rows, so a day that has as many as when it was last archived holds nothing new."""
+    archived = MergeTable(output, ARCHIVED_DAYS, "event_date date, rows bigint")
+    before, now = dict(archived.read().collect()), rows_by_day(logged)
+    if grown := [day for day, rows in now.items() if before.get(day) != rows]:
+        recent = logged.where(F.col("event_date").isin(grown))
+        archive.insert_new(recent, lambda rows: first_per_group(rows, "event_id", ["event_time"], 1, rank="copy"))
+        counts = pa.table({"event_date": list(now), "rows": list(now.values())})
+        archived.rewrite(archived.steps_done, output.spark.createDataFrame(counts).coalesce(1))
+
+
 def _missing_from(stored: DataFrame, events: DataFrame) -> DataFrame:
     known = narrowed_to(stored.select("event_id"), events, "event_id").distinct()
     return events.join(known, "event_id", "left_anti")

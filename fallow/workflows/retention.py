@@ -2,13 +2,13 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.candidates import find_candidates, with_effect_of_evidence
-from fallow.operators.signals import SIGNAL_HISTORY_SCHEMA, merge_signal_histories, signal_events, signal_history
+from fallow.operators.log_health import rows_by_day
+from fallow.operators.signals import MERGED_SIGNAL_HISTORIES, SIGNAL_HISTORY_SCHEMA, signal_events, signal_history
 from fallow.operators.skew import mark
 from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
@@ -28,9 +28,9 @@ def copy_log(audit: DataFrame, output: Warehouse) -> None:
 
     A day is copied whole if the log has more rows of it than the copy, unless it has expired.
     """
-    copied = _rows_by_day(output.declare(RETAINED_LOG, audit.schema, partition_by="event_date"))
+    copied = rows_by_day(output.declare(RETAINED_LOG, audit.schema, partition_by="event_date"))
     first_kept = output.first_kept_day(RETAINED_LOG) or date.min
-    if grown := [day for day, rows in _rows_by_day(audit).items() if day >= first_kept and rows > copied.get(day, 0)]:
+    if grown := [day for day, rows in rows_by_day(audit).items() if day >= first_kept and rows > copied.get(day, 0)]:
         output.replace(RETAINED_LOG, grouped_for_writing(audit.where(F.col("event_date").isin(grown)), "event_date"))
 
 
@@ -46,9 +46,8 @@ def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) ->
     expired = F.col("event_date") < F.lit(first_kept)
 
     evidence = _open_evidence(output, policy)
-    saved = merge_signal_histories(
-        evidence.read().drop("falls_to_floor"), signal_history(retained.where(expired), policy)
-    )
+    histories = evidence.read().drop("falls_to_floor").unionByName(signal_history(retained.where(expired), policy))
+    saved = output.spark.sql(MERGED_SIGNAL_HISTORIES, rows=histories)
     saved = mark(saved, signal_events(retained.where(~expired), policy), "email", "still_in_log")
     evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
 
@@ -60,8 +59,8 @@ def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) ->
 
 def saved_onboarding(output: Warehouse, policy: Policy) -> DataFrame:
     """Rows of `email` and `onboarded_ts` from the expired evidence and the signal table, which outlive the log."""
-    tables = _open_evidence(output, policy), open_signal_table(output, policy)
-    return reduce(DataFrame.union, (table.read().select("email", "onboarded_ts") for table in tables))
+    expired, merged = _open_evidence(output, policy).read(), open_signal_table(output, policy).current()
+    return expired.select("email", "onboarded_ts").union(merged.select("email", "onboarded_ts"))
 
 
 def review_retained(roster: DataFrame, policy: Policy, output: Warehouse) -> DataFrame:
@@ -77,7 +76,3 @@ def review_retained(roster: DataFrame, policy: Policy, output: Warehouse) -> Dat
 def _open_evidence(output: Warehouse, policy: Policy) -> MergeTable:
     output.pin(EVIDENCE, policy.action_terms)
     return MergeTable(output, EVIDENCE, f"{SIGNAL_HISTORY_SCHEMA}, falls_to_floor boolean")
-
-
-def _rows_by_day(audit: DataFrame) -> dict[date, int]:
-    return dict(audit.groupBy("event_date").count().collect())

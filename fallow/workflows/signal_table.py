@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.clock import start_of, utc_day
-from fallow.operators.signals import SIGNAL_HISTORY_SCHEMA, merge_signal_histories, signal_history
+from fallow.operators.signals import MERGED_SIGNAL_HISTORIES, SIGNAL_HISTORY_SCHEMA, signal_history
 from fallow.policy import Policy
-from fallow.storage.merge import MergeTable
+from fallow.storage.runs import FoldedTable
 from fallow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,33 +17,28 @@ log = logging.getLogger(__name__)
 SIGNALS = "activity_signals"
 
 
-def open_signal_table(output: Warehouse, policy: Policy) -> MergeTable:
+def open_signal_table(output: Warehouse, policy: Policy) -> FoldedTable:
     """The stored signal table. It starts empty, and stays bound to the action lists that it started with."""
-    output.pin(SIGNALS, policy.evidence_terms)
-    return MergeTable(output, SIGNALS, SIGNAL_HISTORY_SCHEMA)
+    output.pin(SIGNALS, policy.action_terms)
+    return FoldedTable(output, SIGNALS, SIGNAL_HISTORY_SCHEMA, MERGED_SIGNAL_HISTORIES)
 
 
 def catch_up(audit: DataFrame, policy: Policy, output: Warehouse, period: str = "quarter") -> DataFrame:
     """Merge the log in batches by the period of `ingested_at`, oldest first, and return the table.
 
-    A batch is named after its period and its size. The latest period merged may have grown since,
-    in which case it is merged again. Earlier periods are finished, and the scan skips them.
+    A batch is recorded, together with its rows, under its period and its size. The latest period merged may
+    have grown since, in which case it is merged again. Earlier periods are finished, and the scan skips them.
     """
     signals = open_signal_table(output, policy)
-    if latest := max((date.fromisoformat(name.rpartition("-")[0]) for name in signals.steps()), default=None):
-        audit = audit.where(F.col("ingested_at") >= start_of(latest))
+    if last_done := signals.note:
+        audit = audit.where(F.col("ingested_at") >= start_of(date.fromisoformat(last_done.rpartition("-")[0])))
     arrival = F.unix_micros("ingested_at")
     batches = audit.groupBy(F.trunc(utc_day("ingested_at"), period)).agg(F.count("*"), F.max(arrival))
     for first_day, rows, last_arrival in sorted(batches.collect()):
+        if (name := f"{first_day}-{rows}") == last_done:
+            log.info("batch %s was merged before", name)
+            continue
         in_period = F.col("ingested_at").between(start_of(first_day), F.timestamp_micros(F.lit(last_arrival)))
-        _merge_batch(signals, f"{first_day}-{rows}", audit.where(in_period), policy)
-    return signals.read()
-
-
-def _merge_batch(signals: MergeTable, name: str, batch: DataFrame, policy: Policy) -> None:
-    """Merge one batch of audit rows into the table and record it as done, unless it already is."""
-    if signals.is_done(name):
-        log.info("batch %s was merged before", name)
-        return
-    signals.rewrite(name, merge_signal_histories(signals.read(), signal_history(batch, policy)))
-    log.info("batch %s is merged", name)
+        signals.add(signal_history(audit.where(in_period), policy), note=name)
+        log.info("batch %s is merged", name)
+    return signals.current()

@@ -8,6 +8,7 @@ from fallow import Warehouse
 from fallow.config import tables_in
 from fallow.plans import JOBS, Settings
 from fallow.sources.tables import read_table
+from fallow.storage.runs import Runs
 from fallow.workflows import archive, retention, signal_table
 from fallow.workflows.archive import LoadReport
 from tests.support import (
@@ -156,7 +157,7 @@ def test_the_signal_table_goes_on_with_the_first_batch_not_done(spark, output, r
         event("2024-01-20", "add", target="a@x.test"),
         event("2023-12-24", "login", "A@x.test", ingested_at=at("2024-04-01")),
     ]
-    with stopping_after(Warehouse, "relocate"):
+    with stopping_after(Runs, "add"):
         signal_table.catch_up(frame(spark, "audit_log", log), POLICY, output)
     signals = signal_table.catch_up(frame(spark, "audit_log", log), POLICY, reopened(output))
     assert rows(signals) == [("a@x.test", at("2023-12-24"), at("2024-02-01"), at("2024-01-20"))]

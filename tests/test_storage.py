@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fallow import Warehouse
 from fallow.storage.folder import SharedFolder
 from fallow.storage.merge import MergeTable
-from fallow.storage.runs import MOST_RANGES, Runs, UpsertTable, spans_touched
+from fallow.storage.runs import MOST_RANGES, PAGE_ROWS, Runs, UpsertTable, near_keys_of, spans_touched
 from fallow.storage.scratch import materialize_counting, new_scratch_path
 from tests.support import files_under, reopened, rows, stopping_after, values
 
@@ -45,7 +45,7 @@ def test_an_upsert_inserts_updates_and_deletes(spark, output):
     for warehouse in (output, reopened(output)):
         table = UpsertTable(warehouse, "totals", columns, key="name")
         table.upsert(spark.createDataFrame([("b", 2), ("d", 2)], columns), replacing=outdated)
-        assert rows(table.read()) == [("a", 1), ("b", 2), ("d", 2)]
+        assert rows(table.current()) == [("a", 1), ("b", 2), ("d", 2)]
 
 
 def test_small_steps_are_compacted_and_leave_a_long_run_alone(spark, output):
@@ -60,6 +60,16 @@ def test_small_steps_are_compacted_and_leave_a_long_run_alone(spark, output):
     assert values(runs.read(runs.steps_done - 1), "id") == list(range(1_007))
 
 
+def test_looking_a_few_keys_up_reads_only_their_pages(spark, output):
+    keys = spark.range(200_000).selectExpr("md5(string(id)) AS key", "id")
+    runs = Runs.sorted_by("key", output, "keys", "key string")
+    runs.add(keys)
+    found = runs.read().where(near_keys_of(keys.where("id < 5"), "key"))
+    assert len(found.collect()) == 5
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 5 * PAGE_ROWS
+
+
 def test_touched_spans_cover_every_slot_and_keep_a_stray_one_apart(spark):
     slots = [-9_000, *range(0, 400, 2), 399]
     spans = spans_touched(spark.createDataFrame([(slot,) for slot in slots], "slot int"), F.col("slot"))

@@ -56,7 +56,7 @@ def feed(spark, output, tmp_path):
         ("stream_delivery_ingest", (Warehouse, "append", 4)),
         ("stream_inactive_candidates", (SharedFolder, "write", 3)),
         ("stream_candidate_withdrawals", (SharedFolder, "mark", 2)),
-        ("stream_action_windows", (Runs, "add", 2)),
+        ("stream_action_windows", (Runs, "add", 3)),
         ("stream_activity_sessions", (Warehouse, "append", 2)),
         ("stream_dormancy_alerts", (Runs, "add", 2)),
         ("stream_unused_accounts", (SharedFolder, "mark", 2)),
