@@ -55,10 +55,12 @@ def labelled_examples(spark: SparkSession, count: int = 1200, seed: int = 0) ->
 
 
 def _example(random: Random) -> dict:
-    """A text with two values, in one style of noise."""
+    """A text with two values, often of one kind as in a list, and in one style of noise."""
     noise = random.choices(["", "!!", "###", "$$$", "%%%", "&&&", "***", " |"], [20, 1, 1, 1, 1, 1, 1, 2])[0]
     text, spans = "", []
-    for kind, leads, forms in random.choices(FORMS, k=2):
+    first = random.choice(FORMS)
+    second = random.choice([row for row in FORMS if row[0] == first[0]] if random.random() < 0.5 else FORMS)
+    for kind, leads, forms in (first, second):
         value = "".join(_filled(symbol, random) for symbol in random.choice(forms))
         quote = '"' if random.random() < (0.5 if kind == "secret" else 0.05) else ""
         text = " ".join([text, *_surroundings(random, noise), *random.choice(leads).split(), quote])

@@ -78,7 +78,10 @@ class Words:
 
 @dataclass(frozen=True)
 class Tagger:
-    """Tags are "O", "B-kind" and "I-kind". `weights` is indexed by place in the context, feature and tag."""
+    """A word is outside any span ("O"), a whole one ("U-kind"), its beginning ("B-kind") or inside it ("I-kind").
+
+    `weights` is indexed by place in the context, feature and tag.
+    """
 
     tags: tuple[str, ...]
     features: dict[str, int]
@@ -147,8 +150,8 @@ def _true_tags(words: Words, spans: Sequence[Sequence[Span]]) -> list[str]:
     for origin, of_text in zip(words.text_starts, spans):
         for kind, start, end in of_text:
             first = np.searchsorted(words.starts, origin + start, "right") - 1
-            for place in range(first, np.searchsorted(words.starts, origin + end)):
-                tags[place] = f"{'B' if place == first else 'I'}-{kind}"
+            further = np.searchsorted(words.starts, origin + end) - first - 1
+            tags[first : first + further + 1] = [f"{'B' if further else 'U'}-{kind}", *[f"I-{kind}"] * further]
     return tags
 
 
@@ -173,6 +176,7 @@ def _features(shape: str, cue: str) -> tuple[str, ...]:
     return (
         f"cue={cue}",
         f"outline={outline[:8]}",
+        f"start={core[:3] if digits else ''}",
         f"number={core[:24] if digits + len(marks) == len(core) else ''}",
         f"classes={''.join(sorted(set(outline)))}",
         f"marks={marks[:4]}",
