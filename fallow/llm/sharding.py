@@ -19,13 +19,17 @@ from fallow.llm.frames import constant_array, shuffle_partitions, unused_name
 from fallow.storage.scratch import materialize
 
 KEY_SPACE = 2**128
+KEYS_PER_TEXT = 2**64
 
 # A pass spreads this many probes over the boundaries still sought, and at least the minimum on each.
 PROBES_PER_PASS = 1024
-MIN_PROBES_PER_BOUNDARY = 4
+MIN_PROBES_PER_BOUNDARY = 8
+
+# A boundary may miss by this many times the tolerance if that keeps the copies of a text together.
+SLACK_FOR_COPIES = 10
 
 # The ranges that tasks sort only need to be of similar size.
-RANGE_TOLERANCE = 0.25
+RANGE_TOLERANCE = 0.1
 
 
 class Bucket(NamedTuple):
@@ -36,6 +40,11 @@ class Bucket(NamedTuple):
     size: int
     rows: int
 
+    def is_worth_cutting(self, miss: float, tolerated: float) -> bool:
+        """Whether to look for a boundary inside, if the nearer edge misses it by that many bytes."""
+        one_text = self.first_key // KEYS_PER_TEXT == self.last_key // KEYS_PER_TEXT
+        return self.first_key < self.last_key and miss > tolerated * (SLACK_FOR_COPIES if one_text else 1)
+
 
 class Splitter(NamedTuple):
     """The lowest key of a part, and the number of rows with a lower one."""
@@ -48,8 +57,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     """Add each document's `size` (UTF-8 bytes plus one), its `shard`, and its gapless `slot` there.
 
     Every boundary lies within `tolerance` of a shard's bytes from its ideal place, or as near as
-    whole documents allow. Copies of a text are parted only where that requires it. A shard is sorted
-    by many tasks, and the result depends neither on their number nor on the order of the input.
+    whole documents allow. Copies of a text are parted only to avoid a miss of ten times that. A shard is
+    sorted by many tasks, and the result depends neither on their number nor on the order of the input.
 
     A null text has size one, and a null id is an id like any other. Rows that repeat both id and
     text take consecutive slots of one shard. With fewer documents than shards, some stay empty.
@@ -97,7 +106,7 @@ def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> list[Spl
             miss, edge = min((abs(bytes_below[edge] - target), edge) for edge in (inside, inside + 1))
             splitters.append(Splitter(keys[edge], rows_below[edge]))
             probes.update(keys[inside : inside + 2])
-            if miss > tolerance * share and buckets[inside].first_key < buckets[inside].last_key:
+            if buckets[inside].is_worth_cutting(miss, tolerance * share):
                 unsettled[buckets[inside]] += 1
         if not unsettled:
             return splitters
@@ -108,7 +117,9 @@ def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> list[Spl
 
 
 def _probes_within(first: int, last: int, count: int) -> set[int]:
-    return {first + (last - first) * number // count for number in range(1, count + 1)}
+    """Evenly spaced keys. They fall between texts, unless the stretch is that of a single text."""
+    unit = KEYS_PER_TEXT if first // KEYS_PER_TEXT < last // KEYS_PER_TEXT else 1
+    return {(first + (last - first) * number // count) // unit * unit for number in range(1, count + 1)}
 
 
 def _histogram(weights: DataFrame, probes: Sequence[int]) -> list[Bucket]:

@@ -35,6 +35,11 @@ def test_bytes_are_within_tolerance_although_one_text_would_fill_several_shards(
     assert_gapless(placed)
 
 
+def test_small_groups_of_copies_stay_together(spark):
+    placed = assign_shards(documents(spark, [(n, f"text {n % 997}") for n in range(5_000)]), 8)
+    assert len(set(rows(placed, "text", "shard"))) == 997
+
+
 def test_the_placement_does_not_depend_on_the_partitioning(spark, skewed):
     usual = rows(assign_shards(skewed, 3), "doc_id", "shard", "slot")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "29"}):
