@@ -92,7 +92,7 @@ def fit_toxicity_model(
         max_documents: The most labelled documents to learn from, drawn evenly from both kinds.
         max_terms: The most insults, and the most stems, to learn. The best supported are taken.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    known = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     one_each = materialize(known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
     chosen = stored_for_join(balanced_sample(one_each, "toxic", max_documents))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").distinct()
