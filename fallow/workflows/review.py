@@ -100,6 +100,11 @@ def write_roster_from_export(export: DataFrame, output: Warehouse) -> DataFrame:
     return write_roster(roster_from_export(export), output)
 
 
+def write_roster_from_pages(pages: DataFrame, output: Warehouse) -> DataFrame:
+    """Rebuild the roster table from landed pages."""
+    return write_roster(roster_from_pages(read_pages(pages, output)), output)
+
+
 def read_pages(pages: DataFrame, output: Warehouse) -> DataFrame:
     """Parse landed pages once, list the unreadable ones in a table of their own, and return those that count."""
     parsed = materialize(parse_pages(pages))
