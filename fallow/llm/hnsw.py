@@ -11,6 +11,9 @@ import numpy as np
 NO_NODE = -1
 WAVE = 256
 
+# Each step of a search expands this many nodes, which spreads the cost of updating the beam.
+EXPANDED_PER_STEP = 4
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -101,24 +104,34 @@ class Graph:
     def _search_layer(
         self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: each query expands the nearest unexpanded node of its beam until none is left."""
+        """Best-first search: each query expands the nearest unexpanded nodes of its beam until none is left."""
         links, active = self.layer(level), np.arange(len(queries))
         visited = np.zeros((len(queries), len(links) + 1), bool)
-        visited[active, entries] = True
+        visited[active, entries + 1] = True
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         nodes[:, 0] = entries
         nearness = self._nearness(queries, nodes)
         unexpanded = nearness.copy()
         while len(active):
-            best = unexpanded[active].argmax(axis=1)
-            unexpanded[active, best] = -np.inf
-            reached = links[nodes[active, best]]
-            reached[visited[active[:, None], reached]] = NO_NODE
-            visited[active[:, None], reached] = True
+            reached = []
+            for _ in range(min(beam, EXPANDED_PER_STEP)):
+                best = unexpanded[active].argmax(axis=1)
+                onward = np.where(unexpanded[active, best, None] > -np.inf, links[nodes[active, best]], NO_NODE)
+                unexpanded[active, best] = -np.inf
+                marks = onward + (1 + visited.shape[1] * active[:, None])
+                reached.append(np.where(visited.take(marks), NO_NODE, onward))
+                visited.put(marks, True)
+            reached = _packed(np.hstack(reached))
             new = self._nearness(queries[active], reached)
             kept = np.argpartition(np.hstack([nearness[active], new]), -beam, axis=1)[:, -beam:]
-            kept = kept + (beam + links.shape[1]) * np.arange(len(active))[:, None]
+            kept = kept + (beam + new.shape[1]) * np.arange(len(active))[:, None]
             for state, added in ((nodes, reached), (nearness, new), (unexpanded, new)):
                 state[active] = np.hstack([state[active], added]).take(kept)
             active = active[unexpanded[active].max(axis=1) > -np.inf]
         return nodes, nearness
+
+
+def _packed(nodes: np.ndarray) -> np.ndarray:
+    """The same nodes in each row, with as little padding as the fullest row allows."""
+    ordered = np.sort(nodes, axis=1)
+    return ordered[:, (ordered == NO_NODE).all(axis=0).sum() :]

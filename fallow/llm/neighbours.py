@@ -20,9 +20,9 @@ from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.shipping import ship_library
 
 # Equal vectors share a node, whose ids are `vec_ids` from its entry in `id_bounds` up to the next.
-INDEX_SCHEMA = """
+_INDEX_COLUMNS = """
     shard int, dimensions int, degree int, layer_sizes array<int>, neighbours array<int>,
-    vectors array<double>, id_bounds array<int>, vec_ids array<long>"""
+    vectors {vector_type}, id_bounds array<int>, vec_ids array<long>"""
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -38,12 +38,12 @@ def build_index(vectors: DataFrame, shard_size: int = 8192, degree: int = 16, be
         beam: How many candidates for those links are kept while searching.
     """
     ship_library(vectors.sparkSession)
-    usable, count = materialize_counting(_usable(vectors))
-    schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
-    sharded = usable.withColumn("shard", _part_of_id(ceil(count / shard_size)))
+    sharded = _usable(vectors).withColumn("shard", _part_of_id(ceil(vectors.count() / shard_size)))
+    schema = StructType.fromDDL(_INDEX_COLUMNS.format(vector_type=dict(sharded.dtypes)["embedding"]))
+    arrow_schema = to_arrow_schema(schema)
     return materialize(
         sharded.groupBy("shard", "dimensions").applyInArrow(
-            lambda rows: pa.Table.from_pylist([_index_shard(rows, degree, beam)], schema), INDEX_SCHEMA
+            lambda rows: pa.Table.from_pylist([_index_shard(rows, degree, beam)], arrow_schema), schema
         )
     )
 
@@ -77,7 +77,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 192, block_
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """Single precision stays as it is, which halves what is shuffled and stored."""
+    vector_type = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     return (
         typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
@@ -100,14 +102,17 @@ def _flat(rows: pa.Table, column: str) -> np.ndarray:
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """In the order of the ids. Scaling by a power of two changes no cosine, and keeps squares from overflowing."""
     rows = rows.sort_by("vec_id")
-    vectors = _flat(rows, "embedding").reshape(len(rows), -1)
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return rows["vec_id"].to_numpy(), _flat(rows, "embedding").reshape(len(rows), -1)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """In double precision. Scaling by a power of two changes no cosine, and keeps squares from overflowing."""
+    return np.ldexp(vectors.astype(float), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _unit(scaled: np.ndarray) -> np.ndarray:
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
 def _index_shard(rows: pa.Table, degree: int, beam: int) -> dict:
@@ -115,7 +120,7 @@ def _index_shard(rows: pa.Table, degree: int, beam: int) -> dict:
     distinct, place = np.unique(vectors, axis=0, return_inverse=True)
     order = np.random.default_rng(len(distinct)).permutation(len(distinct))
     distinct, node_of_row = distinct[order], np.argsort(order)[place]
-    graph = Graph.build(_unit(distinct), degree, beam)
+    graph = Graph.build(_unit(_scaled(distinct)), degree, beam)
     return {
         "shard": rows["shard"][0].as_py(),
         "dimensions": distinct.shape[1],
@@ -132,7 +137,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     query_ids, queries = _ids_and_vectors(block)
-    vectors = _flat(shard, "vectors").reshape(-1, queries.shape[1])
+    queries, vectors = _scaled(queries), _scaled(_flat(shard, "vectors").reshape(-1, queries.shape[1]))
     norms, bounds, ids = np.linalg.norm(vectors, axis=1), _flat(shard, "id_bounds"), _flat(shard, "vec_ids")
     graph = Graph(_unit(vectors), shard["degree"][0].as_py(), _flat(shard, "layer_sizes"), _flat(shard, "neighbours"))
     beams = (row for first in range(0, len(queries), WAVE) for row in graph.search(_unit(queries[first:][:WAVE]), beam))
