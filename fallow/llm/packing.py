@@ -19,8 +19,8 @@ from fallow.llm.frames import constant_array, shuffle_partitions, stored_for_joi
 from fallow.llm.tokenizer import encoder_for_tasks
 from fallow.storage.scratch import materialize
 
-# Salts of one length meet in a task by chance. Having several per task evens that out.
-SALTS_PER_TASK = 4
+# Salts of one length meet in a task by chance. Having many per task evens that out.
+SALTS_PER_TASK = 32
 
 # The pieces of one length from `first_rank` up to `end_rank` go to consecutive sequences, `each` side by side.
 _RUN = pa.struct(dict.fromkeys(["length", "first_rank", "end_rank", "each", "first_sequence", "offset"], pa.int64()))
