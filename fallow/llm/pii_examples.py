@@ -26,6 +26,7 @@ FORMS = (
     ("national_id", ("", "SSN", "SSN:", "social security number"), ("###-##-####",)),
     ("iban", ("", "IBAN", "IBAN:"), ("^^" + "#" * 20, "^^##^^^^" + "#" * 14, "^^## #### #### #### #### ##")),
     ("name", ("Mr.", "Mrs.", "Ms", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sra.", "Dear"), ("$", "$ $", "$ $-$")),
+    ("name", ("Mr.", "Mrs.", "Ms.", "Dr.", "Dr", "Prof."), ("$ $", "$ $", "$ $ $")),
     ("name", ("my name is", "Name:", "Regards,"), ("$ $", "$ $-$")),
     ("secret", ("token =", "api key:", "secret =", "Bearer"), ("%" * 40, "%" * 32, "*" * 24, "~_" + "*" * 36)),
     ("secret", ("password:", "password ="), ("$##~", "~####", "*#*#*#*#*#*#")),
@@ -63,11 +64,11 @@ def _example(random: Random) -> dict:
     for kind, leads, forms in (first, second):
         value = "".join(_filled(symbol, random) for symbol in random.choice(forms))
         quote = '"' if random.random() < (0.5 if kind == "secret" else 0.05) else ""
-        text = " ".join([text, *_surroundings(random, noise), *random.choice(leads).split(), quote])
+        text = " ".join([text, *_words_after(text, random, noise), *random.choice(leads).split(), quote])
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
         text += value + quote + (noise or random.choice(["", "", ",", "."]))
-    text = " ".join([text, *_surroundings(random, noise)])
+    text = " ".join([text, *_words_after(text, random, noise)])
     shouted = random.random() < 0.08 and all(span["kind"] != "name" for span in spans)
     return {"text": text.upper() if shouted else text, "spans": spans}
 
@@ -78,17 +79,18 @@ def _filled(symbol: str, random: Random) -> str:
     return random.choice(_ALPHABETS.get(symbol, symbol))
 
 
-def _surroundings(random: Random, noise: str) -> list[str]:
+def _words_after(text: str, random: Random, noise: str) -> list[str]:
     """Words with capitals, punctuation, stutters, and now and then a cue word that announces nothing."""
-    words, opens_sentence = [], random.random() < 0.15
+    words, opens_sentence = [], not text or text.endswith(".")
     full_stops = random.choice([3, 3, 30])
     for word in made_up.prose(random, random.choice([0, 1, 1, 2, 3, 5, 8])):
         if random.random() < 0.12:
             words += [random.choice([*CUE_WORDS, *["at"] * 20])] * random.choice([1, 1, 1, 6])
-        if random.random() < 0.04:
-            word += "." + made_up.word(random)
+        if is_compound := random.random() < 0.08:
+            word += random.choice([".", made_up.word(random)]) + made_up.word(random)
         mark = random.choices(["", ",", ":", "?", "."], [30, 3, 1, 1, full_stops])[0]
-        stutter = random.choices([1, 6], [4 if "." in word else 40, 1])[0]
+        # Only long runs show the tagger that it must not drift into a span and stay there.
+        stutter = random.choices([1, 6, 60], [20 if is_compound else 120, 2, 1])[0]
         words += [(word.capitalize() if opens_sentence else word) + mark + noise] * stutter
         opens_sentence = mark in (".", "?")
         if random.random() < 0.08:

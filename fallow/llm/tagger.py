@@ -29,7 +29,7 @@ CUE_WORDS = """
 """.split()
 
 CONTEXT = 2
-RIDGE = 0.1
+RIDGE = 0.3
 OUTSIDE = "O"
 
 _EDGE = "\0"
@@ -113,7 +113,7 @@ class Tagger:
             return loss + penalty, np.vstack([by_transition, *by_weight]) + RIDGE * parameters
 
         start = np.zeros((len(tags) + 1 + len(words.types_around) * len(features), len(tags)))
-        return cls(tags, features, *unpack(minimize(objective, start, steps=60, tolerance=1e-3).astype(np.float32)))
+        return cls(tags, features, *unpack(minimize(objective, start, steps=100, tolerance=1e-5).astype(np.float32)))
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text. What is found in one text does not depend on the others."""
