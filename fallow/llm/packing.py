@@ -17,6 +17,7 @@ from fallow.llm.batches import over_texts
 from fallow.llm.complements import Pattern, plan_sequences
 from fallow.llm.frames import constant_array, shuffle_partitions, stored_for_join, unused_name
 from fallow.llm.tokenizer import encoder_for_tasks
+from fallow.operators.skew import with_running_totals
 from fallow.storage.scratch import materialize
 
 # Salts of one length meet in a task by chance. Having many per task evens that out.
@@ -93,9 +94,9 @@ def _with_rank_in_length(pieces: DataFrame, counts: dict[int, int], rank: str) -
     salts_of_length = F.get(constant_array(salts, "long"), F.col("length").cast("int") - 1)
     salted = pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id", "piece"), salts_of_length))
 
-    earlier_salts = Window.partitionBy("length").orderBy(salt).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = salted.groupBy("length", salt).count()
-    first_ranks = sizes.select("length", salt, F.zeroifnull(F.sum("count").over(earlier_salts)).alias(rank))
+    sizes = materialize(salted.groupBy("length", salt).count())
+    totals = with_running_totals(sizes, ["length"], salt, F.shiftright(salt, 5), up_to={rank: (F.sum, "count")})
+    first_ranks = totals.select("length", salt, (F.col(rank) - F.col("count")).alias(rank))
     in_salt = F.row_number().over(Window.partitionBy("length", salt).orderBy("doc_id", "piece")) - 1
     ranked = salted.join(stored_for_join(first_ranks), ["length", salt])
     return ranked.select(pieces["*"], (F.col(rank) + in_salt).alias(rank))
