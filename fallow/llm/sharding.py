@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.llm.frames import constant_array, shuffle_partitions, unused_name
@@ -43,7 +43,7 @@ class Bucket(NamedTuple):
     def is_worth_cutting(self, miss: float, tolerated: float) -> bool:
         """Whether to look for a boundary inside, if the nearer edge misses it by that many bytes."""
         one_text = self.first_key // KEYS_PER_TEXT == self.last_key // KEYS_PER_TEXT
-        return self.first_key < self.last_key and miss > tolerated * (SLACK_FOR_COPIES if one_text else 1)
+        return self.rows > 1 and miss > tolerated * (SLACK_FOR_COPIES if one_text else 1)
 
 
 class Splitter(NamedTuple):
@@ -61,17 +61,24 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     sorted by many tasks, and the result depends neither on their number nor on the order of the input.
 
     A null text has size one, and a null id is an id like any other. Rows that repeat both id and
-    text take consecutive slots of one shard. With fewer documents than shards, some stay empty.
+    text take consecutive slots, unless they are so many that a boundary must part them; only then can the
+    input's layout move that boundary, within its tolerance. With fewer documents than shards, some stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     key, part = unused_name(docs, "key"), unused_name(docs, "part")
-    digits = (F.lpad(F.hex(F.xxhash64(column)), 16, "0") for column in ("text", "doc_id"))
-    keyed = docs.withColumns({key: F.concat(*digits), "size": F.zeroifnull(F.octet_length("text")).cast("long") + 1})
-    weights = materialize(keyed.select(F.col(key).alias("key"), "size"))
-
-    shard_starts = [Splitter(0, 0), *find_splitters(weights, shards, tolerance)]
-    ranges = sorted({*shard_starts, *find_splitters(weights, shuffle_partitions(docs), RANGE_TOLERANCE)})
+    digits = F.concat(_hash_digits("text"), _hash_digits("doc_id"))
+    keyed = docs.withColumns({key: digits, "size": F.zeroifnull(F.octet_length("text")).cast("long") + 1})
+    while True:
+        weights = materialize(keyed.select(F.col(key).alias("key"), "size"))
+        between_shards, tied_in_shards = find_splitters(weights, shards, tolerance)
+        between_ranges, tied_in_ranges = find_splitters(weights, shuffle_partitions(docs), RANGE_TOLERANCE)
+        if not (tied := tied_in_shards | tied_in_ranges):
+            break
+        keyed = _told_apart(keyed, key, sorted(tied))
+
+    shard_starts = [Splitter(0, 0), *between_shards]
+    ranges = sorted({*shard_starts, *between_ranges})
     owners = [bisect_right(shard_starts, start) - 1 for start in ranges]
     first_slots = [start.rows_below - shard_starts[owner].rows_below for start, owner in zip(ranges, owners)]
 
@@ -91,8 +98,11 @@ def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.0
     in_order.write.parquet(path, partitionBy="shard")
 
 
-def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
-    """The boundaries that cut rows of `key` (32 hex digits) and `size` into parts of nearly equal size."""
+def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> tuple[list[Splitter], set[int]]:
+    """The boundaries that cut rows of `key` (32 hex digits) and `size` into parts of nearly equal size.
+
+    With them come the keys, at most one per boundary, that so many rows share that the boundary cannot be met.
+    """
     probes = _probes_within(0, KEY_SPACE - 1, max(PROBES_PER_PASS, MIN_PROBES_PER_BOUNDARY * parts))
     while buckets := _histogram(weights, sorted(probes)):
         bytes_below = [0, *accumulate(bucket.size for bucket in buckets)]
@@ -108,12 +118,27 @@ def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> list[Spl
             probes.update(keys[inside : inside + 2])
             if buckets[inside].is_worth_cutting(miss, tolerance * share):
                 unsettled[buckets[inside]] += 1
-        if not unsettled:
-            return splitters
+        if all(bucket.first_key == bucket.last_key for bucket in unsettled):
+            return splitters, {bucket.first_key for bucket in unsettled}
         each = max(MIN_PROBES_PER_BOUNDARY, PROBES_PER_PASS // unsettled.total())
         for bucket, boundaries in unsettled.items():
             probes |= _probes_within(bucket.first_key, bucket.last_key, each * boundaries)
-    return []
+    return [], set()
+
+
+def _hash_digits(*columns: Column | str) -> Column:
+    return F.lpad(F.hex(F.xxhash64(*columns)), 16, "0")
+
+
+def _spelled(keys: Sequence[int]) -> Column:
+    return constant_array([f"{key:032X}" for key in keys], "string")
+
+
+def _told_apart(rows: DataFrame, key: str, tied: Sequence[int]) -> DataFrame:
+    """Give each row of the tied keys a key of its own among its text's. They are stored, so that it keeps that key."""
+    is_tied = F.array_contains(_spelled(tied), F.col(key))
+    own_key = F.concat(F.substring(key, 1, 16), _hash_digits(key, F.monotonically_increasing_id()))
+    return rows.where(~is_tied).union(materialize(rows.where(is_tied).withColumn(key, own_key)))
 
 
 def _probes_within(first: int, last: int, count: int) -> set[int]:
@@ -134,7 +159,7 @@ def _histogram(weights: DataFrame, probes: Sequence[int]) -> list[Bucket]:
 
 def _with_rank(rows: DataFrame, key: str, boundaries: Sequence[int], name: str) -> DataFrame:
     """Add how many of the sorted boundaries lie at or below the key: a binary search, one projection per step."""
-    table = constant_array([f"{boundary:032X}" for boundary in boundaries], "string")
+    table = _spelled(boundaries)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(len(boundaries).bit_length())):
         ahead = F.col(name) + 2**bit

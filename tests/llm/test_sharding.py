@@ -7,6 +7,7 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fallow.llm import jobs
 from fallow.llm.sharding import assign_shards, write_shards
@@ -35,6 +36,17 @@ def test_bytes_are_within_tolerance_although_one_text_would_fill_several_shards(
     assert_gapless(placed)
 
 
+def test_rows_that_repeat_id_and_text_are_dealt_over_shards_and_tasks(spark):
+    docs = documents(spark, [(None, "copy " * 9) if n % 3 == 0 else (n, f"text {n}") for n in range(30_000)])
+    placed, totals = assign_shards(docs, 8).withColumn("task", F.spark_partition_id()).toArrow(), Counter()
+    for shard, size in rows(placed, "shard", "size"):
+        totals[shard] += size
+    assert [totals[shard] for shard in range(8)] == pytest.approx([totals.total() / 8] * 8, rel=0.02)
+    copies = Counter(task for doc_id, task in rows(placed, "doc_id", "task") if doc_id is None)
+    assert len(placed) == 30_000 and copies.total() == 10_000 and max(copies.values()) < 2_500
+    assert_gapless(placed)
+
+
 def test_small_groups_of_copies_stay_together(spark):
     placed = assign_shards(documents(spark, [(n, f"text {n % 997}") for n in range(5_000)]), 8)
     assert len(set(rows(placed, "text", "shard"))) == 997
