@@ -18,7 +18,7 @@ from fallow.llm.complements import Pattern, plan_sequences
 from fallow.llm.frames import constant_array, shuffle_partitions, stored_for_join, unused_name
 from fallow.llm.tokenizer import encoder_for_tasks
 from fallow.operators.skew import with_running_totals
-from fallow.storage.scratch import materialize
+from fallow.storage.scratch import materialize, materialize_counting
 
 # Salts of one length meet in a task by chance. Having many per task evens that out.
 SALTS_PER_TASK = 32
@@ -53,13 +53,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row gets a place of its own, even a repeated one or one with a null id. A length that is null or
     outside 1 to `capacity` is refused. Pieces are shuffled once, with the most frequent lengths spread
-    over all tasks.
+    over all tasks, even if their rows all share one id.
     """
-    stored = materialize(pieces)
+    serial, rank, run_column = (unused_name(pieces, name) for name in ("serial", "rank", "run"))
+    stored = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()))
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
-    rank, run_column = unused_name(pieces, "rank"), unused_name(pieces, "run")
     runs = pa.table({run_column: pa.array(_runs(plan_sequences(counts, capacity)), _RUN)})
-    ranked = _with_rank_in_length(stored, counts, rank)
+    ranked = _with_rank_in_length(stored, counts, serial, rank)
 
     run = F.col(run_column)
     place = F.col(rank) - run["first_rank"]
@@ -69,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "offset": run["offset"] + place % run["each"] * run["length"],
     }
     planned = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(runs)), in_run)
-    return planned.withColumns(places).drop(rank, run_column)
+    return planned.withColumns(places).drop(serial, rank, run_column)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -86,18 +86,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _with_rank_in_length(pieces: DataFrame, counts: dict[int, int], rank: str) -> DataFrame:
-    """Number the pieces of each length from 0. A length gets salts in proportion to its share of the pieces."""
+def _with_rank_in_length(pieces: DataFrame, counts: dict[int, int], serial: str, rank: str) -> DataFrame:
+    """Number the pieces of each length from 0. A length gets salts in proportion to its share of the pieces.
+
+    Ids choose the salt, so the input's layout does not matter. Only where repeated ids would give one salt
+    more than a whole task's share do the rows' stored serial numbers choose instead.
+    """
     salt = unused_name(pieces, "salt")
     per_salt = sum(counts.values()) / (SALTS_PER_TASK * shuffle_partitions(pieces))
     salts = [1 + int(counts.get(length, 0) / per_salt) for length in range(1, max(counts, default=0) + 1)]
     salts_of_length = F.get(constant_array(salts, "long"), F.col("length").cast("int") - 1)
-    salted = pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id", "piece"), salts_of_length))
+    is_crowded = F.col("count") > SALTS_PER_TASK * (1 + per_salt)
+    for spread_by in (("doc_id", "piece"), (serial,)):
+        salted = pieces.withColumn(salt, F.pmod(F.xxhash64(*spread_by), salts_of_length))
+        sizes, crowded = materialize_counting(salted.groupBy("length", salt).count(), is_crowded)
+        if not crowded:
+            break
 
-    sizes = materialize(salted.groupBy("length", salt).count())
     totals = with_running_totals(sizes, ["length"], salt, F.shiftright(salt, 5), up_to={rank: (F.sum, "count")})
     first_ranks = totals.select("length", salt, (F.col(rank) - F.col("count")).alias(rank))
-    in_salt = F.row_number().over(Window.partitionBy("length", salt).orderBy("doc_id", "piece")) - 1
+    in_salt = F.row_number().over(Window.partitionBy("length", salt).orderBy("doc_id", "piece", serial)) - 1
     ranked = salted.join(stored_for_join(first_ranks), ["length", salt])
     return ranked.select(pieces["*"], (F.col(rank) + in_salt).alias(rank))
 

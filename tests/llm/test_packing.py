@@ -17,7 +17,7 @@ from fallow.llm.complements import Pattern, plan_sequences
 from fallow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from fallow.llm.tokenizer import DEFAULT_FILE, Encoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, records
-from tests.support import rows
+from tests.support import rows, session_settings
 
 PARTS = [*" \n\t\r\x1c\x85 　aZé漢😀1٣'.\0", "'s", "'LL", " the", "ing", "<|endoftext|>", "́"]
 
@@ -89,6 +89,14 @@ def test_odd_documents_can_be_rebuilt_from_the_sequences(spark, encoders):
     assert {key: sorted(ids) for key, ids in found.items()} == {key: sorted(ids) for key, ids in expected.items()}
 
 
+def test_pieces_that_share_one_id_are_ranked_by_many_tasks(spark):
+    pieces = spark.range(6_000).selectExpr("CAST(NULL AS long) AS doc_id", "0 AS piece", "4L AS length")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = pack_pieces(pieces, 8).withColumn("task", F.spark_partition_id()).toArrow()
+    assert sequence_sizes(packed) == [8] * 3_000
+    assert max(Counter(rows(packed, "task")).values()) < 1_500
+
+
 def test_empty_tables_and_impossible_lengths(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), 8, end_id=2), 8).isEmpty()
     for length in (None, 0, 9):
