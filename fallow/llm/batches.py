@@ -4,7 +4,7 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,14 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from fallow.llm.frames import unused_name
 from fallow.storage.shipping import ship_library
 
 # A task's working arrays are a few dozen times this size, or that of the longest text.
 BATCH_BYTES = 2**20
+BATCH_ROWS = 512
 
 # Takes texts without nulls and gives one value for each.
 BatchFunction = Callable[[pa.StringArray], Sequence | pa.Array]
@@ -42,6 +43,19 @@ def over_texts(function: BatchFunction, result: str, text: Column | str = "text"
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+    """Stream each partition's rows, in their order, through a generator of rows of the schema."""
+    ship_library(rows.sparkSession)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = unused_name(docs, "fields")

@@ -10,25 +10,26 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fallow.llm.batches import map_rows
 from fallow.llm.tokenizer import Encoder, encoder_for_tasks
-from fallow.operators.skew import lookup
-from fallow.storage.shipping import ship_library
+from fallow.operators.skew import lookup, narrowed_to
+from fallow.storage.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 
 _WINDOW_COLUMNS = """
-    section long, window int, text string, n_tokens long, over_budget boolean, n_repeated int,
+    section long, window int, divided boolean, text string, n_tokens long, over_budget boolean, n_repeated int,
     loss_spans array<struct<start: int, end: int>>"""
 
 _UNNUMBERED_SECTION = 2**63 - 1
-_ROWS_PER_BATCH = 512
+
+# Only rows that repeat or lack their turn number can make a section of the default length this long.
+_TURNS_IN_MEMORY = 4096
 
 
 def escape(text: Column) -> Column:
@@ -55,7 +56,8 @@ def format_windows(
     beside the system turn gets a window of its own, marked `over_budget`.
 
     A null text or role is empty. Rows are ordered by turn, with null last, then by role and text, and
-    a repeated row is a turn of its own. Rows with a null `conv_id` form one conversation.
+    a repeated row is a turn of its own. Rows with a null `conv_id` form one conversation. However many
+    rows share a turn number, a task holds only a few thousand of them at a time.
 
     Args:
         turns: Rows of `conv_id`, an integer `turn`, `role` and `text`.
@@ -68,30 +70,31 @@ def format_windows(
     Returns:
         `conv_id`, `section` and `window` (together the order), `text`, `n_tokens`, `over_budget`, `n_repeated`
         (how many of its first turns are repeats), and `loss_spans`: the targets, in code points of `text`.
+        A section's windows follow each other in order. `divided` says that the conversation has other sections.
     """
     if not 0 <= history_turns <= section_turns:
         raise ValueError("history_turns must lie between 0 and section_turns")
-    ship_library(turns.sparkSession)
     encoder = encoder_for_tasks(turns.sparkSession, tokenizer_path)
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        sections = (list(section) for _, section in groupby(rows, itemgetter("conv_id", "section")))
-        windows = (window for section in sections for window in _windows(section, encoder(), budget, history_turns))
-        while some := list(islice(windows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+    def cut(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
+            first = next(members)
+            divided = first["role"] is None
+            stretches = _stretches([] if divided else [first], members, history_turns)
+            windows = (window for some in stretches for window in _windows(some, encoder(), budget, history_turns))
+            for number, window in enumerate(windows):
+                yield {"conv_id": conv_id, "section": section, "window": number, "divided": divided, **window}
 
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    return (
+    in_order = (
         _in_sections(turns, history_turns, section_turns)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "order")
         .select("conv_id", "section", "carried", "order.role", "order.text")
         .withColumns({"header": header, "text": escape(F.col("text"))})
-        .mapInArrow(cut, schema)
     )
+    return map_rows(in_order, cut, schema)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -110,7 +113,10 @@ def _parsed_turn(written: Column) -> Column:
 
 
 def _in_sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """Every turn in its section, and `carried` copies of the context that later sections open with."""
+    """Every turn in its section, and `carried` copies of the context that later sections open with.
+
+    Where a conversation has several sections, each also gets a row with a null `order`, which sorts first.
+    """
     number = F.col("turn").cast("long")
     role, text = (F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text"))
     place = F.pmod(number, F.lit(section_turns))
@@ -122,32 +128,54 @@ def _in_sections(turns: DataFrame, history_turns: int, section_turns: int) -> Da
         (place >= section_turns - history_turns).alias("ends_section"),
     )
     history = own.where("ends_section").select("conversation", (F.col("section") + 1).alias("section"), "order")
+    sections = _sections_of_divided(own)
     first_system = (
-        own.where(F.col("order.role") == SYSTEM)
+        sections.where(F.col("system").isNotNull())
         .groupBy("conversation")
-        .agg(F.min("order").alias("order"), F.min("section").alias("home"))
+        .agg(F.min("system").alias("order"), F.min("section").alias("home"))
     )
-    later_sections = lookup(own.select("conversation", "section").distinct(), first_system, "conversation", "inner")
-    system = later_sections.where(F.col("section") > F.col("home")).select(*history.columns)
-    carried = history.union(system).distinct().withColumn("carried", F.lit(True))
+    marks = sections.drop("system")
+    system = lookup(marks, first_system, "conversation", "inner").where(F.col("section") > F.col("home"))
+    context = history.union(system.select(*history.columns)).distinct()
+    carried = context.unionByName(marks, allowMissingColumns=True).withColumn("carried", F.lit(True))
     everything = own.select(*history.columns, F.lit(False).alias("carried")).union(carried)
     return everything.select("conversation.conv_id", "section", "order", "carried")
 
 
+def _sections_of_divided(own: DataFrame) -> DataFrame:
+    """Each section of the conversations that have several, with its first `system` turn, if any."""
+    spans = own.groupBy("conversation").agg((F.min("section") < F.max("section")).alias("divided"))
+    divided = materialize(spans.where("divided").select("conversation"))
+    system = F.min(F.when(F.col("order.role") == SYSTEM, F.col("order"))).alias("system")
+    sections = narrowed_to(own, divided, "conversation").groupBy("conversation", "section").agg(system)
+    return materialize(lookup(sections, divided, "conversation", "left_semi"))
+
+
+def _stretches(held: list[dict], turns: Iterator[dict], history_turns: int) -> Iterator[list[dict]]:
+    """A section's turns in lists of bounded length. Each opens with the context that those before it leave."""
+    held = [*held, *islice(turns, _TURNS_IN_MEMORY)]
+    yield held
+    while more := list(islice(turns, _TURNS_IN_MEMORY)):
+        system, recent = _first_system(held), len(held) - history_turns
+        held = [turn | {"carried": True} for place, turn in enumerate(held) if place == system or place >= recent]
+        held += more
+        yield held
+
+
+def _first_system(turns: Sequence[dict]) -> int:
+    return next((place for place, turn in enumerate(turns) if turn["role"] == SYSTEM), len(turns))
+
+
 def _windows(turns: Sequence[dict], encode: Encoder, budget: int, history_turns: int) -> Iterator[dict]:
     written = [turn["header"] + turn["text"] + TURN_END for turn in turns]
     tokens = [len(encode(text)) for text in written]
-    system = next((place for place, turn in enumerate(turns) if turn["role"] == SYSTEM), len(turns))
     first_own = sum(turn["carried"] for turn in turns)
-    for number, (repeated, new) in enumerate(_spans(tokens, system, first_own, budget, history_turns)):
+    for repeated, new in _spans(tokens, _first_system(turns), first_own, budget, history_turns):
         shown = [*repeated, *new]
         ends = dict(zip(shown, accumulate(len(written[place]) for place in shown), strict=True))
         text_ends = {place: ends[place] - len(TURN_END) for place in new if turns[place]["role"] == ASSISTANT}
         n_tokens = sum(tokens[place] for place in shown)
         yield {
-            "conv_id": turns[0]["conv_id"],
-            "section": turns[0]["section"],
-            "window": number,
             "text": "".join(written[place] for place in shown),
             "n_tokens": n_tokens,
             "over_budget": n_tokens > budget,

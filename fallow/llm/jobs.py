@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.llm import chat, decontamination, language, licences, neighbours, packing, pii, sharding, simhash, toxicity
+from fallow.llm.digests import digest_in_order
 from fallow.llm.licence_texts import labelled_paragraphs
 from fallow.llm.pii_examples import labelled_examples
 
@@ -72,25 +73,23 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, parse the windows again, and digest each conversation's turns and targets.
-
-    A SHA-256 cannot be computed in parts, so this report, unlike the formatting, holds a conversation in one row.
-    """
+    """Format conversations, parse the windows again, and digest each conversation's turns and targets."""
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parsed = chat.read_back(chat.format_windows(turns, SEQUENCE_TOKENS))
-    gathered = parsed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("section", "window", lines.alias("lines"), "targets"))).alias("windows"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    all_lines, under_mask = F.flatten("windows.lines"), F.array_join(F.flatten("windows.targets"), "")
-    return gathered.select(
+    under_mask = F.array_join("targets", "")
+    parts = chat.read_back(chat.format_windows(turns, SEQUENCE_TOKENS)).select(
         "conv_id",
-        _count(all_lines).alias("n_turns"),
-        _sha256(F.array_join(all_lines, "")).alias("turns_sha256"),
+        "section",
+        "window",
+        "divided",
+        _count(F.col("turns")).alias("n_turns"),
+        F.array_join(lines, "").alias("turns"),
         F.length(under_mask).cast("long").alias("loss_chars"),
-        _sha256(under_mask).alias("loss_sha256"),
-        "formatted_chars",
+        under_mask.alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
+    texts, amounts = ["turns", "loss"], ["n_turns", "loss_chars", "formatted_chars"]
+    digests = digest_in_order(parts, "conv_id", ["section", "window"], "divided", texts, amounts)
+    return digests.withColumnsRenamed({name: f"{name}_sha256" for name in texts})
 
 
 def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:

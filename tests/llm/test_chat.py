@@ -1,7 +1,7 @@
 """Windows stay within their budget and can be read back exactly. All conversations are made up."""
 
 from hashlib import sha256
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +69,33 @@ def test_odd_and_forged_turns_come_back_as_they_went_in(spark):
     assert rows(jobs.chat_round_trip(clashing).drop("formatted_chars")) == [(None, *digests), (1, *digests)]
 
 
+def test_only_conversations_with_several_sections_are_marked_divided(spark):
+    turns = conversations(spark, [*LONG, *((2, n, "user", "hello") for n in range(7)), (3, None, "user", "hello")])
+    windows = format_windows(turns, section_turns=7)
+    assert set(rows(windows, "conv_id", "divided")) == {(1, True), (2, False), (3, False)}
+
+
+def test_context_carries_through_very_many_rows_of_one_turn(spark):
+    texts = [f"answer {n:05}" for n in range(9_000)]
+    turns = conversations(spark, [LONG[0], *((1, 1, "assistant", text) for text in texts)])
+    windows = in_order(format_windows(turns))
+    assert [text for window in windows for text in window["targets"]] == texts
+    assert [window["window"] for window in windows] == list(range(len(windows)))
+    for before, window in pairwise(windows):
+        history = "".join(written("assistant", text) for text in before["targets"][-2:])
+        assert window["n_repeated"] == 3 and window["text"].startswith(written(*LONG[0][2:]))
+        assert history in window["text"]
+
+
+def test_digests_of_a_conversation_over_many_sections_and_of_short_ones(spark):
+    lengths = {0: 3_000} | dict.fromkeys(range(1, 200), 4)
+    said = {conv_id: [(ROLES[n % 2], f"{conv_id} é {n}") for n in range(length)] for conv_id, length in lengths.items()}
+    turns = conversations(spark, [(conv_id, n, *turn) for conv_id in said for n, turn in enumerate(said[conv_id])])
+    spelled = {conv_id: "".join(f"{role}\n{text}\n" for role, text in said[conv_id]) for conv_id in said}
+    expected = [(conv_id, length, sha256(spelled[conv_id].encode()).hexdigest()) for conv_id, length in lengths.items()]
+    assert rows(jobs.chat_round_trip(turns.repartition(5)), "conv_id", "n_turns", "turns_sha256") == expected
+
+
 def test_no_turn_of_the_samples_is_lost_and_an_empty_table_gives_nothing(spark, sample_tables):
     turns = jobs.read_table(spark, sample_tables, "conversations")
     assert rows(jobs.chat_round_trip(turns), "conv_id", "n_turns") == rows(turns.groupBy("conv_id").count())
