@@ -48,6 +48,11 @@ class Graph:
             entries = self._search_layer(level, queries, entries, 1)[0][:, 0]
         return self._search_layer(0, queries, entries, beam)[0]
 
+    def scan(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """What a perfect `search` would find: the `beam` nearest of all nodes, or all if there are fewer."""
+        count = min(beam, len(self.points))
+        return np.argpartition(queries @ self.points.T, -count, axis=1)[:, -count:]
+
     def _insert(self, wave: np.ndarray, beam: int) -> None:
         entries = np.zeros(len(wave), np.int32)
         for level in reversed(range(len(self.layer_sizes))):

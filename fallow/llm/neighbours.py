@@ -5,6 +5,7 @@ null, zero or hold a null or non-finite component, take no part. An id that occu
 stands for the smallest of its vectors. Only vectors of the same length are compared.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -26,6 +27,9 @@ _INDEX_COLUMNS = """
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Gives the nodes of a graph that are worth scoring exactly, for a wave of queries and a beam.
+Finder = Callable[[Graph, np.ndarray, int], np.ndarray]
+
 
 def build_index(vectors: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 64) -> DataFrame:
     """Index every vector. The result has a row of flat arrays per shard, and can be stored and searched again.
@@ -62,6 +66,26 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 192, block_
         `query_id`, `rank` from 1 with ties to the smaller id, `vec_id`, and `score`: the cosine of the
         original vectors in double precision.
     """
+    return _nearest(index, queries, Graph.search, k, beam, block_size)
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = 192, block_size: int = 16_384
+) -> float | None:
+    """The share of the queries' true `k` nearest that `search` finds, or None if they have no neighbours.
+
+    The truth comes from comparing each query with every indexed vector, shard by shard, so pass a sample.
+    A vector that ties with the last true neighbour counts as found.
+    """
+    truth = _nearest(index, queries, Graph.scan, k, beam, block_size)
+    bars = materialize(truth.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted")))
+    if not (wanted := bars.agg(F.sum("wanted")).first()[0]):
+        return None
+    found = search(index, queries, k, beam, block_size).join(bars, "query_id")
+    return found.where(F.col("score") >= F.col("bar")).count() / wanted
+
+
+def _nearest(index: DataFrame, queries: DataFrame, find: Finder, k: int, beam: int, block_size: int) -> DataFrame:
     ship_library(index.sparkSession)
     usable, count = materialize_counting(_usable(queries))
     blocks, shards = max(1, ceil(count / block_size)), 1 + (index.agg(F.max("shard")).first()[0] or 0)
@@ -69,7 +93,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 192, block_
     graphs = index.withColumn("block", _each_of(blocks)).groupBy(*task)
     asked = usable.withColumn("block", _part_of_id(blocks)).withColumn("shard", _each_of(shards)).groupBy(*task)
     found = graphs.cogroup(asked).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1)),
+        lambda shard, block: _search_shard(shard, block, find, k, max(beam, k + 1)),
         "query_id long, vec_id long, score double",
     )
     merged = first_per_group(found, "query_id", [F.desc("score"), "vec_id"], k, "rank")
@@ -133,14 +157,14 @@ def _index_shard(rows: pa.Table, degree: int, beam: int) -> dict:
     }
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, find: Finder, k: int, beam: int) -> pa.Table:
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     query_ids, queries = _ids_and_vectors(block)
     queries, vectors = _scaled(queries), _scaled(_flat(shard, "vectors").reshape(-1, queries.shape[1]))
     norms, bounds, ids = np.linalg.norm(vectors, axis=1), _flat(shard, "id_bounds"), _flat(shard, "vec_ids")
     graph = Graph(_unit(vectors), shard["degree"][0].as_py(), _flat(shard, "layer_sizes"), _flat(shard, "neighbours"))
-    beams = (row for first in range(0, len(queries), WAVE) for row in graph.search(_unit(queries[first:][:WAVE]), beam))
+    beams = (row for first in range(0, len(queries), WAVE) for row in find(graph, _unit(queries[first:][:WAVE]), beam))
 
     found = []
     for query_id, query, nodes in zip(query_ids, queries, beams, strict=True):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fallow.llm import jobs
 from fallow.llm.hnsw import NO_NODE, Graph
-from fallow.llm.neighbours import build_index, search
+from fallow.llm.neighbours import build_index, measure_recall, search
 from tests.support import rows
 
 
@@ -54,6 +54,15 @@ def test_recall_over_several_shards_and_blocks_with_a_third_of_the_vectors_in_on
     assert recall(found, range(len(vectors)), vectors, 20) >= 0.95
 
 
+def test_the_measured_recall_of_a_poor_index_is_that_of_brute_force(spark):
+    vectors = np.random.default_rng(2).normal(size=(1_200, 32))
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, queries = build_index(table, shard_size=600, degree=3, beam=6), table.where("vec_id % 20 = 0")
+    expected = recall(search(index, queries, 5, beam=6), range(len(vectors)), vectors, 20)
+    assert measure_recall(index, queries, 5, beam=6) == expected < 0.9
+    assert measure_recall(index, queries.limit(0), 5) is None
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf], [1.0, 0.0, 0.0]]
