@@ -1,5 +1,9 @@
 """Talking to the directory from Spark tasks: nothing is sent past a gate, and nothing is sent twice."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from fallow import Gates, Warehouse
@@ -89,6 +93,14 @@ def test_after_a_task_is_lost_in_mid_wave_its_accounts_are_only_read_back(plan,
     assert service.requests() == sorted(sent + unconfirmed)
 
 
+def test_a_retried_task_sends_nothing_again_and_logs_every_account(spark, tmp_path):
+    command = [sys.executable, "-m", "tests.retried_dispatch", str(tmp_path), "20", *USER_IDS]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    sent = FakeDirectory(tmp_path).requests()
+    assert "20" in sent and 1 < len(sent) == len(set(sent))
+    assert values(spark.read.parquet(str(tmp_path / "tables" / CALL_LOG)), "user_id") == USER_IDS
+
+
 def test_a_stored_no_go_blocks_a_live_run_unless_it_is_overridden(spark, small_tables, output, service):
     for job in ("inactive_candidates", "deactivation_readiness"):
         JOBS[job](spark, small_tables, Settings(POLICY, output))
