@@ -13,6 +13,8 @@ from fallow.operators.skew import lookup, matching, stretch_of, with_previous, w
 from fallow.policy import DEACTIVATION_ACTION, Policy
 from fallow.storage.scratch import materialize
 
+_CALL_ORDER = ("called_at", "call_id")
+
 
 def reversals_by_run(calls: DataFrame) -> DataFrame:
     """Per day of deactivation, the accounts switched off and those that had to be switched on again.
@@ -22,11 +24,10 @@ def reversals_by_run(calls: DataFrame) -> DataFrame:
     effective = _effective(calls).select(
         "call_id", "user_id", "called_at", "active", F.struct("called_at", "active").alias("change")
     )
-    latest_first = [F.desc("called_at"), F.desc("call_id")]
     was_reversed, run_day = F.col("next.active"), utc_day("called_at")
     days_off = F.when(was_reversed, F.datediff(utc_day("next.called_at"), run_day))
     return (
-        with_previous(effective, "user_id", latest_first, stretch_of("called_at"), "change", "next")
+        with_previous(effective, "user_id", _CALL_ORDER, stretch_of("called_at"), "change", "next", descending=True)
         .where(~F.col("active"))
         .groupBy(run_day.alias("run_day"), "user_id")
         .agg(F.min(days_off).alias("days_off"))
@@ -63,7 +64,6 @@ def unreconciled_deactivations(audit: DataFrame, calls: DataFrame, tolerance_sec
 
 def inactive_periods(calls: DataFrame) -> DataFrame:
     """Each confirmed deactivation, `until` the account's next call of any kind or the end of time."""
-    latest_first = [F.desc("called_at"), F.desc("call_id")]
     states = with_readback_state(calls).select(
         "call_id",
         "user_id",
@@ -72,7 +72,7 @@ def inactive_periods(calls: DataFrame) -> DataFrame:
         (~F.col("requested_active") & ~F.col("active")).alias("confirmed"),
     )
     return (
-        with_previous(states, "user_id", latest_first, stretch_of("called_at"), "called_at", "until")
+        with_previous(states, "user_id", _CALL_ORDER, stretch_of("called_at"), "called_at", "until", descending=True)
         .where("confirmed")
         .withColumn("until", F.coalesce("until", end_of(date(9999, 1, 1))))
         .drop("confirmed")

@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.functions.clock import time_slot
+from fallow.storage.scratch import materialize
 
 # A year has about 50,000 stretches of this length. That divides even the busiest account's events
 # finely, while one row per stretch is still little for one task.
 STRETCH_SECONDS = 600
 
+# This many sampled rows cut the buckets they lie in, so even a burst comes in parts of about a thousandth of all rows.
+SAMPLED_CUTS = 1024
+
 # A sieve has at most this many rows (a power of two) of two numbers each, however many keys it is made from.
 SIEVE_WORDS = 2**20
 
@@ -88,16 +92,18 @@ def stretch_of(instant: Column | str) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[Column | str], bucket: Column, value: str, name: str
+    rows: DataFrame, key: str, order: Sequence[str], bucket: Column, value: str, name: str, descending: bool = False
 ) -> DataFrame:
     """Add the column `name`: `value`, which is never null, in the key's preceding row.
 
-    `bucket` must cut the order into contiguous stretches. Rows find their predecessor within
-    their bucket; only each bucket's first and last row meet under the bare key.
+    `bucket` must cut the order into contiguous stretches, and crowded ones are cut further. Rows find their
+    predecessor within their stretch; only each stretch's first and last row meet under the bare key.
     """
-    within = Window.partitionBy(key, bucket).orderBy(*order)
-    across = Window.partitionBy(key).orderBy(*order)
-    local = rows.withColumns({name: F.lag(value).over(within), "_last": F.lead(value).over(within).isNull()})
+    directed = [F.desc(column) if descending else F.asc(column) for column in order]
+    within = Window.partitionBy(key, bucket, "_part").orderBy(*directed)
+    across = Window.partitionBy(key).orderBy(*directed)
+    parted = with_part_of_bucket(rows, key, order, bucket, "_part")
+    local = parted.withColumns({name: F.lag(value).over(within), "_last": F.lead(value).over(within).isNull()})
     opens_bucket = F.col(name).isNull()
     stitched = (
         local.where(opens_bucket | F.col("_last"))
@@ -105,7 +111,27 @@ def with_previous(
         .where(opens_bucket)
         .select(*rows.columns, F.col("_carried").alias(name))
     )
-    return local.where(~opens_bucket).drop("_last").unionByName(stitched)
+    return local.where(~opens_bucket).drop("_part", "_last").unionByName(stitched)
+
+
+def with_part_of_bucket(rows: DataFrame, key: str, order: Sequence[str], bucket: Column, name: str) -> DataFrame:
+    """Add the column `name`, which numbers contiguous parts of the order within a key's bucket.
+
+    A fixed number of sampled rows are the cuts, so a bucket gets parts in proportion to its size, and
+    the broadcast of the cuts is always small. The sample only balances the parts: every row is in one.
+    """
+    stored, place = materialize(rows), F.struct(*order)
+    home = F.struct(key, bucket.alias("bucket"))
+    places = stored.select(home.alias("_home"), place.alias("_from"))
+    in_bucket = Window.partitionBy("_home").orderBy("_from")
+    cuts = (
+        places.orderBy(F.xxhash64("_home", "_from"))
+        .limit(SAMPLED_CUTS)
+        .withColumns({name: F.row_number().over(in_bucket), "_until": F.lead("_from").over(in_bucket)})
+    )
+    inside = (home == F.col("_home")) & (place >= F.col("_from")) & F.coalesce(place < F.col("_until"), F.lit(True))
+    parted = stored.join(F.broadcast(materialize(cuts)), inside, "left")
+    return parted.select(*rows.columns, F.zeroifnull(name).alias(name))
 
 
 def with_running_totals(

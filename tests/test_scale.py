@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fallow.operators.skew import first_per_group, lookup, narrowed_to, with_previous, with_running_totals
+from fallow.operators.skew import (
+    first_per_group,
+    lookup,
+    narrowed_to,
+    with_part_of_bucket,
+    with_previous,
+    with_running_totals,
+)
 from fallow.plans import JOBS
 from fallow.sources.delivery import parse_lines, rejected_lines
 from fallow.sources.pages import parse_pages, unreadable_pages
@@ -91,3 +98,16 @@ def test_bucketed_scans_equal_plain_windows(timeline, width):
     assert rows(with_running_totals(timeline, ["key"], "position", bucket, **totals)) == rows(
         timeline.select("*", F.sum("amount").over(whole_key), F.min("amount").over(to_come))
     )
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_a_burst_of_one_key_at_one_instant_is_cut_into_small_parts(spark, descending):
+    events = spark.range(30_000).selectExpr("id", "nullif(id % 3, 0) AS key", "if(id % 3 = 0, 7, id % 100) AS second")
+    order, bucket = ["second", "id"], F.floor(F.col("second") / 10)
+    parted = with_part_of_bucket(events, "key", order, bucket, "part")
+    sizes = values(parted.groupBy("key", bucket, "part").count(), "count")
+    assert sum(sizes) == 30_000 and max(sizes) < 500
+
+    whole_key = Window.partitionBy("key").orderBy(*map(F.desc if descending else F.asc, order))
+    expected = events.withColumn("previous", F.lag("id").over(whole_key))
+    assert rows(with_previous(events, "key", order, bucket, "id", "previous", descending)) == rows(expected)
