@@ -28,7 +28,9 @@ BatchFunction = Callable[[pa.StringArray], Sequence | pa.Array]
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 
-def over_texts(function: BatchFunction, result: str, text: Column | str = "text") -> Column:
+def over_texts(
+    function: BatchFunction, result: str, text: Column | str = "text", batch_bytes: int = BATCH_BYTES
+) -> Column:
     """Apply a batch function, whose values have the type `result`, to whole texts. Null counts as empty."""
     ship_library(SparkSession.active())
     result_type = DataType.fromDDL(result)
@@ -36,7 +38,7 @@ def over_texts(function: BatchFunction, result: str, text: Column | str = "text"
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
-            for batch in _bounded_slices(texts):
+            for batch in _bounded_slices(texts, batch_bytes):
                 yield pa.array(function(batch.fill_null("").cast(pa.string())), arrow_type)
 
     # The mark keeps the optimizer from copying the call into every filter and field that uses its value.
@@ -73,8 +75,7 @@ class Tokens(NamedTuple):
 def lower_case_tokens(texts: pa.StringArray, marks: str = "") -> Tokens:
     """Runs of letters and digits in lower case, and each of the ASCII `marks` as a token of its own."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    offsets = np.frombuffer(plain.buffers()[1], np.int32, len(plain) + 1)
-    data = np.frombuffer(plain.buffers()[2], np.uint8, offsets[-1])
+    data, offsets = utf8_bytes(plain)
     in_word = _IS_WORD_BYTE.take(data)
     kept = (_IS_WORD_BYTE | np.isin(np.arange(256), list(marks.encode()))).take(data)
     after_word = np.concatenate([[False], in_word])
@@ -84,6 +85,12 @@ def lower_case_tokens(texts: pa.StringArray, marks: str = "") -> Tokens:
     return Tokens(values, np.searchsorted(np.flatnonzero(opens), offsets))
 
 
+def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """View the texts' bytes end to end. With them come the offsets at which each text starts, and the last ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, texts.offset + len(texts) + 1)[texts.offset :]
+    return np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])[offsets[0] :], offsets - offsets[0]
+
+
 def strings_at(data: np.ndarray, starts: np.ndarray) -> pa.StringArray:
     """View UTF-8 bytes as the strings that run from each start to the next."""
     offsets = np.append(starts, len(data)).astype(np.int32)
@@ -106,8 +113,8 @@ def unicode_categories() -> np.ndarray:
     return np.fromiter(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))), "S2")
 
 
-def _bounded_slices(texts: pa.Array) -> Iterator[pa.Array]:
+def _bounded_slices(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    batch_of_text = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+    batch_of_text = (np.cumsum(sizes) - sizes) // batch_bytes
     for first, end in pairwise([*np.flatnonzero(np.diff(batch_of_text, prepend=-1)), len(texts)]):
         yield texts[first:end]

@@ -23,6 +23,9 @@ from fallow.storage.scratch import materialize, materialize_counting
 # Salts of one length meet in a task by chance. Having many per task evens that out.
 SALTS_PER_TASK = 32
 
+# The more text is tokenized at once, the more of its words are repeats, which cost next to nothing.
+TOKENIZED_AT_ONCE = 2**22
+
 # The pieces of one length from `first_rank` up to `end_rank` go to consecutive sequences, `each` side by side.
 _RUN = pa.struct(dict.fromkeys(["length", "first_rank", "end_rank", "each", "first_sequence", "offset"], pa.int64()))
 
@@ -38,13 +41,16 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str
     """
     encoder = encoder_for_tasks(docs.sparkSession, tokenizer_path)
 
-    def cut(text: str) -> list[tuple[int, int, int, bytes]]:
-        ids = np.append(encoder()(text), np.uint32(end_id)).astype("<u4")
+    def cut(text_ids: np.ndarray) -> list[tuple[int, int, int, bytes]]:
+        ids = np.append(text_ids, np.uint32(end_id)).astype("<u4")
         cuts = pairwise([0, *reversed(range(len(ids), 0, -capacity))])
         return [(piece, start, end - start, ids[start:end].tobytes()) for piece, (start, end) in enumerate(cuts)]
 
+    def cut_all(texts: pa.StringArray) -> list[list[tuple[int, int, int, bytes]]]:
+        return list(map(cut, encoder().encode_batch(texts)))
+
     result = "array<struct<piece: int, start: long, length: long, token_ids: binary>>"
-    pieces = over_texts(lambda texts: list(map(cut, texts.to_pylist())), result)
+    pieces = over_texts(cut_all, result, batch_bytes=TOKENIZED_AT_ONCE)
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 

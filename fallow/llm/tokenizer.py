@@ -7,10 +7,14 @@ from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from fallow.llm.batches import strings_at, utf8_bytes
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How the ByteLevel pre-tokenizer cuts a text into the pieces within which bytes merge.
@@ -18,6 +22,9 @@ BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 _LONG_RUN = 1024
 
+# By byte, whether the UTF-8 form of some white space starts with it. None lies beyond U+3000.
+_MAY_START_WHITE_SPACE = np.isin(range(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
+
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
@@ -32,12 +39,38 @@ class Encoder:
         settings = json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._fast = _as_tiktoken(settings) if _is_plain_byte_bpe(settings) else None
+        words_stand_alone = self._fast and not any(" " in token for token in self._added)
+        self._token_sizes = _token_sizes(settings["model"]["vocab"]) if words_stand_alone else None
 
     def __call__(self, text: str) -> np.ndarray:
         if self._fast is None or _has_long_run(text) or any(token in text for token in self._added):
             return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._fast.encode_to_numpy(text, disallowed_special=())
 
+    def encode_batch(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text. A plain byte-level BPE encodes each distinct word of the batch only once."""
+        if self._token_sizes is None or not len(texts):
+            return list(map(self, texts.to_pylist()))
+        spells_added = np.zeros(len(texts), bool)
+        for token in self._added:
+            spells_added |= np.asarray(pc.match_substring(texts, token))
+        encoded = self._word_by_word(pc.if_else(spells_added, "", texts))
+        for place in np.flatnonzero(spells_added):
+            encoded[place] = self(texts[place].as_py())
+        return encoded
+
+    def _word_by_word(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """Distinct words are encoded end to end. Only a text's first word could merge with the one before it."""
+        data, offsets = utf8_bytes(texts)
+        starts = _word_starts(data, offsets)
+        words, first_words = strings_at(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
+        distinct, bounds = utf8_bytes(words.dictionary)
+        openers = np.unique(words.indices.take(first_words[first_words < len(words)]))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self, strings_at(distinct, bounds[openers]).to_pylist())])
+        first_ids = np.searchsorted(np.cumsum(self._token_sizes.take(ids)), bounds, "right")
+        in_order = pa.ListArray.from_arrays(first_ids, ids).take(words.indices)
+        return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_words[1:-1]])
+
     @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -78,6 +111,23 @@ def _as_tiktoken(settings: dict) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def _token_sizes(vocabulary: dict[str, int]) -> np.ndarray:
+    """By id, how many bytes a token of a byte-level vocabulary stands for."""
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's start, and each space before a visible character: a piece starts there, whatever precedes it."""
+    opens = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    opens[spaces] = ~_MAY_START_WHITE_SPACE.take(data.take(spaces + 1))
+    opens[offsets - 1] = False
+    opens[offsets] = True
+    return np.flatnonzero(opens[:-1])
+
+
 def _merged_tokens(model: dict) -> list[str]:
     return ["".join(merge).replace(" ", "") for merge in model["merges"]]
 

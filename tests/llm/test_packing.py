@@ -6,6 +6,7 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from fallow.llm.complements import Pattern, plan_sequences
 from fallow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from fallow.llm.tokenizer import DEFAULT_FILE, Encoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, records
-from tests.support import rows, session_settings
+from tests.support import rows, session_settings, values
 
 PARTS = [*" \n\t\r\x1c\x85 　aZé漢😀1٣'.\0", "'s", "'LL", " the", "ing", "<|endoftext|>", "́"]
 
@@ -49,10 +50,19 @@ def test_ids_are_those_of_the_library(encoders, parts):
     assert ours("".join(parts)).tolist() == theirs("".join(parts))
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(texts=st.lists(st.lists(st.sampled_from([*PARTS, *(f" {part}" for part in PARTS)])).map("".join)))
+def test_texts_that_share_words_in_a_batch_keep_their_own_ids(encoders, texts):
+    ours, theirs = encoders
+    sliced = pa.array(["before ", *texts, "after"])[1:-1]
+    assert [ids.tolist() for ids in ours.encode_batch(sliced)] == list(map(theirs, texts))
+
+
 def test_ids_agree_on_the_samples_and_for_another_kind_of_tokenizer(spark, samples, encoders):
-    texts = rows(jobs.read_table(spark, str(samples / "sf0.001"), "documents"), "text")
+    texts = values(jobs.read_table(spark, str(samples / "sf0.001"), "documents"), "text")
     for (ours, theirs), some in ((encoders, texts), (both_ways("word_bpe_49k.json"), texts[:3])):
-        assert all(ours(text).tolist() == theirs(text) for (text,) in some)
+        assert all(ours(text).tolist() == theirs(text) for text in some)
+        assert [ids.tolist() for ids in ours.encode_batch(pa.array(some))] == list(map(theirs, some))
 
 
 @settings(max_examples=200, deadline=None, database=None)
