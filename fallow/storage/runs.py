@@ -110,6 +110,10 @@ class FoldedTable(Runs):
         """The rows of the table."""
         return self._warehouse.spark.table(self._warehouse.qualified(self._name))
 
+    def rows_from(self, partial_results: DataFrame) -> DataFrame:
+        """The rows of the table for some keys, given all that `read` holds of them. No other key is folded."""
+        return self._warehouse.spark.sql(self._view, rows=partial_results)
+
     def add(self, rows: DataFrame, note: str | None = None, replace: bool = False) -> None:
         super().add(rows, note, replace)
         self._publish()

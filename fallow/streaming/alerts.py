@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from fallow.functions.audit import actor, is_login, is_provisioning, succeeded, target
 from fallow.functions.clock import DAY, seconds_after, time_slot, utc_day
 from fallow.operators.signals import logins
-from fallow.operators.skew import lookup
+from fallow.operators.skew import lookup, narrowed_to
 from fallow.policy import Policy
-from fallow.storage.merge import MergeTable
 from fallow.storage.runs import UpsertTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.job import StreamJob
@@ -63,11 +62,11 @@ def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse,
     the next, so it holds a login exactly if it holds the last of the one or the first of the other.
     A provisioning event touches its two periods, which brings their earlier logins into its batch.
     The events wait in `accounts_awaiting_login`; `unused_accounts` is the view of the overdue ones.
+    A batch shuffles and stores again only the waiting events of the emails that it touched.
     """
     output.pin(UNUSED_ACCOUNTS, f"{policy.action_terms} and a grace of {grace_days} days")
-    table = MergeTable(
-        output, AWAITING_LOGIN, "event_id string, email string, provisioned_ts timestamp, deadline_ts timestamp"
-    )
+    columns = "event_id string, email string, provisioned_ts timestamp, deadline_ts timestamp"
+    table = UpsertTable(output, AWAITING_LOGIN, columns, key="email")
     overdue = f"deadline_ts < TIMESTAMP '{policy.days_ago(-1)} 00:00:00Z'"
     output.declare_view(UNUSED_ACCOUNTS, f"SELECT * FROM {output.qualified(AWAITING_LOGIN)} WHERE {overdue}")
     grace = grace_days * DAY
@@ -80,12 +79,13 @@ def unused_accounts(audit_stream: DataFrame, policy: Policy, output: Warehouse,
             F.col("first_ts").alias("provisioned_ts"),
             seconds_after("first_ts", grace).alias("deadline_ts"),
         )
-        waiting = table.read().unionByName(provisioned).distinct()
+        waited = table.rows_from(narrowed_to(table.read(), touched, "email").join(touched, "email", "left_semi"))
+        waiting = waited.unionByName(provisioned).distinct()
         for edge, witness in (("provisioned_ts", "last_ts"), ("deadline_ts", "first_ts")):
             in_grace = F.col(witness).between(F.col("provisioned_ts"), F.col("deadline_ts"))
             checked = lookup(waiting.withColumn("period", time_slot(edge, grace)), periods, ["email", "period"])
             waiting = checked.where(~in_grace.eqNullSafe(True)).select(*provisioned.columns)
-        table.rewrite(batch_id, waiting)
+        table.upsert(waiting, replacing=waited)
 
     spans = _login_and_provisioning_spans(audit_stream, policy, grace)
     return StreamJob(UNUSED_ACCOUNTS, output, spans, "update", store_batch, lambda: output.read(UNUSED_ACCOUNTS))

@@ -11,8 +11,7 @@ from fallow.operators.false_positives import with_findings
 from fallow.operators.signals import evidence_rows, login_tally, logins
 from fallow.operators.skew import lookup, narrowed_to
 from fallow.policy import Policy
-from fallow.storage.merge import MergeTable
-from fallow.storage.runs import UpsertTable
+from fallow.storage.runs import FoldedTable, UpsertTable
 from fallow.storage.warehouse import Warehouse
 from fallow.streaming.first_arrivals import first_arrivals
 from fallow.streaming.job import StreamJob
@@ -78,34 +77,31 @@ def withdrawals(audit_stream: DataFrame, pending: DataFrame, policy: Policy, out
     """Keep a table of the pending candidates for whom a login arrives that would have kept them off the list.
 
     `policy` is the one under which the list was made. Each list has its own table and its own
-    progress, named after its as-of day, and only its candidates' logins are remembered.
+    progress, named after its as-of day, and only its candidates' logins are remembered. A batch
+    stores the tallies of its own logins, and leaves earlier withdrawals where they are.
     """
     columns = """
         user_id string, email string, days_inactive int, logins bigint, first_login_ts timestamp,
         last_login_ts timestamp"""
+    fold = """
+        SELECT user_id, email, days_inactive, sum(logins) AS logins, min(first_login_ts) AS first_login_ts,
+            max(last_login_ts) AS last_login_ts
+        FROM {rows} GROUP BY user_id, email, days_inactive"""
     name = f"{WITHDRAWALS}_{policy.as_of:%Y%m%d}"
     output.pin(name, policy.to_json())
-    table = MergeTable(output, name, columns)
+    table = FoldedTable(output, name, columns, fold)
     pending_emails = pending.select("email").distinct()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.note == str(batch_id):
+            return
         theirs = lookup(batch, pending_emails, "email", "left_semi")
         new_logins = first_arrivals(theirs, batch_id, f"{name}_seen", output)
-        merged = (
-            table.read()
-            .unionByName(with_findings(pending, login_tally(new_logins, "email")))
-            .groupBy("user_id", "email", "days_inactive")
-            .agg(
-                F.sum("logins").alias("logins"),
-                F.min("first_login_ts").alias("first_login_ts"),
-                F.max("last_login_ts").alias("last_login_ts"),
-            )
-        )
-        table.rewrite(batch_id, merged)
+        table.add(with_findings(pending, login_tally(new_logins, "email")), note=str(batch_id))
 
     recent_enough = (
         logins(audit_stream, policy)
         .where(F.col("event_time") >= start_of(policy.active_since))
         .select("email", "event_id", "event_time")
     )
-    return StreamJob(name, output, recent_enough, "append", store_batch, table.read)
+    return StreamJob(name, output, recent_enough, "append", store_batch, table.current)

@@ -55,11 +55,12 @@ def feed(spark, output, tmp_path):
     [
         ("stream_delivery_ingest", (Warehouse, "append", 4)),
         ("stream_inactive_candidates", (SharedFolder, "write", 3)),
-        ("stream_candidate_withdrawals", (SharedFolder, "mark", 2)),
+        ("stream_candidate_withdrawals", (Runs, "add", 3)),
+        ("stream_candidate_withdrawals", (Runs, "add", 4)),
         ("stream_action_windows", (Runs, "add", 3)),
         ("stream_activity_sessions", (Warehouse, "append", 2)),
         ("stream_dormancy_alerts", (Runs, "add", 2)),
-        ("stream_unused_accounts", (SharedFolder, "mark", 2)),
+        ("stream_unused_accounts", (Runs, "add", 2)),
     ],
     ids=lambda value: value if isinstance(value, str) else value[1],
 )
@@ -93,13 +94,37 @@ def test_live_candidates_follow_the_as_of_day_from_run_to_run(feed):
     assert rows(later, "user_id", "never_logged_in", "days_inactive") == [("1", True, 152)]
 
 
+def emails_written_since(before: dict, output, folder: str) -> set:
+    written = files_under(output, folder).items() - before.items()
+    return {email for path, _ in written for email in pq.read_table(path)["email"].to_pylist()}
+
+
 def test_a_batch_stores_only_the_accounts_that_it_touches(feed, output):
     job, folder = "stream_inactive_candidates", "_runs/live_candidates"
     feed(job, event("2024-03-01", "logout"))
     before = files_under(output, folder)
     assert values(feed(job, event("2024-06-01", "login", ANN)), "user_id") == ["2"]
-    written = files_under(output, folder).items() - before.items()
-    assert {email for path, _ in written for email in pq.read_table(path)["email"].to_pylist()} == {ANN, None}
+    assert emails_written_since(before, output, folder) == {ANN, None}
+
+
+def test_a_batch_stores_only_its_own_withdrawals_and_only_once(feed, output):
+    job, folder = "stream_candidate_withdrawals", "_runs/candidate_withdrawals_20240531"
+    feed(job, event("2024-01-01", "logout"), *(event("2024-06-10", "login", email) for email in (ANN, "bob@x.test")))
+    before = files_under(output, folder)
+    with stopping_after(Runs, "add", 2):
+        feed(job, event("2024-06-11", "login", ANN))
+    assert emails_written_since(before, output, folder) == {ANN}
+    assert rows(feed(job), "user_id", "logins") == [("1", 2), ("2", 1)]
+
+
+def test_a_batch_leaves_the_waiting_accounts_of_others_where_they_are(feed, output):
+    job, folder = "stream_unused_accounts", "_runs/accounts_awaiting_login"
+    added = [event("2024-01-01", "add", target=email) for email in (ANN, "bob@x.test")]
+    feed(job, *added, event("2024-04-01", "add", target=ANN))
+    before = files_under(output, folder)
+    unused = feed(job, event("2024-04-02", "login", ANN), event("2024-04-02", "login", "cy@x.test"))
+    assert rows(unused, "email", "provisioned_ts") == [(ANN, at("2024-01-01")), ("bob@x.test", at("2024-01-01"))]
+    assert emails_written_since(before, output, folder) == {ANN}
 
 
 def test_a_new_day_or_roster_refreshes_the_live_list_without_any_new_file(spark, small_tables, output, tmp_path):
