@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from fallow.llm.frames import document_key, join_documents, unused_name
 from fallow.storage.scratch import materialize
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+
+# All other characters, as the inside of a regular expression's class.
+_IN_WORD = r"a-zA-Z0-9\x80-\x{10FFFF}"
 
 # What a row of a broadcast hash table takes besides its strings.
 _ROW_OVERHEAD_BYTES = 128
@@ -81,20 +84,22 @@ def remove_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     hit = materialize(findings.where("n_hit > 0").select(F.col("document").alias(key), F.col("spans").alias(spans)))
     is_hit = F.col(spans).isNotNull()
     cut_up = docs.join(hit, document_key() == F.col(key), "left").withColumn(
-        pieces, F.when(is_hit, F.regexp_extract_all("text", F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0))
+        pieces, F.when(is_hit, F.regexp_extract_all("text", F.lit(f"[{_IN_WORD}]+[^{_IN_WORD}]*"), 0))
     )
     between_spans = F.zip_with(
         F.array_prepend(F.col(spans)["end"], 0),
         F.array_append(F.col(spans)["start"], F.size(pieces)),
         lambda start, end: F.array_join(F.slice(pieces, start + 1, end - start), ""),
     )
-    cleaned = F.concat(F.regexp_extract("text", f"^[{SEPARATORS}]*", 0), F.array_join(between_spans, ""))
+    cleaned = F.concat(F.regexp_extract("text", f"^[^{_IN_WORD}]*", 0), F.array_join(between_spans, ""))
     return cut_up.withColumn("text", F.when(is_hit, cleaned).otherwise(F.col("text"))).drop(key, spans, pieces)
 
 
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0).alias("words")
+    """Separators become spaces, because splitting at one character is many times faster than matching a class."""
+    text = F.coalesce("text", F.lit(""))
+    spaced = F.translate(text, ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _at_every_word(rows: DataFrame) -> DataFrame:

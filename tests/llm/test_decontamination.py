@@ -52,6 +52,14 @@ def test_every_occurrence_of_long_and_short_items_is_found(spark, broadcast_byte
     assert sorted(rows(found, *COLUMNS), key=str) == sorted(expected, key=str)
 
 
+def test_only_ascii_marks_part_words_and_only_ascii_letters_change_case(spark):
+    characters = map(chr, [*range(256), 0x2003, 0x212A, 0x3000, 0x1F600])
+    corpus = [(number, f"{each}red{each}fox{each * 2} {each}") for number, each in enumerate(characters)]
+    benchmark = [(1, "red fox"), (2, "k"), (3, "é")]
+    found = find_contamination(documents(spark, corpus), items(spark, benchmark))
+    assert rows(found, *COLUMNS) == [(doc_id, *brute_force(text, benchmark)) for doc_id, text in corpus]
+
+
 def test_a_document_goes_from_a_twentieth_of_its_words(spark):
     docs = documents(spark, [(1, "leak" + " x" * 19), (2, "leak" + " x" * 20), (None, "leak"), (2, "Leak!")])
     kept = remove_documents(docs, find_contamination(docs, items(spark, [(1, "leak")])))
