@@ -89,7 +89,8 @@ def fit_toxicity_model(
     Args:
         docs: Rows of `doc_id` and `text`.
         labels: Rows of `doc_id` and `toxic`. Those with a null, or without a document, are skipped.
-        max_documents: The most labelled documents to learn from, drawn evenly from both kinds.
+        max_documents: The most labelled documents to learn from, drawn evenly from both kinds. Each kind is
+            weighted back to its count among all labels, so a score means the same however many there are.
         max_terms: The most insults, and the most stems, to learn. The best supported are taken.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -109,7 +110,9 @@ def fit_toxicity_model(
     scored = score_toxicity(examples, model).select(F.xxhash64("text").alias("order"), "evidence", "n_tokens", "toxic")
     sample = scored.orderBy("order", "toxic").limit(max_documents).toArrow()
     inputs = _curve_inputs(sample["evidence"].to_numpy(), sample["n_tokens"].to_numpy())
-    return replace(model, curve=_fit_curve(inputs, sample["toxic"].to_numpy()))
+    toxic, label_counts = sample["toxic"].to_numpy(), dict(one_each.groupBy("toxic").count().collect())
+    weights = np.where(toxic, label_counts[True], label_counts[False]) / np.where(toxic, toxic.sum(), (~toxic).sum())
+    return replace(model, curve=_fit_curve(inputs, toxic, weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -197,13 +200,13 @@ def _curve_inputs(evidence: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(evidence)), np.log(evidence + _LEAST_EVIDENCE), length])
 
 
-def _fit_curve(inputs: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression that is drawn towards the default curve, so a few labels cannot bend it far."""
+def _fit_curve(inputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
+    """Weighted logistic regression that is drawn towards the default curve, so a few labels cannot bend it far."""
     default = np.array(DEFAULT_CURVE)
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
         logits, moved = inputs @ curve, curve - default
-        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + np.vdot(moved, moved) / 2
-        return loss, inputs.T @ (sigmoid(logits) - toxic) + moved
+        loss = np.vdot(weights, np.logaddexp(0, logits) - toxic * logits) + np.vdot(moved, moved) / 2
+        return loss, inputs.T @ (weights * (sigmoid(logits) - toxic)) + moved
 
     return tuple(minimize(objective, default).tolist())

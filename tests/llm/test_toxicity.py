@@ -72,6 +72,20 @@ def test_words_and_stems_are_learned_but_not_the_rest_of_a_much_copied_text(spar
     assert values(remove_toxic(new, model, 0.7), "doc_id") == [2, 3]
 
 
+def test_decisions_are_the_same_below_and_far_above_the_sample_size(spark):
+    stray, aimed = "Some idiot parked here.", "You're such an idiot!"
+    # A tenth of the texts are toxic, and so are a third of those with the stray insult.
+    kinds = ([(aimed, 1), (stray, 1)] + [(stray, 0)] * 2 + [("What a lovely day.", 0)] * 16) * 200
+    common = "Some parked here. What a lovely day."
+    texts = [f"{prose(n, 30)}. {common} {ending}" for n, (ending, _) in enumerate(kinds)]
+    docs = documents(spark, list(enumerate(texts)))
+    truth = labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(kinds)])
+
+    for max_documents in (2 * len(texts), len(texts) // 10):
+        kept = remove_toxic(docs, fit_toxicity_model(docs, truth, max_documents), jobs.TOXIC_FROM)
+        assert values(kept, "doc_id") == [n for n, (ending, _) in enumerate(kinds) if ending != aimed], max_documents
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     model = fit_toxicity_model(docs, labels(spark, [(1, 1), (4, 0), (4, 1), (6, 0), (99, 1)]))
