@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,7 +64,7 @@ def format_windows(
         budget: The most tokens in a window, counted turn by turn, markers included.
         history_turns: The most earlier turns that a window repeats.
         section_turns: A new window starts at every multiple of this turn number, which lets any number
-            of tasks share a very long conversation. History and the system turn carry over.
+            of tasks share a very long conversation. History and the system turn carry over, across any gap.
         tokenizer_path: The tokenizer that counts.
 
     Returns:
@@ -125,32 +125,56 @@ def _in_sections(turns: DataFrame, history_turns: int, section_turns: int) -> Da
         F.struct("conv_id").alias("conversation"),
         section.alias("section"),
         F.struct(number.isNull().alias("unnumbered"), number.alias("turn"), role, text).alias("order"),
-        (place >= section_turns - history_turns).alias("ends_section"),
     )
-    history = own.where("ends_section").select("conversation", (F.col("section") + 1).alias("section"), "order")
     sections = _sections_of_divided(own)
+    # One turn more than is shown tells the first system turn apart from a repeat of it in the history.
+    history = _turns_before(own, sections, history_turns + 1)
     first_system = (
         sections.where(F.col("system").isNotNull())
         .groupBy("conversation")
         .agg(F.min("system").alias("order"), F.min("section").alias("home"))
     )
-    marks = sections.drop("system")
+    marks = sections.select("conversation", "section")
     system = lookup(marks, first_system, "conversation", "inner").where(F.col("section") > F.col("home"))
-    context = history.union(system.select(*history.columns)).distinct()
+    context = history.unionByName(system.drop("home").withColumn("copy", F.lit(0))).distinct().drop("copy")
     carried = context.unionByName(marks, allowMissingColumns=True).withColumn("carried", F.lit(True))
-    everything = own.select(*history.columns, F.lit(False).alias("carried")).union(carried)
+    everything = own.withColumn("carried", F.lit(False)).unionByName(carried)
     return everything.select("conversation.conv_id", "section", "order", "carried")
 
 
 def _sections_of_divided(own: DataFrame) -> DataFrame:
-    """Each section of the conversations that have several, with its first `system` turn, if any."""
+    """Each section of the conversations that have several, with its `size` and its first `system` turn, if any."""
     spans = own.groupBy("conversation").agg((F.min("section") < F.max("section")).alias("divided"))
     divided = materialize(spans.where("divided").select("conversation"))
     system = F.min(F.when(F.col("order.role") == SYSTEM, F.col("order"))).alias("system")
-    sections = narrowed_to(own, divided, "conversation").groupBy("conversation", "section").agg(system)
+    size = F.count("*").alias("size")
+    sections = narrowed_to(own, divided, "conversation").groupBy("conversation", "section").agg(system, size)
     return materialize(lookup(sections, divided, "conversation", "left_semi"))
 
 
+def _turns_before(own: DataFrame, sections: DataFrame, count: int) -> DataFrame:
+    """For each of `sections`, the last `count` turns before it, from as many earlier sections as that takes.
+
+    `copy` numbers equal rows from 0. Only the sections' numbers and sizes meet under a whole conversation.
+    """
+    key, in_order = ["conversation", "section"], Window.partitionBy("conversation").orderBy("section")
+    start = (F.col("end") - F.col("size")).alias("start")
+    links = (
+        sections.select(*key, "size", F.sum("size").over(in_order).alias("end"))
+        .withColumn("following", F.collect_list(F.struct("section", start)).over(in_order.rowsBetween(1, count)))
+        .select(*key, "end", F.explode("following").alias("later"))
+    )
+    backwards = Window.partitionBy(*key).orderBy(F.desc("order"))
+    tails = (
+        narrowed_to(own, sections, "conversation")
+        .withColumn("from_end", F.row_number().over(backwards))
+        .where(F.col("from_end") <= count)
+        .withColumn("copy", F.col("from_end") - F.rank().over(backwards))
+    )
+    near = lookup(tails, links, key, "inner").where(F.col("later.start") - F.col("end") + F.col("from_end") <= count)
+    return near.select("conversation", "later.section", "order", "copy")
+
+
 def _stretches(held: list[dict], turns: Iterator[dict], history_turns: int) -> Iterator[list[dict]]:
     """A section's turns in lists of bounded length. Each opens with the context that those before it leave."""
     held = [*held, *islice(turns, _TURNS_IN_MEMORY)]

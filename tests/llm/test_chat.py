@@ -48,6 +48,25 @@ def test_windows_repeat_context_and_mask_each_answer_once(spark, section_turns):
     assert done == len(LONG)
 
 
+@pytest.mark.parametrize("history_turns", [0, 2, 3])
+def test_history_carries_over_gaps_sparse_numbers_nulls_and_repeated_rows(spark, history_turns):
+    numbers = {1: [1, 2, 253, 256], 2: [1000, 2000, 3000, 4000, 5000], 3: [254, 255, 900], None: [1, 2, 3, None]}
+    numbers |= {4: [1, 255, 255, 256]}
+    system = LONG[0][1:]
+    said = {key: [system, *((n, ROLES[(n or 0) % 2], f"turn {n}") for n in turns)] for key, turns in numbers.items()}
+    said[5] = [system, system, (1, "user", "hello"), (700, "assistant", "hi")]
+    turns = conversations(spark, [(key, *turn) for key in said for turn in said[key][::-1]])
+
+    done = dict.fromkeys(said, 0)
+    for window in in_order(format_windows(turns, history_turns=history_turns)):
+        key = window["conv_id"]
+        end = done[key] + len(window["turns"])
+        shown = sorted({0, *range(max(0, done[key] - history_turns), end)})
+        assert window["text"] == "".join(written(*said[key][place][1:]) for place in shown)
+        done[key] = end
+    assert done == {key: len(said[key]) for key in said}
+
+
 def test_history_gives_way_to_the_budget_and_a_long_turn_stays_whole(spark):
     texts = ["Be brief.", prose(1, 30), prose(2, 30), prose(3, 20_000), "bye"]
     turns = [(1, n, ROLES[n % 2] if n else "system", text) for n, text in enumerate(texts)]
