@@ -4,9 +4,13 @@ The classifier is a multinomial logistic regression over the presence of words a
 class for paragraphs that grant no known licence. Its temperature and that class's bias are calibrated
 on examples kept out of the fit. A paragraph ends at a line break, unless the next line goes on in lower
 case, as the wrapped lines of a file header do. Texts are scanned where they lie; nothing is shuffled.
+
+A paragraph can hold several notices, which would compete for one class. So each family that it names is
+classified on its own, without the features that only the other named families' templates have.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,6 +32,8 @@ CALIBRATION_STRIDE = 4
 # A line break and any comment marks, before a lower-case letter.
 _WRAP = r"\r?\n[ \t#*/;>-]*(\p{Ll})"
 
+_SPDX_TAG = ("spdx", "license", "identifier")
+
 _NOTICES_TYPE = "array<struct<paragraph: int, family: string, probability: double, similarity: double>>"
 
 
@@ -58,17 +64,38 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """`weights` has a row per family, of which "unknown" is the first; its last column is the bias."""
+    """`weights` has a row per family, of which "unknown" is the first; its last column is the bias.
+
+    `template_features` marks, in a row per family, the features of its templates. `names` leads from the
+    runs of three words that name a family to its row.
+    """
 
     families: tuple[str, ...]
     ngrams: Ngrams
     weights: np.ndarray
     template_pairs: dict[str, list[set[tuple[str, str]]]]
+    template_features: np.ndarray
+    names: dict[tuple[str, str, str], int]
 
     def probabilities(self, tokens: Tokens) -> np.ndarray:
         """A row per paragraph and a column per family."""
         return np.exp(log_softmax(_logits(self.weights, *self.ngrams.present(tokens), len(tokens.bounds) - 1)))
 
+    def predictions(self, words: Sequence[str], probabilities: np.ndarray) -> Iterator[tuple[str, float]]:
+        """Each family of a paragraph with its probability, given the `probabilities` of the paragraph as a whole."""
+        likeliest = probabilities.argmax()
+        named = sorted({likeliest, *(self.names[run] for run in _triples(words) if run in self.names)})
+        if len(named) == 1:
+            yield self.families[likeliest], probabilities[likeliest]
+            return
+        rows, columns = self.ngrams.present(_tokens([" ".join(words)]))
+        neutral = ~self.template_features[named].any(axis=0)
+        for family in named:
+            kept = (neutral | self.template_features[family])[columns]
+            [alone] = np.exp(log_softmax(_logits(self.weights, rows[kept], columns[kept], 1)))
+            if family in (likeliest, alone.argmax()):
+                yield self.families[family], alone[family]
+
     def similarity(self, family: str, words: Sequence[str]) -> float:
         """The largest share of a template's word pairs that a paragraph has, among the family's templates."""
         pairs = set(pairwise(words))
@@ -98,14 +125,17 @@ def fit_licence_model(
     weights[0, -1] += unknown_bias
 
     pairs = {family: list(map(_word_pairs, texts)) for family, texts in templates.items()}
-    return LicenceModel(families, ngrams, weights, pairs)
+    features = np.zeros((len(families), len(ngrams)), bool)
+    for row, notices in enumerate(templates.values(), 1):
+        features[row, ngrams.present(_tokens(notices))[1]] = True
+    return LicenceModel(families, ngrams, weights, pairs, features, _names(templates))
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
     """Classify every paragraph of each whole text, and add what was found.
 
-    `notices` lists the paragraphs whose likeliest class is a family: the `paragraph` number, the `family`,
-    its `probability`, and the `similarity` to the family's templates. A notice is confirmed from
+    `notices` lists every family predicted in a paragraph whose likeliest class is a family: the `paragraph` number,
+    the `family`, its `probability`, and the `similarity` to the family's templates. A notice is confirmed from
     `min_similarity` on. `licences` are the confirmed families, sorted, and `licence` is that of the most
     probable confirmed notice, on a tie the first by name, or else "unknown". A null or empty text has no
     notices, and repeated rows are scanned one by one.
@@ -128,14 +158,37 @@ def _notices(texts: pa.StringArray, model: LicenceModel) -> list[list[tuple[int,
     probabilities = model.probabilities(tokens)
     found = [[] for _ in range(len(texts))]
     for place in np.flatnonzero(probabilities.argmax(axis=1)):
-        family = model.families[probabilities[place].argmax()]
-        words = tokens.values[tokens.bounds[place] : tokens.bounds[place + 1]].to_pylist()
+        words = _with_a_tag_per_licence(tokens.values[tokens.bounds[place] : tokens.bounds[place + 1]].to_pylist())
         owner = np.searchsorted(first_paragraphs, place, "right") - 1
         number = place - first_paragraphs[owner]
-        found[owner].append((number, family, probabilities[place].max(), model.similarity(family, words)))
+        for family, probability in model.predictions(words, probabilities[place]):
+            found[owner].append((number, family, probability, model.similarity(family, words)))
     return found
 
 
+def _with_a_tag_per_licence(words: list[str]) -> list[str]:
+    """The words, then any SPDX expression such as "MIT OR Apache-2.0" again, with its tag before each licence."""
+    start = next((place for place, run in enumerate(_triples(words)) if run == _SPDX_TAG), len(words))
+    return words + [new for word in words[start:] for new in (_SPDX_TAG if word in ("or", "and") else [word])]
+
+
+def _names(templates: Mapping[str, Sequence[str]]) -> dict[tuple[str, str, str], int]:
+    """The templates' runs of three words that hold a pair which no other family has, and are no mere version."""
+    words = [[_tokens([text]).values.to_pylist() for text in texts] for texts in templates.values()]
+    owners = Counter(pair for family in words for pair in {pair for text in family for pair in pairwise(text)})
+    return {
+        run: row
+        for row, family in enumerate(words, 1)
+        for text in family
+        for run in _triples(text)
+        if any(owners[pair] == 1 for pair in pairwise(run)) and sum(map(str.isdigit, run)) < 2
+    }
+
+
+def _triples(words: Sequence[str]) -> Iterator[tuple[str, str, str]]:
+    return zip(words, words[1:], words[2:])
+
+
 def _tokens(texts: Sequence[str]) -> Tokens:
     return lower_case_tokens(pa.array(texts, pa.string()))
 

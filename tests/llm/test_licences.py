@@ -1,12 +1,14 @@
 """Licence families on held-out and hand-written paragraphs. The documents around the notices are made up."""
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fallow.llm import jobs
 from fallow.llm.batches import lower_case_tokens
-from fallow.llm.licence_texts import labelled_paragraphs
+from fallow.llm.licence_texts import TEMPLATES, labelled_paragraphs
 from fallow.llm.licences import fit_licence_model, scan_licences
 from tests.llm.support import assert_carries_extra_columns, documents, odd_documents, prose, records
 from tests.support import rows, values
@@ -43,6 +45,30 @@ def test_notices_in_other_words_are_confirmed_and_mere_mentions_are_not(spark, m
     assert rows(found, "doc_id", "licences") == list(enumerate(expected.values()))
 
 
+def test_every_notice_of_a_paragraph_is_confirmed_but_no_family_that_only_resembles_one(spark, model):
+    expected = {
+        "All rights reserved. Licensed under the Apache License, Version 2.0.": ["Apache", "proprietary"],
+        "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.": ["Apache", "MIT"],
+        "Licensed under the MIT License, the ISC License or the BSD License": ["BSD", "ISC", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0 OR MIT)": ["GPL", "MIT"],
+        "Photos are shared under CC BY-SA 4.0 and the text is licensed under CC BY 4.0": ["CC-BY", "CC-BY-SA"],
+        WRAPPED_HEADER + " All rights reserved.": ["LGPL", "proprietary"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL"],
+        "Licensed under the Mozilla Public License, version 2.0.": ["MPL"],
+        "Licensed under the Apache License, Version 2.0. Written at the MIT.": ["Apache"],
+    }
+    found = scan_licences(documents(spark, list(enumerate(expected))), model)
+    assert rows(found, "doc_id", "licences") == list(enumerate(expected.values()))
+
+
+def test_any_two_families_are_found_in_one_paragraph(spark, model):
+    pairs = list(permutations(TEMPLATES, 2))
+    texts = [f"{TEMPLATES[one][0]} {TEMPLATES[other][-1]}" for one, other in pairs]
+    found = scan_licences(documents(spark, list(enumerate(texts))), model)
+    assert rows(found, "doc_id", "licences") == list(enumerate(map(sorted, pairs)))
+
+
 def test_a_prediction_without_its_template_stays_unknown(spark, model):
     docs = documents(spark, [(1, "First line.\nReleased under the MIT License.")])
     [row] = records(scan_licences(docs, model, min_similarity=0.9))
