@@ -60,15 +60,29 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *key: Column | str, words: i
     it is always safe to broadcast. With ten million keys one unwanted row in twenty slips through,
     and with far more it merely stops helping. The key must have the same type on both sides.
     """
+    probe, sieve = _sieve(wanted, key, words)
+    all_set = F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
+    return rows.select("*", *probe).join(sieve, "_word").where(all_set).select(*rows.columns)
+
+
+def sifted(
+    rows: DataFrame, wanted: DataFrame, *key: Column | str, words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrowed_to` keeps, and all others, whose key is certain not to occur in `wanted`."""
+    probe, sieve = _sieve(wanted, key, words)
+    all_set = F.zeroifnull("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
+    probed = rows.select("*", *probe).join(sieve, "_word", "left")
+    return probed.where(all_set).select(*rows.columns), probed.where(~all_set).select(*rows.columns)
+
+
+def _sieve(wanted: DataFrame, key: Sequence[Column | str], words: int) -> tuple[Sequence[Column], DataFrame]:
+    """A key's `_word` and `_bits`, and for each word the bits that the wanted keys have `_set`."""
     digest, one = F.xxhash64(*key), F.lit(1).cast("long")
     positions = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
     first, second, third = (F.call_function("shiftleft", one, position) for position in positions)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     probe = digest.bitwiseAND(words - 1).alias("_word"), bits.alias("_bits")
-
-    sieve = wanted.select(*probe).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    all_set = F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
-    return rows.select("*", *probe).join(F.broadcast(sieve), "_word").where(all_set).select(*rows.columns)
+    return probe, F.broadcast(wanted.select(*probe).groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
 
 
 def matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fallow.operators.skew import narrowed_to
+from fallow.operators.skew import narrowed_to, sifted
 from fallow.storage.folder import SharedFolder
 from fallow.storage.runs import Runs, any_of, near_keys_of, spans_touched
 from fallow.storage.scratch import materialize, materialize_counting
@@ -20,7 +20,7 @@ class EventTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: StructType) -> None:
-        self._warehouse, self._name = warehouse, name
+        self._warehouse, self._name, self._columns = warehouse, name, columns.names
         self._index = Runs.sorted_by("event_id", warehouse, f"{name}_ids", "event_id string")
         self._loads_begun = SharedFolder(warehouse.spark, f"{warehouse.location}/_loads/{name}")
         stored = warehouse.declare(name, columns, partition_by="event_date")
@@ -31,21 +31,49 @@ class EventTable:
     def insert_new(self, rows: DataFrame, one_per_id: Callable[[DataFrame], DataFrame]) -> int:
         """Append the events that the table lacks, and return their number.
 
-        They are found by id and day alone. Only their rows are then read whole and passed to `one_per_id`.
+        They are found by id and day alone. A row whose id is new and comes once is shuffled only to its day.
+        Rows of which a sieve cannot tell that first go through `one_per_id` and an exact join with the new ids.
+        The source may gain rows between Spark's queries; ids that were not tallied are left to the next load.
         """
-        day = F.unix_date("event_date")
-        unknown = materialize(self._unknown(rows.select("event_id", day.alias("day"))))
-        new_ids, count = materialize_counting(unknown.select("event_id").distinct())
+        rows = rows.where(F.col("event_id").isNotNull())
+        unsteady = _ids_on_days_that_grow(rows)
+        ids, count = materialize_counting(self._tally(rows), ~F.col("stored"))
         if count:
-            on_their_days = rows.where(any_of(day.between(*span) for span in spans_touched(unknown, F.col("day"))))
-            events = one_per_id(narrowed_to(on_their_days, new_ids, "event_id")).join(new_ids, "event_id", "left_semi")
+            new_ids = ids.where(~F.col("stored"))
+            contested = ids.where(F.col("stored") | F.col("repeated")).select("event_id").union(unsteady)
+            doubtful, single = sifted(rows.where(_on_days_of(new_ids)), contested, "event_id")
+            wanted, _ = sifted(new_ids.select("event_id"), contested, "event_id")
+            picked = one_per_id(narrowed_to(doubtful, wanted, "event_id")).join(wanted, "event_id", "left_semi")
+            events = picked.select(self._columns).union(single.select(self._columns))
             self._loads_begun.mark(str(self._index.steps_done))
             self._warehouse.append(self._name, grouped_for_writing(events, "event_date"))
             self._index.add(new_ids)
         return count
 
-    def _unknown(self, keys: DataFrame) -> DataFrame:
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        """Each id with its first day, its last if that is another, and whether it is `repeated` or already `stored`."""
+        day = F.unix_date("event_date")
+        ids = rows.groupBy("event_id").agg(
+            F.min(day).alias("first_day"),
+            F.nullif(F.max(day), F.min(day)).alias("last_day"),
+            (F.count("*") > 1).alias("repeated"),
+        )
         if not self._index.steps_done:
-            return keys.distinct()
-        known = narrowed_to(self._index.read().where(near_keys_of(keys, "event_id")), keys, "event_id")
-        return keys.distinct().join(known, "event_id", "left_anti")
+            return ids.withColumn("stored", F.lit(False))
+        known = narrowed_to(self._index.read().where(near_keys_of(rows, "event_id")), rows, "event_id")
+        marked = ids.join(known.withColumn("stored", F.lit(True)), "event_id", "left")
+        return marked.withColumn("stored", F.col("stored").isNotNull())
+
+
+def _ids_on_days_that_grow(rows: DataFrame) -> DataFrame:
+    """The ids of the days that gain rows between now and when the result is read, as those of a live table may."""
+    sizes = rows.groupBy("event_date").count()
+    grown = sizes.join(materialize(sizes), sizes.columns, "left_anti")
+    return rows.join(F.broadcast(grown), "event_date", "left_semi").select("event_id")
+
+
+def _on_days_of(ids: DataFrame) -> Column:
+    """A filter by day that keeps every row of the tallied ids."""
+    scattered = ids.where(F.col("last_day").isNotNull()).agg(F.min("first_day"), F.max("last_day")).dropna()
+    spans = [*spans_touched(ids, F.col("first_day")), *scattered.collect()]
+    return any_of(F.unix_date("event_date").between(*span) for span in spans)

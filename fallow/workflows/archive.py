@@ -64,24 +64,34 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
     Rows are only ever appended, so days without new events keep their files. Each row's `origin`
     says which source brought it first.
     """
-    delivered = materialize(distinct_events(parse_lines(lines)))
+
+    def like_the_log(events: DataFrame) -> DataFrame:
+        return audit.limit(0).unionByName(events, allowMissingColumns=True).withColumn("origin", F.lit("delivery"))
+
+    delivered = materialize(parse_lines(lines).where(F.col("reason").isNull()))
     logged = audit.withColumn("origin", F.lit("log"))
     archive = EventTable(output, ARCHIVE, logged.schema)
     _archive_grown_days(logged, archive, output)
-    like_the_log = audit.limit(0).unionByName(delivered, allowMissingColumns=True)
-    archive.insert_new(like_the_log.withColumn("origin", F.lit("delivery")), lambda distinct: distinct)
+    archive.insert_new(like_the_log(delivered), lambda rows: like_the_log(distinct_events(rows)))
+    return _content_by_day(output.read(ARCHIVE), delivered)
+
 
+def _content_by_day(archived: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Only the log's events that may have been delivered too are shuffled by id; the rest are counted in place."""
     from_log = F.col("origin") == "log"
-    return (
-        mark(output.read(ARCHIVE), delivered, "event_id", "was_delivered")
+    totals = archived.groupBy("event_date").agg(
+        F.count("*").alias("events"),
+        F.count_if(~from_log).alias("inserted"),
+        F.min("event_time").alias("earliest"),
+        F.max("event_time").alias("latest"),
+    )
+    overlap = (
+        mark(narrowed_to(archived.where(from_log), delivered, "event_id"), delivered, "event_id", "was_delivered")
         .groupBy("event_date")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(~from_log).alias("inserted"),
-            F.count_if(from_log & F.col("was_delivered")).alias("matched"),
-            F.min("event_time").alias("earliest"),
-            F.max("event_time").alias("latest"),
-        )
+        .agg(F.count_if("was_delivered").alias("matched"))
+    )
+    return totals.join(overlap, "event_date", "left").select(
+        "event_date", "events", "inserted", F.zeroifnull("matched").alias("matched"), "earliest", "latest"
     )
 
 

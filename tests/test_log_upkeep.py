@@ -1,11 +1,14 @@
 """Loading, archiving, expiring and summarising the log. The people and the cut-off lines are made up."""
 
 from datetime import date
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from fallow import Warehouse
 from fallow.config import tables_in
+from fallow.operators.skew import SIEVE_WORDS, first_per_group, mark, sifted
 from fallow.plans import JOBS, Settings
 from fallow.sources.tables import read_table
 from fallow.storage.runs import Runs
@@ -89,6 +92,56 @@ def test_a_stopped_backfill_neither_loses_nor_doubles_and_leaves_whole_days_alon
     assert ["event_date=2023-01-05" in path for path, _ in added_files] == [True]
 
 
+def test_a_backfill_shuffles_by_id_only_the_copies_and_the_overlap(spark, output):
+    log = [event("2023-07-02", "login", "a@x.test") for _ in range(200)]
+    lines = frame(spark, "audit_delivery", [(n, "a.json", delivered(row)) for n, row in enumerate(log[:5])])
+    with (
+        patch.object(archive, "first_per_group", wraps=first_per_group) as deduplicated,
+        patch.object(archive, "mark", wraps=mark) as joined,
+    ):
+        report = archive.backfill_archive(frame(spark, "audit_log", log + log[-3:]), lines, output)
+    assert rows(report, "events", "inserted", "matched") == [(200, 0, 5)]
+    assert (deduplicated.call_args.args[0].count(), joined.call_args.args[0].count()) == (6, 5)
+
+
+@pytest.mark.parametrize("words", [SIEVE_WORDS, 1], ids=["fine sieve", "crowded sieve"])
+def test_the_archive_holds_the_first_version_of_each_event_on_whatever_days_its_repeats_lie(spark, output, words):
+    old, new, early = ([event(day, "kept") for _ in range(30)] for day in ("2023-07-02", "2023-07-02", "2023-01-05"))
+    first = event("2023-07-10", "kept")
+    refiled = [event("2023-07-11", "other", event_id=first["event_id"], event_date=date(2023, 7, n)) for n in (5, 20)]
+    moved = event("2023-07-10", "other", event_id=old[0]["event_id"])
+    log = [*old, *new, *refiled, first, moved, event("2023-07-02", "other", event_id=None)]
+    texts = [*map(delivered, early), *(delivered(row, timestamp=0, actionName="other") for row in (early[0], new[0]))]
+    lines = [(n, "a.json", text) for n, text in enumerate(texts)]
+
+    with patch("fallow.storage.events.sifted", partial(sifted, words=words)):
+        archive.backfill_archive(frame(spark, "audit_log", old), frame(spark, "audit_delivery"), output)
+        report = archive.backfill_archive(frame(spark, "audit_log", log), frame(spark, "audit_delivery", lines), output)
+    assert rows(report, "event_date", "events", "inserted", "matched") == [
+        (date(2023, 1, 5), 30, 30, 0),
+        (date(2023, 7, 2), 60, 0, 1),
+        (date(2023, 7, 10), 1, 0, 0),
+    ]
+    expected = [(row["event_id"], "kept") for row in (*old, *new, *early, first)]
+    assert rows(output.read(archive.ARCHIVE), "event_id", "action_name") == expected
+
+
+def test_rows_that_reach_the_log_during_a_backfill_are_archived_once_by_the_next(spark, output):
+    present, quiet, arriving = (event(day, "login") for day in ("2023-07-02", "2023-07-03", "2023-07-02"))
+    live, lines = Warehouse.trial(spark), frame(spark, "audit_delivery")
+    audit, append = live.overwrite("log", frame(spark, "audit_log", [present, quiet])), output.append
+
+    def append_after_arrivals(table, events):
+        live.append("log", frame(spark, "audit_log", [present, arriving]))
+        assert audit.count() == 4
+        append(table, events)
+
+    with patch.object(output, "append", append_after_arrivals):
+        assert values(archive.backfill_archive(audit, lines, output), "events") == [1, 1]
+    archive.backfill_archive(live.read("log"), lines, output)
+    assert values(output.read(archive.ARCHIVE), "event_id") == [row["event_id"] for row in (present, quiet, arriving)]
+
+
 @pytest.mark.parametrize("stop", ["replace", "relocate", "expire_before"])
 def test_retention_keeps_the_evidence_wherever_it_stops(spark, output, stop):
     kept = event("2023-10-01", "login", "stays@x.test")

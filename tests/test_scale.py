@@ -11,6 +11,7 @@ from fallow.operators.skew import (
     first_per_group,
     lookup,
     narrowed_to,
+    sifted,
     with_part_of_bucket,
     with_previous,
     with_running_totals,
@@ -81,6 +82,14 @@ def test_a_sieve_never_loses_a_wanted_row(spark, words, most_strays):
     assert len(passed) - 10_000 <= most_strays * 100_000
 
 
+@pytest.mark.parametrize("words", [8, 1_024])
+def test_sifting_puts_every_row_on_exactly_one_side(spark, words):
+    numbers, wanted = spark.range(2_000), spark.range(100)
+    kept, others = (values(side, "id") for side in sifted(numbers, wanted, "id", words=words))
+    assert kept == values(narrowed_to(numbers, wanted, "id", words=words), "id")
+    assert sorted(kept + others) == list(range(2_000))
+
+
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(timeline):
     plan = executed_plan(first_per_group(timeline, "key", ["position"], 2, rank="rank"))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
