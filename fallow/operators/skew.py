@@ -69,10 +69,17 @@ def sifted(
     rows: DataFrame, wanted: DataFrame, *key: Column | str, words: int = SIEVE_WORDS
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that `narrowed_to` keeps, and all others, whose key is certain not to occur in `wanted`."""
+    probed, passes = mark_possible(rows, wanted, *key, flag="_passes", words=words), F.col("_passes")
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def mark_possible(
+    rows: DataFrame, wanted: DataFrame, *key: Column | str, flag: str, words: int = SIEVE_WORDS
+) -> DataFrame:
+    """Add the boolean column `flag`: whether `narrowed_to` keeps the row. One scan serves both kinds of row."""
     probe, sieve = _sieve(wanted, key, words)
     all_set = F.zeroifnull("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")
-    probed = rows.select("*", *probe).join(sieve, "_word", "left")
-    return probed.where(all_set).select(*rows.columns), probed.where(~all_set).select(*rows.columns)
+    return rows.select("*", *probe).join(sieve, "_word", "left").select(*rows.columns, all_set.alias(flag))
 
 
 def _sieve(wanted: DataFrame, key: Sequence[Column | str], words: int) -> tuple[Sequence[Column], DataFrame]:

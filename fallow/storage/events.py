@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fallow.operators.skew import narrowed_to, sifted
 from fallow.storage.folder import SharedFolder
 from fallow.storage.runs import Runs, any_of, near_keys_of, spans_touched
-from fallow.storage.scratch import materialize, materialize_counting
+from fallow.storage.scratch import materialize_counting
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
 
 
@@ -28,22 +28,31 @@ class EventTable:
         if may_lag and warehouse.has_partitions(name):
             self._index.add(stored, replace=True)
 
-    def insert_new(self, rows: DataFrame, one_per_id: Callable[[DataFrame], DataFrame]) -> int:
+    def insert_new(
+        self, rows: DataFrame, one_per_id: Callable[[DataFrame], DataFrame], counted: DataFrame | None = None
+    ) -> int:
         """Append the events that the table lacks, and return their number.
 
         They are found by id and day alone. A row whose id is new and comes once is shuffled only to its day.
         Rows of which a sieve cannot tell that first go through `one_per_id` and an exact join with the new ids.
-        The source may gain rows between Spark's queries; ids that were not tallied are left to the next load.
+        A source that may gain rows between Spark's queries comes with the `rows` that were `counted` per `event_date`
+        before this call; ids that were not tallied are then left to the next load.
         """
         rows = rows.where(F.col("event_id").isNotNull())
-        unsteady = _ids_on_days_that_grow(rows)
         ids, count = materialize_counting(self._tally(rows), ~F.col("stored"))
         if count:
             new_ids = ids.where(~F.col("stored"))
-            contested = ids.where(F.col("stored") | F.col("repeated")).select("event_id").union(unsteady)
-            doubtful, single = sifted(rows.where(_on_days_of(new_ids)), contested, "event_id")
+            contested = ids.where(F.col("stored") | F.col("repeated")).select("event_id")
+            if counted is not None:
+                contested = contested.union(_ids_on_days_that_grow(rows, counted))
             wanted, _ = sifted(new_ids.select("event_id"), contested, "event_id")
-            picked = one_per_id(narrowed_to(doubtful, wanted, "event_id")).join(wanted, "event_id", "left_semi")
+            doubtful, single = sifted(rows, contested, "event_id")
+            # Keeping stored events out early takes more passes over the ids, which an empty table can do without.
+            if self._index.steps_done:
+                on_new_days = _on_days_of(new_ids)
+                doubtful = narrowed_to(doubtful.where(on_new_days), wanted, "event_id")
+                single = single.where(on_new_days)
+            picked = one_per_id(doubtful).join(wanted, "event_id", "left_semi")
             events = picked.select(self._columns).union(single.select(self._columns))
             self._loads_begun.mark(str(self._index.steps_done))
             self._warehouse.append(self._name, grouped_for_writing(events, "event_date"))
@@ -65,10 +74,10 @@ class EventTable:
         return marked.withColumn("stored", F.col("stored").isNotNull())
 
 
-def _ids_on_days_that_grow(rows: DataFrame) -> DataFrame:
-    """The ids of the days that gain rows between now and when the result is read, as those of a live table may."""
-    sizes = rows.groupBy("event_date").count()
-    grown = sizes.join(materialize(sizes), sizes.columns, "left_anti")
+def _ids_on_days_that_grow(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ids of the days that have more rows than were `counted` when the result is read, as a live table's may."""
+    sizes = rows.groupBy("event_date").agg(F.count("*").alias("rows"))
+    grown = sizes.join(counted, sizes.columns, "left_anti")
     return rows.join(F.broadcast(grown), "event_date", "left_semi").select("event_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.log_health import rows_by_day
-from fallow.operators.skew import first_per_group, lookup, mark, narrowed_to
+from fallow.operators.skew import first_per_group, lookup, mark, mark_possible, narrowed_to
 from fallow.sources.delivery import distinct_events, parse_lines, rejected_lines
 from fallow.storage.events import EventTable
 from fallow.storage.merge import MergeTable
@@ -33,7 +33,10 @@ class LoadReport:
 
 
 def store_parsed_lines(parsed: DataFrame, output: Warehouse) -> int:
-    """Add the new rejected lines to the quarantine and the new events to their table; count those events."""
+    """Add the new rejected lines to the quarantine and the new events to their table; count those events.
+
+    `parsed` is read several times, so it must be a stored result that no longer changes.
+    """
     rejected = rejected_lines(parsed)
     quarantined = narrowed_to(output.declare(QUARANTINE, rejected.schema).select("line_id"), rejected, "line_id")
     output.append(QUARANTINE, lookup(rejected, quarantined.distinct(), "line_id", "left_anti"))
@@ -77,16 +80,26 @@ def backfill_archive(audit: DataFrame, lines: DataFrame, output: Warehouse) -> D
 
 
 def _content_by_day(archived: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Only the log's events that may have been delivered too are shuffled by id; the rest are counted in place."""
+    """One scan sums the archive up by day. Only the log's events that may have been delivered too keep their ids."""
     from_log = F.col("origin") == "log"
-    totals = archived.groupBy("event_date").agg(
-        F.count("*").alias("events"),
-        F.count_if(~from_log).alias("inserted"),
-        F.min("event_time").alias("earliest"),
-        F.max("event_time").alias("latest"),
+    subtotals = materialize(
+        mark_possible(archived, delivered, "event_id", flag="maybe_delivered")
+        .groupBy("event_date", F.when(from_log & F.col("maybe_delivered"), F.col("event_id")).alias("event_id"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(~from_log).alias("inserted"),
+            F.min("event_time").alias("earliest"),
+            F.max("event_time").alias("latest"),
+        )
+    )
+    totals = subtotals.groupBy("event_date").agg(
+        F.sum("events").alias("events"),
+        F.sum("inserted").alias("inserted"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
     )
     overlap = (
-        mark(narrowed_to(archived.where(from_log), delivered, "event_id"), delivered, "event_id", "was_delivered")
+        mark(subtotals.where(F.col("event_id").isNotNull()), delivered, "event_id", "was_delivered")
         .groupBy("event_date")
         .agg(F.count_if("was_delivered").alias("matched"))
     )
@@ -101,9 +114,11 @@ def _archive_grown_days(logged: DataFrame, archive: EventTable, output: Warehous
     before, now = dict(archived.read().collect()), rows_by_day(logged)
     if grown := [day for day, rows in now.items() if before.get(day) != rows]:
         recent = logged.where(F.col("event_date").isin(grown))
-        archive.insert_new(recent, lambda rows: first_per_group(rows, "event_id", ["event_time"], 1, rank="copy"))
-        counts = pa.table({"event_date": list(now), "rows": list(now.values())})
-        archived.rewrite(archived.steps_done, output.spark.createDataFrame(counts).coalesce(1))
+        counts = output.spark.createDataFrame(pa.table({"event_date": list(now), "rows": list(now.values())}))
+        archive.insert_new(
+            recent, lambda rows: first_per_group(rows, "event_id", ["event_time"], 1, rank="copy"), counted=counts
+        )
+        archived.rewrite(archived.steps_done, counts.coalesce(1))
 
 
 def _missing_from(stored: DataFrame, events: DataFrame) -> DataFrame:

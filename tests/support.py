@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -222,5 +223,26 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by(spark, action) -> int:
+    """How many rows the action's tasks read from files, scratch files included, according to Spark's event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        recorder = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.io.File(folder).toURI(), plain, context.hadoopConfiguration()
+        )
+        recorder.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(recorder)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(recorder)
+            recorder.stop()
+        records = [json.loads(line) for line in Path(folder, "events").read_text().splitlines()]
+    return sum(each["Task Metrics"]["Input Metrics"]["Records Read"] for each in records if "Task Metrics" in each)
+
+
 def _column_types(table: pa.Table) -> list[tuple]:
     return [(f.name, _INSTANT if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

@@ -8,7 +8,7 @@ import pytest
 
 from fallow import Warehouse
 from fallow.config import tables_in
-from fallow.operators.skew import SIEVE_WORDS, first_per_group, mark, sifted
+from fallow.operators.skew import SIEVE_WORDS, first_per_group, mark, mark_possible, sifted
 from fallow.plans import JOBS, Settings
 from fallow.sources.tables import read_table
 from fallow.storage.runs import Runs
@@ -23,6 +23,7 @@ from tests.support import (
     frame,
     reopened,
     rows,
+    rows_read_by,
     session_settings,
     stopping_after,
     values,
@@ -142,6 +143,27 @@ def test_rows_that_reach_the_log_during_a_backfill_are_archived_once_by_the_next
     assert values(output.read(archive.ARCHIVE), "event_id") == [row["event_id"] for row in (present, quiet, arriving)]
 
 
+def test_a_first_backfill_makes_few_passes_over_the_log_its_ids_and_the_archive(spark, tmp_path):
+    log = [event("2023-07-02", "login", "a@x.test") for _ in range(1_000)]
+    tables = write_tables(tmp_path, audit_log=[*log, log[0]], audit_delivery=[(1, "a.json", delivered(log[1]))])
+    read = rows_read_by(spark, lambda: JOBS["audit_history_backfill"](spark, tables).collect())
+    assert len(log) < read < 12 * len(log)
+
+
+def test_the_archive_report_is_exact_for_odd_rows_when_every_id_passes_the_sieve(spark, output):
+    shared, logged, extra = ([event("2023-07-02 12:00", "login") for _ in range(100)] for _ in range(3))
+    early, timeless = event("2023-07-02", "login"), event("2023-07-03", "login", event_time=None)
+    unfiled = [event("2023-07-04", "login", event_id=None), event("2023-07-04", "login", event_date=None)]
+    log = frame(spark, "audit_log", [*shared, *shared, *logged, early, timeless, *unfiled])
+    texts = ["", *map(delivered, [*shared, *shared, *extra, early])]
+    lines = frame(spark, "audit_delivery", [(n, "a.json", text) for n, text in enumerate(texts)])
+    with patch.object(archive, "mark_possible", partial(mark_possible, words=1)):
+        assert rows(archive.backfill_archive(log, lines, output)) == [
+            (date(2023, 7, 2), 301, 100, 101, at("2023-07-02"), at("2023-07-02 12:00")),
+            (date(2023, 7, 3), 1, 0, 0, None, None),
+        ]
+
+
 @pytest.mark.parametrize("stop", ["replace", "relocate", "expire_before"])
 def test_retention_keeps_the_evidence_wherever_it_stops(spark, output, stop):
     kept = event("2023-10-01", "login", "stays@x.test")
