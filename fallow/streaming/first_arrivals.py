@@ -16,16 +16,20 @@ def seconds_touched(events: DataFrame) -> list[tuple[int, int]]:
     return [(first * HOUR, (last + 1) * HOUR) for first, last in hours]
 
 
-def first_arrivals(events: DataFrame, batch_id: int, table: str, output: Warehouse) -> DataFrame:
+def first_arrivals(
+    events: DataFrame, batch_id: int, table: str, output: Warehouse, spans: list[tuple[int, int]] | None = None
+) -> DataFrame:
     """The batch's events that no earlier batch held, once each. Every batch of the stream must pass through here.
 
     Without a watermark, `dropDuplicates` would keep every id in executor state for ever. Here the ids
     are stored in the order of time. Copies of an event share its time, so a batch reads only the hours
     that it touches. A batch that is offered again after a stop adds nothing and gets the same answer.
+    A caller that has the batch's `seconds_touched` already saves a scan by passing them as `spans`.
     """
     seen = Runs.sorted_by("second", output, table, "event_id string, second bigint")
     timed = events.withColumn("second", F.unix_seconds("event_time"))
-    touched = any_of(F.col("second").between(*span) for span in seconds_touched(events))
+    spans = seconds_touched(events) if spans is None else spans
+    touched = any_of(F.col("second").between(*span) for span in spans)
     known = narrowed_to(seen.read(steps=batch_id).where(touched), timed, "event_id")
     unseen = materialize(timed.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
     if seen.steps_done == batch_id:

@@ -38,17 +38,20 @@ def live_sessions(audit_stream: DataFrame, policy: Policy, output: Warehouse, pa
     output.declare_view(SESSIONS, _CURRENT_SESSIONS.format(changes=output.qualified(SESSION_CHANGES)))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = first_arrivals(batch, batch_id, f"{SESSIONS}_seen", output)
+        spans = seconds_touched(batch)
+        arrivals = first_arrivals(batch, batch_id, f"{SESSIONS}_seen", output, spans)
         reaches = [
             (F.timestamp_seconds(F.lit(start - pause_seconds)), F.timestamp_seconds(F.lit(end + pause_seconds)))
-            for start, end in seconds_touched(arrivals)
+            for start, end in spans
         ]
         if not reaches:
             return
         overlaps = ((F.col("session_end") >= since) & (F.col("session_start") <= until) for since, until in reaches)
+        # Told that nothing precedes the first batch, Spark doesn't read that batch's emails to look for sessions.
+        from_earlier_batch = F.col("batch_id") < batch_id if batch_id else F.lit(False)
         within_reach = (
             output.read(SESSION_CHANGES)
-            .where((F.col("week") >= utc_week(reaches[0][0])) & (F.col("batch_id") < batch_id))
+            .where((F.col("week") >= utc_week(reaches[0][0])) & from_earlier_batch)
             .where(any_of(overlaps))
         )
         stored = output.spark.sql(_CURRENT_SESSIONS, changes=narrowed_to(within_reach, arrivals, "email"))

@@ -13,6 +13,7 @@ from fallow.plans import JOBS, Settings
 from fallow.session import CLUSTER_SETTINGS
 from fallow.storage.folder import SharedFolder
 from fallow.storage.runs import Runs
+from fallow.streaming.sessions import SESSION_CHANGES
 from fallow.workflows.archive import DELIVERED_EVENTS, QUARANTINE
 from tests.support import (
     POLICY,
@@ -24,6 +25,7 @@ from tests.support import (
     files_under,
     reopened,
     rows,
+    rows_read_by,
     session_settings,
     stopping_after,
     values,
@@ -179,6 +181,25 @@ def test_a_late_event_joins_two_sessions_across_a_week_and_a_late_repeat_adds_no
     assert rows(joined) == [(ANN, at("2024-06-02 23:20"), at("2024-06-03 00:20"), 3, 1)]
 
 
+def test_a_batch_of_session_events_is_read_only_a_few_times(spark, feed):
+    job, size = "stream_activity_sessions", 500
+    first, second = ([event(day, "login", ANN) for _ in range(size)] for day in ("2024-06-02", "2024-06-04"))
+    assert size < rows_read_by(spark, lambda: feed(job, *first)) < 7 * size
+    assert size < rows_read_by(spark, lambda: feed(job, *second)) < 9 * size
+
+
+def test_repeats_and_rows_without_a_person_or_an_answer_leave_stored_sessions_alone(feed, output):
+    job, old = "stream_activity_sessions", [event(f"2024-06-03 {time}", "login", ANN) for time in ("10:00", "10:31")]
+    before = rows(feed(job, *old, event("2024-06-03 10:15", "login")))
+    files = files_under(output, SESSION_CHANGES)
+    assert rows(feed(job, *old, event("2024-06-03 10:15", "login", ANN, status=None))) == before
+    assert len(before) == 2 and files_under(output, SESSION_CHANGES) == files
+
+    sessions = feed(job, *old, event("2024-06-12", "logout", ANN, event_id=None))
+    assert rows(sessions) == [*before, (ANN, at("2024-06-12"), at("2024-06-12"), 1, 0)]
+    assert files_under(output, f"{SESSION_CHANGES}/week=2024-06-03") == files
+
+
 @pytest.mark.parametrize("table", ["activity_sessions", "dormancy_alerts", "unused_accounts"])
 def test_a_table_read_by_name_is_what_its_job_returns(spark, small_tables, output, table):
     result = JOBS[f"stream_{table}"](spark, small_tables, Settings(POLICY, output))
