review_after_retention: share scans of the retained log

Symptom: Expiring and reviewing a log of 2.55 million rows read 30.3 million rows.
Fix: Read logins and provisioning in one scan, share it and the count between expiries, and compute onboarding and the floor once; with_effect_of_evidence now takes those two instead of the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 735 s, shuffle 3.47 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.25 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2659 -> 2519 s, shuffle 21.44 -> 20.54 GB, spill 0.00 -> 0.00 GB, read 19.92 -> 12.75 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 841 -> 818 s, shuffle 3.45 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -59,28 +59,44 @@ def standing_from_signals(roster: DataFrame, signals: DataFrame, floor: DataFram
 
 
 def account_standing(
-    audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None, saved: DataFrame | None = None
+    audit: DataFrame,
+    roster: DataFrame,
+    policy: Policy,
+    floor: DataFrame | None = None,
+    saved: DataFrame | None = None,
+    onboarding: DataFrame | None = None,
 ) -> DataFrame:
     """Every roster row with its last activity and the days since.
 
-    A `floor` that is known already saves a scan, and `saved` adds onboarding times that the log has lost.
+    The log's `floor` and its `onboarding` times each save a scan if they are known already,
+    and `saved` adds onboarding times that the log has lost.
     """
     floor = history_floor(audit) if floor is None else floor
-    return standing_from_signals(roster, review_signals(audit, policy, saved), floor, policy.as_of)
+    return standing_from_signals(roster, review_signals(audit, policy, saved, onboarding), floor, policy.as_of)
 
 
 def find_candidates(
-    audit: DataFrame, roster: DataFrame, policy: Policy, floor: DataFrame | None = None, saved: DataFrame | None = None
+    audit: DataFrame,
+    roster: DataFrame,
+    policy: Policy,
+    floor: DataFrame | None = None,
+    saved: DataFrame | None = None,
+    onboarding: DataFrame | None = None,
 ) -> DataFrame:
     """The roster rows that have been inactive for the threshold or longer, safelisted ones included."""
-    return account_standing(audit, roster, policy, floor, saved).where(is_flagged(policy))
+    return account_standing(audit, roster, policy, floor, saved, onboarding).where(is_flagged(policy))
 
 
-def with_effect_of_evidence(candidates: DataFrame, audit: DataFrame, saved: DataFrame, policy: Policy) -> DataFrame:
-    """Add `saved_login_ts`, the last login that has expired, and the `days_without_evidence` that the log gives."""
-    surviving = onboarding_times(audit, policy).toDF("email", "surviving_ts")
+def with_effect_of_evidence(
+    candidates: DataFrame, onboarding: DataFrame, floor: DataFrame, saved: DataFrame, policy: Policy
+) -> DataFrame:
+    """Add `saved_login_ts`, the last login that has expired, and the `days_without_evidence` that the log gives.
+
+    The `onboarding` times and the `floor` are those of the surviving log alone.
+    """
+    surviving = onboarding.select("email", F.col("onboarded_ts").alias("surviving_ts"))
     known = lookup(candidates, saved.select("email", F.col("last_login_ts").alias("saved_login_ts")), "email")
-    on_the_log_alone = F.coalesce("last_login_ts", "surviving_ts", history_floor(audit).scalar())
+    on_the_log_alone = F.coalesce("last_login_ts", "surviving_ts", floor.scalar())
     return lookup(known, surviving, "email").select(
         *candidates.columns,
         "saved_login_ts",

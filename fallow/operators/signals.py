@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.aggregates import earliest_if, latest_if
-from fallow.functions.audit import actor, in_lookback, is_account_event, is_login, is_provisioning, target
+from fallow.functions.audit import (
+    actor,
+    in_lookback,
+    is_account_action,
+    is_account_event,
+    is_login,
+    is_provisioning,
+    target,
+)
 from fallow.functions.clock import end_of, utc_day
 from fallow.policy import Policy
 
@@ -71,15 +79,20 @@ def history_floor(audit: DataFrame) -> DataFrame:
     return audit.where(is_account_event()).agg(F.min("event_time").alias("floor_ts"))
 
 
-def review_signals(audit: DataFrame, policy: Policy, saved: DataFrame | None = None) -> DataFrame:
+def review_signals(
+    audit: DataFrame, policy: Policy, saved: DataFrame | None = None, onboarding: DataFrame | None = None
+) -> DataFrame:
     """Each email's `last_login_ts` within the look-back and its `onboarded_ts`.
 
     The two scans stay apart, so that logins are read from the look-back's partitions only and
     without the bulky request parameters. They share one partial aggregation and one shuffle.
     Onboarding times `saved` from days that the log no longer holds count as well.
+    The log's own `onboarding` times, if they are known already, save the second scan.
     """
     signed_in = recent_logins(audit, policy).select("email", F.col("event_time").alias("last_login_ts"))
-    added = provisionings(audit, policy).select("email", F.col("event_time").alias("onboarded_ts"))
+    added = onboarding
+    if added is None:
+        added = provisionings(audit, policy).select("email", F.col("event_time").alias("onboarded_ts"))
     if saved is not None:
         added = added.union(saved.select(*added.columns))
     return (
@@ -108,10 +121,17 @@ def evidence_rows(audit: DataFrame, policy: Policy) -> DataFrame:
 
 
 def signal_events(audit: DataFrame, policy: Policy) -> DataFrame:
-    """Logins and provisioning events together: `email`, `event_time`, `event_date` and `is_login`."""
-    columns = ("email", "event_time", "event_date")
-    signed_in = logins(audit, policy).select(*columns, F.lit(True).alias("is_login"))
-    return signed_in.unionByName(provisionings(audit, policy).select(*columns, F.lit(False).alias("is_login")))
+    """Logins and provisioning events from one scan: `email`, `event_time`, `event_date` and `is_login`.
+
+    An action that the policy has on both lists can give a row of each kind.
+    """
+    signed_in, added = is_login(policy), is_provisioning(policy)
+    # Unlike the choice between the two kinds, this filter is one that Parquet readers can apply.
+    listed = audit.where(is_account_action(*policy.login_actions, *policy.provisioning_actions))
+    kinds = F.when(signed_in & added, F.lit([True, False])).when(signed_in, F.lit([True])).otherwise(F.lit([False]))
+    events = listed.where(signed_in | added).withColumn("is_login", F.explode(kinds))
+    email = F.when(F.col("is_login"), actor()).otherwise(target())
+    return events.select(email.alias("email"), "event_time", "event_date", "is_login")
 
 
 def signal_history(audit: DataFrame, policy: Policy) -> DataFrame:

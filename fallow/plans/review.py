@@ -148,8 +148,7 @@ def review_after_retention(
     run = Run(spark, source, settings)
     copy_log(run.audit, run.output)
     as_of = run.policy.as_of
-    for day in sorted({min(as_of.replace(day=15), as_of), as_of}):
-        expire_days(run.output, run.policy.on(day), retention_days)
+    expire_days(run.output, run.policy, retention_days, earlier_runs=[min(as_of.replace(day=15), as_of)])
     return review_retained(run.roster, run.policy, run.output)
 
 

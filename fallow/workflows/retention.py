@@ -1,18 +1,27 @@
 """Expiring old days from a copy of the audit log without losing what they prove about each user."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.candidates import find_candidates, with_effect_of_evidence
 from fallow.operators.log_health import rows_by_day
-from fallow.operators.signals import MERGED_SIGNAL_HISTORIES, SIGNAL_HISTORY_SCHEMA, signal_events, signal_history
+from fallow.operators.signals import (
+    MERGED_SIGNAL_HISTORIES,
+    SIGNAL_HISTORY_SCHEMA,
+    history_floor,
+    onboarding_times,
+    signal_events,
+    signal_history,
+)
 from fallow.operators.skew import mark
 from fallow.policy import Policy
 from fallow.storage.merge import MergeTable
-from fallow.storage.scratch import materialize_counting
+from fallow.storage.scratch import materialize, materialize_counting
 from fallow.storage.warehouse import Warehouse, grouped_for_writing
 from fallow.workflows.review import write_candidates
 from fallow.workflows.signal_table import open_signal_table
@@ -34,26 +43,35 @@ def copy_log(audit: DataFrame, output: Warehouse) -> None:
         output.replace(RETAINED_LOG, grouped_for_writing(audit.where(F.col("event_date").isin(grown)), "event_date"))
 
 
-def expire_days(output: Warehouse, policy: Policy, retention_days: int = 365) -> DataFrame:
+def expire_days(
+    output: Warehouse, policy: Policy, retention_days: int = 365, earlier_runs: Iterable[date] = ()
+) -> DataFrame:
     """Save the evidence in the copy's expired days, then drop those days for good, and return the evidence table.
 
     New evidence is merged with what earlier runs saved, and is complete before any day goes, so
     a stop loses none. Days leave the table as whole partitions, and the others are not touched.
     No file is deleted: purging the dropped days' folders is left to the storage's own rules.
+
+    `earlier_runs` are days as of which to do the same first. Each run saves its own evidence and drops its
+    own days, but all share one count of the copy and one scan for the last day on which it shows each email.
     """
-    retained = output.read(RETAINED_LOG)
-    first_kept = policy.days_ago(retention_days)
-    expired = F.col("event_date") < F.lit(first_kept)
-
-    evidence = _open_evidence(output, policy)
-    histories = evidence.read().drop("falls_to_floor").unionByName(signal_history(retained.where(expired), policy))
-    saved = output.spark.sql(MERGED_SIGNAL_HISTORIES, rows=histories)
-    saved = mark(saved, signal_events(retained.where(~expired), policy), "email", "still_in_log")
-    evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
-
-    dropped, kept = retained.agg(F.count_if(expired), F.count_if(~expired)).first()
-    output.expire_before(RETAINED_LOG, first_kept)
-    log.info("%d rows before %s expired, %d are kept", dropped, first_kept, kept)
+    retained, evidence = output.read(RETAINED_LOG), _open_evidence(output, policy)
+    cut_offs = [policy.on(as_of).days_ago(retention_days) for as_of in sorted({*earlier_runs, policy.as_of})]
+    day = F.col("event_date")
+    sizes = retained.agg(F.count(day), *(F.count_if(day >= F.lit(first_kept)) for first_kept in cut_offs)).first()
+    signals = signal_events(retained.where(day >= F.lit(cut_offs[0])), policy)
+    last_signals = materialize(signals.groupBy("email").agg(F.max(day).alias("event_date")))
+
+    for first_kept, (held, kept) in zip(cut_offs, pairwise(sizes)):
+        expired = day < F.lit(first_kept)
+        expiring = output.read(RETAINED_LOG).where(expired)
+        histories = evidence.read().drop("falls_to_floor").unionByName(signal_history(expiring, policy))
+        saved = output.spark.sql(MERGED_SIGNAL_HISTORIES, rows=histories)
+        saved = mark(saved, last_signals.where(~expired), "email", "still_in_log")
+        evidence.rewrite(evidence.steps_done, saved.withColumn("falls_to_floor", ~F.col("still_in_log")))
+
+        output.expire_before(RETAINED_LOG, first_kept)
+        log.info("%d rows before %s expired, %d are kept", held - kept, first_kept, kept)
     return evidence.read()
 
 
@@ -66,8 +84,9 @@ def saved_onboarding(output: Warehouse, policy: Policy) -> DataFrame:
 def review_retained(roster: DataFrame, policy: Policy, output: Warehouse) -> DataFrame:
     """Write the candidate table from the surviving copy and the expired evidence, and show what the evidence did."""
     surviving, saved = output.read(RETAINED_LOG), _open_evidence(output, policy).read()
-    candidates = write_candidates(find_candidates(surviving, roster, policy, saved=saved), policy, output)
-    compared = with_effect_of_evidence(candidates, surviving, saved, policy)
+    floor, onboarding = materialize(history_floor(surviving)), materialize(onboarding_times(surviving, policy))
+    candidates = write_candidates(find_candidates(surviving, roster, policy, floor, saved, onboarding), policy, output)
+    compared = with_effect_of_evidence(candidates, onboarding, floor, saved, policy)
     compared, resting = materialize_counting(compared, F.col("on_evidence"))
     log.info("%d candidates rest on saved evidence", resting)
     return compared.drop("never_logged_in", "on_evidence")

@@ -8,6 +8,7 @@ import pytest
 
 from fallow import Warehouse
 from fallow.config import tables_in
+from fallow.operators.signals import signal_events
 from fallow.operators.skew import SIEVE_WORDS, first_per_group, mark, mark_possible, sifted
 from fallow.plans import JOBS, Settings
 from fallow.sources.tables import read_table
@@ -226,6 +227,46 @@ def test_with_stored_evidence_onboarding_is_the_same_before_and_after_retention(
     assert rows(output.read("inactive_candidates"), "user_id", "onboarded_ts") == [("1", at("2023-07-10")), ("2", None)]
 
 
+def test_a_review_after_two_expiries_makes_few_passes_over_the_surviving_days(spark, tmp_path):
+    log = [event("2024-01-10", action, "a@x.test", "b@x.test") for action in ("login", "add") for _ in range(500)]
+    log.append(event("2023-07-10", "add", target="a@x.test"))
+    tables = write_tables(tmp_path, audit_log=log, user_export=[("1", "a@x.test", True)])
+    read = rows_read_by(spark, lambda: JOBS["review_after_retention"](spark, tables).collect())
+    assert len(log) < read < 7 * len(log)
+
+
+def test_each_expiry_of_a_review_saves_and_reports_as_of_its_own_day(spark, output, tmp_path, reports):
+    added = [event("2023-07-15", "add", target=name) for name in ("Fades@x.test", "stays@x.test", None)]
+    fading, staying = event("2023-07-16", "login", "fades@x.test"), event("2023-08-01", "login", "Stays@x.test")
+    unanswered = event("2023-08-01", "login", "fades@x.test", status=None)
+    tables = write_tables(tmp_path, audit_log=[*added, fading, fading, staying, unanswered])
+    review = partial(JOBS["review_after_retention"], spark, tables)
+    july = POLICY.on(date(2024, 7, 31))
+
+    with stopping_after(Warehouse, "relocate"):
+        review(Settings(july, output))
+    assert values(output.read(retention.EVIDENCE), "falls_to_floor") == [False, False]
+    later = reopened(output)
+    review(Settings(july, later))
+    assert values(later.read(retention.EVIDENCE).where("falls_to_floor"), "email") == ["fades@x.test"]
+    assert [message for message in reports.messages if "expired" in message] == [
+        "3 rows before 2023-07-16 expired, 4 are kept",
+        "2 rows before 2023-08-01 expired, 2 are kept",
+    ]
+
+
+def test_signal_events_keep_repeats_and_both_meanings_of_an_action_on_both_lists(spark):
+    both = event("2024-01-10", "add", "Admin@x.test", "New@x.test")
+    odd = [
+        event("2024-01-10", "add", "alone@x.test", request_params=None),
+        event("2024-01-10", "add", "unanswered@x.test", "added@x.test", response=None),
+        event("2024-01-10", "login", user_identity=None),
+    ]
+    signals = signal_events(frame(spark, "audit_log", [both, both, *odd]), POLICY.counting(["login", "add"]))
+    assert values(signals.where("is_login"), "email") == ["admin@x.test", "admin@x.test", "alone@x.test"]
+    assert values(signals.where("NOT is_login"), "email") == ["added@x.test", "new@x.test", "new@x.test"]
+
+
 def test_the_signal_table_goes_on_with_the_first_batch_not_done(spark, output, reports):
     log = [
         event("2024-02-01", "login", "a@x.test"),
